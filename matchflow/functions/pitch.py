@@ -13,8 +13,8 @@ ZONE_SIZE = 10
 ZONES_ALONG = PITCH_LENGTH // ZONE_SIZE
 ZONES_ACROSS = PITCH_WIDTH // ZONE_SIZE
 
-_ITEM = f"{JSON_SPACE}({JSON_NUMBER}){JSON_SPACE}"
-_POINT = rf"\A{JSON_SPACE}\[{_ITEM},{_ITEM}(?:,{_ITEM})*+\]{JSON_SPACE}\z"
+_ITEM = f"{JSON_SPACE}{JSON_NUMBER}{JSON_SPACE}"
+_POINT = rf"\A{JSON_SPACE}\[({_ITEM},{_ITEM})(?:,{_ITEM})*+\]{JSON_SPACE}\z"
 
 
 class Point(NamedTuple):
@@ -24,7 +24,8 @@ class Point(NamedTuple):
     @classmethod
     def parse(cls, location: Column | str) -> "Point":
         """The first two elements of a JSON array of two or more numbers; both null for any other text."""
-        return cls(*(F.regexp_extract(location, _POINT, item).try_cast("double") for item in (1, 2)))
+        pair = F.regexp_extract(location, _POINT, 1)
+        return cls(*(F.substring_index(pair, ",", end).try_cast("double") for end in (1, -1)))
 
     def on_pitch(self) -> Column:
         """Whether the point lies on the pitch, lines included; null for an unknown point."""

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.play import match_result, or_zero, percentage, ratio, side, tally
+from matchflow.functions.play import SIDES, match_result, or_zero, percentage, ratio, side, tally
 from matchflow.operators.copies import arrival_order
 from matchflow.operators.team_stats import XG_TOTALS, mean_xg
 
 LIVE_FEATURES = ("avg_xg", "event_count")
 TEAM_FEATURES = ("possession_count", "xg_avg", "pass_completion_rate")
 
-SIDES = ("home", "away")
 # What the match model knows of each side. Despite its name, possession_count is a percentage here.
 SIDE_FEATURES = ("possession_count", "shots", "xg", "passes", "completed_passes", "pass_completion", "duels", "tackles")
 MATCH_FEATURES = tuple(f"{name}_{feature}" for name in SIDES for feature in SIDE_FEATURES)

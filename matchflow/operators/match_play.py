@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions.pitch import Point, zone_coordinates
-from matchflow.functions.play import CARRY, COMPLETED_PASS, PASS, SHOT, or_zero, ratio, side, summed, tally
+from matchflow.functions.play import CARRY, COMPLETED_PASS, PASS, SHOT, SIDES, or_zero, ratio, side, summed, tally
 from matchflow.operators.copies import last_copies
-from matchflow.operators.features import SIDES
 from matchflow.operators.messages import evaluated_once
 from matchflow.operators.running import running_count, running_max, running_sum, with_running
 from matchflow.operators.skew import lookup

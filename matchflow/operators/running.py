@@ -58,6 +58,8 @@ def with_running(
     hot = hot_rows(measured, [key for key in keys if key in measured.columns])
     if hot is None:
         return _accumulate(rows, keys, order, totals)
+    if sized_by is not None:
+        rows = materialize(rows)
     ordinary = _accumulate(rows.where(~hot), keys, order, totals)
     return ordinary.unionByName(_accumulate_in_ranges(rows.where(hot), keys, order, totals))
 

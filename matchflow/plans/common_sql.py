@@ -2,7 +2,8 @@
 
 from pyspark.sql.types import StructType
 
-from matchflow.operators.features import SIDE_FEATURES, SIDES
+from matchflow.functions.play import SIDES
+from matchflow.operators.features import SIDE_FEATURES
 from matchflow.schema import EVENT
 
 # Per Spark type: the DuckDB type, and the JSON types from which such a field may be read.

@@ -22,7 +22,7 @@ from matchflow.sources.tables import Tables
 from matchflow.sources.topics import MessageFolder
 from matchflow.storage.workspace import work_folder
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
-from matchflow.streaming.ingest import IntervalStats, LiveProcessor, NewEventIngest, recovery_drill
+from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive, NewEventIngest, recovery_drill
 from matchflow.streaming.monitoring import AnomalyAlerts, LiveDashboard
 from matchflow.streaming.replay import Replay, paced_stream
 from matchflow.streaming.unique import Scoreboard, UniqueEvents
@@ -124,13 +124,12 @@ def stream_rate_limit(
 ) -> DataFrame:
     """Work off the topic at a capped rate per partition, without pauses, and report what each batch stored."""
     work = work_folder(spark, "rate-limit")
-    history = EventHistory(work / "history")
+    job = MessageArchive(work / "archive", work / "checkpoint")
     cap = int(per_second * interval.total_seconds())
-    backlog = paced_stream(Tables(spark, data_dir).topic.read(), work / "backlog", cap)
-    LiveProcessor(history, work / "checkpoint").drain(backlog)
+    job.drain(paced_stream(Tables(spark, data_dir).topic.read(), work / "backlog", cap))
     return (
-        history.read()
-        .groupBy(F.col("batch_id").alias("batch_no"), "topic_partition")
+        job.read()
+        .groupBy("batch_no", "topic_partition")
         .agg(
             F.count("*").alias("messages"),
             F.min("topic_offset").alias("first_offset"),

@@ -13,6 +13,9 @@ from matchflow.schema import MESSAGE
 from matchflow.settings import BATCH_BYTES_PER_CORE
 from matchflow.storage.folders import Folder
 
+# A row group is the smallest piece a task can read. Messages compress well and are slow to parse, so they get small ones.
+MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.enable.dictionary#value": "false"}
+
 _KAFKA_SCHEME = "kafka://"
 # The lower bits of monotonically_increasing_id() number the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
@@ -75,7 +78,8 @@ class MessageFolder:
             "key",
             "value",
         )
-        self.folder.commit(f"{len(deliveries):010d}-{name or 'sent'}", lambda to: placed.write.parquet(to.path))
+        writer = placed.write.options(**MESSAGE_FILE_OPTIONS)
+        self.folder.commit(f"{len(deliveries):010d}-{name or 'sent'}", lambda staging: writer.parquet(staging.path))
 
     def _next_offset(self, deliveries: Sequence[str]) -> int:
         """An offset above all that are in use. Offsets only grow, so the latest delivery with messages tells."""

@@ -123,7 +123,7 @@ class Snapshot:
         return self.current
 
 
-def write_partitioned(rows: DataFrame, column: str, folder: Folder) -> None:
+def write_partitioned(rows: DataFrame, column: str, folder: Folder, **options: str) -> None:
     """Write one Parquet subfolder per value of ``column``. Tasks keep several files open, which spares them a sort."""
     with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        rows.write.partitionBy(column).parquet(folder.path)
+        rows.write.options(**options).partitionBy(column).parquet(folder.path)

@@ -48,16 +48,16 @@ class StreamJob(ABC):
         """Start or resume, with a batch every ``interval``. Without one, work off the waiting messages and stop."""
         self.prepare()
         spark = messages.sparkSession
-        resuming = (self.checkpoint / "origin").exists()
+        resuming_state = (self.checkpoint / "query" / "state").exists()
         origin = self._origin()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            nonlocal resuming
-            if not resuming:
+            nonlocal resuming_state
+            if not resuming_state:
                 self.write(rows, Batch(origin, number))
                 return
             # The sink may skip a batch that it has seen, but Spark saves a batch's state only if the batch is computed.
-            resuming = False
+            resuming_state = False
             with cached(rows):
                 rows.count()
                 self.write(rows, Batch(origin, number))

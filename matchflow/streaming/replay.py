@@ -15,7 +15,7 @@ from matchflow.operators.running import with_position
 from matchflow.operators.skew import lookup
 from matchflow.session import default_settings
 from matchflow.settings import DELIVERY_MESSAGES_PER_CORE
-from matchflow.sources.topics import MessageFolder
+from matchflow.sources.topics import MESSAGE_FILE_OPTIONS, MessageFolder
 from matchflow.storage.folders import Folder, write_partitioned
 from matchflow.streaming.job import StreamJob
 
@@ -32,7 +32,8 @@ class Replay:
     def __init__(self, messages: DataFrame, delivery: Column, folder: Folder):
         self._waiting = folder / "waiting"
         self.topic = MessageFolder((folder / "topic").create())
-        write_partitioned(messages.withColumn("delivery", delivery.cast("long")), "delivery", self._waiting)
+        numbered = messages.withColumn("delivery", delivery.cast("long"))
+        write_partitioned(numbered, "delivery", self._waiting, **MESSAGE_FILE_OPTIONS)
 
     @classmethod
     def in_sending_order(cls, messages: DataFrame, folder: Folder, at_least: int = 3) -> "Replay":
@@ -70,7 +71,8 @@ def paced_stream(messages: DataFrame, folder: Folder, per_partition: int) -> Dat
     """
 
     def lay_out(staging: Folder) -> None:
-        write_partitioned(_with_batch_no(messages, per_partition).repartition("batch_no"), "batch_no", staging)
+        batches = _with_batch_no(messages, per_partition).repartition("batch_no")
+        write_partitioned(batches, "batch_no", staging, **MESSAGE_FILE_OPTIONS)
         now = int(time.time())
         for name in staging.names():
             for file in (staging / name).names():
@@ -85,7 +87,8 @@ def _with_batch_no(messages: DataFrame, per_partition: int) -> DataFrame:
 
     A block of ``per_partition`` consecutive offsets meets at most two batches, so one row per block tells them apart.
     """
-    in_blocks = messages.withColumn("block", F.expr(f"struct(topic_partition, topic_offset div {per_partition} AS n)"))
+    block = F.expr(f"struct(topic_partition, topic_offset - pmod(topic_offset, {per_partition}) AS start)")
+    in_blocks = messages.withColumn("block", block)
     counted = with_position(
         in_blocks.select("block", "topic_partition", "topic_offset"), "place", ["topic_partition"], ["topic_offset"]
     )

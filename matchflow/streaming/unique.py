@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchflow.functions.play import tally
-from matchflow.operators.features import SIDES
+from matchflow.functions.play import SIDES, tally
 from matchflow.operators.messages import decode_events
 from matchflow.schema import EVENT, MESSAGE_POSITION, event_fields
 from matchflow.storage.folders import Folder
