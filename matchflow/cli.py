@@ -24,7 +24,6 @@ _OPTION_HELP = {
     "feed": "folder of <match_id>.json files, or a .parquet table of match_id and body",
     "finish": "declare the input ended and emit the windows that are still open",
     "history": "folder of the Parquet event history",
-    "in_play": "use each team's latest five minutes instead of the first half",
     "interval": "keep running, with a batch every so many seconds; by default stop once caught up",
     "job": "which stream to run",
     "max_rate": "at most so many messages per second and partition, in batches of --interval or 10 seconds",
@@ -43,11 +42,13 @@ _OPTION_HELP = {
     "to": f"topic to write: {_TOPIC}",
     "url": "JDBC address of the database",
     "user": f"database user; the password is read from {PASSWORD_VARIABLE}",
+    "windows": "folder of the five-minute window tables, as written by process or backfill",
 }
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, explanation, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name], parameter.annotation
+    flag = f"--{parameter.name.replace('_', '-')}"
+    explanation, kind = _OPTION_HELP[parameter.name], parameter.annotation
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     if kind is bool:
         parser.add_argument(flag, action="store_true", help=explanation)

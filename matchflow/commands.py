@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from matchflow.models import match, team
 from matchflow.models.store import ModelStore
-from matchflow.operators import features, messages, windows
+from matchflow.operators import features, messages
 from matchflow.operators.seasons import matches_of_season
+from matchflow.operators.windows import latest_windows
 from matchflow.plans.feed import DEFAULT_COMPETITION, DEFAULT_SEASON
 from matchflow.plans.registry import all_jobs
 from matchflow.schema import HISTORY, STREAMED_HISTORY
@@ -152,6 +153,18 @@ def train(spark: SparkSession, history: str, models: str, min_events: int = 0) -
         team.accuracy(scored).show()
 
 
+def train_team(spark: SparkSession, history: str, models: str, catalog: str | None = None) -> None:
+    """Train a three-feature team model: on real results with --catalog, else on the xG rule with balanced classes."""
+    events, store = _stored(spark, history), ModelStore(Folder(spark, models))
+    if catalog is None:
+        examples = team.balanced_examples(events)
+        team.accuracy(team.predict_wins(examples, store.train(examples, team.BALANCED_MODEL))).show()
+    else:
+        examples = team.result_examples(events, read_catalog(spark, catalog))
+        model = store.train(examples.where("split = 'train'"), team.RESULT_MODEL)
+        team.accuracy(team.predict_wins(examples, model), "split").show()
+
+
 def train_match(spark: SparkSession, history: str, catalog: str, models: str) -> None:
     """Train the match model on first halves, store it and show which features matter."""
     examples = match.match_examples(_stored(spark, history), read_catalog(spark, catalog))
@@ -161,15 +174,20 @@ def train_match(spark: SparkSession, history: str, catalog: str, models: str) ->
 
 
 def predict(
-    spark: SparkSession, history: str, catalog: str, models: str, output: str | None = None, in_play: bool = False
+    spark: SparkSession,
+    catalog: str,
+    models: str,
+    history: str | None = None,
+    windows: str | None = None,
+    output: str | None = None,
 ) -> None:
-    """Forecast every match of a history with the stored match model."""
-    model = ModelStore(Folder(spark, models)).load()
-    events, fixtures = _stored(spark, history), read_catalog(spark, catalog)
-    if in_play:
-        matches = features.window_features(windows.latest_windows(windows.window_totals(events, fixtures)), fixtures)
-    else:
+    """Forecast matches with the stored match model, from the first halves in --history or the latest --windows."""
+    model, fixtures = ModelStore(Folder(spark, models)).load(), read_catalog(spark, catalog)
+    if windows is None:
+        events = _stored(spark, _needed(history, "history or --windows"))
         matches = features.first_half_features(features.first_half_totals(events), fixtures)
+    else:
+        matches = features.window_features(latest_windows(WindowTables(Folder(spark, windows)).read()), fixtures)
     _deliver(match.prediction_report(match.predict_results(matches, model)), output)
 
 
@@ -188,7 +206,8 @@ def season(
 
 def backfill(spark: SparkSession, history: str, catalog: str, output: str, since: date | None = None) -> None:
     """Build the five-minute window tables from a history, or update the matches that have new events."""
-    events, fixtures, tables = _stored(spark, history), read_catalog(spark, catalog), WindowTables(Folder(spark, output))
+    events, fixtures = _stored(spark, history), read_catalog(spark, catalog)
+    tables = WindowTables(Folder(spark, output))
     if since is None:
         tables.build(events, fixtures)
     else:
@@ -223,7 +242,9 @@ def export_csv(spark: SparkSession, history: str, output: str, single_file: bool
     CsvExport(Folder(spark, output)).write(_stored(spark, history).select(*HISTORY.names), single_file)
 
 
-def export_db(spark: SparkSession, history: str, url: str, table: str = "match_events", user: str | None = None) -> None:
+def export_db(
+    spark: SparkSession, history: str, url: str, table: str = "match_events", user: str | None = None
+) -> None:
     """Append a history to a database table over JDBC."""
     credentials = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {key: value for key, value in credentials.items() if value is not None}
@@ -265,6 +286,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 COMMANDS = (
     *(publish, replay, peek, process, stream, season),
-    *(train, train_match, predict),
+    *(train, train_team, train_match, predict),
     *(backfill, compact, validate, partition, merge, export_csv, export_db, run),
 )

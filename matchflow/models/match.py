@@ -59,9 +59,7 @@ def prediction_report(forecasts: DataFrame) -> DataFrame:
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
     """The model's features, ranked by their share of its impurity reduction, each with the model's metadata."""
     ranked = sorted(zip(model.features, model.forest.featureImportances.toArray()), key=lambda f: (-f[1], f[0]))
-    rows = (
-        F.struct(F.lit(name), F.lit(float(importance)), F.lit(rank)) for rank, (name, importance) in enumerate(ranked, 1)
-    )
+    rows = (F.struct(F.lit(name), F.lit(float(share)), F.lit(rank)) for rank, (name, share) in enumerate(ranked, 1))
     return spark.range(1, numPartitions=1).select(
         F.inline(F.array(*rows)).alias("feature", "importance", "importance_rank"),
         F.lit(model.model_type).alias("model_type"),

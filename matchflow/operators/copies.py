@@ -1,22 +1,22 @@
 """Choosing one copy of each event. Retries, replays and corrections store the same ``id`` several times.
 
-The choice is an aggregation, so each task reduces its own copies before the shuffle, and an event that was repeated
-without end costs no more than any other.
+Spark applies a limit on ``row_number`` within each task before it shuffles, so an event that was repeated without end
+costs no more than any other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.schema import MESSAGE_POSITION
 
 
-def arrival_order(events: DataFrame) -> Column:
-    """What orders the rows of ``events`` by arrival: ``arrival_no``, after the time of sending where rows have one."""
+def arrival_order(events: DataFrame) -> list[str]:
+    """The columns that order ``events`` by arrival: ``arrival_no``, after the time of sending where rows have one."""
     if "arrival_no" not in events.columns:
-        return F.struct(*MESSAGE_POSITION.names)
-    return F.struct("sent_at", "arrival_no") if "sent_at" in events.columns else F.col("arrival_no")
+        return MESSAGE_POSITION.names
+    return ["sent_at", "arrival_no"] if "sent_at" in events.columns else ["arrival_no"]
 
 
 def last_copies(events: DataFrame, columns: Sequence[str] | None = None, where: str | None = None) -> DataFrame:
@@ -25,32 +25,29 @@ def last_copies(events: DataFrame, columns: Sequence[str] | None = None, where:
     The result has ``id`` and ``columns``, by default all of them. The SQL condition ``where`` applies to the chosen
     copy: a correction can turn a shot into something else. Copies that fail it cross the shuffle without their values.
     """
-    return _one_copy(events, F.max_by, columns, where)
+    names = [name for name in columns or events.columns if name != "id"]
+    if where is None:
+        return _one_copy(events, F.desc).select("id", *names)
+    masked = events.select("id", *arrival_order(events), F.when(F.expr(where), F.struct(*names)).alias("wanted"))
+    return _one_copy(masked, F.desc).where("wanted IS NOT NULL").select("id", "wanted.*")
 
 
-def first_copies(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def first_copies(events: DataFrame) -> DataFrame:
     """The copy of each event that arrived first. Rows without an id are left out."""
-    return _one_copy(events, F.min_by, columns, None)
+    return _one_copy(events, F.asc)
 
 
-def copy_counts(events: DataFrame) -> DataFrame:
-    """Per id, the number of stored rows and of separate deliveries. A retried batch stores one delivery twice."""
-    return (
-        events.where("id IS NOT NULL")
+def with_copy_counts(kept: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to one row per id its numbers of rows and of deliveries in ``history``. A retry stores a delivery twice."""
+    repeated = (
+        history.where("id IS NOT NULL")
         .groupBy("id")
         .agg(F.count("*").alias("stored_copies"), F.count_distinct("arrival_no").alias("deliveries"))
+        .where("stored_copies > 1")
     )
+    return kept.join(repeated, "id", "left").fillna(1, ["stored_copies", "deliveries"])
 
 
-def _one_copy(
-    events: DataFrame, pick: Callable[[Column, Column], Column], columns: Sequence[str] | None, where: str | None
-) -> DataFrame:
-    names = ", ".join(f"`{name}`" for name in columns or events.columns if name != "id")
-    copy = F.expr(f"if({where or 'true'}, struct({names}), NULL)")
-    return (
-        events.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(pick(copy, arrival_order(events)).alias("copy"))
-        .where("copy IS NOT NULL")
-        .select("id", "copy.*")
-    )
+def _one_copy(events: DataFrame, direction: Callable[[str], Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*map(direction, arrival_order(events))))
+    return events.where("id IS NOT NULL").withColumn("_place", place).where("_place = 1").drop("_place")

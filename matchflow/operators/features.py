@@ -55,7 +55,7 @@ def holdout_split(one_in: int = 5) -> Column:
 
 
 def aligned_features(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The features ``names`` as an array in that order, with 0 for any that is null, NaN or not a column of ``rows``."""
+    """The features ``names`` as an array in that order, with 0 for any that is null, NaN or missing from ``rows``."""
     values = [f"coalesce(nanvl(double(`{name}`), NULL), 0D)" if name in rows.columns else "0D" for name in names]
     return F.expr(f"array({', '.join(values)})")
 
@@ -132,11 +132,12 @@ def match_results(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def infer_sides(events: DataFrame) -> DataFrame:
     """Fixtures for matches that no catalogue describes: the first team to appear is at home, the second away."""
+    arrival = arrival_order(events)
     place = F.row_number().over(Window.partitionBy("match_id").orderBy("first_seen"))
     return (
         events.where("match_id IS NOT NULL AND team IS NOT NULL")
         .groupBy("match_id", "team")
-        .agg(F.min(arrival_order(events)).alias("first_seen"))
+        .agg(F.min(arrival[0] if len(arrival) == 1 else F.struct(*arrival)).alias("first_seen"))
         .withColumn("place", place)
         .groupBy("match_id")
         .agg(

@@ -58,4 +58,5 @@ def approximate_summary(history: DataFrame) -> DataFrame:
 
 def type_counts(events: DataFrame) -> DataFrame:
     """Events per type, ranked from the most frequent; equal counts go by name."""
-    return with_position(event_counts(events, "type"), "type_rank", [], [F.desc("event_count"), F.asc_nulls_last("type")])
+    order = [F.desc("event_count"), F.asc_nulls_last("type")]
+    return with_position(event_counts(events, "type"), "type_rank", [], order)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from matchflow.functions.pitch import Point, zone_coordinates
 from matchflow.functions.play import CARRY, COMPLETED_PASS, PASS, SHOT, SIDES, or_zero, ratio, side, summed, tally
 from matchflow.operators.copies import last_copies
-from matchflow.operators.messages import evaluated_once
 from matchflow.operators.running import running_count, running_max, running_sum, with_running
 from matchflow.operators.skew import lookup
 
@@ -52,22 +51,18 @@ def shot_assists(history: DataFrame) -> DataFrame:
     )
 
 
-def with_zone(events: DataFrame, name: str, location: Column | str) -> DataFrame:
-    """Add the number of the pitch zone of ``location``; null if it is unreadable or off the pitch."""
-    x, y = Point.parse(location)
-    return (
-        events.withColumn("point", evaluated_once(F.struct(x.alias("x"), y.alias("y"))))
-        .withColumn(name, Point(F.col("point.x"), F.col("point.y")).zone())
-        .drop("point")
-    )
+def with_zone(events: DataFrame, name: str, location: str) -> DataFrame:
+    """Add the number of the pitch zone of the SQL expression ``location``; null if unreadable or off the pitch."""
+    x, y = Point.parse(F.expr(location))
+    zone = Point(F.col("_x"), F.col("_y")).zone()
+    return events.withColumns({"_x": x, "_y": y}).withColumn(name, zone).drop("_x", "_y")
 
 
 def shot_zone_map(history: DataFrame) -> DataFrame:
     """Shots, goals and xG per team and zone of the pitch."""
-    fields = ["team", "type", "location", "shot_xg", "shot_outcome"]
+    located = with_zone(history, "zone", f"if({SHOT} AND team IS NOT NULL, location, NULL)")
     return (
-        with_zone(last_copies(history, fields, where=f"{SHOT} AND team IS NOT NULL"), "zone", "location")
-        .where("zone IS NOT NULL")
+        last_copies(located, ["team", "zone", "type", "shot_xg", "shot_outcome"], where="zone IS NOT NULL")
         .groupBy("team", "zone")
         .agg(*tally("shots", "goals", "xg", "shots_with_xg"))
         .select(

@@ -54,14 +54,11 @@ def expected_threat(history: DataFrame, actions_ahead: int = 10) -> DataFrame:
 
     A shot is worth its xG, a carry or completed pass the threat of the zone it reaches, and a lost ball nothing.
     """
-    destination = f"CASE WHEN {CARRY} THEN end_location WHEN {COMPLETED_PASS} THEN pass_end_location END AS destination"
-    actions = last_copies(
-        history.selectExpr("*", destination),
-        ["team", "type", "location", "destination", "shot_xg"],
-        where=f"team IS NOT NULL AND ({SHOT} OR {PASS} OR {CARRY})",
-    )
+    origin = f"if(team IS NOT NULL AND ({SHOT} OR {PASS} OR {CARRY}), location, NULL)"
+    destination = f"CASE WHEN {CARRY} THEN end_location WHEN {COMPLETED_PASS} THEN pass_end_location END"
+    located = with_zone(with_zone(history, "node", origin), "reached", destination)
     moves = materialize(
-        with_zone(with_zone(actions, "node", "location").where("node IS NOT NULL"), "reached", "destination")
+        last_copies(located, ["team", "node", "reached", "type", "shot_xg"], where="node IS NOT NULL")
         .groupBy(F.col("team").alias("network"), "node", "reached")
         .agg(*tally("event_count", "xg"))
     )
@@ -86,7 +83,8 @@ def strength_ratings(history: DataFrame, catalog: DataFrame, iterations: int = 2
     Dividing by one match more than were played pulls teams with few matches towards 0 and makes the ratings converge.
     All teams form one network, which grows with the data and is therefore always iterated with joins.
     """
-    team_xg = last_copies(history, ["match_id", "team", "type", "shot_xg"]).groupBy("match_id", "team").agg(*tally("xg"))
+    events = last_copies(history, ["match_id", "team", "type", "shot_xg"])
+    team_xg = events.groupBy("match_id", "team").agg(*tally("xg"))
     both_views = """stack(2, home_team, away_team, home_xg - away_xg, away_team, home_team, away_xg - home_xg)
                     AS (node, opponent, margin)"""
     meetings = materialize(

@@ -10,10 +10,12 @@ of its network, which saves listing those links. Links from unknown nodes carry
 are passed through.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.play import or_zero
 from matchflow.operators.skew import lookup
 from matchflow.settings import TASK_GRAPH_LINKS
 from matchflow.storage.workspace import materialize
@@ -37,50 +39,21 @@ def propagate(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
 
 
 def propagate_in_tasks(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
-    """Gather each network into one row and iterate it there with array functions, without further shuffles.
-
-    Only for networks whose size is known to be small.
-    """
-    inflows = links.groupBy("network", F.col("target").alias("node")).agg(
-        F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("inflows")
-    )
-    attributes = [name for name in nodes.columns if name not in _NODE]
-    networks = (
-        nodes.join(inflows, _NODE, "left")
-        .groupBy("network")
-        .agg(F.sort_array(F.collect_list(F.struct("node", *attributes, "inflows"))).alias("members"))
-        .withColumn("names", F.col("members.node"))
-        .selectExpr(
-            "network",
-            "members",
-            """transform(members, member -> transform(
-                   member.inflows, link -> struct(int(array_position(names, link.source)) - 1 AS place, link.weight)
-               )) AS wiring""",
-        )
-    )
-
-    def total(terms: Column) -> Column:
-        return or_zero(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + or_zero(term)))
-
-    def received(values: Column, shared: Column) -> Column:
-        def one_node(base: Column, wires: Column) -> Column:
-            return base + shared + total(F.transform(wires, lambda wire: wire["weight"] * F.get(values, wire["place"])))
-
-        return F.zip_with("members.base", "wiring", one_node)
-
-    def step(values: Column, _: Column) -> Column:
-        if "spread" not in attributes:
-            return received(values, F.lit(0.0))
-        handed_out = F.zip_with("members.spread", values, lambda spread, value: spread * value)
-        return F.aggregate(handed_out, F.lit(0.0), lambda a, b: a + b, lambda shared: received(values, shared))
-
-    final = F.aggregate(F.array_repeat(F.lit(0), iterations), F.col("members.value").cast("array<double>"), step)
-    return (
-        networks.select("network", F.inline(F.arrays_zip(F.col("members").alias("member"), final.alias("final"))))
-        .select("network", "member.*", "final")
-        .withColumn("value", F.col("final"))
-        .select(*nodes.columns)
-    )
+    """Shuffle each network to one task and run all iterations there. Only for networks known to be small."""
+
+    def iterate(members: pa.Table, wires: pa.Table) -> pa.Table:
+        ends = [pc.index_in(wires[end], members["node"]) for end in ("source", "target")]
+        known = pc.and_(*map(pc.is_valid, ends))
+        source, target, weight = (column.filter(known).to_numpy() for column in (*ends, wires["weight"]))
+        base, values = members["base"].to_numpy(), members["value"].to_numpy()
+        spread = members["spread"].to_numpy() if "spread" in members.column_names else np.zeros_like(base)
+        for _ in range(iterations):
+            values = base + np.bincount(target, weight * values[source], len(values)) + np.sum(spread * values)
+        return members.set_column(members.column_names.index("value"), "value", pa.array(values))
+
+    # Links are usually derived from the nodes. Naming the columns anew lets Spark tell the two sides apart.
+    members, wires = (side.toDF(*side.columns).groupBy("network") for side in (nodes, links))
+    return members.cogroup(wires).applyInArrow(iterate, nodes.schema)
 
 
 def propagate_with_joins(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:

@@ -25,83 +25,75 @@ def window_totals(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _with_possession(totals: DataFrame) -> DataFrame:
-    all_teams = F.sum("event_count").over(Window.partitionBy("match_id", "window_start"))
-    return totals.withColumn("possession_percentage", percentage("event_count", all_teams))
-
+def window_figures(totals: DataFrame) -> DataFrame:
+    """The figures of all three tables side by side, null for shots or passes where a window has none.
 
-def _pass_completion_pct() -> Column:
-    return percentage("completed_passes", "passes").alias("pass_completion_pct")
+    Possession is a team's percentage of a window's events, so ``totals`` must hold all teams of the windows it covers.
+    """
+    all_teams = F.sum("event_count").over(Window.partitionBy("match_id", "window_start"))
+    has_shots, has_passes = F.col("shots") > 0, F.col("passes") > 0
+    return totals.select(
+        *WINDOW_KEY,
+        percentage("event_count", all_teams).alias("possession_percentage"),
+        F.when(has_shots, F.col("shots")).alias("shots_count"),
+        F.when(has_shots, F.col("xg")).alias("total_xg"),
+        ratio("xg", "shots_with_xg").alias("avg_xg"),
+        F.when(has_passes, F.col("passes")).alias("total_passes"),
+        F.when(has_passes, F.col("completed_passes")).alias("completed_passes"),
+        percentage("completed_passes", "passes").alias("pass_completion_pct"),
+    )
 
 
 def possession_stats(totals: DataFrame) -> DataFrame:
-    """Each team's percentage of the events in a window. ``totals`` must hold all teams of the windows it covers."""
-    return _with_possession(totals).select(*WINDOW_KEY, window_end().alias("window_end"), "possession_percentage")
+    """Each team's percentage of the events in a window."""
+    return _table(totals, "possession_percentage")
 
 
 def xg_stats(totals: DataFrame) -> DataFrame:
     """Shots and xG of the windows in which a team shot."""
-    return totals.where("shots > 0").select(
-        *WINDOW_KEY,
-        window_end().alias("window_end"),
-        F.col("shots").alias("shots_count"),
-        F.col("xg").alias("total_xg"),
-        ratio("xg", "shots_with_xg").alias("avg_xg"),
-    )
+    return _table(totals.where("shots > 0"), "shots_count", "total_xg", "avg_xg")
 
 
 def pass_stats(totals: DataFrame) -> DataFrame:
     """Passes and their completion in the windows in which a team passed."""
-    return totals.where("passes > 0").select(
-        *WINDOW_KEY,
-        window_end().alias("window_end"),
-        F.col("passes").alias("total_passes"),
-        "completed_passes",
-        _pass_completion_pct(),
-    )
+    return _table(totals.where("passes > 0"), "total_passes", "completed_passes", "pass_completion_pct")
+
+
+def _table(totals: DataFrame, *figures: str) -> DataFrame:
+    return window_figures(totals).select(*WINDOW_KEY, window_end().alias("window_end"), *figures)
 
 
 def team_time_series(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each team's possession and pass accuracy per window, numbered in time order across its matches."""
-    points = _with_possession(window_totals(events, catalog)).select(
-        *WINDOW_KEY, "possession_percentage", _pass_completion_pct()
-    )
+    figures = ["possession_percentage", "pass_completion_pct"]
+    points = window_figures(window_totals(events, catalog)).select(*WINDOW_KEY, *figures)
     teams = events.select(F.col("team").alias("team_name"))
-    return with_position(points, "point_no", ["team_name"], ["window_start", "match_id"], sized_by=teams).select(
-        "team_name", "match_id", "window_start", "point_no", "possession_percentage", "pass_completion_pct"
-    )
+    numbered = with_position(points, "point_no", ["team_name"], ["window_start", "match_id"], sized_by=teams)
+    return numbered.select("team_name", "match_id", "window_start", "point_no", *figures)
 
 
-def latest_windows(totals: DataFrame) -> DataFrame:
-    """Per match and team, the figures of its latest window with events, with shots and with passes.
+def latest_windows(figures: DataFrame) -> DataFrame:
+    """Per match and team, the :func:`window_figures` of its latest window with events, with shots and with passes.
 
     The three windows are chosen separately. Where there is none, its start is null and its figures are 0.
     """
 
-    def latest(count: str, figures: str) -> Column:
-        return F.expr(f"max(if({count} > 0, struct(window_start, {figures}), NULL))")
-
-    return (
-        _with_possession(totals)
-        .groupBy("match_id", "team_name")
-        .agg(
-            latest("event_count", "possession_percentage").alias("holding"),
-            latest("shots", "shots, xg").alias("shooting"),
-            latest("passes", "passes, completed_passes").alias("passing"),
-        )
-        .select(
-            "match_id",
-            "team_name",
-            F.col("holding.window_start").alias("possession_window"),
-            "holding.possession_percentage",
-            F.col("shooting.window_start").alias("xg_window"),
-            or_zero("shooting.shots").alias("shots"),
-            or_zero("shooting.xg").alias("xg"),
-            F.col("passing.window_start").alias("pass_window"),
-            or_zero("passing.passes").alias("passes"),
-            or_zero("passing.completed_passes").alias("completed_passes"),
-            or_zero(ratio("passing.completed_passes", "passing.passes")).alias("pass_completion"),
-        )
+    def windows_with(figure: str) -> Column:
+        return F.when(F.col(figure).isNotNull(), F.col("window_start"))
+
+    def latest(figure: str) -> Column:
+        return or_zero(F.max_by(figure, windows_with(figure)))
+
+    return figures.groupBy("match_id", "team_name").agg(
+        F.max("window_start").alias("possession_window"),
+        latest("possession_percentage").alias("possession_percentage"),
+        F.max(windows_with("shots_count")).alias("xg_window"),
+        latest("shots_count").alias("shots"),
+        latest("total_xg").alias("xg"),
+        F.max(windows_with("total_passes")).alias("pass_window"),
+        latest("total_passes").alias("passes"),
+        latest("completed_passes").alias("completed_passes"),
+        or_zero(ratio(latest("completed_passes"), latest("total_passes"))).alias("pass_completion"),
     )
 
 

@@ -1,5 +1,5 @@
 """Complete jobs. Each takes a session and a folder of input tables, and returns its result as a DataFrame.
 
 Jobs that write tables, checkpoints or models do so in a new work folder and return what they read back from there.
-Where SQL can state a result, the constant ``<JOB>_SQL`` beside the job does so for DuckDB, and the tests compare the two.
+Where SQL can state a result, the constant ``<JOB>_SQL`` beside the job does so for DuckDB; tests compare the two.
 """

@@ -25,7 +25,8 @@ PROFILE_HISTORY_SQL = " UNION ALL ".join(
 
 def first_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A preview of the history: its first events by match and order of play, however the rows are stored."""
-    events = Tables(spark, data_dir).events.select("arrival_no", "match_id", "index", "type", "team", "player", "shot_xg")
+    shown = ["arrival_no", "match_id", "index", "type", "team", "player", "shot_xg"]
+    events = Tables(spark, data_dir).events.select(*shown)
     return first_rows(events, [F.asc_nulls_last("match_id"), F.asc_nulls_last("index"), "arrival_no"], count)
 
 

@@ -49,7 +49,8 @@ def shot_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHOT_ZONE_MAP_SQL = f"""
-    SELECT team, cell.x AS zone_x, cell.y AS zone_y, count(*) AS shots, count(*) FILTER (shot_outcome = 'Goal') AS goals,
+    SELECT team, cell.x AS zone_x, cell.y AS zone_y, count(*) AS shots,
+           count(*) FILTER (shot_outcome = 'Goal') AS goals,
            coalesce(sum(shot_xg), 0) AS total_xg, avg(shot_xg) AS avg_xg
     FROM (SELECT *, {zone("origin")} AS cell FROM (SELECT *, {point("location")} AS origin FROM {LAST_COPIES}))
     WHERE type = 'Shot' AND team IS NOT NULL AND cell IS NOT NULL
@@ -146,7 +147,9 @@ PASS_NETWORK_RANK_SQL = f"""
         WHERE step < 20
         GROUP BY step, team, recipient, squad
     )
-    SELECT team, player, passes_made, passes_received, score FROM players JOIN scores USING (team, player) WHERE step = 20
+    SELECT team, player, passes_made, passes_received, score
+    FROM players JOIN scores USING (team, player)
+    WHERE step = 20
 """
 
 

@@ -14,7 +14,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the package that takes ``spark`` and ``data_dir``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -192,7 +192,8 @@ def stream_approx_active_players(spark: SparkSession, data_dir: str) -> DataFram
 
 # The true numbers that stream_approx_active_players estimates.
 EXACT_FEED_ACTIVITY_SQL = f"""
-    SELECT {floor_time("sent_at", 60)} AS minute_start, count(*) AS messages, count(DISTINCT match_id) AS active_matches,
+    SELECT {floor_time("sent_at", 60)} AS minute_start, count(*) AS messages,
+           count(DISTINCT match_id) AS active_matches,
            count(DISTINCT (team, player)) FILTER (team IS NOT NULL AND player IS NOT NULL) AS active_players
     FROM {TOPIC_EVENTS}
     GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchflow.models import team
 from matchflow.models.forest import balanced_weights, by_label, class_sizes, train
 from matchflow.models.store import ModelStore
-from matchflow.operators.features import holdout_split, team_features, with_win_label, xg_label
+from matchflow.operators.features import holdout_split
 from matchflow.operators.team_stats import match_team_totals
 from matchflow.plans.features import TEAM_TRAINING_FEATURES_SQL
 from matchflow.schema import HISTORY
@@ -25,7 +25,8 @@ def train_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIVE_EXAMPLES_SQL = """
-    SELECT match_id, team, coalesce(avg(shot_xg), 0) AS avg_xg, count(*) AS event_count, (avg_xg > 0.1)::INTEGER AS label
+    SELECT match_id, team, coalesce(avg(shot_xg), 0) AS avg_xg, count(*) AS event_count,
+           (avg_xg > 0.1)::INTEGER AS label
     FROM match_events
     GROUP BY match_id, team
 """
@@ -49,7 +50,7 @@ def retrain_if_enough(spark: SparkSession, data_dir: str, min_events: int = team
 
 def train_balanced_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the three-feature model with balanced class weights. A rerun gives the same scores."""
-    examples = materialize(team_features(Tables(spark, data_dir).events).withColumn("label", xg_label("xg_avg")))
+    examples = team.balanced_examples(Tables(spark, data_dir).events)
     model = _new_store(spark).train(examples, team.BALANCED_MODEL)
     weighted = examples.withColumn("class_weight", by_label(balanced_weights(class_sizes(examples))))
     return team.predict_wins(weighted, model)
@@ -73,8 +74,7 @@ def team_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_team_model_on_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a team model on real results, and score both its training matches and those held out."""
     tables = Tables(spark, data_dir)
-    labelled = with_win_label(team_features(tables.events), tables.catalog)
-    examples = materialize(labelled.withColumn("split", holdout_split()))
+    examples = team.result_examples(tables.events, tables.catalog)
     return team.predict_wins(examples, _new_store(spark).train(examples.where("split = 'train'"), team.RESULT_MODEL))
 
 

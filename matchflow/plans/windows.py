@@ -86,7 +86,7 @@ TEAM_ATTACK_RANKING_SQL = f"""
 def latest_team_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's latest possession, xG and passing window in each match, in one row."""
     tables = Tables(spark, data_dir)
-    return windows.latest_windows(windows.window_totals(tables.events, tables.catalog))
+    return windows.latest_windows(windows.window_figures(windows.window_totals(tables.events, tables.catalog)))
 
 
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY match_id, team_name ORDER BY window_start DESC) = 1"

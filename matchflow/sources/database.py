@@ -2,10 +2,13 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.storage.workspace import work_folder
@@ -29,8 +32,12 @@ class DatabaseTable:
     max_connections: int = 8
 
     def exists(self) -> bool:
-        with self._connect() as (connection, options):
-            return self._jdbc_class("JdbcUtils").tableExists(connection, options)
+        """Whether the table can be read. If the database is out of reach, the next write says why."""
+        try:
+            self.spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` exactly once, creating the table if it is absent. Rows already there are kept.
@@ -44,15 +51,15 @@ class DatabaseTable:
         staging = replace(self, name=f"{self.name}_load_{uuid.uuid4().hex[:8]}")
         staging._load_new(rows)
         try:
-            columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
+            columns = self._quoted(rows.columns)
             self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}")
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 
     def read(self, split_by: str) -> DataFrame:
         """The whole table, read over several connections in ranges of the integer column ``split_by``."""
-        column = self._dialect().quoteIdentifier(split_by)
-        low, high = self._integers(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
+        column = self._quoted([split_by])
+        low, high = self._integers(f"MIN({column})", f"MAX({column})")
         properties = {"fetchsize": _ROWS_PER_TRIP, **self.properties}
         return self.spark.read.jdbc(
             self.url, self.name, split_by, low, high + 1, self.max_connections, properties=properties
@@ -67,7 +74,7 @@ class DatabaseTable:
             loaded = None
             try:
                 self._write(rows, "append")
-                (loaded,) = self._integers(f"SELECT COUNT(*) FROM {self.name}")
+                (loaded,) = self._integers("COUNT(*)")
             finally:
                 if loaded != expected:
                     self._execute(f"DROP TABLE {self.name}")
@@ -81,28 +88,29 @@ class DatabaseTable:
         rows.write.jdbc(self.url, self.name, mode, properties)
 
     def _execute(self, statement: str) -> None:
-        with self._connect() as (connection, _):
+        with self._connect() as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def _integers(self, query: str) -> list[int]:
-        """The single row that ``query`` returns, with 0 for null."""
-        with self._connect() as (connection, _), closing(connection.createStatement().executeQuery(query)) as result:
+    def _integers(self, *aggregates: str) -> list[int]:
+        """Aggregates that the database computes over the table, with 0 for null."""
+        query = f"SELECT {', '.join(aggregates)} FROM {self.name}"
+        with self._connect() as connection, closing(connection.createStatement().executeQuery(query)) as result:
             result.next()
-            return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
-
-    def _jdbc_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
+            return [result.getLong(place) for place in range(1, len(aggregates) + 1)]
 
-    def _dialect(self):
-        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+    def _quoted(self, columns: Sequence[str]) -> str:
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(f"{quote}{name}{quote}" for name in columns)
 
     @contextmanager
-    def _connect(self) -> Iterator[tuple]:
-        """A connection made the way Spark makes its own, so that it finds JDBC jars given to ``spark-submit``."""
-        parameters = self.spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": self.name})
-        options = self._jdbc_class("JdbcOptionsInWrite")(parameters)
-        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
-            yield connection, options
+    def _connect(self) -> Iterator[JavaObject]:
+        """A plain JDBC connection, for the few statements that Spark's reader and writer cannot send."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
 
 
 def configured_table(spark: SparkSession, name: str) -> DatabaseTable:

@@ -13,7 +13,7 @@ from matchflow.schema import MESSAGE
 from matchflow.settings import BATCH_BYTES_PER_CORE
 from matchflow.storage.folders import Folder
 
-# A row group is the smallest piece a task can read. Messages compress well and are slow to parse, so they get small ones.
+# A task reads whole row groups. Messages compress well and are slow to parse, so they get small ones.
 MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.enable.dictionary#value": "false"}
 
 _KAFKA_SCHEME = "kafka://"

@@ -41,6 +41,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
+    def is_on_mounted_disk(self) -> bool:
+        return self._file_system.getScheme() == "file"
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self

@@ -7,7 +7,7 @@ second delivery finds its folder in place and changes nothing.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -77,6 +77,7 @@ class UpsertTable:
         self.schema = _as_schema(schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
+        self.newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         self._fold_after = fold_after
         self._written: set[str] = set()
 
@@ -94,13 +95,13 @@ class UpsertTable:
         if len(self._live_parts()) > self._fold_after:
             self._fold(version)
 
-    def changes(self, after: int = -1) -> DataFrame:
-        """The stored versions of all rows, numbered in ``_version``; only those above ``after`` if it is given."""
-        return self._read_parts(self._live_parts(after), after)
+    def changes(self) -> DataFrame:
+        """The stored versions of all rows, numbered in ``_version``. A key has ``fold_after`` of them at most."""
+        return self._read_parts(self._live_parts(), -1)
 
-    def newest(self, changes: DataFrame, *summaries: Column) -> DataFrame:
-        """Reduce some of :meth:`changes` to the current row of each key, with any ``summaries`` of its versions."""
-        return changes.groupBy(*self.keys).agg(*self._newest_of(self.values), *summaries)
+    def newest(self, changes: DataFrame) -> DataFrame:
+        """Reduce some of :meth:`changes` to the current row of each key."""
+        return changes.withColumn("_age", F.row_number().over(self.newest_first)).where("_age = 1").drop("_age")
 
     def read(self, after: int = -1) -> DataFrame:
         """The current rows; only those changed since version ``after`` if it is given."""
@@ -120,10 +121,6 @@ class UpsertTable:
         reader = self.folder.spark.read.schema(StructType(list(self.schema)).add("_version", LongType()))
         return reader.parquet(*((self.folder / name).path for name in parts)).where(f"_version > {after}")
 
-    @staticmethod
-    def _newest_of(columns: Sequence[str]) -> list[Column]:
-        return [F.expr(f"max_by(`{name}`, _version) AS `{name}`") for name in columns]
-
     def _write(self, name: str, rows: DataFrame) -> None:
         if self.folder.commit(name, lambda staging: rows.write.parquet(staging.path)):
             self._written.add(name)
@@ -131,8 +128,7 @@ class UpsertTable:
     def _fold(self, version: int) -> None:
         """Write a full copy. The parts it replaces stay until the next one, for readers that are still at work."""
         in_use = set(self._live_parts())
-        full_copy = self.changes().groupBy(*self.keys).agg(*self._newest_of([*self.values, "_version"]))
         for name in self._written - in_use:
             (self.folder / name)._remove()
         self._written &= in_use
-        self._write(f"{version:019d}{self._FULL_COPY}", full_copy.sortWithinPartitions(*self.keys))
+        self._write(f"{version:019d}{self._FULL_COPY}", self.newest(self.changes()))

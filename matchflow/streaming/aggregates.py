@@ -54,7 +54,8 @@ class CumulativeStats(UpsertedAggregate):
 class RollingXg(UpsertedAggregate):
     """Attacking momentum: each team's shots and xG over the last ``length`` of play, every five minutes."""
 
-    schema = "match_id long, team string, window_start timestamp, window_end timestamp, shots_count long, total_xg double"
+    schema = """match_id long, team string, window_start timestamp, window_end timestamp, shots_count long,
+                total_xg double"""
     keys = ("match_id", "team", "window_start")
 
     def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder, length: timedelta = 3 * WINDOW):

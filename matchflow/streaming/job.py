@@ -2,6 +2,7 @@
 
 import time
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,14 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk renames are atomic and Hadoop writes checksums of its own. Spark's general way of writing
+# checkpoint files starts several processes per file there, which doubles the time of a small batch.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -47,7 +56,6 @@ class StreamJob(ABC):
     def start(self, messages: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume, with a batch every ``interval``. Without one, work off the waiting messages and stop."""
         self.prepare()
-        spark = messages.sparkSession
         resuming_state = (self.checkpoint / "query" / "state").exists()
         origin = self._origin()
 
@@ -64,14 +72,21 @@ class StreamJob(ABC):
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": duration_text(interval)}
         writer = self.plan(messages).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        # Adaptive execution cannot merge the partitions of a stateful query, so by default there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_SETTINGS | partitions):
+        with self.settings():
             return writer.foreachBatch(write_batch).start(checkpointLocation=(self.checkpoint / "query").path)
 
     def drain(self, messages: DataFrame) -> None:
         """Process all waiting messages and return."""
-        self.start(messages).awaitTermination()
+        with self.settings():
+            self.start(messages).awaitTermination()
+
+    def settings(self) -> AbstractContextManager[None]:
+        """Apply the stream's defaults for the settings that the session leaves unset."""
+        spark = self.checkpoint.spark
+        # Adaptive execution cannot merge the partitions of a stateful query, so by default there is one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        storage = _MOUNTED_DISK_SETTINGS if self.checkpoint.is_on_mounted_disk() else {}
+        return default_settings(spark, _STATE_SETTINGS | partitions | storage)
 
     def _origin(self) -> int:
         """The microsecond at which this checkpoint was first used."""

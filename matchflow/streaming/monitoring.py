@@ -67,7 +67,7 @@ class LiveDashboard(WatermarkedJob):
 
 
 class AnomalyAlerts(WatermarkedJob):
-    """Raises ``shot_rate`` for an interval with too high a share of shots, and ``big_chance`` for its clearest chance."""
+    """Raises ``shot_rate`` for an interval with too many shots, and ``big_chance`` for its clearest chance."""
 
     _SCHEMA = "batch_start timestamp, alert string, metric double, match_id long, index int, player string"
 

@@ -22,8 +22,8 @@ from matchflow.streaming.job import StreamJob
 
 def sending_span(messages: DataFrame) -> tuple[int, int, int]:
     """The number of messages, and the first and last time of sending in epoch microseconds."""
-    count, first, last = messages.selectExpr("count(*)", "unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
-    return count, first or 0, last or 0
+    span = messages.selectExpr("count(*)", "unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
+    return tuple(figure or 0 for figure in span)
 
 
 class Replay:
@@ -51,16 +51,17 @@ class Replay:
     def play(self, job: StreamJob, before_delivery: Callable[[int], None] = lambda number: None) -> None:
         """Keep ``job`` running while the waiting deliveries are made, each once the previous one is processed."""
         # The next delivery follows at once, so batches that only move the watermark would be wasted.
-        with default_settings(self._waiting.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        only_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with default_settings(self._waiting.spark, only_with_data), job.settings():
             query = job.start(self.topic.unlimited_stream(), interval=timedelta(0))
-        try:
-            query.processAllAvailable()
-            for number in self.waiting():
-                before_delivery(number)
-                (self._waiting / f"delivery={number}").move_to(self.topic.folder / f"{number:010d}")
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
+                for number in self.waiting():
+                    before_delivery(number)
+                    (self._waiting / f"delivery={number}").move_to(self.topic.folder / f"{number:010d}")
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 def paced_stream(messages: DataFrame, folder: Folder, per_partition: int) -> DataFrame:

@@ -82,7 +82,9 @@ class Scoreboard(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         furthest = F.expr("max(if(index IS NOT NULL, struct(index, id, period, minute), NULL)) AS furthest")
         teams = self._totals.add(rows.groupBy("match_id", "team").agg(*tally("goals", "xg"), furthest), batch.version)
-        scores = [f"sum(if(team = {side}_team, {name}, 0)) AS {side}_{name}" for name in ("goals", "xg") for side in SIDES]
+        scores = [
+            f"sum(if(team = {side}_team, {name}, 0)) AS {side}_{name}" for name in ("goals", "xg") for side in SIDES
+        ]
         board = (
             teams.join(self._fixtures, "match_id")
             .groupBy(*self._fixtures.columns)

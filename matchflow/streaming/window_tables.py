@@ -50,12 +50,13 @@ class WindowTables:
 
     def read(self) -> DataFrame:
         """The three tables side by side. A window without shots, or passes, has nulls for that table's figures."""
-        possession, xg, passing = (table.read().drop("window_end") for table in (self.possession, self.xg, self.passing))
+        tables = self.possession, self.xg, self.passing
+        possession, xg, passing = (table.read().drop("window_end") for table in tables)
         return possession.join(xg, list(WINDOW_KEY), "left").join(passing, list(WINDOW_KEY), "left")
 
 
 class LiveWindows(Step):
-    """Keeps :class:`WindowTables` up to date. There is no watermark: an event corrects its window however late it is."""
+    """Keeps :class:`WindowTables` up to date. There is no watermark: even a very late event corrects its window."""
 
     _TOTALS = f"""{_KEY_SCHEMA}, event_count long, shots long, xg double, shots_with_xg long, passes long,
                   completed_passes long"""

@@ -52,8 +52,8 @@ def _in_utc(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names and types in the same order, and the same rows up to floating-point noise."""
     actual, expected = (_in_utc(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"got\n{actual.schema}\nexpected\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(sorted(records(actual), key=_sort_key), sorted(records(expected), key=_sort_key)):
         assert _same(list(got.values()), list(wanted.values())), f"got {got}, expected {wanted}"
 
