@@ -7,22 +7,24 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.functions.clock import BATCH_INTERVAL
 from matchflow.models import match, team
 from matchflow.models.store import ModelStore
-from matchflow.operators import features, messages
+from matchflow.operators import features, inspection, messages
 from matchflow.operators.seasons import matches_of_season
 from matchflow.operators.windows import latest_windows
 from matchflow.plans.feed import DEFAULT_COMPETITION, DEFAULT_SEASON
 from matchflow.plans.registry import all_jobs
-from matchflow.schema import HISTORY, STREAMED_HISTORY
+from matchflow.schema import EVENT, HISTORY, STREAMED_HISTORY
 from matchflow.sources import history as histories
 from matchflow.sources.csv_export import CsvExport
 from matchflow.sources.database import DatabaseTable
 from matchflow.sources.feed import publish_matches, read_feed_folder, read_feed_table
 from matchflow.sources.tables import read_catalog
-from matchflow.sources.topics import KafkaTopic, open_topic
+from matchflow.sources.topics import KafkaTopic, Topic, open_topic
 from matchflow.storage.folders import Folder
 from matchflow.streaming import aggregates, halftime, ingest, monitoring, unique
+from matchflow.streaming.health import watch
 from matchflow.streaming.job import StreamJob, WatermarkedJob
 from matchflow.streaming.replay import paced_stream
 from matchflow.streaming.scoring import TeamScorer
@@ -75,6 +77,13 @@ def peek(spark: SparkSession, source: str, count: int = 10) -> None:
     messages.peek(open_topic(spark, source).read(), count).show(count, truncate=False)
 
 
+def inspect(spark: SparkSession, history: str) -> None:
+    """Show how many events, matches and teams a history holds, and how well each event field is filled."""
+    stored = spark.read.parquet(history, recursiveFileLookup=True)
+    inspection.summary(_stored(spark, history)).show()
+    inspection.profile_columns(stored, EVENT.names).show(len(EVENT), truncate=False)
+
+
 def process(
     spark: SparkSession,
     source: str,
@@ -97,10 +106,8 @@ def process(
         steps.append(TeamScorer(ModelStore(Folder(spark, models)), results / "scores"))
     if max_rate is None:
         incoming = topic.stream()
-    elif isinstance(topic, KafkaTopic):
-        incoming = topic.capped_stream(_needed(partitions, "partitions"), max_rate * (interval or 10))
     else:
-        incoming = paced_stream(topic.read(), progress / "backlog", max_rate * (interval or 10))
+        incoming = _capped(topic, max_rate * (interval or BATCH_INTERVAL.seconds), partitions, progress / "backlog")
     processor = ingest.LiveProcessor(histories.EventHistory(Folder(spark, history)), progress, steps, preview)
     _run_stream(processor, incoming, interval)
 
@@ -129,7 +136,7 @@ def stream(
     chosen = {
         "dashboard": lambda: monitoring.LiveDashboard(open_topic(spark, _needed(to, "to")), *folders),
         "alerts": lambda: monitoring.AnomalyAlerts(*folders),
-        "activity": lambda: aggregates.FeedActivity(*folders),
+        "activity": lambda: aggregates.FeedActivity(*folders, forget_after=timedelta(hours=1)),
         "cumulative-stats": lambda: aggregates.CumulativeStats(*folders),
         "unique-events": lambda: unique.UniqueEvents(*folders),
         "new-events": lambda: ingest.NewEventIngest(histories.EventHistory(folders[0]), folders[1]),
@@ -273,8 +280,16 @@ def _stored(spark: SparkSession, history: str) -> DataFrame:
     return spark.read.schema(STREAMED_HISTORY).parquet(history, recursiveFileLookup=True)
 
 
-def _run_stream(job: StreamJob, incoming: DataFrame, interval: int | None) -> None:
-    job.start(incoming, None if interval is None else timedelta(seconds=interval)).awaitTermination()
+def _capped(topic: Topic, per_partition: int, partitions: int | None, backlog: Folder) -> DataFrame:
+    if isinstance(topic, KafkaTopic):
+        return topic.capped_stream(_needed(partitions, "partitions"), per_partition)
+    return paced_stream(topic.read(), backlog, per_partition)
+
+
+def _run_stream(job: StreamJob, incoming: DataFrame, seconds: int | None) -> None:
+    interval = None if seconds is None else timedelta(seconds=seconds)
+    with job.settings():
+        watch(job.start(incoming, interval), interval)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -287,5 +302,5 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 COMMANDS = (
     *(publish, replay, peek, process, stream, season),
     *(train, train_team, train_match, predict),
-    *(backfill, compact, validate, partition, merge, export_csv, export_db, run),
+    *(inspect, backfill, compact, validate, partition, merge, export_csv, export_db, run),
 )

@@ -12,6 +12,7 @@ PITCH_WIDTH = 80
 ZONE_SIZE = 10
 ZONES_ALONG = PITCH_LENGTH // ZONE_SIZE
 ZONES_ACROSS = PITCH_WIDTH // ZONE_SIZE
+ZONES = ZONES_ALONG * ZONES_ACROSS
 
 _ITEM = f"{JSON_SPACE}{JSON_NUMBER}{JSON_SPACE}"
 _POINT = rf"\A{JSON_SPACE}\[({_ITEM},{_ITEM})(?:,{_ITEM})*+\]{JSON_SPACE}\z"

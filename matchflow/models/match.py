@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.models.forest import Model, Recipe
+from matchflow.operators.calibration import calibration
 from matchflow.operators.features import MATCH_FEATURES, first_half_features, first_half_totals, with_result_label
 from matchflow.storage.workspace import materialize
 
@@ -89,3 +90,10 @@ def confusion_table(scored: DataFrame) -> DataFrame:
         F.array(*map(counts, OUTCOMES)).alias("counts"),
         F.expr("avg(if(split = 'test', int(prediction = label), NULL)) AS accuracy"),
     ).select(F.inline("counts"), "accuracy")
+
+
+def forecast_calibration(scored: DataFrame) -> DataFrame:
+    """Per outcome and band of its probability, how often the labelled and scored matches really ended that way."""
+    outcomes = ", ".join(f"'{outcome}', {column}" for outcome, column in PROBABILITY_COLUMNS.items())
+    forecasts = scored.selectExpr("label", f"stack({len(OUTCOMES)}, {outcomes}) AS (outcome, probability)")
+    return calibration(forecasts.withColumn("happened", F.col("outcome") == F.col("label")), "outcome")

@@ -6,13 +6,13 @@ Each reduces the last copies of the events to a weighted network and iterates on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.pitch import zone_coordinates
+from matchflow.functions.pitch import ZONES, zone_coordinates
 from matchflow.functions.play import CARRY, COMPLETED_PASS, PASS, SHOT, summed, tally
 from matchflow.operators.copies import last_copies
 from matchflow.operators.features import side_by_side
 from matchflow.operators.match_play import with_zone
 from matchflow.operators.players import BETWEEN_TEAMMATES
-from matchflow.operators.propagation import propagate, propagate_in_tasks, propagate_with_joins
+from matchflow.operators.propagation import propagate, propagate_with_joins
 from matchflow.storage.workspace import materialize
 
 
@@ -56,24 +56,35 @@ def expected_threat(history: DataFrame, actions_ahead: int = 10) -> DataFrame:
     """
     origin = f"if(team IS NOT NULL AND ({SHOT} OR {PASS} OR {CARRY}), location, NULL)"
     destination = f"CASE WHEN {CARRY} THEN end_location WHEN {COMPLETED_PASS} THEN pass_end_location END"
-    located = with_zone(with_zone(history, "node", origin), "reached", destination)
-    moves = materialize(
-        last_copies(located, ["team", "node", "reached", "type", "shot_xg"], where="node IS NOT NULL")
-        .groupBy(F.col("team").alias("network"), "node", "reached")
-        .agg(*tally("event_count", "xg"))
-    )
-    zones = moves.groupBy("network", "node").agg(
-        F.expr("sum(event_count) AS actions"), F.expr("sum(xg) / sum(event_count) AS base"), F.lit(0.0).alias("value")
+    located = with_zone(with_zone(history, "zone", origin), "reached", destination)
+    actions = last_copies(located, ["team", "zone", "reached", "type", "shot_xg"], where="zone IS NOT NULL")
+    worth = "aggregate(cell.moves, cell.xg, (worth, move) -> worth + move.event_count * threat[move.reached])"
+    threat = f"""aggregate(array_repeat(0, {actions_ahead}), array_repeat(0D, {ZONES}),
+                           (threat, step) -> transform(grid, cell -> coalesce({worth} / cell.actions, 0D)))"""
+    return (
+        _action_grids(actions)
+        .selectExpr("team", "grid.actions AS actions", f"{threat} AS threat")
+        .selectExpr("team", "posexplode(arrays_zip(actions, threat)) AS (zone, cell)")
+        .select("team", *zone_coordinates("zone"), "cell.actions", "cell.threat")
+        .where("actions IS NOT NULL")
     )
-    # Threat flows against the ball, from the zone reached back to the zone left.
-    links = (
-        moves.where("reached IS NOT NULL")
-        .join(zones, ["network", "node"])
-        .selectExpr("network", "reached AS source", "node AS target", "event_count / actions AS weight")
-    )
-    # However many events a team has, its network has 96 zones and 96 * 96 links at most.
-    return propagate_in_tasks(zones, links, actions_ahead).select(
-        F.col("network").alias("team"), *zone_coordinates("node"), "actions", F.col("value").alias("threat")
+
+
+def _action_grids(actions: DataFrame) -> DataFrame:
+    """One row per team whose ``grid`` has a cell for each zone: its ``actions``, their ``xg`` and the ``moves`` out.
+
+    Actions are counted by origin and destination first. However many a team has, that leaves 96 * 97 rows at most.
+    """
+    moves = "collect_list(if(reached IS NOT NULL, struct(reached, event_count), NULL)) AS moves"
+    return (
+        actions.groupBy("team", "zone", "reached")
+        .agg(*tally("event_count", "xg"))
+        .repartition("team")
+        .groupBy("team", "zone")
+        .agg(F.expr("sum(event_count) AS actions"), F.expr("sum(xg) AS xg"), F.expr(moves))
+        .groupBy("team")
+        .agg(F.expr("map_from_entries(collect_list(struct(zone, struct(actions, xg, moves)))) AS cells"))
+        .selectExpr("team", f"transform(sequence(0, {ZONES - 1}), zone -> try_element_at(cells, zone)) AS grid")
     )
 
 

@@ -1,13 +1,13 @@
-"""Checks of stored and arriving events: broken rules, missing events and late ones."""
+"""Checks of stored and arriving events: broken rules, misspelt teams, missing events and late ones."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchflow.functions.clock import WINDOW, has_valid_clock, micros
-from matchflow.functions.play import or_zero
+from matchflow.functions.play import SIDES, or_zero, side, summed, tally
 from matchflow.operators.events import timed_events
 from matchflow.operators.running import running_max, with_running
 from matchflow.storage.workspace import materialize
@@ -61,6 +61,27 @@ def completeness_audit(history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def team_name_audit(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The names under which events of a catalogue match belong to neither side, and so drop out of its figures.
+
+    ``catalog_team`` is the side that the name spells apart from case, spacing and Unicode form; null if it is neither.
+    """
+
+    def loosely(name: str) -> Column:
+        return F.collate(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), "UNICODE_CI")
+
+    meant = F.coalesce(*(F.when(loosely("team") == loosely(f"{name}_team"), F.col(f"{name}_team")) for name in SIDES))
+    return (
+        history.where("team IS NOT NULL")
+        .groupBy("match_id", "team")
+        .agg(*tally("event_count"))
+        .join(catalog, "match_id")
+        .where(side().isNull())
+        .groupBy("team", meant.alias("catalog_team"))
+        .agg(F.count("*").alias("match_count"), *summed("event_count"))
+    )
+
+
 def lateness_audit(events: DataFrame, catalog: DataFrame, allowed_delay: timedelta = WINDOW) -> DataFrame:
     """Per match, how far events lag behind the latest event of that match that was sent before them.
 

@@ -135,6 +135,6 @@ def team_quantiles(events: DataFrame, metrics: tuple[str, ...] = ("shot_xg", "pa
     )
 
 
-def xg_features(totals: DataFrame) -> DataFrame:
+def xg_features(totals: DataFrame, *further_keys: str) -> DataFrame:
     """The live model's two features from :func:`match_team_totals`. Only the mean is filled; null keys stay null."""
-    return totals.select("match_id", "team", or_zero(mean_xg()).alias("avg_xg"), "event_count")
+    return totals.select("match_id", "team", *further_keys, or_zero(mean_xg()).alias("avg_xg"), "event_count")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.operators import inspection
-from matchflow.operators.quality import completeness_audit
+from matchflow.operators import inspection, quality
 from matchflow.operators.running import first_rows
 from matchflow.schema import EVENT
 from matchflow.sources.tables import Tables
@@ -94,7 +93,7 @@ DISTINCT_MATCHES_SQL = "SELECT DISTINCT batch_id, match_id FROM match_events WHE
 def match_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history reconciled with the catalogue: matches that are missing, unknown, gappy or stored repeatedly."""
     tables = Tables(spark, data_dir)
-    return completeness_audit(tables.events, tables.catalog)
+    return quality.completeness_audit(tables.events, tables.catalog)
 
 
 MATCH_COMPLETENESS_AUDIT_SQL = """
@@ -107,3 +106,24 @@ MATCH_COMPLETENESS_AUDIT_SQL = """
     WHERE match_id IS NOT NULL
     GROUP BY match_id
 """
+
+
+def team_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt and foreign team names in the history, with the catalogue's spelling and the events they affect."""
+    tables = Tables(spark, data_dir)
+    return quality.team_name_audit(tables.events, tables.catalog)
+
+
+def _loosely(name: str) -> str:
+    return rf"lower(nfc_normalize(trim(regexp_replace({name}, '[\s\pZ]+', ' ', 'g'))))"
+
+
+TEAM_NAME_AUDIT_SQL = f"""
+    SELECT team,
+           CASE {_loosely("team")} WHEN {_loosely("home_team")} THEN home_team
+                                   WHEN {_loosely("away_team")} THEN away_team END AS catalog_team,
+           count(DISTINCT match_id) AS match_count, count(*) AS event_count
+    FROM match_events JOIN match_catalog USING (match_id)
+    WHERE team NOT IN (home_team, away_team)
+    GROUP BY ALL
+"""

@@ -69,8 +69,17 @@ def match_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return match.feature_importance(spark, _trained_store(_examples(spark, data_dir)).load())
 
 
+def _scored_without_test_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All decided matches, scored by a model that has seen only those of the ``train`` split."""
+    examples = _examples(spark, data_dir).where("label IS NOT NULL").withColumn("split", holdout_split())
+    return match.predict_results(examples, train(examples.where("split = 'train'"), MATCH_MODEL))
+
+
 def match_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match model's forecasts of held-out matches against their real results, class by class."""
-    examples = _examples(spark, data_dir).where("label IS NOT NULL").withColumn("split", holdout_split())
-    model = train(examples.where("split = 'train'"), MATCH_MODEL)
-    return match.confusion_table(match.predict_results(examples, model))
+    return match.confusion_table(_scored_without_test_matches(spark, data_dir))
+
+
+def match_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the percentages that the match model shows hold true on held-out matches."""
+    return match.forecast_calibration(_scored_without_test_matches(spark, data_dir).where("split = 'test'"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.operators import match_play, networks, players
+from matchflow.operators import calibration, match_play, networks, players
 from matchflow.plans.common_sql import COMPLETED, COMPLETED_PASSES, LAST_COPIES, point, zone
 from matchflow.sources.tables import Tables
 
@@ -58,6 +58,20 @@ SHOT_ZONE_MAP_SQL = f"""
 """
 
 
+def xg_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's xG, on which every model relies, matches the rate at which shots really go in."""
+    return calibration.xg_calibration(Tables(spark, data_dir).events)
+
+
+XG_CALIBRATION_SQL = f"""
+    SELECT least(floor(shot_xg * 10), 9)::INTEGER AS band, count(*) AS forecasts, avg(shot_xg) AS expected_rate,
+           avg(goal) AS observed_rate, avg((shot_xg - goal) ** 2) AS brier_score
+    FROM (SELECT *, if(shot_outcome = 'Goal', 1, 0) AS goal FROM {LAST_COPIES})
+    WHERE type = 'Shot' AND shot_xg BETWEEN 0 AND 1
+    GROUP BY band
+"""
+
+
 def possession_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell of possession: who held the ball, for how many events, and what came of it."""
     return match_play.possession_sequences(Tables(spark, data_dir).events)

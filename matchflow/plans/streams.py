@@ -22,7 +22,8 @@ from matchflow.sources.tables import Tables
 from matchflow.sources.topics import MessageFolder
 from matchflow.storage.workspace import work_folder
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
-from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive, NewEventIngest, recovery_drill
+from matchflow.streaming.drill import recovery_drill
+from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive, NewEventIngest
 from matchflow.streaming.monitoring import AnomalyAlerts, LiveDashboard
 from matchflow.streaming.replay import Replay, paced_stream
 from matchflow.streaming.unique import Scoreboard, UniqueEvents

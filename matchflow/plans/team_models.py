@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.models import team
+from matchflow.models.backtest import backtest_live_model
 from matchflow.models.forest import balanced_weights, by_label, class_sizes, train
 from matchflow.models.store import ModelStore
 from matchflow.operators.features import holdout_split
@@ -85,3 +86,19 @@ RESULT_EXAMPLES_SQL = f"""
     FROM ({TEAM_TRAINING_FEATURES_SQL}) AS teams JOIN match_catalog USING (match_id)
     WHERE team IN (home_team, away_team) AND home_score IS NOT NULL AND away_score IS NOT NULL
 """
+
+
+def live_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model's in-play predictions of held-out matches against the real results, every 15 minutes."""
+    tables = Tables(spark, data_dir)
+    return backtest_live_model(tables.events, tables.catalog)
+
+
+IN_PLAY_EXAMPLES_SQL = """
+    SELECT match_id, team, stage::INTEGER AS minute, coalesce(avg(shot_xg), 0) AS avg_xg, count(*) AS event_count,
+           if(team = home_team, home_score > away_score, away_score > home_score)::INTEGER AS label
+    FROM (SELECT *, unnest([15, 30, 45, 60, 75, 90]) AS stage FROM match_events) AS events
+    JOIN match_catalog USING (match_id)
+    WHERE (events.minute < stage OR stage = 90) AND team IN (home_team, away_team) AND label IS NOT NULL
+    GROUP BY ALL
+"""

@@ -76,19 +76,26 @@ class RollingXg(UpsertedAggregate):
 class FeedActivity(UpsertedAggregate):
     """Messages and the estimated numbers of active matches and players per minute of sending.
 
-    The state is two sketches per minute, whatever the traffic.
+    The state is two sketches per minute, whatever the traffic. With ``forget_after``, a minute's sketches are dropped
+    once messages that were sent so much later have arrived; that suits any source that delivers in order of sending.
     """
 
     schema = "minute_start timestamp, messages long, active_matches long, active_players long"
     keys = ("minute_start",)
 
+    def __init__(self, output: Folder, checkpoint: Folder, forget_after: timedelta | None = None):
+        super().__init__(output, checkpoint)
+        self._forget_after = forget_after
+
     def plan(self, messages: DataFrame) -> DataFrame:
         counted = {"active_matches": ["match_id"], "active_players": ["team", "player"]}
+        events = decode_events(messages, "match_id", "team", "player")
+        if self._forget_after is not None:
+            events = events.withWatermark("sent_at", duration_text(self._forget_after))
         return (
-            decode_events(messages, "match_id", "team", "player")
-            .groupBy(F.window("sent_at", "1 minute").start.alias("minute_start"))
+            events.groupBy(F.window("sent_at", "1 minute"))
             .agg(F.count("*").alias("messages"), *(distinct_sketch(*of).alias(name) for name, of in counted.items()))
-            .withColumns({name: distinct_estimate(name) for name in counted})
+            .withColumns({"minute_start": F.col("window.start"), **{name: distinct_estimate(name) for name in counted}})
         )
 
 

@@ -17,6 +17,7 @@ from matchflow.session import default_settings
 from matchflow.settings import DELIVERY_MESSAGES_PER_CORE
 from matchflow.sources.topics import MESSAGE_FILE_OPTIONS, MessageFolder
 from matchflow.storage.folders import Folder, write_partitioned
+from matchflow.storage.workspace import materialize
 from matchflow.streaming.job import StreamJob
 
 
@@ -67,20 +68,30 @@ class Replay:
 def paced_stream(messages: DataFrame, folder: Folder, per_partition: int) -> DataFrame:
     """Stream a backlog so that each batch takes the next ``per_partition`` messages of every partition.
 
-    A file stream can be capped only in files, so the backlog is laid out once as one file per batch, dated in order.
-    A restarted stream finds that layout in ``folder`` and goes on where it was.
+    A file stream can be capped only in files, so the backlog is laid out in ``folder`` as one file per batch, dated a
+    second apart. A restarted stream goes on where it was, and the messages that have come since are queued behind.
     """
+    queue, first_second = MessageFolder(folder), int(time.time())
+    if earlier := folder.names():
+        first_second = max(first_second, int(earlier[-1]) + len((folder / earlier[-1]).names()) + 1)
+        messages = _beyond(messages, queue.read())
 
     def lay_out(staging: Folder) -> None:
         batches = _with_batch_no(messages, per_partition).repartition("batch_no")
         write_partitioned(batches, "batch_no", staging, **MESSAGE_FILE_OPTIONS)
-        now = int(time.time())
         for name in staging.names():
             for file in (staging / name).names():
-                (staging / name / file).set_modified(1000 * (now + int(name.removeprefix("batch_no="))))
+                (staging / name / file).set_modified(1000 * (first_second + int(name.removeprefix("batch_no="))))
 
-    folder.commit("batches", lay_out)
-    return MessageFolder(folder / "batches").stream(files_per_batch=1)
+    folder.commit(str(first_second), lay_out)
+    return queue.stream(files_per_batch=1)
+
+
+def _beyond(messages: DataFrame, queued: DataFrame) -> DataFrame:
+    """The ``messages`` that lie past the last ``queued`` one of their partition."""
+    ends = queued.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_queued"))
+    marked = lookup(messages, ends, "topic_partition", "left")
+    return marked.where("last_queued IS NULL OR topic_offset > last_queued").select(*messages.columns)
 
 
 def _with_batch_no(messages: DataFrame, per_partition: int) -> DataFrame:
@@ -97,4 +108,4 @@ def _with_batch_no(messages: DataFrame, per_partition: int) -> DataFrame:
         F.expr(f"max(struct((place - 1) div {per_partition} AS number, -topic_offset AS minus_first_offset)) AS last")
     )
     batch_no = F.expr("last.number - if(-topic_offset > last.minus_first_offset, 1, 0) AS batch_no")
-    return lookup(in_blocks, last_batches, "block").select(*messages.columns, batch_no)
+    return lookup(in_blocks, materialize(last_batches), "block").select(*messages.columns, batch_no)

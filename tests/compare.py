@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, whatever the order of their rows."""
 
 import math
+from collections.abc import Iterable, Sequence
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -58,7 +60,28 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _same(list(got.values()), list(wanted.values())), f"got {got}, expected {wanted}"
 
 
-def assert_columns_match_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_columns_match_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Compare only the columns that ``sql`` states."""
     expected = run_sql(data_dir, sql)
-    assert_same_rows(actual.select(*expected.column_names), expected)
+    assert_same_rows(actual.select(expected.column_names), expected)
+
+
+def assert_sound_win_scores(rows: list[dict], features: Sequence[str]) -> None:
+    """Probabilities lie within 0 to 1, decide the prediction, and are equal for equal features."""
+    seen = {}
+    for row in rows:
+        chance = row["win_probability"]
+        assert 0 <= chance <= 1 and row["prediction"] == int(chance > 0.5)
+        assert seen.setdefault(tuple(row[name] for name in features), chance) == chance
+
+
+def assert_sound_forecasts(rows: list[dict]) -> None:
+    """The three probabilities form a distribution, and the prediction is the first of the likeliest outcomes."""
+    for row in rows:
+        chances = {outcome: row[f"p_{outcome}"] for outcome in ("away_win", "draw", "home_win")}
+        assert min(chances.values()) >= 0 and math.isclose(sum(chances.values()), 1)
+        assert row["prediction"] == max(chances, key=chances.get)
+
+
+def share_correct(rows: Iterable[dict]) -> float:
+    return fmean(row["prediction"] == row["label"] for row in rows)

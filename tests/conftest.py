@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from matchflow import settings
 from matchflow.session import build_session, default_settings
+from matchflow.sources.topics import MessageFolder
 from matchflow.storage.folders import Folder
 from tests import samples
 
@@ -31,6 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone, so the tests use one that is far from UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # The tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -49,6 +53,11 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def topic(folder: Folder) -> MessageFolder:
+    return MessageFolder((folder / "topic").create())
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Some ten thousand stored events and three thousand messages."""
@@ -66,6 +75,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def league_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return samples.write_predictable_league(tmp_path_factory.mktemp("league"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the ordinary tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))

@@ -95,6 +95,22 @@ def write_tables(
     return str(folder)
 
 
+def write_predictable_league(folder: Path, match_count: int = 300) -> str:
+    """Matches, stored and on the topic, in which each first-half shot is a goal and the second half is noise."""
+    chance = random.Random(11)
+    matches, events = [], []
+    for match_id in range(match_count):
+        home, away = chance.choice([(3, 0), (2, 0), (1, 1), (2, 2), (0, 2), (1, 3)])
+        matches.append(fixture(match_id, home_score=home, away_score=None if match_id % 29 == 0 else away))
+        for period, shots in {1: (home, away), 2: (chance.randrange(2), chance.randrange(2))}.items():
+            for team, count in zip(("Home", "Away"), shots):
+                common = {"match_id": match_id, "team": team, "period": period, "timestamp": "00:10:00.000"}
+                events.append({**common, "type": "Pass"})
+                events += [{**common, "type": "Shot", "shot_xg": 0.5 if period == 1 else 1 / 64}] * count
+    messages = [message(offset, event) for offset, event in enumerate(events)]
+    return write_tables(folder, stored(events), messages, matches)
+
+
 # Near misses of each other, and names whose order differs between code points and UTF-16.
 _TEAMS = ["Velmora Wanderers", "velmora wanderers", "Velmora Wanderers ", 'Rowing, "Social"', "", "ｚeta", "𝔘nited"]
 _PLAYERS = ["Ada", "ada", "Zoë", "Zoë", "", " Bo ", "line\nbreak", "back\\slash", "NaN", "null"]
