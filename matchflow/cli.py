@@ -16,6 +16,7 @@ from matchflow.session import build_session
 
 _TOPIC = "kafka://<host:port>/<name>, or a message folder"
 _OPTION_HELP = {
+    "big_chance_xg": "raise an alert for a chance with more xG than this",
     "catalog": "the match catalogue, as Parquet or a .json file",
     "checkpoint": "the stream's own checkpoint folder; it resumes from there",
     "competition": "competition id",
@@ -27,6 +28,7 @@ _OPTION_HELP = {
     "interval": "keep running, with a batch every so many seconds; by default stop once caught up",
     "job": "which stream to run",
     "max_rate": "at most so many messages per second and partition, in batches of --interval or 10 seconds",
+    "max_shot_rate": "raise an alert if shots are a greater share of the events than this",
     "min_events": "leave the model as it is unless more events than this are stored",
     "models": "folder of the model's versions",
     "name": "name of the job",

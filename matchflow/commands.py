@@ -11,6 +11,7 @@ from matchflow.functions.clock import BATCH_INTERVAL
 from matchflow.models import match, team
 from matchflow.models.store import ModelStore
 from matchflow.operators import features, inspection, messages
+from matchflow.operators.alerts import BIG_CHANCE_XG, MAX_SHOT_RATE
 from matchflow.operators.seasons import matches_of_season
 from matchflow.operators.windows import latest_windows
 from matchflow.plans.feed import DEFAULT_COMPETITION, DEFAULT_SEASON
@@ -123,6 +124,8 @@ def stream(
     to: str | None = None,
     interval: int | None = None,
     finish: bool = False,
+    max_shot_rate: float = MAX_SHOT_RATE,
+    big_chance_xg: float = BIG_CHANCE_XG,
 ) -> None:
     """Run one of the other streams on a topic."""
     folders = Folder(spark, output), Folder(spark, checkpoint)
@@ -135,7 +138,7 @@ def stream(
 
     chosen = {
         "dashboard": lambda: monitoring.LiveDashboard(open_topic(spark, _needed(to, "to")), *folders),
-        "alerts": lambda: monitoring.AnomalyAlerts(*folders),
+        "alerts": lambda: monitoring.AnomalyAlerts(*folders, max_shot_rate, big_chance_xg),
         "activity": lambda: aggregates.FeedActivity(*folders, forget_after=timedelta(hours=1)),
         "cumulative-stats": lambda: aggregates.CumulativeStats(*folders),
         "unique-events": lambda: unique.UniqueEvents(*folders),

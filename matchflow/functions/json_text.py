@@ -1,5 +1,8 @@
 """Strict reading and faithful writing of the JSON that events travel in."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
@@ -38,6 +41,12 @@ def framed_has_flaw(framed: str) -> Column:
     return F.expr(f"{framed}.flaw IS NOT NULL")
 
 
+def may_hold_word(text: str, word: str) -> Column:
+    """False only if the JSON text cannot have ``word``, made of ASCII letters, as a string, not even with escapes."""
+    escape_starts = sorted({f"\\u{ord(letter):04x}"[:-1] for letter in word})
+    return reduce(or_, (F.col(text).contains(part) for part in (f'"{word}"', *escape_starts)))
+
+
 def without_bare_nan(text: str) -> Column:
     """Turn the non-standard ``NaN`` token into ``null``, leaving strings as they are."""
     column = F.col(text)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchflow.functions.json_text import encode_json, framed_has_flaw, framed_value, parse_framed
+from matchflow.functions.json_text import encode_json, framed_has_flaw, framed_value, may_hold_word, parse_framed
+from matchflow.functions.play import SHOT
 from matchflow.operators.running import first_rows
 from matchflow.schema import ARRIVAL, EVENT, MESSAGE_POSITION, event_fields
 
@@ -42,6 +43,11 @@ def decode_events(messages: DataFrame, *fields: str) -> DataFrame:
     return inspect_messages(messages, event_fields(fields) if fields else EVENT).drop("is_corrupt", "corrupt_record")
 
 
+def decode_shots(messages: DataFrame, *fields: str) -> DataFrame:
+    """Like :func:`decode_events` for shots alone. Most messages are ruled out by their text and never parsed."""
+    return decode_events(messages.where(may_hold_word("value", "Shot")), "type", *fields).where(SHOT)
+
+
 def encode_events(history: DataFrame) -> DataFrame:
     """Add to each stored event the ``key`` and ``value`` of a message that replays it, ``written_at`` included."""
     content = StructType([*EVENT, ARRIVAL["written_at"]])
@@ -49,7 +55,13 @@ def encode_events(history: DataFrame) -> DataFrame:
 
 
 def peek(messages: DataFrame, count: int = 10) -> DataFrame:
-    """Decode the first ``count`` messages by partition and offset, and only those."""
-    first = messages.orderBy("topic_partition", "topic_offset").limit(count)
-    events = decode_events(first, "id", "match_id", "index", "type", "team").drop("sent_at")
-    return first_rows(events, ["topic_partition", "topic_offset"], count)
+    """Decode the first ``count`` messages by partition and offset, and only those.
+
+    Their places are found first, without any text. The text is then read with a filter that skips the rest of the topic.
+    """
+    place = ["topic_partition", "topic_offset"]
+    (last,) = messages.select(place).orderBy(place).limit(count).select(F.max(F.struct(place))).first()
+    partition, offset = last or (0, 0)
+    up_to_last = f"topic_partition < {partition} OR (topic_partition = {partition} AND topic_offset <= {offset})"
+    events = decode_events(messages.where(up_to_last), "id", "match_id", "index", "type", "team").drop("sent_at")
+    return first_rows(events, place, count)

@@ -35,16 +35,26 @@ def with_broken_rules(events: DataFrame) -> DataFrame:
 
 
 def completeness_audit(history: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per match of either table: whether its events are all there, exactly once, judging by their ``index``."""
+    """Per match of either table: whether its events are all there, exactly once, judging by their ``index``.
+
+    The indexes that occur are gathered in masks of 64 bits, so a match crosses the shuffle as a few rows.
+    """
     stored = (
         history.where("match_id IS NOT NULL")
         .selectExpr("match_id", "if(index >= 1, index, NULL) AS index")
-        .groupBy("match_id")
+        .groupBy("match_id", F.expr("index div 64 AS block"))
         .agg(
             F.expr("count(*) AS stored_rows"),
+            F.expr("count(index) AS indexed_rows"),
             F.expr("max(index) AS last_index"),
-            F.expr("max(index) - count(DISTINCT index) AS missing_events"),
-            F.expr("count(index) - count(DISTINCT index) AS surplus_rows"),
+            F.expr("bit_count(bit_or(shiftleft(1L, index % 64))) AS indexes"),
+        )
+        .groupBy("match_id")
+        .agg(
+            F.expr("sum(stored_rows) AS stored_rows"),
+            F.expr("max(last_index) AS last_index"),
+            F.expr("max(last_index) - sum(indexes) AS missing_events"),
+            F.expr("sum(indexed_rows) - sum(indexes) AS surplus_rows"),
         )
     )
     status = F.expr(

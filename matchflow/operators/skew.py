@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from matchflow.settings import BROADCAST_ROWS, FILTER_KEYS, HOT_KEY_ROWS
+from matchflow.settings import BROADCAST_BYTES, FILTER_KEYS, HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 1000
 # A stream cannot be measured beforehand, so all of its keys are spread this many ways.
@@ -29,13 +30,31 @@ def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table`` in one aggregation, rather than trust an estimate from the size of compressed files."""
+    (size,) = table.select(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()
+    return (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that ``value`` takes in a row: one word, and whatever does not fit into that."""
+    word = F.lit(8)
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word + F.octet_length(value), word)
+    if isinstance(kind, AtomicType):
+        return word
+    raise TypeError(f"a lookup table cannot have a column of type {kind.simpleString()}")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many ``rows``, batch or streaming, to a narrow ``table`` that has few rows per key.
 
-    The table is counted first. A small one is broadcast, so that ``rows`` is not shuffled at all; a large one is
+    The table is measured first. A small one is broadcast, so that ``rows`` is not shuffled at all; a large one is
     joined with a salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if table.count() <= BROADCAST_ROWS.of(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 

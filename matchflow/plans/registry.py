@@ -1,4 +1,4 @@
-"""Finding the jobs of this package by name, for the command line and the tests."""
+"""Finding the jobs of this package by name, for the command line."""
 
 import importlib
 import inspect
@@ -22,8 +22,3 @@ def all_jobs() -> dict[str, Job]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
-
-
-def sql_of(job: Job) -> str | None:
-    """The DuckDB statement of the job's whole result, if it has one."""
-    return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.clock import BATCH_INTERVAL
 from matchflow.functions.play import summed
+from matchflow.operators.alerts import BIG_CHANCE_XG, MAX_SHOT_RATE
 from matchflow.operators.copies import first_copies
 from matchflow.plans.common_sql import (
     DASHBOARD_FIGURES,
@@ -89,7 +90,7 @@ STREAM_RESTART_RECOVERY_SQL = f"""
 def stream_reprocess_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the topic into a history twice, the second time without the checkpoint, and count each match's events."""
     tables, work = Tables(spark, data_dir), work_folder(spark, "reprocessing")
-    first_copies(tables.events).write.parquet((work / "start").path)
+    (work / "start").write_parquet(first_copies(tables.events))
     history = EventHistory(work / "history", base=work / "start")
     replay = Replay.in_sending_order(tables.topic.read(), work / "replay")
 
@@ -239,10 +240,12 @@ STREAM_LIVE_DASHBOARD_SQL = f"""
 """
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, max_shot_rate: float = MAX_SHOT_RATE, big_chance_xg: float = BIG_CHANCE_XG
+) -> DataFrame:
     """Raise alerts for each ten seconds with an unusually high share of shots or with a clear scoring chance."""
     work = work_folder(spark, "anomaly-alerts")
-    job = AnomalyAlerts(work / "alerts", work / "checkpoint")
+    job = AnomalyAlerts(work / "alerts", work / "checkpoint", max_shot_rate, big_chance_xg)
     Replay.in_sending_order(Tables(spark, data_dir).topic.read(), work / "replay").play(job)
     job.finish()
     return job.read()

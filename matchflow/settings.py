@@ -20,8 +20,8 @@ class Limit:
 # A key with more rows than this is spread over several tasks in joins and running totals.
 HOT_KEY_ROWS = Limit("spark.matchflow.hotKeyRows", 20_000)
 
-# A lookup table with more rows than this is shuffled instead of broadcast.
-BROADCAST_ROWS = Limit("spark.matchflow.broadcastRows", 1_000_000)
+# A lookup table that measures more than this is shuffled instead of broadcast.
+BROADCAST_BYTES = Limit("spark.matchflow.broadcastBytes", 48 * 1024 * 1024)
 
 # Up to this many wanted keys become a filter, which lets Parquet skip row groups; more are joined.
 FILTER_KEYS = Limit("spark.matchflow.filterKeys", 500)

@@ -50,6 +50,6 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def _report_unreadable(files: DataFrame, report: Folder) -> None:
     unreadable = unreadable_files(files)
-    listing = Snapshot(report).replace(lambda folder: unreadable.write.parquet(folder.path))
+    listing = Snapshot(report).replace(lambda folder: folder.write_parquet(unreadable))
     if count := listing.read_parquet(unreadable.schema).count():
         log.warning("%d event files are unreadable and were skipped; they are listed in %s", count, listing)

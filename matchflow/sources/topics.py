@@ -78,8 +78,8 @@ class MessageFolder:
             "key",
             "value",
         )
-        writer = placed.write.options(**MESSAGE_FILE_OPTIONS)
-        self.folder.commit(f"{len(deliveries):010d}-{name or 'sent'}", lambda staging: writer.parquet(staging.path))
+        delivery = f"{len(deliveries):010d}-{name or 'sent'}"
+        self.folder.commit(delivery, lambda staging: staging.write_parquet(placed, **MESSAGE_FILE_OPTIONS))
 
     def _next_offset(self, deliveries: Sequence[str]) -> int:
         """An offset above all that are in use. Offsets only grow, so the latest delivery with messages tells."""

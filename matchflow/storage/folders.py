@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from matchflow.session import default_settings
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Folder:
     """A path on the cluster's file system. ``folder / "name"`` is a path inside it."""
@@ -44,6 +46,10 @@ class Folder:
     def is_on_mounted_disk(self) -> bool:
         return self._file_system.getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self
@@ -81,6 +87,10 @@ class Folder:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(self.path) if self.exists() else reader.parquet()
 
+    def write_parquet(self, rows: DataFrame, **options: str) -> None:
+        """Write a new Parquet folder. It gets no success marker, since outputs are complete once they are visible."""
+        rows.write.options(**options).option(_SUCCESS_MARKER, False).parquet(self.path)
+
     def stage(self, write: Callable[["Folder"], None]) -> "Folder":
         """Let ``write`` fill a new hidden path inside this folder, and return that path."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
@@ -95,10 +105,12 @@ class Folder:
         self.stage(write).move_to(target)
         return True
 
-    def _remove(self) -> None:
+    def discard(self) -> None:
+        """Delete the path. Only for paths that the caller has made in this run."""
         self._file_system.delete(self._location, True)
 
-    def _remove_at_exit(self) -> None:
+    def discard_at_exit(self) -> None:
+        """Like :meth:`discard`, when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
 
@@ -121,7 +133,7 @@ class Snapshot:
             self.current.move_to(replaced)
         staged.move_to(self.current)
         if self._wrote_current:
-            replaced._remove()
+            replaced.discard()
         self._wrote_current = True
         return self.current
 

@@ -50,7 +50,7 @@ class AppendTable:
         self.schema = _as_schema(schema)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        self.folder.commit(batch.name, lambda staging: rows.to(self.schema).write.parquet(staging.path))
+        self.folder.commit(batch.name, lambda staging: staging.write_parquet(rows.to(self.schema)))
 
     def batches(self) -> list[Batch]:
         return [Batch.named(name) for name in self.folder.names()]
@@ -62,16 +62,25 @@ class AppendTable:
         return self.folder.read_parquet(self.schema)
 
 
+class _Part(NamedTuple):
+    """A subfolder of an :class:`UpsertTable`, with the changes of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:017d}-{self.last:017d}"
+
+
 class UpsertTable:
     """A table with one row per key and one writer, in which a batch replaces the rows of its keys.
 
     An upsert writes only the changed rows, so its cost does not grow with the table; readers take the newest version
-    of each key. After ``fold_after`` upserts the changes are folded into one full copy, to keep reading cheap.
-    Null is a key value like any other.
+    of each key. Once there are more than ``fold_after`` parts, the recent ones are folded into one, to keep reading
+    cheap. Null is a key value like any other.
     """
 
-    _FULL_COPY = "-full"
-
     def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], fold_after: int = 30):
         self.folder = folder
         self.schema = _as_schema(schema)
@@ -79,25 +88,26 @@ class UpsertTable:
         self.values = [name for name in self.schema.names if name not in self.keys]
         self.newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         self._fold_after = fold_after
-        self._written: set[str] = set()
+        self._written: set[_Part] = set()
 
     def last_version(self) -> int:
         """The version of the newest upsert, -1 for an empty table."""
-        return max(map(self._version_of, self.folder.names()), default=-1)
+        return max((part.last for part in self._live_parts()), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows``, which hold each key at most once. A version that is not the newest is ignored."""
-        last = self.last_version()
+        parts = self._live_parts()
+        last = parts[-1].last if parts else -1
         version = last + 1 if version is None else version
         if version <= last:
             return
-        self._write(f"{version:019d}", rows.to(self.schema).withColumn("_version", F.lit(version).cast("long")))
-        if len(self._live_parts()) > self._fold_after:
-            self._fold(version)
+        self._write(_Part(version, version), rows.to(self.schema).selectExpr("*", f"{version}L AS _version"))
+        if len(parts) >= self._fold_after:
+            self._fold()
 
     def changes(self) -> DataFrame:
         """The stored versions of all rows, numbered in ``_version``. A key has ``fold_after`` of them at most."""
-        return self._read_parts(self._live_parts(), -1)
+        return self._read_parts(self._live_parts())
 
     def newest(self, changes: DataFrame) -> DataFrame:
         """Reduce some of :meth:`changes` to the current row of each key."""
@@ -105,30 +115,37 @@ class UpsertTable:
 
     def read(self, after: int = -1) -> DataFrame:
         """The current rows; only those changed since version ``after`` if it is given."""
-        parts = self._live_parts(after)
-        changes = self._read_parts(parts, after)
+        parts = [part for part in self._live_parts() if part.last > after]
+        changes = self._read_parts(parts).where(f"_version > {after}")
         return (self.newest(changes) if len(parts) > 1 else changes).select(*self.schema.names)
 
-    def _version_of(self, name: str) -> int:
-        return int(name.removesuffix(self._FULL_COPY))
-
-    def _live_parts(self, after: int = -1) -> list[str]:
-        names = self.folder.names()
-        start = max((i for i, name in enumerate(names) if name.endswith(self._FULL_COPY)), default=0)
-        return [name for name in names[start:] if self._version_of(name) > after]
+    def _live_parts(self) -> list[_Part]:
+        """The parts that no fold has replaced, oldest first."""
+        parts = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
+        live: list[_Part] = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
 
-    def _read_parts(self, parts: Sequence[str], after: int) -> DataFrame:
+    def _read_parts(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType(list(self.schema)).add("_version", LongType()))
-        return reader.parquet(*((self.folder / name).path for name in parts)).where(f"_version > {after}")
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        if self.folder.commit(name, lambda staging: rows.write.parquet(staging.path)):
-            self._written.add(name)
-
-    def _fold(self, version: int) -> None:
-        """Write a full copy. The parts it replaces stay until the next one, for readers that are still at work."""
-        in_use = set(self._live_parts())
-        for name in self._written - in_use:
-            (self.folder / name)._remove()
-        self._written &= in_use
-        self._write(f"{version:019d}{self._FULL_COPY}", self.newest(self.changes()))
+        return reader.parquet(*((self.folder / part.name).path for part in parts))
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        if self.folder.commit(part.name, lambda staging: staging.write_parquet(rows)):
+            self._written.add(part)
+
+    def _fold(self) -> None:
+        """Merge the newest parts. An old part joins in only once the newer ones outweigh it, so a large table is not
+        rewritten for a few changes. Replaced parts stay until the next fold, for readers that are still at work.
+        """
+        parts = self._live_parts()
+        for replaced in self._written.difference(parts):
+            (self.folder / replaced.name).discard()
+        self._written.intersection_update(parts)
+
+        sizes = [(self.folder / part.name).size() for part in parts]
+        while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
+            del parts[0], sizes[0]
+        self._write(_Part(parts[0].first, parts[-1].last), self.newest(self._read_parts(parts)))

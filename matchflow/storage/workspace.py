@@ -21,7 +21,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             location = f"file://{tempfile.mkdtemp(prefix='matchflow-')}"
-            Folder(spark, location)._remove_at_exit()
+            Folder(spark, location).discard_at_exit()
         context.setCheckpointDir(location)
     return Folder(spark, context.getCheckpointDir())
 
@@ -29,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty shared folder that lasts until the application ends."""
     folder = (_shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").create()
-    folder._remove_at_exit()
+    folder.discard_at_exit()
     return folder
 
 
@@ -39,6 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide rows of which each reader needs only a part."""
+    table = work_folder(rows.sparkSession, "table") / "rows"
+    table.write_parquet(rows)
+    return table.read_parquet(rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are computed again."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.clock import WINDOW, duration_text
-from matchflow.functions.play import SHOT, tally
+from matchflow.functions.play import tally
 from matchflow.functions.sketches import distinct_estimate, distinct_sketch
 from matchflow.operators.events import timed_events
-from matchflow.operators.messages import decode_events
+from matchflow.operators.messages import decode_events, decode_shots
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.streaming.job import StreamJob, WatermarkedJob
@@ -64,9 +64,9 @@ class RollingXg(UpsertedAggregate):
         self._length = length
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        events = decode_events(messages, *_TIME_FIELDS, "team", "type", "shot_xg")
+        shots = decode_shots(messages, *_TIME_FIELDS, "team", "shot_xg")
         return (
-            timed_events(events.where(f"{SHOT} AND team IS NOT NULL"), self._catalog)
+            timed_events(shots.where("team IS NOT NULL"), self._catalog)
             .groupBy("match_id", "team", F.window("event_time", duration_text(self._length), duration_text(WINDOW)))
             .agg(*tally("shots", "xg"))
             .selectExpr("match_id", "team", *_WINDOW_BOUNDS, "shots AS shots_count", "xg AS total_xg")

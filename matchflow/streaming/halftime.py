@@ -12,7 +12,7 @@ from matchflow.models.store import ModelStore
 from matchflow.operators.features import HALF_TOTALS, MATCH_FEATURES, first_half_features, with_result_label
 from matchflow.operators.messages import decode_events
 from matchflow.storage.folders import Folder
-from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
+from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.streaming.job import StreamJob
 from matchflow.streaming.totals import MatchTotals
 
@@ -74,10 +74,9 @@ class OnlineLearning(HalftimeJob):
     def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder):
         super().__init__(catalog, checkpoint)
         self._models = output / "models"
-        self._forecasts = AppendTable(
-            output / "forecasts", f"match_id long, {self._FEATURES}, matches_learned long, {FORECAST_SCHEMA}"
-        )
-        self._lessons = AppendTable(output / "lessons", f"match_id long, {self._FEATURES}, label string")
+        forecast = f"match_id long, {self._FEATURES}, matches_learned long, {FORECAST_SCHEMA}"
+        self._forecasts = UpsertTable(output / "forecasts", forecast, ["match_id"])
+        self._lessons = UpsertTable(output / "lessons", f"match_id long, {self._FEATURES}, label string", ["match_id"])
 
     def model(self) -> OnlineModel:
         """The model after the latest batch."""
@@ -86,11 +85,11 @@ class OnlineLearning(HalftimeJob):
 
     def forecast(self, matches: DataFrame, batch: Batch) -> None:
         model = self.model()
-        new = matches.join(self._forecasts.read(), "match_id", "left_anti")
-        self._forecasts.append(model.predict(new).withColumn("matches_learned", F.lit(model.matches_learned)), batch)
-        unlearned = self._forecasts.read().join(self._lessons.read(), "match_id", "left_anti")
-        self._lessons.append(with_result_label(unlearned, self.catalog).where("label IS NOT NULL"), batch)
-        lessons = self._lessons.read_batches(batch)
+        new = model.predict(matches.join(self._forecasts.changes(), "match_id", "left_anti"))
+        self._forecasts.upsert(new.withColumn("matches_learned", F.lit(model.matches_learned)), batch.version)
+        unlearned = self._forecasts.changes().join(self._lessons.changes(), "match_id", "left_anti")
+        self._lessons.upsert(with_result_label(unlearned, self.catalog).where("label IS NOT NULL"), batch.version)
+        lessons = self._lessons.read(after=batch.version - 1)
         self._models.commit(f"{batch.name}.json", lambda file: file.write_text(model.learn(lessons).to_json()))
 
     def read(self) -> DataFrame:

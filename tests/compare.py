@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, whatever the order of their rows."""
 
+import inspect
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -9,9 +10,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matchflow.plans.registry import Job
+
 TABLES = ("competition_seasons", "match_catalog", "feed_files", "topic_messages", "match_events")
 
 
+def sql_of(job: Job) -> str | None:
+    """The DuckDB statement of the job's whole result, if it has one."""
+    return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")

@@ -16,7 +16,7 @@ from tests import samples
 # Limits so low that a few hundred rows take the paths meant for hot keys and for tables too large to broadcast.
 TIGHT_LIMITS = {
     settings.HOT_KEY_ROWS.key: "7",
-    settings.BROADCAST_ROWS.key: "2",
+    settings.BROADCAST_BYTES.key: "32",
     settings.FILTER_KEYS.key: "1",
     settings.TASK_GRAPH_LINKS.key: "20",
 }

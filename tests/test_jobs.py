@@ -2,8 +2,8 @@
 
 import pytest
 
-from matchflow.plans.registry import all_jobs, sql_of
-from tests.compare import assert_same_rows, run_sql
+from matchflow.plans.registry import all_jobs
+from tests.compare import assert_same_rows, run_sql, sql_of
 
 JOBS = all_jobs()
 STATED_IN_SQL = sorted(name for name, job in JOBS.items() if sql_of(job))

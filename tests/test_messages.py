@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchflow.operators.messages import decode_events, encode_events, inspect_messages, peek
+from matchflow.operators.messages import decode_events, decode_shots, encode_events, inspect_messages, peek
 from matchflow.plans.topic import encode_event_messages
 from matchflow.schema import EVENT, LOCATION_FIELDS, MESSAGE
 from matchflow.sources.tables import Tables
@@ -111,10 +111,17 @@ _ANY_EVENT = st.fixed_dictionaries(
 @given(st.lists(_ANY_EVENT, min_size=30, max_size=60))
 def test_any_values_survive_the_wire(spark, events):
     stored = history(spark, *events)
-    sent = encode_events(stored).selectExpr("written_at AS sent_at", "0L AS topic_partition", "0L AS topic_offset", "value")
+    position = ["written_at AS sent_at", "0L AS topic_partition", "0L AS topic_offset"]
+    sent = encode_events(stored).selectExpr(*position, "value")
     assert_same_rows(decode_events(sent).select(*EVENT.names), stored.select(*EVENT.names))
 
 
+def test_shots_are_found_however_their_type_is_spelled(spark):
+    texts = ['{"type":"Shot"}', r'{"type": "Sh\u006Ft"}', r'{"type": "\u0053hot"}', '{"id": "Shot"}', None]
+    messages = frame(spark, MESSAGE, (message(offset, text) for offset, text in enumerate(texts)))
+    assert sorted(row.topic_offset for row in decode_shots(messages).collect()) == [0, 1, 2]
+
+
 def test_peeking_goes_by_partition_then_offset(spark):
     messages = frame(spark, MESSAGE, [message(1, {"id": "c"}, partition=1), message(9, "cut"), message(5, {"id": "a"})])
     assert [(row.row_no, row.id) for row in peek(messages, 2).collect()] == [(1, "a"), (2, None)]

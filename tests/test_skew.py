@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.propagation import propagate, propagate_in_tasks, propagate_with_joins
 from matchflow.operators.running import running_count, running_max, running_sum, with_preceding, with_running
-from matchflow.operators.skew import hot_rows, lookup, restrict, salted_join
+from matchflow.operators.skew import fits_broadcast, hot_rows, lookup, restrict, salted_join
 from matchflow.session import default_settings
+from matchflow.settings import BROADCAST_BYTES
 from tests.compare import assert_same_rows, records
 from tests.samples import frame
 
 _CHANCE = random.Random(3)
 # Half of the rows share one key, and the null key is oversized too.
 ROWS = [
-    {"key": _CHANCE.choice([1, 1, 1, None, 2 + place % 40, 50]), "place": place, "value": _CHANCE.choice([None, 1, 5, 9])}
-    for place in _CHANCE.sample(range(1000), 300)
+    {"key": _CHANCE.choice([1, 1, 1, None, 2 + at % 40, 50]), "place": at, "value": _CHANCE.choice([None, 1, 5, 9])}
+    for at in _CHANCE.sample(range(1000), 300)
 ]
 
 
@@ -63,6 +64,12 @@ def test_a_lookup_in_a_large_table_equals_a_plain_join(rows, table, tight_limits
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+def test_a_few_long_rows_are_too_much_to_broadcast(spark):
+    with default_settings(spark, {BROADCAST_BYTES.key: "1000"}):
+        assert fits_broadcast(spark.range(3).selectExpr("id", "struct(repeat('x', 10), string(NULL)) AS names"))
+        assert not fits_broadcast(spark.range(3).selectExpr("id", "struct(repeat('x', 400), string(NULL)) AS names"))
+
+
 def test_a_salted_join_spreads_the_hot_key(rows, table, tight_limits, uncoalesced):
     assert tasks_holding_the_hot_key(rows.join(table, "key")) == 1
     assert tasks_holding_the_hot_key(salted_join(rows, table, "key")) > 1

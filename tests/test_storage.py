@@ -63,6 +63,16 @@ def test_upserts_equal_updating_a_dictionary_across_folds(spark, folder):
     assert len(table.folder.names()) <= 4
 
 
+def test_folding_a_few_changes_leaves_a_large_part_alone(spark, folder):
+    table = UpsertTable(folder / "table", SCHEMA, ["team"], fold_after=2)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS team", "0 AS goals"))
+    (large,) = table.folder.names()
+    for count in range(1, 5):
+        table.upsert(goals(spark, {"7": count}))
+    assert any(large in file for file in table.read().inputFiles())
+    assert table.read().selectExpr("count(*)", "sum(goals)").first() == (20_000, 4)
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     work = work_folder(spark, "trial")
     rows = materialize(spark.range(5))

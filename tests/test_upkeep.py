@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from matchflow.operators.inspection import profile_columns
+from matchflow.operators.quality import completeness_audit
+from matchflow.plans.common_sql import TOPIC_EVENTS
 from matchflow.plans.windows import BACKFILL_WINDOW_TABLES_SQL
 from matchflow.schema import HISTORY
 from matchflow.session import default_settings
@@ -13,8 +15,8 @@ from matchflow.sources.database import URL_SETTING, DatabaseTable, configured_ta
 from matchflow.sources.history import CorrectedHistory, compact, partition_by_date, quarantine
 from matchflow.sources.tables import Tables
 from matchflow.streaming.window_tables import WindowTables
-from tests.compare import assert_same_rows, run_sql
-from tests.samples import history
+from tests.compare import assert_columns_match_sql, assert_same_rows, run_sql
+from tests.samples import catalog, fixture, history
 
 
 @pytest.fixture
@@ -42,12 +44,18 @@ def test_a_missing_column_fails_validation_and_shows_in_the_profile(spark, folde
     assert profile == [("team", True, 2, 1, 0.5), ("shot_xg", False, 2, 2, 1.0)]
 
 
+def test_the_audit_counts_indexes_across_the_borders_of_its_masks(spark):
+    indexes = [1, 63, 63, 64, 127, 128, 2**31 - 1, 0, None]
+    events = history(spark, *({"match_id": 1, "index": index} for index in indexes))
+    assert completeness_audit(events, catalog(spark, fixture(1))).collect() == [(1, 9, 2**31 - 1, 2**31 - 7, 1, "gaps")]
+
+
 def test_partitioning_twice_stores_every_row_once(tables, folder):
     partition_by_date(tables.events, folder)
     assert_same_rows(partition_by_date(tables.events, folder).drop("write_date"), tables.events)
 
 
-def test_merging_again_changes_no_event_and_lists_the_skipped_messages(tables, folder):
+def test_merging_again_changes_no_event_and_lists_the_skipped_messages(tables, awkward_dir, folder):
     def merged() -> CorrectedHistory:
         corrected = CorrectedHistory(folder)
         corrected.start_from(tables.events)
@@ -57,9 +65,8 @@ def test_merging_again_changes_no_event_and_lists_the_skipped_messages(tables, f
     first = merged().events.read().toArrow()
     second = merged()
     assert_same_rows(second.events.read(), first)
-    skipped = second.skipped.current.read_parquet("topic_partition long, topic_offset long")
-    texts = {row.value for row in tables.topic.read().join(skipped, skipped.columns).collect()}
-    assert {None, "nope", "{}"} <= texts
+    without_id = f"SELECT topic_partition, topic_offset FROM {TOPIC_EVENTS} WHERE id IS NULL"
+    assert_columns_match_sql(second.skipped.read(), awkward_dir, without_id)
 
 
 def test_updating_the_windows_rewrites_only_matches_with_new_events(tables, awkward_dir, folder):
