@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "data": "folder with the input tables",
     "feed": "folder of <match_id>.json files, or a .parquet table of match_id and body",
     "finish": "declare the input ended and emit the windows that are still open",
+    "forget_after": "bound the state of activity and unique-events to so many seconds of sending",
     "history": "folder of the Parquet event history",
     "interval": "keep running, with a batch every so many seconds; by default stop once caught up",
     "job": "which stream to run",
@@ -66,8 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help='List the jobs that "run" knows.').set_defaults(command=None)
     for command in COMMANDS:
-        summary = inspect.getdoc(command)
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        name, description = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        options = commands.add_parser(name, help=description.splitlines()[0], description=description)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_option(options, parameter)

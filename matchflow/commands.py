@@ -17,6 +17,7 @@ from matchflow.operators.windows import latest_windows
 from matchflow.plans.feed import DEFAULT_COMPETITION, DEFAULT_SEASON
 from matchflow.plans.registry import all_jobs
 from matchflow.schema import EVENT, HISTORY, STREAMED_HISTORY
+from matchflow.session import size_shuffles
 from matchflow.sources import history as histories
 from matchflow.sources.csv_export import CsvExport
 from matchflow.sources.database import DatabaseTable
@@ -80,8 +81,8 @@ def peek(spark: SparkSession, source: str, count: int = 10) -> None:
 
 def inspect(spark: SparkSession, history: str) -> None:
     """Show how many events, matches and teams a history holds, and how well each event field is filled."""
-    stored = spark.read.parquet(history, recursiveFileLookup=True)
     inspection.summary(_stored(spark, history)).show()
+    stored = spark.read.parquet(history, recursiveFileLookup=True)
     inspection.profile_columns(stored, EVENT.names).show(len(EVENT), truncate=False)
 
 
@@ -124,6 +125,7 @@ def stream(
     to: str | None = None,
     interval: int | None = None,
     finish: bool = False,
+    forget_after: int | None = None,
     max_shot_rate: float = MAX_SHOT_RATE,
     big_chance_xg: float = BIG_CHANCE_XG,
 ) -> None:
@@ -139,9 +141,9 @@ def stream(
     chosen = {
         "dashboard": lambda: monitoring.LiveDashboard(open_topic(spark, _needed(to, "to")), *folders),
         "alerts": lambda: monitoring.AnomalyAlerts(*folders, max_shot_rate, big_chance_xg),
-        "activity": lambda: aggregates.FeedActivity(*folders, forget_after=timedelta(hours=1)),
+        "activity": lambda: aggregates.FeedActivity(*folders, forget_after=_seconds(forget_after)),
         "cumulative-stats": lambda: aggregates.CumulativeStats(*folders),
-        "unique-events": lambda: unique.UniqueEvents(*folders),
+        "unique-events": lambda: unique.UniqueEvents(*folders, forget_after=_seconds(forget_after)),
         "new-events": lambda: ingest.NewEventIngest(histories.EventHistory(folders[0]), folders[1]),
         "archive": lambda: ingest.MessageArchive(*folders),
         "rolling-xg": lambda: aggregates.RollingXg(fixtures(), *folders),
@@ -183,20 +185,32 @@ def train_match(spark: SparkSession, history: str, catalog: str, models: str) ->
         match.feature_importance(spark, model).show(truncate=False)
 
 
+def describe_model(spark: SparkSession, models: str) -> None:
+    """Show when and on what the current model was trained, and which features matter to it."""
+    model = ModelStore(Folder(spark, models)).load()
+    print(f"version {model.version}, trained at {model.trained_at}")
+    match.feature_importance(spark, model).show(truncate=False)
+
+
 def predict(
     spark: SparkSession,
-    catalog: str,
     models: str,
+    catalog: str | None = None,
     history: str | None = None,
     windows: str | None = None,
     output: str | None = None,
 ) -> None:
-    """Forecast matches with the stored match model, from the first halves in --history or the latest --windows."""
-    model, fixtures = ModelStore(Folder(spark, models)).load(), read_catalog(spark, catalog)
+    """Forecast matches with the stored match model, from the first halves in --history or the latest --windows.
+
+    Without --catalog, the first team to appear in a match's history is taken to be at home.
+    """
+    model = ModelStore(Folder(spark, models)).load()
     if windows is None:
         events = _stored(spark, _needed(history, "history or --windows"))
+        fixtures = features.infer_sides(events) if catalog is None else read_catalog(spark, catalog)
         matches = features.first_half_features(features.first_half_totals(events), fixtures)
     else:
+        fixtures = read_catalog(spark, _needed(catalog, "catalog"))
         matches = features.window_features(latest_windows(WindowTables(Folder(spark, windows)).read()), fixtures)
     _deliver(match.prediction_report(match.predict_results(matches, model)), output)
 
@@ -266,7 +280,7 @@ def run(spark: SparkSession, name: str, data: str, output: str | None = None) ->
     jobs = all_jobs()
     if name not in jobs:
         raise UsageError(f"there is no job named {name}")
-    _deliver(jobs[name](spark, data), output)
+    _deliver(jobs[name](spark, _input(spark, data).path), output)
 
 
 def _needed[Value](value: Value | None, option: str) -> Value:
@@ -280,7 +294,16 @@ def _feed_files(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.schema(STREAMED_HISTORY).parquet(history, recursiveFileLookup=True)
+    return _input(spark, history).read_parquet(STREAMED_HISTORY)
+
+
+def _input(spark: SparkSession, path: str) -> Folder:
+    """The main input of a batch command, to whose size the session's shuffles are fitted."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise UsageError(f"{path} does not exist")
+    size_shuffles(spark, folder.size())
+    return folder
 
 
 def _capped(topic: Topic, per_partition: int, partitions: int | None, backlog: Folder) -> DataFrame:
@@ -289,10 +312,13 @@ def _capped(topic: Topic, per_partition: int, partitions: int | None, backlog: F
     return paced_stream(topic.read(), backlog, per_partition)
 
 
-def _run_stream(job: StreamJob, incoming: DataFrame, seconds: int | None) -> None:
-    interval = None if seconds is None else timedelta(seconds=seconds)
+def _seconds(count: int | None) -> timedelta | None:
+    return None if count is None else timedelta(seconds=count)
+
+
+def _run_stream(job: StreamJob, incoming: DataFrame, interval: int | None) -> None:
     with job.settings():
-        watch(job.start(incoming, interval), interval)
+        watch(job.start(incoming, _seconds(interval)), _seconds(interval))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -304,6 +330,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 COMMANDS = (
     *(publish, replay, peek, process, stream, season),
-    *(train, train_team, train_match, predict),
+    *(train, train_team, train_match, describe_model, predict),
     *(inspect, backfill, compact, validate, partition, merge, export_csv, export_db, run),
 )

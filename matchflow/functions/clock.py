@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The length of a window of play, and of one batch of the live feed.
 WINDOW = timedelta(minutes=5)
 BATCH_INTERVAL = timedelta(seconds=10)
 

@@ -16,6 +16,7 @@ FORECAST_SCHEMA = "prediction string, p_away_win double, p_draw double, p_home_w
 # Results are noisy: more trees and larger leaves than in the team models keep the forest from learning the noise.
 MATCH_MODEL = Recipe(MATCH_FEATURES, ["match_id"], trees=40, min_leaf_rows=3, standardised=True)
 
+# The width of a probability bar, and the characters it is drawn with.
 _BAR_CELLS = 40
 _FULL_CELL, _EMPTY_CELL = "█", "░"
 

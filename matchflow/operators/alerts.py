@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.ordering import nulls_last
 from matchflow.functions.play import ratio, tally
 
+# The alert thresholds: the share of shots among events, and the xG of a clear chance.
 MAX_SHOT_RATE = 0.15
 BIG_CHANCE_XG = 0.8
 

@@ -9,6 +9,7 @@ from matchflow.functions.play import SIDES, match_result, or_zero, percentage, r
 from matchflow.operators.copies import arrival_order
 from matchflow.operators.team_stats import XG_TOTALS, mean_xg
 
+# The inputs of the live team model and of the three-feature team models, in vector order.
 LIVE_FEATURES = ("avg_xg", "event_count")
 TEAM_FEATURES = ("possession_count", "xg_avg", "pass_completion_rate")
 
@@ -17,6 +18,7 @@ SIDE_FEATURES = ("possession_count", "shots", "xg", "passes", "completed_passes"
 MATCH_FEATURES = tuple(f"{name}_{feature}" for name in SIDES for feature in SIDE_FEATURES)
 HALF_TOTALS = ("event_count", "shots", "xg", "passes", "completed_passes", "duels", "tackles")
 
+# The mean xG above which a team counts as winning where no result is known.
 WINNING_MEAN_XG = 0.1
 
 

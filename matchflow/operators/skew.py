@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 from matchflow.settings import BROADCAST_BYTES, FILTER_KEYS, HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 1000
+_SPLITS_PER_CORE = 4
 # A stream cannot be measured beforehand, so all of its keys are spread this many ways.
 _STREAM_SPLITS = 16
 
@@ -67,7 +68,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     if rows.isStreaming:
         splits = F.lit(_STREAM_SPLITS)
     elif (hot := hot_rows(rows, [key])) is not None:
-        splits = F.when(hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+        splits = F.when(hot, _SPLITS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     else:
         return rows.join(table, key, how)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), splits))

@@ -1,4 +1,4 @@
-"""Creating a Spark session and adjusting its settings for the length of one step."""
+"""Creating a Spark session and adjusting its settings to the work at hand."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +15,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Events take about four times as much room in a shuffle as in Parquet.
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     app_name: str = "matchflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,6 +31,13 @@ def build_session(
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Widen the session's shuffles for a large input, unless their width is set. Spark merges those that stay small."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_SHUFFLE_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_SHUFFLE_WIDTH, needed)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, and unset them again afterwards."""

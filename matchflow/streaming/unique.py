@@ -1,11 +1,13 @@
 """Streams on which each event counts once, however often and however much later it is sent again."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchflow.functions.clock import duration_text
 from matchflow.functions.play import SIDES, tally
 from matchflow.operators.messages import decode_events
 from matchflow.schema import EVENT, MESSAGE_POSITION, event_fields
@@ -15,18 +17,22 @@ from matchflow.streaming.job import StreamJob
 from matchflow.streaming.totals import MatchTotals
 
 
-def first_sightings(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def first_sightings(messages: DataFrame, fields: Sequence[str], forget_after: timedelta | None = None) -> DataFrame:
     """A stream for update mode with the earliest message of each id, in the batch that first brings the id.
 
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch, and would send all copies of an id to one
     task. An aggregation keeps the earliest and reduces copies before the shuffle. It remembers the times of the first
     and the latest batch with the id, which are equal only the first time.
+
+    That state grows with every event. ``forget_after`` trades both guarantees for bounded state: any copy of the
+    first batch may be the one passed on, and a copy that is sent more than so much later may count as new.
     """
     details = [name for name in fields if name != "id"]
+    events = decode_events(messages, "id", *details).where("id IS NOT NULL")
+    if forget_after is not None:
+        return events.withWatermark("sent_at", duration_text(forget_after)).dropDuplicatesWithinWatermark(["id"])
     return (
-        decode_events(messages, "id", *details)
-        .where("id IS NOT NULL")
-        .withColumn("batch_time", F.current_timestamp())
+        events.withColumn("batch_time", F.current_timestamp())
         .groupBy("id")
         .agg(
             F.min(F.struct(*MESSAGE_POSITION.names, *details)).alias("earliest"),
@@ -43,13 +49,20 @@ class UniqueEvents(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, output: Folder, checkpoint: Folder, fields: Sequence[str] = tuple(EVENT.names)):
+    def __init__(
+        self,
+        output: Folder,
+        checkpoint: Folder,
+        fields: Sequence[str] = tuple(EVENT.names),
+        forget_after: timedelta | None = None,
+    ):
         super().__init__(checkpoint)
+        self._forget_after = forget_after
         self._fields = list(dict.fromkeys(["id", *fields]))
         self._table = AppendTable(output, StructType([*MESSAGE_POSITION, *event_fields(self._fields)]))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(messages, self._fields)
+        return first_sightings(messages, self._fields, self._forget_after)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self._table.append(rows, batch)

@@ -46,6 +46,8 @@ def test_train_the_match_model_and_forecast(run):
     assert "train one" in run(f"{predict} --history {{history}}", status=1)
     assert "home_xg" in run("train-match --history {history} --catalog {catalog} --models {out}/models")
     assert "Draw" in run(f"{predict} --history {{history}}")
+    assert "Draw" in run("predict --models {out}/models --history {history}")
+    assert "version 1, trained at" in run("describe-model --models {out}/models")
     run("backfill --history {history} --catalog {catalog} --output {out}/windows")
     run("backfill --history {history} --catalog {catalog} --output {out}/windows --since 2025-06-05")
     assert "Draw" in run(f"{predict} --windows {{out}}/windows")
@@ -87,5 +89,6 @@ def test_any_job_runs_by_name(run, spark, tmp_path, awkward_dir):
 
 def test_mistakes_are_explained(run):
     assert "no job named" in run("run --name nothing --data {data}", status=1)
+    assert "does not exist" in run("compact --history {out}/nowhere --output {out}", status=1)
     stream = "stream --job scoreboard --source {topic} --output {out}/o --checkpoint {out}/c"
     assert "needs --catalog" in run(stream, status=1)

@@ -117,6 +117,14 @@ def test_feed_activity_can_forget_past_minutes(spark, folder, topic):
     assert spark.read.load((job.checkpoint / "query").path, format="statestore").count() == 1
 
 
+def test_unique_events_can_forget_old_ids(folder, topic):
+    job = UniqueEvents(folder / "events", folder / "checkpoint", forget_after=timedelta(minutes=1))
+    for second, name in [(0, "a"), (30, "a"), (600, "b"), (601, "a")]:
+        deliver(topic.folder, [message(second, {"id": name})])
+        job.drain(topic.stream())
+    assert sorted(row.topic_offset for row in job.read().collect()) == [0, 600, 601]
+
+
 def test_alert_thresholds_are_parameters(folder, topic):
     deliver(topic.folder, [message(0, {"type": "Shot", "shot_xg": 0.5}), message(1, "made-up unreadable text")])
     job = AnomalyAlerts(folder / "alerts", folder / "checkpoint", max_shot_rate=0.5, big_chance_xg=0.4)
