@@ -56,10 +56,9 @@ def without_bare_nan(text: str) -> Column:
 def _location_json(name: str) -> Column:
     """Location text as a JSON value: an array stays an array, other text becomes a string."""
     text = F.col(name)
-    framed = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],true]")))
-    is_array = text.rlike(rf"\A{JSON_SPACE}\[") & (
-        F.to_json(framed) == F.concat(F.lit("[["), F.to_json(F.try_parse_json(text)), F.lit("],true]"))
-    )
+    framed = parse_framed(text, StringType())
+    is_one_value = framed["flaw"].isNull() & framed["closed"] & (F.size(framed["items"]) == 1)
+    is_array = text.rlike(rf"\A{JSON_SPACE}\[") & is_one_value
     return (
         F.when(text.isNull(), "null")
         .when(text.rlike(_NUMBER_ARRAY), text)

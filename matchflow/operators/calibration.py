@@ -1,4 +1,4 @@
-"""Whether stated probabilities can be taken at face value: things given a chance of 30% should happen 30% of the time."""
+"""Whether probabilities can be taken at face value: what is given a chance of 30% should happen 30% of the time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -57,7 +57,7 @@ def encode_events(history: DataFrame) -> DataFrame:
 def peek(messages: DataFrame, count: int = 10) -> DataFrame:
     """Decode the first ``count`` messages by partition and offset, and only those.
 
-    Their places are found first, without any text. The text is then read with a filter that skips the rest of the topic.
+    Their places are found first, without reading any text; a filter on those then skips the rest of the topic.
     """
     place = ["topic_partition", "topic_offset"]
     (last,) = messages.select(place).orderBy(place).limit(count).select(F.max(F.struct(place))).first()

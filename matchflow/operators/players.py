@@ -6,7 +6,7 @@ A player is known by club and name together, so namesakes at different clubs sta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.play import PASS, SHOT, ratio, summed, tally
+from matchflow.functions.play import PASS, SHOT, ratio, tally
 from matchflow.operators.copies import last_copies
 from matchflow.operators.seasons import SEASON_KEY
 from matchflow.operators.skew import lookup

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.operators.skew import lookup
+from matchflow.functions.play import summed
+from matchflow.operators.skew import fits_broadcast, lookup, salted_join
 from matchflow.settings import TASK_GRAPH_LINKS
 from matchflow.storage.workspace import materialize
 
@@ -61,23 +62,31 @@ def propagate_with_joins(nodes: DataFrame, links: DataFrame, iterations: int) ->
 
     Both frames are read in every step and should be materialized.
     """
-    spreads = "spread" in nodes.columns
     outgoing = links.withColumnRenamed("source", "node")
-    values = nodes.select(*_NODE, "value")
+    bases = nodes.withColumn("value", F.col("base"))
+    spreads = "spread" in nodes.columns
+    carried = ["spread", "value"] if spreads else ["value"]
+    few_networks = spreads and fits_broadcast(_spread_totals(nodes))
+    values = nodes
     for done in range(1, iterations + 1):
-        own = nodes.select(*_NODE, F.col("base").alias("value"))
+        own = bases
         if spreads:
-            shared = (
-                nodes.select(*_NODE, "spread")
-                .where("spread <> 0")
-                .join(values, _NODE)
-                .groupBy("network")
-                .agg(F.expr("sum(spread * value) AS shared"))
-            )
-            own = lookup(own, shared, "network", "left").selectExpr(*_NODE, "value + coalesce(shared, 0) AS value")
+            totals = _spread_totals(values)
+            own = bases.join(F.broadcast(totals), "network") if few_networks else salted_join(bases, totals, "network")
+            own = own.withColumn("value", F.expr("value + shared"))
         passed = outgoing.join(values, _NODE).selectExpr("network", "target AS node", "weight * value AS value")
-        values = own.unionByName(passed).groupBy(*_NODE).agg(F.sum("value").alias("value"))
+        values = (
+            own.select(*_NODE, *carried)
+            .unionByName(passed, allowMissingColumns=True)
+            .groupBy(*_NODE)
+            .agg(*summed(*carried))
+        )
         # Spreading reads the previous values twice, which would double the plan in every step.
         if done < iterations and (spreads or done % _ITERATIONS_PER_CHECKPOINT == 0):
             values = materialize(values)
-    return nodes.drop("value").join(values, _NODE).select(*nodes.columns)
+    return nodes.drop(*carried).join(values, _NODE).select(*nodes.columns)
+
+
+def _spread_totals(values: DataFrame) -> DataFrame:
+    """What every node of a network receives from the nodes that spread their value."""
+    return values.groupBy("network").agg(F.expr("sum(spread * value) AS shared"))

@@ -49,31 +49,32 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     raise TypeError(f"a lookup table cannot have a column of type {kind.simpleString()}")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows``, batch or streaming, to a narrow ``table`` that has few rows per key.
 
     The table is measured first. A small one is broadcast, so that ``rows`` is not shuffled at all; a large one is
     joined with a salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads the ``rows`` of each hot key over many tasks and copies its ``table`` rows to each.
 
     The salt is the input partition: it separates even identical rows, and a retried task gives the same salt again.
     """
+    keys = [on] if isinstance(on, str) else on
     if rows.isStreaming:
         splits = F.lit(_STREAM_SPLITS)
-    elif (hot := hot_rows(rows, [key])) is not None:
+    elif (hot := hot_rows(rows, keys)) is not None:
         splits = F.when(hot, _SPLITS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     else:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), splits))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Creating a Spark session and adjusting its settings to the work at hand."""
+"""Creating a Spark session, adjusting its settings to the work at hand, and running actions side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -49,3 +51,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that short ones do not leave the cluster idle, and return their results.
+
+    They inherit the caller's job group and are cancelled with it. A failure is raised once all of them have ended.
+    """
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -27,7 +27,7 @@ BROADCAST_BYTES = Limit("spark.matchflow.broadcastBytes", 48 * 1024 * 1024)
 FILTER_KEYS = Limit("spark.matchflow.filterKeys", 500)
 
 # A network with more links than this is iterated with joins instead of inside one task.
-TASK_GRAPH_LINKS = Limit("spark.matchflow.taskGraphLinks", 50_000)
+TASK_GRAPH_LINKS = Limit("spark.matchflow.taskGraphLinks", 250_000)
 
 # The size of the files that one micro-batch takes from a message folder, per core of the cluster.
 BATCH_BYTES_PER_CORE = Limit("spark.matchflow.batchBytesPerCore", 128 * 1024 * 1024)

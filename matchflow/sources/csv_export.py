@@ -13,12 +13,16 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "timestampFormat": ISO_INSTANT,
 }
+# Values may hold line breaks, so a file cannot be split between the tasks that read it.
+_ROWS_PER_FILE = 500_000
 
 
 class CsvExport:
@@ -29,8 +33,8 @@ class CsvExport:
 
     def write(self, rows: DataFrame, single_file: bool = False) -> Folder:
         """Replace the export. ``single_file`` passes all rows through one task, so it suits small tables only."""
-        rows = rows.repartition(1) if single_file else rows
-        return self._snapshot.replace(lambda folder: rows.write.options(**_DIALECT).csv(folder.path))
+        writer = rows.repartition(1).write if single_file else rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        return self._snapshot.replace(lambda folder: writer.options(**_DIALECT).csv(folder.path))
 
     def read(self, schema: StructType) -> DataFrame:
         # By default the reader takes the empty string for null as well. Given a null text that no value has, it reads

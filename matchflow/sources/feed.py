@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.operators.feed import feed_events, feed_messages, unreadable_files
 from matchflow.operators.skew import restrict
 from matchflow.schema import FEED_FILE
+from matchflow.session import concurrently
 from matchflow.sources.topics import Topic
 from matchflow.storage.folders import Folder, Snapshot
 
@@ -38,14 +39,19 @@ def publish_matches(
 ) -> None:
     """Send every event of ``matches`` to ``topic``, each match in order of play; unreadable files go to ``report``."""
     files = spread_files(restrict(files, matches, "match_id"))
-    _report_unreadable(files, report)
-    topic.publish(feed_messages(files), delivery)
+    messages = feed_messages(files)
+    concurrently(
+        files.sparkSession, lambda: topic.publish(messages, delivery), lambda: _report_unreadable(files, report)
+    )
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Parsing costs far more than moving text, so a table of too few files to occupy the cluster is shuffled first."""
+    """Parsing costs far more than moving text, so a table whose scan would leave most cores idle is shuffled first."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "match_id") if len(files.inputFiles()) < cores else files
+    if len(files.inputFiles()) >= cores:
+        return files
+    busy_tasks = files.select(F.spark_partition_id()).distinct().count()
+    return files if 2 * busy_tasks > cores else files.repartition(cores, "match_id")
 
 
 def _report_unreadable(files: DataFrame, report: Folder) -> None:

@@ -94,7 +94,11 @@ class Folder:
     def stage(self, write: Callable[["Folder"], None]) -> "Folder":
         """Let ``write`` fill a new hidden path inside this folder, and return that path."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
-        write(staging)
+        try:
+            write(staging)
+        except Exception:
+            staging.discard()
+            raise
         return staging
 
     def commit(self, name: str, write: Callable[["Folder"], None]) -> bool:
@@ -115,10 +119,11 @@ class Folder:
 
 
 class Snapshot:
-    """An output that is replaced as a whole and is always found at ``<folder>/current``.
+    """An output that is replaced as a whole and is found at ``<folder>/current``.
 
-    The new copy is complete before the old one gives way, so a failed job leaves the old one in place. A copy that
-    this object did not write is never deleted: it is kept beside ``current`` under a hidden name.
+    The new copy is complete before the old one gives way, so a failed job leaves the old one in place; only between
+    the two renames is there none. A copy that this object did not write is never deleted: it is kept beside
+    ``current`` under a hidden name.
     """
 
     def __init__(self, folder: Folder):

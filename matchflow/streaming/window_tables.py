@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.clock import instant_at
 from matchflow.operators.skew import restrict
 from matchflow.operators.windows import WINDOW_KEY, pass_stats, possession_stats, window_totals, xg_stats
+from matchflow.session import concurrently
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.storage.workspace import materialize
@@ -29,9 +30,12 @@ class WindowTables:
 
     def upsert(self, totals: DataFrame, version: int | None = None) -> None:
         """Replace the rows of the matches whose complete window totals are given."""
-        self.possession.upsert(possession_stats(totals), version)
-        self.xg.upsert(xg_stats(totals), version)
-        self.passing.upsert(pass_stats(totals), version)
+        concurrently(
+            totals.sparkSession,
+            lambda: self.possession.upsert(possession_stats(totals), version),
+            lambda: self.xg.upsert(xg_stats(totals), version),
+            lambda: self.passing.upsert(pass_stats(totals), version),
+        )
 
     def build(self, history: DataFrame, catalog: DataFrame) -> None:
         """Compute the windows of all matches in ``history``, reading it once for the three tables."""

@@ -59,7 +59,8 @@ def test_a_folder_of_files_is_read_by_name_and_its_unreadable_files_are_reported
 def test_a_downloaded_catalogue_is_read_with_the_declared_schema(spark, tmp_path):
     listed = fixture(1, kickoff=KICKOFF.isoformat(), stadium="ignored")
     (tmp_path / "matches.json").write_text(json.dumps([listed], indent=2))
-    assert records(read_catalog(spark, str(tmp_path / "matches.json"))) == [fixture(1, home_score=None, away_score=None)]
+    matches = records(read_catalog(spark, str(tmp_path / "matches.json")))
+    assert matches == [fixture(1, home_score=None, away_score=None)]
 
 
 def test_a_match_is_sent_by_index_with_ties_in_file_order(spark, tmp_path):

@@ -83,12 +83,10 @@ def test_encoding_writes_every_key_and_only_valid_json(spark):
     assert (second["location"], second["end_location"], second["pass_end_location"]) == (["a", [1]], "17", "[1] [2]")
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_parsing_an_encoded_event_gives_back_its_row(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    stored = records(Tables(spark, data_dir).events)
+def test_parsing_an_encoded_event_gives_back_its_row(spark, any_dir):
+    stored = records(Tables(spark, any_dir).events)
     by_arrival = {row["arrival_no"]: row for row in stored}
-    encoded = records(encode_event_messages(spark, data_dir))
+    encoded = records(encode_event_messages(spark, any_dir))
     assert sorted(row["arrival_no"] for row in encoded) == sorted(row["arrival_no"] for row in stored)
     for row in encoded:
         sent, original = strict_json(row["value"]), by_arrival[row["arrival_no"]]

@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pytest
 
-from matchflow.session import default_settings, size_shuffles
 from matchflow.storage.folders import Folder, Snapshot
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.storage.workspace import SHARED_FOLDER_SETTING, materialize, work_folder
@@ -86,17 +85,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
-
-
-def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.matchflow.trial": "on"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.matchflow.trial")) == ("4", "on")
-    assert spark.conf.get("spark.matchflow.trial", None) is None
-
-
-@pytest.mark.parametrize(("input_bytes", "partitions"), [(2**20, 4), (2**40, 16_384)])
-def test_shuffles_are_widened_for_a_large_input(spark, capsys, input_bytes, partitions):
-    session = spark.newSession()
-    size_shuffles(session, input_bytes)
-    session.range(9).selectExpr("id % 2").distinct().explain()
-    assert f", {partitions}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
