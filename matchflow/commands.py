@@ -25,7 +25,7 @@ from matchflow.sources.feed import publish_matches, read_feed_folder, read_feed_
 from matchflow.sources.tables import read_catalog
 from matchflow.sources.topics import KafkaTopic, Topic, open_topic
 from matchflow.storage.folders import Folder
-from matchflow.streaming import aggregates, halftime, ingest, monitoring, unique
+from matchflow.streaming import aggregates, halftime, ingest, learning, monitoring, unique
 from matchflow.streaming.health import watch
 from matchflow.streaming.job import StreamJob, WatermarkedJob
 from matchflow.streaming.replay import paced_stream
@@ -150,7 +150,7 @@ def stream(
         "final-counts": lambda: aggregates.FinalWindowCounts(fixtures(), *folders),
         "scoreboard": lambda: unique.Scoreboard(fixtures(), *folders),
         "halftime": lambda: halftime.HalftimePredictions(fixtures(), store(), *folders),
-        "online-learning": lambda: halftime.OnlineLearning(fixtures(), *folders),
+        "online-learning": lambda: learning.OnlineLearning(fixtures(), *folders),
     }[job]()
     _run_stream(chosen, open_topic(spark, source).stream(), interval)
     if finish and isinstance(chosen, WatermarkedJob):

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.play import tally
-from matchflow.models.match import FORECAST, FORECAST_SCHEMA, predict_results
-from matchflow.models.online import OnlineModel
+from matchflow.models.match import FORECAST_SCHEMA, predict_results
 from matchflow.models.store import ModelStore
-from matchflow.operators.features import HALF_TOTALS, MATCH_FEATURES, first_half_features, with_result_label
+from matchflow.operators.features import HALF_TOTALS, first_half_features
 from matchflow.operators.messages import decode_events
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
@@ -20,6 +19,8 @@ from matchflow.streaming.totals import MatchTotals
 class HalftimeJob(StreamJob):
     """Follows the first half of every match. A half is over once any event of a later period has arrived."""
 
+    fields = ("match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
+
     _TOTALS = """match_id long, team string, first_half boolean, event_count long, shots long, xg double, passes long,
                  completed_passes long, duels long, tackles long"""
 
@@ -33,8 +34,7 @@ class HalftimeJob(StreamJob):
         """Handle the first-half features of the matches that are past half-time and have an event in this batch."""
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        events = decode_events(messages, "match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
-        return events.where("period >= 1").withColumn("first_half", F.col("period") == 1)
+        return decode_events(messages, *self.fields).where("period >= 1").withColumn("first_half", F.col("period") == 1)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         totals = self._totals.add(rows.groupBy(*self._totals.table.keys).agg(*tally(*HALF_TOTALS)), batch.version)
@@ -61,39 +61,3 @@ class HalftimePredictions(HalftimeJob):
 
     def read(self) -> DataFrame:
         return self._forecasts.read()
-
-
-class OnlineLearning(HalftimeJob):
-    """Forecasts each match once, at half-time, and learns from it once its result is in the catalogue.
-
-    Every forecast is made before the model has learned from that match, so the stored forecasts are an honest test.
-    """
-
-    _FEATURES = ", ".join(f"{name} double" for name in MATCH_FEATURES)
-
-    def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder):
-        super().__init__(catalog, checkpoint)
-        self._models = output / "models"
-        forecast = f"match_id long, {self._FEATURES}, matches_learned long, {FORECAST_SCHEMA}"
-        self._forecasts = UpsertTable(output / "forecasts", forecast, ["match_id"])
-        self._lessons = UpsertTable(output / "lessons", f"match_id long, {self._FEATURES}, label string", ["match_id"])
-
-    def model(self) -> OnlineModel:
-        """The model after the latest batch."""
-        names = self._models.names()
-        return OnlineModel.from_json((self._models / names[-1]).read_text()) if names else OnlineModel.untrained()
-
-    def forecast(self, matches: DataFrame, batch: Batch) -> None:
-        model = self.model()
-        new = model.predict(matches.join(self._forecasts.changes(), "match_id", "left_anti"))
-        self._forecasts.upsert(new.withColumn("matches_learned", F.lit(model.matches_learned)), batch.version)
-        unlearned = self._forecasts.changes().join(self._lessons.changes(), "match_id", "left_anti")
-        self._lessons.upsert(with_result_label(unlearned, self.catalog).where("label IS NOT NULL"), batch.version)
-        lessons = self._lessons.read(after=batch.version - 1)
-        self._models.commit(f"{batch.name}.json", lambda file: file.write_text(model.learn(lessons).to_json()))
-
-    def read(self) -> DataFrame:
-        """Each forecast with the real result and the number of matches that its model had learned from."""
-        return with_result_label(self._forecasts.read(), self.catalog).select(
-            "match_id", "label", "matches_learned", *FORECAST
-        )

@@ -12,8 +12,9 @@ from matchflow.operators.team_stats import match_team_totals
 from matchflow.plans import live_models
 from matchflow.sources.history import EventHistory
 from matchflow.sources.tables import Tables
-from matchflow.streaming.halftime import HalftimePredictions, OnlineLearning
+from matchflow.streaming.halftime import HalftimePredictions
 from matchflow.streaming.ingest import LiveProcessor
+from matchflow.streaming.learning import OnlineLearning
 from matchflow.streaming.scoring import TeamScorer
 from matchflow.streaming.season import run_season
 from tests.compare import (
@@ -117,6 +118,30 @@ def test_online_forecasts_get_right_once_the_model_has_learned(spark, league_dir
     assert share_correct(row for row in decided if row["matches_learned"] and row["label"] != "draw") == 1
 
 
+def test_a_match_without_a_score_is_learned_from_its_goals_once_it_has_ended(spark, folder, topic):
+    job = OnlineLearning(catalog(spark, fixture(1), fixture(2)), folder / "learning", folder / "checkpoint")
+
+    def results_after(second: int, *events: dict) -> dict:
+        deliver(topic.folder, [message(second + n, event, second) for n, event in enumerate(events)])
+        job.drain(topic.stream())
+        return dict(job.read().select("match_id", "label").collect())
+
+    def goal(match_id: int, team: str, minute: int) -> dict:
+        clock = {"period": 1 + minute // 45, "minute": minute}
+        return {"id": f"{match_id}-{minute}", "match_id": match_id, "team": team, "shot_outcome": "Goal", **clock}
+
+    opening = [goal(match_id, *scored) for match_id in (1, 2) for scored in [("Home", 5), ("Away", 9), ("Home", 60)]]
+    assert results_after(0, *opening, goal(1, "Away", 88)) == {1: None, 2: None}
+    assert results_after(100, goal(1, "Away", 88)) == {1: None, 2: None}
+    assert results_after(400, goal(3, "Home", 1)) == {1: "draw", 2: None}
+    assert job.model().matches_learned == 1
+
+
+def test_online_learning_learns_from_most_matches_of_an_ordinary_topic(spark, data_dir):
+    scored = records(live_models.stream_online_learning(spark, data_dir))
+    assert sum(row["label"] is not None for row in scored) > len(scored) / 2
+
+
 def test_online_learning_learns_each_match_once_despite_a_crash(spark, awkward_dir, folder):
     tables = Tables(spark, awkward_dir)
     job = play_through_a_crash(

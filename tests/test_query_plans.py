@@ -45,6 +45,7 @@ def plan_of(spark, capsys):
         ("shot_zone_map", 2),
         ("shot_assists", 2),
         ("xg_timeline", 2),
+        ("expected_threat_grid", 3),
     ],
 )
 def test_jobs_scan_once_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, data_dir, plan_of, name, shuffles):
@@ -62,6 +63,7 @@ def test_jobs_scan_once_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, d
         ("first_half_features", "EqualTo(period,1)"),
         ("window_xg", "EqualTo(type,Shot)"),
         ("season_matches", "EqualTo(season_id,90)"),
+        ("peek_topic", "LessThanOrEqual(topic_offset,"),
     ],
 )
 def test_filters_reach_the_scan(spark, data_dir, plan_of, name, pushed):

@@ -88,7 +88,7 @@ def test_a_csv_export_replaces_the_last_and_has_a_header_in_every_file(spark, ta
     CsvExport(folder).write(tables.events)
     assert len(headers()) > 1 and set(headers()) == {",".join(HISTORY.names)}
 
-    troublesome = ["", "N", " ", ",", '"', "\\", "\r", "\n", "\t", "#", "\0", "﻿", " ", "𝔘"]
+    troublesome = ["", "N", " ", ",", '"', "\\", "\r", "\n", "\t", "#", "\0", "\N{BOM}", "\N{LINE SEPARATOR}", "𝔘"]
     names = [None, *sorted({"".join(letters) for letters in product(troublesome, repeat=3)})]
     tricky = history(spark, *({"player": name, "goalkeeper_type": name, "duration": 1e-320} for name in names))
     CsvExport(folder).write(tricky, single_file=True)
