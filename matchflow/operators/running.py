@@ -6,9 +6,10 @@ of the ranges before it are added.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchflow.functions.play import or_zero
@@ -16,6 +17,8 @@ from matchflow.operators.skew import hot_rows
 from matchflow.settings import HOT_KEY_ROWS
 from matchflow.storage.workspace import materialize
 
+_Method = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Running(NamedTuple):
     """An aggregate of ``value``, and the way to ``merge`` it with that of earlier rows, which may be null."""
@@ -52,23 +55,16 @@ def with_running(
     Groups are measured first. If ``rows`` is expensive to compute, pass as ``sized_by`` a cheaper frame that has some
     of the key columns and at least as many rows per key. Without keys, all rows form one group.
     """
-    if not keys:
-        return _accumulate_in_ranges(rows.withColumn("_all", F.lit(0)), ["_all"], order, totals).drop("_all")
-    measured = rows if sized_by is None else sized_by
-    hot = hot_rows(measured, [key for key in keys if key in measured.columns])
-    if hot is None:
-        return _accumulate(rows, keys, order, totals)
-    if sized_by is not None:
-        rows = materialize(rows)
-    ordinary = _accumulate(rows.where(~hot), keys, order, totals)
-    return ordinary.unionByName(_accumulate_in_ranges(rows.where(hot), keys, order, totals))
+    ordinary, oversized = (partial(way, order=order, totals=totals) for way in (_accumulate, _accumulate_in_ranges))
+    return _by_group_size(rows, keys, sized_by, ordinary, oversized)
 
 
 def with_position(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, without gaps or ties."""
-    return with_running(rows, keys, order, {name: running_count()}, sized_by)
+    """Number the rows of each group from 1 in ``order``, without gaps or ties. See :func:`with_running`."""
+    ordinary = partial(_accumulate, order=order, totals={name: running_count()})
+    return _by_group_size(rows, keys, sized_by, ordinary, partial(_number_in_ranges, order=order, name=name))
 
 
 def with_preceding(
@@ -94,6 +90,20 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Da
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None, ordinary: _Method, oversized: _Method
+) -> DataFrame:
+    if not keys:
+        return oversized(rows.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
+    measured = rows if sized_by is None else sized_by
+    hot = hot_rows(measured, [key for key in keys if key in measured.columns])
+    if hot is None:
+        return ordinary(rows, keys)
+    if sized_by is not None:
+        rows = materialize(rows)
+    return ordinary(rows.where(~hot), keys).unionByName(oversized(rows.where(hot), keys))
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Running]
 ) -> DataFrame:
@@ -101,27 +111,52 @@ def _accumulate(
     return rows.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
 
 
-def _accumulate_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Running]
-) -> DataFrame:
-    # The input partition comes last in the order so that a mass of identical rows is cut up as well. Spark picks the
-    # range bounds anew on every evaluation, so they are pinned by materializing the rows.
-    ranged = materialize(
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort ``rows`` across the cluster. ``_range`` names a task's part of a group, in which ``_row`` rises by one.
+
+    The input partition comes last in the order so that a mass of identical rows is cut up as well. Spark picks the
+    range bounds anew on every evaluation, so they are pinned by materializing the rows. There are at most
+    ``MAX_HOT_KEYS`` ranges plus one per shuffle partition, so a row for each may be broadcast.
+    """
+    part = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
+    return materialize(
         rows.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_range")
-        .withColumn("_range", F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number")))
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_range": part, "_row": F.monotonically_increasing_id()})
+    )
+
+
+def _earlier_ranges() -> WindowSpec:
+    return Window.partitionBy("_range.group").orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """The sorted rows are numbered already, up to a shift per range, so they need no second shuffle."""
+    ranged = _in_ranges(rows, keys, order)
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
+        .select("_range", (or_zero(F.sum("rows").over(_earlier_ranges())) - F.col("first_row") + 1).alias("_shift"))
     )
+    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn(name, F.expr("_row + _shift"))
+    return numbered.drop("_range", "_row", "_shift")
+
+
+def _accumulate_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Running]
+) -> DataFrame:
+    ranged = _in_ranges(rows, keys, order)
     carried = {name: f"_before_{name}" for name in totals}
-    earlier = Window.partitionBy("_range.group").orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per group and range it touches: at most MAX_HOT_KEYS plus the number of shuffle partitions.
+    earlier = _earlier_ranges()
     before = (
         ranged.groupBy("_range")
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         .select("_range", *(total.aggregate(name).over(earlier).alias(carried[name]) for name, total in totals.items()))
     )
     return (
-        _accumulate(ranged, ["_range"], order, totals)
+        _accumulate(ranged, ["_range"], ["_row"], totals)
         .join(F.broadcast(before), "_range")
         .withColumns({name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()})
-        .drop("_range", *carried.values())
+        .drop("_range", "_row", *carried.values())
     )

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchflow.operators.propagation import propagate, propagate_in_tasks, propagate_with_joins
-from matchflow.operators.running import running_count, running_max, running_sum, with_preceding, with_running
+from matchflow.operators.running import (
+    running_count,
+    running_max,
+    running_sum,
+    with_position,
+    with_preceding,
+    with_running,
+)
 from matchflow.operators.skew import fits_broadcast, hot_rows, lookup, restrict, salted_join
 from matchflow.session import default_settings
 from matchflow.settings import BROADCAST_BYTES
@@ -95,11 +102,22 @@ def test_running_totals_of_split_groups_equal_a_loop(rows, tight_limits, uncoale
     assert tasks_holding_the_hot_key(result) > 1
 
 
+def test_positions_in_split_groups_and_among_all_rows_equal_a_loop(rows, tight_limits, uncoalesced):
+    numbered = with_position(rows, "number", ["key"], ["place"])
+    expected = {row["place"]: number for group in groups_in_order() for number, row in enumerate(group, 1)}
+    assert {row.place: row.number for row in numbered.collect()} == expected
+    assert tasks_holding_the_hot_key(numbered) > 1
+
+    ranked = with_position(rows, "number", [], [F.desc("place")]).select("number", "place")
+    assert sorted(ranked.collect()) == list(enumerate(sorted(expected, reverse=True), 1))
+
+
 def test_identical_rows_take_consecutive_numbers_in_several_tasks(spark, tight_limits, uncoalesced):
     same = spark.range(200, numPartitions=4).selectExpr("1 AS key", "7 AS place")
-    numbered = with_running(same, ["key"], ["place"], {"number": running_count()})
-    assert sorted(row.number for row in numbered.collect()) == list(range(1, 201))
-    assert tasks_holding_the_hot_key(numbered) > 1
+    counted = with_running(same, ["key"], ["place"], {"number": running_count()})
+    for numbered in (counted, with_position(same, "number", ["key"], ["place"])):
+        assert sorted(row.number for row in numbered.collect()) == list(range(1, 201))
+        assert tasks_holding_the_hot_key(numbered) > 1
 
 
 def test_moving_totals_cross_the_borders_of_blocks(rows, tight_limits):
