@@ -68,13 +68,16 @@ class Folder:
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._location, epoch_millis, -1)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._location)
         try:
