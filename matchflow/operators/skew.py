@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from matchflow.settings import BROADCAST_BYTES, FILTER_KEYS, HOT_KEY_ROWS
 
@@ -42,6 +42,9 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(8)
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, word.cast("long"), lambda total, item: total + _bytes_of(item, kind.elementType))
+        return F.coalesce(elements, word)
     if isinstance(kind, StringType | BinaryType):
         return F.coalesce(word + F.octet_length(value), word)
     if isinstance(kind, AtomicType):
