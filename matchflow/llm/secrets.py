@@ -1,0 +1,108 @@
+"""Finding and redacting passwords, keys and tokens.
+
+Strict rules find the unmistakable cases. Beyond them, a conditional random field tags every token of a text as the
+beginning of a secret, inside one or outside, from its shape, its neighbours and the kind of file.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchflow.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
+from matchflow.llm.frames import unused_name, with_fields
+from matchflow.llm.secret_examples import examples
+from matchflow.llm.spans import FINDINGS, Span, findings, with_unchanged_texts
+from matchflow.llm.synthetic import Inventor, sample_excerpts
+from matchflow.llm.tasks import per_text
+from matchflow.llm.token_features import Tokens
+
+RULE_KINDS = ("assign", "access", "hex")
+KINDS = (*RULE_KINDS, "secret")
+
+# Each rule's pattern, and the fewest characters that its group must have.
+_RULES = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "access": (r"(AKIA[A-Z0-9]+)", 16),
+    "hex": (r"([0-9a-f]{32,})", 32),
+}
+
+
+def rule_spans(texts: list[str]) -> list[list[Span]]:
+    """For each text and rule, the long enough ones among the leftmost matches that do not overlap."""
+    spans, column = [[] for _ in texts], pa.array(texts, pa.large_string())
+    for kind, (pattern, shortest) in _RULES.items():
+        # Arrow's automaton tells much faster which texts match at all; only those are searched for positions.
+        for number in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
+            matches = re.finditer(pattern, texts[number], re.ASCII)
+            spans[number] += (Span(kind, *match.span(), True) for match in matches if len(match[1]) >= shortest)
+    return spans
+
+
+@dataclass(frozen=True)
+class SecretTagger:
+    """A fitted field. What it tags counts as a secret if it has at least ``min_length`` characters."""
+
+    crf: ChainCrf
+    min_length: int = 6
+
+    def scan(self, texts: list[str]) -> list[tuple[list[Span], str | None]]:
+        """The findings in each text: all rule spans, and the tagged spans that reach beyond them."""
+        spans, covered = rule_spans(texts), [np.zeros(len(text), bool) for text in texts]
+        for by_rules, of_text in zip(covered, spans):
+            for span in of_text:
+                by_rules[span.start : span.end] = True
+        for number, start, end in self.tag(texts):
+            if not covered[number][start:end].all():
+                spans[number].append(Span("secret", start, end, False))
+        return [findings(text, of_text, KINDS) for text, of_text in zip(texts, spans)]
+
+    def tag(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        """The number of the text, the start and the end of each span on the Viterbi path."""
+        tokens = Tokens(texts)
+        tags = self.crf.decode(self.crf.scores(tokens.features()[0]), tokens.offsets)
+        # The last token of each text is the line break that closes it, and not part of it.
+        tags[tokens.offsets[1:] - 1] = OUTSIDE
+        continues = np.append(False, (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE))
+        firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
+        lasts = np.flatnonzero((tags != OUTSIDE) & ~np.append(continues[1:], False))
+        found = np.column_stack([tokens.texts[firsts], tokens.starts[firsts], tokens.ends[lasts]])
+        return map(tuple, found[found[:, 2] - found[:, 1] >= self.min_length].tolist())
+
+
+def train_secret_tagger(
+    docs: DataFrame, sample_docs: int = 1_000, example_count: int = 6_000, seed: int = 0
+) -> SecretTagger:
+    """Fit the field on ``example_count`` made-up files, built around excerpts of at most ``sample_docs`` of ``docs``."""
+    excerpts = sample_excerpts(docs, sample_docs)
+    harmless = [excerpt for excerpt, spans in zip(excerpts, rule_spans(excerpts)) if not spans]
+    texts, planted = zip(*examples(Inventor(harmless, seed), example_count))
+    tokens = Tokens(list(texts))
+    starts, ends = np.array([(secret.start, secret.stop) for secret in planted])[tokens.texts].T
+    within = (starts <= tokens.starts) & (tokens.starts < ends)
+    tags = np.where(within, np.where(tokens.starts == starts, BEGIN, INSIDE), OUTSIDE)
+    features, feature_count = tokens.features()
+    return SecretTagger(ChainCrf.fit(np.ascontiguousarray(features), tags, tokens.offsets, feature_count))
+
+
+def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+    """Add the ``spans`` of secrets in each whole text, and ``redacted_text`` with a marker in place of each.
+
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether it was found
+    ``by_rule``; an ``assign`` span includes the setting's name. Spans are ordered by start, then by kind. A null or
+    empty text has none and stays as it is. Every row is returned, whatever its id and however often it is repeated,
+    and nothing is shuffled.
+    """
+    return with_unchanged_texts(with_fields(docs, per_text(docs.sparkSession, tagger.scan, FINDINGS)))
+
+
+def redact_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+    """``docs`` with the same rows and columns, and each ``text`` redacted as by :func:`find_secrets`."""
+    found = unused_name("found")
+    scanned = docs.withColumn(found, per_text(docs.sparkSession, tagger.scan, FINDINGS))
+    return scanned.withColumn("text", F.coalesce(F.col(found)["redacted_text"], "text")).drop(found)
