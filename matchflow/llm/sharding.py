@@ -161,15 +161,14 @@ def _firsts(ranges: list[Row]) -> list[str]:
 
 
 def _with_range(rows: DataFrame, key: str, number: str, splitters: list[str]) -> DataFrame:
-    """Add the ``number`` of splitters up to each ``key``, by a binary search that unrolls into generated code."""
-    depth = len(splitters).bit_length()
-    rows = rows.withColumn(number, F.lit(0))
-    for level in reversed(range(depth)):
-        step = 2**level
-        nodes = _constant(splitters[step - 1 :: 2 * step], "string")
-        goes_right = F.coalesce(F.get(nodes, number) <= F.col(key), F.lit(False))
-        rows = rows.withColumn(number, 2 * F.col(number) + goes_right.cast("int"))
-    return rows
+    """Add the ``number`` of splitters up to each ``key``, found by binary search."""
+    ordered = _constant(splitters, "string")
+    steps = _constant([2**level for level in reversed(range(len(splitters).bit_length()))], "int")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, passed + step - 1) <= F.col(key), passed + step).otherwise(passed)
+
+    return rows.withColumn(number, F.aggregate(steps, F.lit(0), advance))
 
 
 def _constant(values: list, element_type: str) -> Column:
