@@ -27,6 +27,7 @@ _SCORES_AT_ONCE = 2**21
 _EXACT_IN_DOUBLE = 2.0**52
 _MAX_SQUARED_NORM = 2.0**62
 _FEWEST_GROUP_QUERIES = 32
+_SAMPLES_PER_PIVOT = 8
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -50,7 +51,7 @@ def top_k_inner_product(
     """The ``k`` highest-scoring ``vectors`` of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own id, ties go to the
-    smaller id, and with fewer candidates all are returned. The pivots are a sample of at most ``max_pivots`` vectors. A
+    smaller id, and with fewer candidates all are returned. At most ``max_pivots`` pivots are chosen from a sample. A
     task gets about ``group_queries`` queries and ``block_bytes`` of vectors at most; none of this changes the result.
 
     Rows with a null id, vector or component take no part, nor do vectors of length 2^31 or more, whose scores could
@@ -68,8 +69,9 @@ def top_k_inner_product(
         return spark.createDataFrame([], _RESULT)
 
     sphere = _Sphere(max(asked.width, held.width, 1), math.sqrt(held.squared_radius) or 1.0)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(max_pivots, math.isqrt(held.rows))).select("vector")
-    pivots = _in_walking_order(np.unique(sphere.lift(sample.toArrow()["vector"], as_query=False), axis=0))
+    pivot_count = min(max_pivots, math.isqrt(held.rows))
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_SAMPLES_PER_PIVOT * pivot_count).select("vector").toArrow()
+    pivots = _in_walking_order(_spread_out(sphere.lift(sample["vector"], as_query=False), pivot_count))
     shared_pivots = spark.sparkContext.broadcast(pivots)
     queries = stored(_with_cells(queries, sphere, shared_pivots, as_query=True))
     vectors = stored(_with_cells(vectors, sphere, shared_pivots, as_query=False))
@@ -127,6 +129,17 @@ class _Sphere:
         return np.hstack([matrix / self.radius, np.sqrt(np.maximum(1 - (norms / self.radius) ** 2, 0))])
 
 
+def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` points, each drawn by its squared distance from the earlier ones, so that no cluster is missed."""
+    draw, chosen, squares = np.random.default_rng(0), [0], np.full(len(sample), np.inf)
+    while len(chosen) < count:
+        squares = np.minimum(squares, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+        if not squares.any():
+            break
+        chosen.append(draw.choice(len(sample), p=squares / squares.sum()))
+    return sample[chosen]
+
+
 def _in_walking_order(pivots: np.ndarray) -> np.ndarray:
     """Each pivot followed by the nearest one left, so that consecutive cells need much the same vectors."""
     apart, order = _distances(pivots, pivots), [0]
