@@ -102,7 +102,7 @@ def examples(make: Inventor, count: int) -> Iterator[tuple[str, range]]:
 
     def surroundings() -> str:
         if make.random() < 0.75:
-            return make.prose(10)
+            return make.choice((str, str, str, str.title, str.upper))(make.prose(14))
         frame, value = _look_alike(make)
         return frame.replace("§", value)
 

@@ -65,7 +65,10 @@ class SecretTagger:
     def tag(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """The number of the text, the start and the end of each span on the Viterbi path."""
         tokens = Tokens(texts)
-        tags = self.crf.decode(self.crf.scores(tokens.features()[0]), tokens.offsets)
+        scores = self.crf.scores(tokens.features()[0])
+        # A secret may run over several lines, but never over a space.
+        scores[tokens.follows_space(), INSIDE] = -np.inf
+        tags = self.crf.decode(scores, tokens.offsets)
         # The last token of each text is the line break that closes it, and not part of it.
         tags[tokens.offsets[1:] - 1] = OUTSIDE
         continues = np.append(False, (tags[1:] == INSIDE) & (tags[:-1] != OUTSIDE))

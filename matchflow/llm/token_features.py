@@ -60,6 +60,11 @@ class Tokens:
         """A hash of each token with A to Z in lower case."""
         return RollingHash(self._points).between(self._starts, self._ends)
 
+    def follows_space(self) -> np.ndarray:
+        """Whether white space parts each token from an earlier one on the same line."""
+        is_break = self._points[self._starts] == ord("\n")
+        return np.append(False, (self._starts[1:] > self._ends[:-1]) & ~is_break[1:] & ~is_break[:-1])
+
     def features(self) -> tuple[np.ndarray, int]:
         """A row of feature numbers for each token, and how many different numbers there can be."""
         words = _word_numbers(self.hashes())
