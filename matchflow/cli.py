@@ -16,6 +16,7 @@ from matchflow.session import build_session
 
 _TOPIC = "kafka://<host:port>/<name>, or a message folder"
 _OPTION_HELP = {
+    "base": "an older history elsewhere that --history continues; it is only read",
     "big_chance_xg": "raise an alert for a chance with more xG than this",
     "catalog": "the match catalogue, as Parquet or a .json file",
     "checkpoint": "the stream's own checkpoint folder; it resumes from there",
@@ -23,11 +24,11 @@ _OPTION_HELP = {
     "count": "number of messages",
     "data": "folder with the input tables",
     "feed": "folder of <match_id>.json files, or a .parquet table of match_id and body",
-    "finish": "declare the input ended and emit the windows that are still open",
-    "forget_after": "bound the state of activity and unique-events to so many seconds of sending",
+    "finish": "declare the input ended and emit the results that are still held back",
     "history": "folder of the Parquet event history",
     "interval": "keep running, with a batch every so many seconds; by default stop once caught up",
     "job": "which stream to run",
+    "mapping": 'JSON file with the keys of event fields on the wire, such as {"shot_xg": ["xg", "shot.xg"]}',
     "max_rate": "at most so many messages per second and partition, in batches of --interval or 10 seconds",
     "max_shot_rate": "raise an alert if shots are a greater share of the events than this",
     "min_events": "leave the model as it is unless more events than this are stored",

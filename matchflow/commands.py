@@ -1,13 +1,14 @@
 """The commands of the command line. Each parameter after ``spark`` is an option of the same name."""
 
 import os
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchflow.functions.clock import BATCH_INTERVAL
+from matchflow.functions.mapping import OWN_NAMES, FieldMapping
 from matchflow.models import match, team
 from matchflow.models.store import ModelStore
 from matchflow.operators import features, inspection, messages
@@ -16,19 +17,20 @@ from matchflow.operators.seasons import matches_of_season
 from matchflow.operators.windows import latest_windows
 from matchflow.plans.feed import DEFAULT_COMPETITION, DEFAULT_SEASON
 from matchflow.plans.registry import all_jobs
-from matchflow.schema import EVENT, HISTORY, STREAMED_HISTORY
+from matchflow.schema import EVENT, HISTORY
 from matchflow.session import size_shuffles
 from matchflow.sources import history as histories
 from matchflow.sources.csv_export import CsvExport
 from matchflow.sources.database import DatabaseTable
-from matchflow.sources.feed import publish_matches, read_feed_folder, read_feed_table
+from matchflow.sources.feed import forward_files, load_events, publish_matches, read_feed_folder, read_feed_table
 from matchflow.sources.tables import read_catalog
-from matchflow.sources.topics import KafkaTopic, Topic, open_topic
+from matchflow.sources.topics import KafkaTopic, open_topic
 from matchflow.storage.folders import Folder
-from matchflow.streaming import aggregates, halftime, ingest, learning, monitoring, unique
+from matchflow.streaming import aggregates, halftime, ingest, inplay, learning, monitoring, routing, unique
+from matchflow.streaming.fixtures import Catalog
 from matchflow.streaming.health import watch
-from matchflow.streaming.job import StreamJob, WatermarkedJob
-from matchflow.streaming.replay import paced_stream
+from matchflow.streaming.job import ClosingJob
+from matchflow.streaming.pacing import RateLimited
 from matchflow.streaming.scoring import TeamScorer
 from matchflow.streaming.season import run_season
 from matchflow.streaming.window_tables import LiveWindows, WindowTables
@@ -43,10 +45,12 @@ StreamName = Literal[
     "unique-events",
     "new-events",
     "archive",
+    "leagues",
     "rolling-xg",
     "final-counts",
     "scoreboard",
     "halftime",
+    "in-play",
     "online-learning",
 ]
 
@@ -69,6 +73,16 @@ def publish(
     publish_matches(_feed_files(spark, feed), matches, open_topic(spark, to), Folder(spark, report))
 
 
+def forward(spark: SparkSession, feed: str, to: str, report: str) -> None:
+    """Publish all downloaded events as they are, with the keys that the schema does not declare."""
+    forward_files(_feed_files(spark, feed), open_topic(spark, to), Folder(spark, report))
+
+
+def import_feed(spark: SparkSession, feed: str, output: str, mapping: str | None = None) -> None:
+    """Store downloaded files as an event table, and list those that are unreadable or have shots without any xG."""
+    load_events(_feed_files(spark, feed), Folder(spark, output), _mapping(spark, mapping))
+
+
 def replay(spark: SparkSession, history: str, to: str) -> None:
     """Publish the stored events again, for other consumers."""
     open_topic(spark, to).publish(messages.encode_events(_stored(spark, history)))
@@ -82,8 +96,7 @@ def peek(spark: SparkSession, source: str, count: int = 10) -> None:
 def inspect(spark: SparkSession, history: str) -> None:
     """Show how many events, matches and teams a history holds, and how well each event field is filled."""
     inspection.summary(_stored(spark, history)).show()
-    stored = spark.read.parquet(history, recursiveFileLookup=True)
-    inspection.profile_columns(stored, EVENT.names).show(len(EVENT), truncate=False)
+    inspection.profile_columns(Folder(spark, history).read_table(), EVENT.names).show(len(EVENT), truncate=False)
 
 
 def process(
@@ -94,24 +107,37 @@ def process(
     checkpoint: str,
     models: str | None = None,
     catalog: str | None = None,
+    base: str | None = None,
+    mapping: str | None = None,
     preview: bool = False,
     interval: int | None = None,
     max_rate: int | None = None,
     partitions: int | None = None,
 ) -> None:
-    """Run the live processor: history and team statistics, predictions with --models, windows with --catalog."""
-    results, progress, topic = Folder(spark, output), Folder(spark, checkpoint), open_topic(spark, source)
+    """Run the live processor: history and team statistics, predictions with --models, windows with --catalog.
+
+    A history that is there already, flat or partitioned, is continued, and its events count in the predictions.
+    """
+    results, topic, pause = Folder(spark, output), open_topic(spark, source), _seconds(interval)
     steps: list[ingest.Step] = [ingest.IntervalStats(results / "interval_stats")]
     if catalog is not None:
-        steps.append(LiveWindows(read_catalog(spark, catalog), results / "windows"))
+        steps.append(LiveWindows(_live_catalog(spark, catalog), results / "windows"))
     if models is not None:
         steps.append(TeamScorer(ModelStore(Folder(spark, models)), results / "scores"))
-    if max_rate is None:
-        incoming = topic.stream()
-    else:
-        incoming = _capped(topic, max_rate * (interval or BATCH_INTERVAL.seconds), partitions, progress / "backlog")
-    processor = ingest.LiveProcessor(histories.EventHistory(Folder(spark, history)), progress, steps, preview)
-    _run_stream(processor, incoming, interval)
+    if Folder(spark, history).is_file():
+        raise UsageError("a single file cannot be added to: give it as --base, and a folder as --history")
+    events = histories.EventHistory(Folder(spark, history), base and _existing(spark, base))
+    processor = ingest.LiveProcessor(events, Folder(spark, checkpoint), steps, preview, _mapping(spark, mapping))
+
+    cap = max_rate and max_rate * (interval or BATCH_INTERVAL.seconds)
+    with processor.settings():
+        if cap is None:
+            query = processor.start(topic.stream(), pause)
+        elif isinstance(topic, KafkaTopic):
+            query = processor.start(topic.capped_stream(_needed(partitions, "partitions"), cap), pause)
+        else:
+            query = RateLimited(processor, topic, cap).start(pause)
+        watch(query, pause)
 
 
 def stream(
@@ -125,15 +151,14 @@ def stream(
     to: str | None = None,
     interval: int | None = None,
     finish: bool = False,
-    forget_after: int | None = None,
     max_shot_rate: float = MAX_SHOT_RATE,
     big_chance_xg: float = BIG_CHANCE_XG,
 ) -> None:
     """Run one of the other streams on a topic."""
     folders = Folder(spark, output), Folder(spark, checkpoint)
 
-    def fixtures() -> DataFrame:
-        return read_catalog(spark, _needed(catalog, "catalog"))
+    def fixtures() -> Catalog:
+        return _live_catalog(spark, _needed(catalog, "catalog"))
 
     def store() -> ModelStore:
         return ModelStore(Folder(spark, _needed(models, "models")))
@@ -141,25 +166,29 @@ def stream(
     chosen = {
         "dashboard": lambda: monitoring.LiveDashboard(open_topic(spark, _needed(to, "to")), *folders),
         "alerts": lambda: monitoring.AnomalyAlerts(*folders, max_shot_rate, big_chance_xg),
-        "activity": lambda: aggregates.FeedActivity(*folders, forget_after=_seconds(forget_after)),
+        "activity": lambda: aggregates.FeedActivity(*folders),
         "cumulative-stats": lambda: aggregates.CumulativeStats(*folders),
-        "unique-events": lambda: unique.UniqueEvents(*folders, forget_after=_seconds(forget_after)),
-        "new-events": lambda: ingest.NewEventIngest(histories.EventHistory(folders[0]), folders[1]),
+        "unique-events": lambda: unique.UniqueEvents(*folders),
+        "new-events": lambda: unique.NewEventIngest(histories.EventHistory(folders[0]), folders[1]),
         "archive": lambda: ingest.MessageArchive(*folders),
+        "leagues": lambda: routing.LeagueRouter(fixtures(), *folders),
         "rolling-xg": lambda: aggregates.RollingXg(fixtures(), *folders),
         "final-counts": lambda: aggregates.FinalWindowCounts(fixtures(), *folders),
         "scoreboard": lambda: unique.Scoreboard(fixtures(), *folders),
         "halftime": lambda: halftime.HalftimePredictions(fixtures(), store(), *folders),
+        "in-play": lambda: inplay.InPlayPredictions(fixtures(), store(), *folders),
         "online-learning": lambda: learning.OnlineLearning(fixtures(), *folders),
     }[job]()
-    _run_stream(chosen, open_topic(spark, source).stream(), interval)
-    if finish and isinstance(chosen, WatermarkedJob):
+    with chosen.settings():
+        watch(chosen.start(open_topic(spark, source).stream(), _seconds(interval)), _seconds(interval))
+    chosen.caught_up()
+    if finish and isinstance(chosen, ClosingJob):
         chosen.finish()
 
 
 def train(spark: SparkSession, history: str, models: str, min_events: int = 0) -> None:
     """Train the live team model and make it the current one, if the history has enough events."""
-    events = Folder(spark, history).read_parquet(HISTORY)
+    events = histories.read_history(Folder(spark, history))
     _, scored = team.retrain_if_enough(events, ModelStore(Folder(spark, models)), min_events)
     if scored is not None:
         team.accuracy(scored).show()
@@ -235,7 +264,7 @@ def backfill(spark: SparkSession, history: str, catalog: str, output: str, since
     if since is None:
         tables.build(events, fixtures)
     else:
-        tables.update(events, fixtures, events.where(F.col("written_at") >= datetime.combine(since, time(), UTC)))
+        tables.update(events, fixtures, histories.read_history(Folder(spark, history), since))
 
 
 def compact(spark: SparkSession, history: str, output: str) -> None:
@@ -245,7 +274,7 @@ def compact(spark: SparkSession, history: str, output: str) -> None:
 
 def validate(spark: SparkSession, history: str, output: str) -> None:
     """Split a history into valid and quarantined events, and show why events failed."""
-    stored = spark.read.parquet(history, recursiveFileLookup=True)
+    stored = _input(spark, history).read_table()
     histories.quarantine(stored, Folder(spark, output)).set_aside.groupBy("reasons").count().show(50, truncate=False)
 
 
@@ -294,31 +323,37 @@ def _feed_files(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, history: str) -> DataFrame:
-    return _input(spark, history).read_parquet(STREAMED_HISTORY)
+    return histories.read_history(_input(spark, history))
 
 
-def _input(spark: SparkSession, path: str) -> Folder:
-    """The main input of a batch command, to whose size the session's shuffles are fitted."""
+def _existing(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
     if not folder.exists():
         raise UsageError(f"{path} does not exist")
+    return folder
+
+
+def _input(spark: SparkSession, path: str) -> Folder:
+    """The main input of a batch command, to whose size the session's shuffles are fitted."""
+    folder = _existing(spark, path)
     size_shuffles(spark, folder.size())
     return folder
 
 
-def _capped(topic: Topic, per_partition: int, partitions: int | None, backlog: Folder) -> DataFrame:
-    if isinstance(topic, KafkaTopic):
-        return topic.capped_stream(_needed(partitions, "partitions"), per_partition)
-    return paced_stream(topic.read(), backlog, per_partition)
+def _live_catalog(spark: SparkSession, path: str) -> Catalog:
+    """A catalogue that is read anew for every batch, so that a running stream sees new fixtures."""
+    return partial(read_catalog, spark, path)
 
 
-def _seconds(count: int | None) -> timedelta | None:
-    return None if count is None else timedelta(seconds=count)
+def _mapping(spark: SparkSession, path: str | None) -> FieldMapping:
+    try:
+        return OWN_NAMES if path is None else FieldMapping.from_json(_existing(spark, path).read_text())
+    except ValueError as error:
+        raise UsageError(f"cannot use --mapping: {error}") from error
 
 
-def _run_stream(job: StreamJob, incoming: DataFrame, interval: int | None) -> None:
-    with job.settings():
-        watch(job.start(incoming, _seconds(interval)), _seconds(interval))
+def _seconds(count: int | None) -> timedelta | None:
+    return None if count is None else timedelta(seconds=count)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -329,7 +364,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 COMMANDS = (
-    *(publish, replay, peek, process, stream, season),
+    *(publish, forward, import_feed, replay, peek, process, stream, season),
     *(train, train_team, train_match, describe_model, predict),
     *(inspect, backfill, compact, validate, partition, merge, export_csv, export_db, run),
 )

@@ -1,11 +1,13 @@
 """Strict reading and faithful writing of the JSON that events travel in."""
 
+import json
+import uuid
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from matchflow.schema import LOCATION_FIELDS
 
@@ -17,28 +19,45 @@ _NUMBER_ARRAY = rf"\A\[{JSON_NUMBER}(?:, ?{JSON_NUMBER})*+\]\z"
 # Everything from the previous match up to the next NaN that is not inside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+_SEAL = f"s{uuid.uuid4().hex[-15:]}"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": ISO_INSTANT}
 
 
-def parse_framed(text: Column | str, kind: DataType) -> Column:
-    """Parse ``text`` into a struct that :func:`framed_value` and :func:`framed_has_flaw` take apart.
+class Frame:
+    """Parses text that must be exactly one JSON value of ``kind``: an object, an array of strings, or a string for any.
 
-    ``from_json`` stops after the first value and ignores whatever follows it. The text is therefore parsed inside
-    a frame whose last key is only reached if the text is nothing but JSON, which costs no second pass.
+    ``from_json`` stops after the first value and ignores whatever follows it. The text is therefore parsed as the first
+    item of an array whose second item is a seal. No input can know the seal, so it is found in its place only if the
+    text neither ends early, nor goes on, nor leaves the array. That costs no second pass.
     """
-    frame = StructType().add("items", ArrayType(kind)).add("closed", BooleanType()).add("flaw", StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), frame, _READ_OPTIONS)
 
-
-def framed_value(framed: str) -> Column:
-    """The parsed value; null unless the text was exactly one complete value of the expected kind."""
-    return F.expr(f"CASE WHEN {framed}.closed AND size({framed}.items) = 1 THEN {framed}.items[0] END")
-
-
-def framed_has_flaw(framed: str) -> Column:
-    """Whether parsing met broken syntax or a value of the wrong type."""
-    return F.expr(f"{framed}.flaw IS NOT NULL")
+    def __init__(self, kind: DataType):
+        self._kind = kind
+        if isinstance(kind, StructType):
+            self._item, self._seal = StructType(list(kind)).add(_SEAL, "string"), {_SEAL: _SEAL}
+        else:
+            self._item, self._seal = kind, [_SEAL] if isinstance(kind, ArrayType) else _SEAL
+
+    def parse(self, text: Column | str) -> Column:
+        """A struct that :meth:`value` and :meth:`has_flaw` take apart."""
+        framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(self._seal)}]}}"))
+        return F.from_json(framed, StructType().add(_SEAL, ArrayType(self._item)).add("flaw", "string"), _READ_OPTIONS)
+
+    def value(self, parsed: Column) -> Column:
+        """The parsed value; null unless the text was exactly one complete value of the expected kind."""
+        items = parsed[_SEAL]
+        value, seal = F.get(items, 0), F.get(items, 1)
+        if isinstance(self._kind, StructType):
+            value, seal = value.dropFields(_SEAL), seal[_SEAL]
+        elif isinstance(self._kind, ArrayType):
+            seal = F.get(seal, 0)
+        return F.when(seal == _SEAL, value)
+
+    @staticmethod
+    def has_flaw(parsed: Column) -> Column:
+        """Whether parsing met broken syntax or a value of the wrong type."""
+        return parsed["flaw"].isNotNull()
 
 
 def may_hold_word(text: str, word: str) -> Column:
@@ -56,8 +75,8 @@ def without_bare_nan(text: str) -> Column:
 def _location_json(name: str) -> Column:
     """Location text as a JSON value: an array stays an array, other text becomes a string."""
     text = F.col(name)
-    framed = parse_framed(text, StringType())
-    is_one_value = framed["flaw"].isNull() & framed["closed"] & (F.size(framed["items"]) == 1)
+    frame = Frame(StringType())
+    is_one_value = F.exists(F.array(frame.parse(text)), lambda one: ~frame.has_flaw(one) & frame.value(one).isNotNull())
     is_array = text.rlike(rf"\A{JSON_SPACE}\[") & is_one_value
     return (
         F.when(text.isNull(), "null")

@@ -1,75 +1,70 @@
-"""A match model that learns from one batch of results at a time and never looks at old examples again.
+"""A match model that learns from one result after another and never looks at old examples again.
 
-A forest cannot be updated, so this is a softmax regression on the home side's first-half advantages. Each batch moves
-the weights by one Newton step under Böhning's bound on the curvature ("Multinomial logistic regression algorithm",
-1992). The bound depends on the features alone and adds up over batches, so there is no learning rate to tune, and
-steps shrink as evidence accumulates.
+A forest cannot be updated, so this is a Bayesian linear regression of the final goal margin on the home side's
+advantages at half-time. All that it keeps of its examples are sums of their products. Those add up, so the model after
+any set of results is the same however they were batched, and there is no learning rate to tune.
 """
 
-import json
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchflow.models.match import OUTCOMES, PROBABILITY_COLUMNS, likeliest_outcome
+from matchflow.models.match import likeliest_outcome
 
-# A constant for the home advantage, and differences in units of about one standard deviation.
-_INPUTS = (
-    "1D",
-    "(home_xg - away_xg)",
-    "(home_shots - away_shots) / 3",
-    "(home_possession_count - away_possession_count) / 20",
-    "(home_pass_completion - away_pass_completion) * 5",
-)
-# The untrained model holds its even odds as firmly as if it had seen this many matches.
-_PRIOR_MATCHES = 10.0
+# The inputs, each with the standard deviation of its weight, in goals, before anything is learned.
+_INPUTS = {
+    "1D": 0.5,
+    "double(home_goals - away_goals)": 1.0,
+    "(home_xg - away_xg)": 0.3,
+    "(home_shots - away_shots) / 3": 0.2,
+    "(home_event_count - away_event_count) / (home_event_count + away_event_count) * 5": 0.2,
+}
+_TERMS = (*_INPUTS, "double(margin)")
+# The variance of margins that is assumed at first, and for how many matches that assumption counts.
+_PRIOR_VARIANCE = 2.0
+_PRIOR_MATCHES = 5
+
+# The totals of each side that the inputs are made of.
+SIDE_TOTALS = ("goals", "xg", "shots", "event_count")
+PARAMETERS = "weights array<double>, spread double, matches_learned long"
 
 
 @dataclass(frozen=True)
 class OnlineModel:
-    """``weights`` has one row per outcome; ``evidence`` is the sum of the inputs' outer products so far."""
-
-    weights: list[list[float]]
-    evidence: list[list[float]]
-    matches_learned: int
-
-    @classmethod
-    def untrained(cls) -> "OnlineModel":
-        size = len(_INPUTS)
-        return cls(np.zeros((len(OUTCOMES), size)).tolist(), (_PRIOR_MATCHES * np.eye(size)).tolist(), 0)
-
-    @classmethod
-    def from_json(cls, text: str) -> "OnlineModel":
-        return cls(**json.loads(text))
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    def predict(self, matches: DataFrame) -> DataFrame:
-        """Add the forecast columns to rows of match features."""
-        scores = [" + ".join(f"{weight!r}D * {value}" for weight, value in zip(row, _INPUTS)) for row in self.weights]
-        probabilities = [
-            f"1 / aggregate(_scores, 0D, (total, score) -> total + exp(score - _scores[{place}])) AS {name}"
-            for place, name in enumerate(PROBABILITY_COLUMNS.values())
-        ]
-        return (
-            matches.selectExpr("*", f"array({', '.join(scores)}) AS _scores")
-            .selectExpr(*matches.columns, *probabilities)
-            .withColumn("prediction", likeliest_outcome())
-        )
-
-    def learn(self, examples: DataFrame) -> "OnlineModel":
-        """The model after these labelled examples. Spark reduces them to a few dozen sums in one aggregation."""
-
-        def sums(factors: list[str]) -> str:
-            rows = (", ".join(f"sum({factor} * {value})" for value in _INPUTS) for factor in factors)
-            return "array(" + ", ".join(f"array({row})" for row in rows) + ")"
-
-        errors = [f"(double(label = '{outcome}') - {name})" for outcome, name in PROBABILITY_COLUMNS.items()]
-        count, gradient, moments = self.predict(examples).selectExpr("count(*)", sums(errors), sums(_INPUTS)).first()
-        if not count:
-            return self
-        evidence = np.add(self.evidence, moments)
-        weights = np.add(self.weights, 2 * np.linalg.solve(evidence, np.transpose(gradient)).T)
-        return OnlineModel(weights.tolist(), evidence.tolist(), self.matches_learned + count)
+    """``moments`` is the flattened sum, over all learned matches, of the outer product of inputs and margin."""
+
+    moments: Sequence[float] = (0.0,) * len(_TERMS) ** 2
+
+    @property
+    def matches_learned(self) -> int:
+        return round(self.moments[0])
+
+    def learn(self, moments: Sequence[float]) -> "OnlineModel":
+        """The model after the matches whose :func:`summed_moments` are given."""
+        return OnlineModel(np.add(self.moments, moments).tolist())
+
+    def parameters(self) -> tuple[list[float], float, int]:
+        """The values of ``PARAMETERS``: the posterior weights, and the scale of a logistic error around the margin."""
+        moments = np.reshape(self.moments, (len(_TERMS), len(_TERMS)))
+        prior = np.diag(_PRIOR_VARIANCE / np.square(list(_INPUTS.values())))
+        weights = np.linalg.solve(moments[:-1, :-1] + prior, moments[:-1, -1])
+        unexplained = max(moments[-1, -1] - weights @ moments[:-1, -1], 0)
+        variance = (_PRIOR_MATCHES * _PRIOR_VARIANCE + unexplained) / (_PRIOR_MATCHES + self.matches_learned)
+        return weights.tolist(), math.sqrt(3 * variance) / math.pi, self.matches_learned
+
+
+def summed_moments() -> Column:
+    """Aggregate matches that have both sides' ``SIDE_TOTALS`` and the final ``margin`` to all that there is to learn."""
+    return F.expr(f"array({', '.join(f'sum({one} * ({other}))' for one in _TERMS for other in _TERMS)})")
+
+
+def with_forecast(matches: DataFrame) -> DataFrame:
+    """Add the forecast columns to matches that have both sides' ``SIDE_TOTALS`` and a model's ``PARAMETERS``."""
+    expected = " + ".join(f"weights[{place}] * {value}" for place, value in enumerate(_INPUTS))
+    away_win, no_home_win = (F.expr(f"1 / (1 + exp(({expected} + {shift}) / spread))") for shift in (0.5, -0.5))
+    chances = {"p_away_win": away_win, "p_draw": no_home_win - away_win, "p_home_win": 1 - no_home_win}
+    return matches.withColumns(chances).withColumn("prediction", likeliest_outcome())

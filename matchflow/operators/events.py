@@ -25,7 +25,7 @@ def with_event_time(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def timed_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Like :func:`with_event_time`, but only the events that have a time. Works on streams as well."""
+    """Like :func:`with_event_time`, but only the events that have a time."""
     kickoffs = catalog.where("kickoff IS NOT NULL").select("match_id", "kickoff")
     return _with_times(lookup(events.where("period IS NOT NULL"), kickoffs, "match_id")).where("clock_ms IS NOT NULL")
 

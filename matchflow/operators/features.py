@@ -105,6 +105,35 @@ def window_features(latest: DataFrame, fixtures: DataFrame) -> DataFrame:
     return side_by_side(teams, fixtures, ["window_start", *SIDE_FEATURES])
 
 
+def features_by_window(figures: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """:func:`window_features` as they stood in every window of a match, from the first by which both sides have acted.
+
+    ``figures`` holds all windows of its matches. A side keeps the possession, shots and passing of its latest window
+    that had any, so no row depends on a later window.
+    """
+    sources = {
+        "possession_count": "possession_percentage",
+        "shots": "shots_count",
+        "xg": "total_xg",
+        "passes": "total_passes",
+        "completed_passes": "completed_passes",
+    }
+    own = {f"{name}_{to}": F.when(side() == name, F.col(of)) for name in SIDES for to, of in sources.items()}
+    so_far = Window.partitionBy("match_id").orderBy("window_start")
+    completion = {f"{name}_pass_completion": ratio(f"{name}_completed_passes", f"{name}_passes") for name in SIDES}
+    return (
+        figures.withColumnRenamed("team_name", "team")
+        .join(fixtures, "match_id")
+        .repartition("match_id")
+        .groupBy("match_id", "window_start")
+        .agg(*(F.max(value).alias(name) for name, value in own.items()))
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in own})
+        .dropna(subset=[f"{name}_possession_count" for name in SIDES])
+        .withColumns(completion)
+        .fillna(0, [*own, *completion])
+    )
+
+
 def with_result_label(matches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each match's final result as ``label``, null while either score is unknown."""
     results = catalog.select("match_id", match_result("home_score", "away_score").alias("label"))

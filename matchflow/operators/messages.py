@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchflow.functions.json_text import encode_json, framed_has_flaw, framed_value, may_hold_word, parse_framed
+from matchflow.functions.json_text import Frame, encode_json, may_hold_word
+from matchflow.functions.mapping import OWN_NAMES, FieldMapping
 from matchflow.functions.play import SHOT
 from matchflow.operators.running import first_rows
 from matchflow.schema import ARRIVAL, EVENT, MESSAGE_POSITION, event_fields
@@ -15,32 +16,38 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def inspect_messages(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Decode every message, batch or streaming, and flag those that do not fit ``schema``. No row is dropped.
+def parse_events(messages: DataFrame, schema: StructType = EVENT, mapping: FieldMapping = OWN_NAMES) -> DataFrame:
+    """Add to every message, batch or streaming, the fields of ``schema`` and two flags. No row is dropped.
 
-    A missing or mistyped field is null and leaves the other fields intact. A message that is not one complete JSON
-    object is null throughout. Mistyped and unreadable messages have ``is_corrupt`` set and their text kept in
-    ``corrupt_record``.
+    A missing or mistyped field is null and leaves the other fields intact. A message ``is_readable`` if it is one
+    complete JSON object, and null throughout otherwise. It ``is_corrupt`` if it is unreadable or has a mistyped field.
     """
-    has_flaw = framed_has_flaw("framed")
+    frame, framed, event = Frame(mapping.wire_schema(schema)), F.col("framed"), F.col("event")
     # The parser recovers from some syntax errors as it does from wrong types, so flawed messages get a second look.
-    event = F.when(~has_flaw | F.json_object_keys("value").isNotNull(), framed_value("framed"))
-    is_corrupt = has_flaw | F.col("event").isNull()
+    is_sound = ~frame.has_flaw(framed) | F.json_object_keys("value").isNotNull()
     return (
-        messages.withColumn("framed", evaluated_once(parse_framed("value", schema)))
-        .withColumn("event", evaluated_once(event))
+        messages.withColumn("framed", evaluated_once(frame.parse("value")))
+        .withColumn("event", evaluated_once(F.when(is_sound, frame.value(framed))))
+        .withColumn("fields", mapping.event(event, schema))
         .select(
-            *MESSAGE_POSITION.names,
-            "event.*",
-            is_corrupt.alias("is_corrupt"),
-            F.when(is_corrupt, F.col("value")).alias("corrupt_record"),
+            *messages.columns,
+            "fields.*",
+            event.isNotNull().alias("is_readable"),
+            (frame.has_flaw(framed) | event.isNull()).alias("is_corrupt"),
         )
     )
 
 
-def decode_events(messages: DataFrame, *fields: str) -> DataFrame:
-    """One event per message, with its position on the topic and the named fields, by default all of them."""
-    return inspect_messages(messages, event_fields(fields) if fields else EVENT).drop("is_corrupt", "corrupt_record")
+def inspect_messages(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
+    """Each message's position and fields, and the text of the corrupt ones in ``corrupt_record``."""
+    corrupt_record = F.when(F.col("is_corrupt"), F.col("value")).alias("corrupt_record")
+    return parse_events(messages, schema).select(*MESSAGE_POSITION.names, *schema.names, "is_corrupt", corrupt_record)
+
+
+def decode_events(messages: DataFrame, *fields: str, mapping: FieldMapping = OWN_NAMES) -> DataFrame:
+    """Put the named event fields, by default all of them, in place of each message's key and text."""
+    parsed = parse_events(messages, event_fields(fields) if fields else EVENT, mapping)
+    return parsed.drop("key", "value", "is_readable", "is_corrupt")
 
 
 def decode_shots(messages: DataFrame, *fields: str) -> DataFrame:

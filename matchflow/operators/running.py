@@ -115,8 +115,8 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """Sort ``rows`` across the cluster. ``_range`` names a task's part of a group, in which ``_row`` rises by one.
 
     The input partition comes last in the order so that a mass of identical rows is cut up as well. Spark picks the
-    range bounds anew on every evaluation, so they are pinned by materializing the rows. There are at most
-    ``MAX_HOT_KEYS`` ranges plus one per shuffle partition, so a row for each may be broadcast.
+    range bounds anew on every evaluation, so they are pinned by materializing the rows. There are at most a few
+    ranges per shuffle partition, so a row for each may be broadcast.
     """
     part = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
     return materialize(

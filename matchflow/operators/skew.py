@@ -2,33 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from matchflow.session import shuffle_width
 from matchflow.settings import BROADCAST_BYTES, FILTER_KEYS, HOT_KEY_ROWS
 
-MAX_HOT_KEYS = 1000
+# A group is oversized only if fewer than this many like it would fill a task's fair share of the rows.
+_GROUPS_PER_TASK = 4
 _SPLITS_PER_CORE = 4
-# A stream cannot be measured beforehand, so all of its keys are spread this many ways.
-_STREAM_SPLITS = 16
 
 
 def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the oversized groups, or None if no group is oversized.
+    """A condition that holds for the rows of all oversized groups, or None if no group is oversized.
 
-    It takes one pass over the key columns. The condition names the largest ``MAX_HOT_KEYS`` groups at most, so a group
-    that it leaves out is under the limit or holds less than a thousandth of the rows.
+    It takes one pass over the key columns. The limit grows with a task's fair share, so the number of groups that the
+    condition names is bounded by a multiple of the number of shuffle partitions.
     """
-    fingerprint = F.xxhash64(*keys)
+    spark, fingerprint, overall = rows.sparkSession, F.xxhash64(*keys), Observation()
+    most = _GROUPS_PER_TASK * shuffle_width(spark)
     largest = (
         rows.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.count("*").alias("rows"))
+        .observe(overall, F.sum("rows").alias("rows"))
+        .where(F.col("rows") > HOT_KEY_ROWS.of(spark))
+        .orderBy(F.desc("rows"))
+        .take(most)
     )
-    return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
+    limit = overall.get["rows"] / most if largest else 0
+    oversized = [group.fingerprint for group in largest if group.rows > limit]
+    return fingerprint.isin(oversized) if oversized else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -53,7 +57,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows``, batch or streaming, to a narrow ``table`` that has few rows per key.
+    """Join many ``rows`` to a narrow ``table`` that has few rows per key.
 
     The table is measured first. A small one is broadcast, so that ``rows`` is not shuffled at all; a large one is
     joined with a salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -69,12 +73,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str
     The salt is the input partition: it separates even identical rows, and a retried task gives the same salt again.
     """
     keys = [on] if isinstance(on, str) else on
-    if rows.isStreaming:
-        splits = F.lit(_STREAM_SPLITS)
-    elif (hot := hot_rows(rows, keys)) is not None:
-        splits = F.when(hot, _SPLITS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    else:
+    if (hot := hot_rows(rows, keys)) is None:
         return rows.join(table, keys, how)
+    splits = F.when(hot, _SPLITS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), splits))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

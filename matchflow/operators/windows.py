@@ -10,6 +10,7 @@ from matchflow.functions.clock import window_end
 from matchflow.functions.play import or_zero, percentage, ratio, tally
 from matchflow.operators.events import timed_events
 from matchflow.operators.running import with_position
+from matchflow.storage.workspace import materialize
 
 WINDOW_KEY = ("match_id", "team_name", "window_start")
 WINDOW_TOTALS = ("event_count", "shots", "xg", "shots_with_xg", "passes", "completed_passes")
@@ -66,9 +67,8 @@ def _table(totals: DataFrame, *figures: str) -> DataFrame:
 def team_time_series(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each team's possession and pass accuracy per window, numbered in time order across its matches."""
     figures = ["possession_percentage", "pass_completion_pct"]
-    points = window_figures(window_totals(events, catalog)).select(*WINDOW_KEY, *figures)
-    teams = events.select(F.col("team").alias("team_name"))
-    numbered = with_position(points, "point_no", ["team_name"], ["window_start", "match_id"], sized_by=teams)
+    points = materialize(window_figures(window_totals(events, catalog)).select(*WINDOW_KEY, *figures))
+    numbered = with_position(points, "point_no", ["team_name"], ["window_start", "match_id"])
     return numbered.select("team_name", "match_id", "window_start", "point_no", *figures)
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.functions.clock import BATCH_INTERVAL
+from matchflow.functions.clock import BATCH_INTERVAL, instant_at
 from matchflow.functions.play import summed
 from matchflow.operators.alerts import BIG_CHANCE_XG, MAX_SHOT_RATE
 from matchflow.operators.copies import first_copies
@@ -24,10 +24,12 @@ from matchflow.sources.topics import MessageFolder
 from matchflow.storage.workspace import work_folder
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
 from matchflow.streaming.drill import recovery_drill
-from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive, NewEventIngest
+from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive
 from matchflow.streaming.monitoring import AnomalyAlerts, LiveDashboard
-from matchflow.streaming.replay import Replay, paced_stream
-from matchflow.streaming.unique import Scoreboard, UniqueEvents
+from matchflow.streaming.pacing import RateLimited
+from matchflow.streaming.replay import Replay, sending_span
+from matchflow.streaming.routing import LeagueRouter
+from matchflow.streaming.unique import NewEventIngest, Scoreboard, UniqueEvents
 from matchflow.streaming.window_tables import LiveWindows
 
 _INTERVAL_EVENTS = f"(SELECT *, {floor_time('sent_at', 10)} AS batch_start FROM {TOPIC_EVENTS})"
@@ -87,20 +89,45 @@ STREAM_RESTART_RECOVERY_SQL = f"""
 """
 
 
+def stream_continue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue a copy of the history from the stream, in two runs with a checkpoint each, so that corrections win."""
+    tables, work = Tables(spark, data_dir), work_folder(spark, "continued-history")
+    (work / "history").write_parquet(tables.events)
+    history, messages = EventHistory(work / "history"), tables.topic.read()
+    is_early = F.col("sent_at") <= instant_at(sum(sending_span(messages)) // 2)
+    for run, sent in (("early", is_early), ("late", ~is_early)):
+        replay = Replay.in_sending_order(messages.where(sent), work / f"{run}-replay", deliveries=2)
+        replay.play(LiveProcessor(history, work / f"{run}-checkpoint"))
+    places = "arrival_no", "batch_id", "topic_partition", "topic_offset"
+    return history.read().select(*places, "id", "match_id", "index", "period", "type", "team", "shot_xg")
+
+
+# All but the batch ids, which depend on how the messages are delivered.
+CONTINUED_HISTORY_SQL = f"""
+    SELECT arrival_no, NULL::BIGINT AS topic_partition, NULL::BIGINT AS topic_offset,
+           id, match_id, index, period, type, team, shot_xg
+    FROM match_events
+    UNION ALL
+    SELECT (SELECT coalesce(max(arrival_no), 0) FROM match_events)
+               + row_number() OVER (ORDER BY sent_at, topic_partition, topic_offset),
+           topic_partition, topic_offset, id, match_id, index, period, type, team, shot_xg
+    FROM {TOPIC_EVENTS}
+"""
+
+
 def stream_reprocess_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the topic into a history twice, the second time without the checkpoint, and count each match's events."""
     tables, work = Tables(spark, data_dir), work_folder(spark, "reprocessing")
     (work / "start").write_parquet(first_copies(tables.events))
     history = EventHistory(work / "history", base=work / "start")
-    replay = Replay.in_sending_order(tables.topic.read(), work / "replay")
 
     def stored_now(name: str) -> DataFrame:
         return history.read().groupBy("match_id").agg(F.count("*").alias(name))
 
     counts = stored_now("events_before")
-    replay.play(NewEventIngest(history, work / "checkpoint"))
+    NewEventIngest(history, work / "checkpoint").drain(tables.topic.stream())
     counts = counts.unionByName(stored_now("events_after_first_run"), allowMissingColumns=True)
-    NewEventIngest(history, work / "new-checkpoint").drain(replay.topic.stream())
+    NewEventIngest(history, work / "new-checkpoint").drain(tables.topic.stream())
     counts = counts.unionByName(stored_now("events_after_second_run"), allowMissingColumns=True)
     return counts.groupBy("match_id").agg(*summed(*counts.columns[1:]))
 
@@ -121,14 +148,31 @@ STREAM_REPROCESS_TOPIC_SQL = f"""
 """
 
 
+def stream_route_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a history per competition, quarantine unusable messages, and hold events until their fixture is known."""
+    tables, work = Tables(spark, data_dir), work_folder(spark, "leagues")
+    job = LeagueRouter(lambda: tables.catalog, work / "routed", work / "checkpoint")
+    job.drain(tables.topic.stream())
+    routing = "topic_partition", "topic_offset", "status", "competition_id", "season_id"
+    return job.read().select(*routing, "id", "match_id", "type", "team", "shot_xg")
+
+
+STREAM_ROUTE_LEAGUES_SQL = f"""
+    SELECT topic_partition, topic_offset,
+           CASE WHEN document IS NULL THEN 'unreadable' WHEN match_id IS NULL THEN 'no_match'
+                WHEN competition_id IS NULL THEN 'waiting' ELSE 'routed' END AS status,
+           competition_id, season_id, id, match_id, type, team, shot_xg
+    FROM {TOPIC_EVENTS} LEFT JOIN match_catalog USING (match_id)
+"""
+
+
 def stream_rate_limit(
     spark: SparkSession, data_dir: str, per_second: int = 100, interval: timedelta = BATCH_INTERVAL
 ) -> DataFrame:
     """Work off the topic at a capped rate per partition, without pauses, and report what each batch stored."""
     work = work_folder(spark, "rate-limit")
     job = MessageArchive(work / "archive", work / "checkpoint")
-    cap = int(per_second * interval.total_seconds())
-    job.drain(paced_stream(Tables(spark, data_dir).topic.read(), work / "backlog", cap))
+    RateLimited(job, Tables(spark, data_dir).topic, int(per_second * interval.total_seconds())).drain()
     return (
         job.read()
         .groupBy("batch_no", "topic_partition")
@@ -228,7 +272,7 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a dashboard: publish each ten seconds' team figures as messages and keep a snapshot of the latest."""
     work = work_folder(spark, "live-dashboard")
     job = LiveDashboard(MessageFolder((work / "published").create()), work / "snapshot", work / "checkpoint")
-    Replay.in_sending_order(Tables(spark, data_dir).topic.read(), work / "replay").play(job)
+    job.drain(Tables(spark, data_dir).topic.stream())
     job.finish()
     return job.read()
 
@@ -246,7 +290,7 @@ def stream_anomaly_alerts(
     """Raise alerts for each ten seconds with an unusually high share of shots or with a clear scoring chance."""
     work = work_folder(spark, "anomaly-alerts")
     job = AnomalyAlerts(work / "alerts", work / "checkpoint", max_shot_rate, big_chance_xg)
-    Replay.in_sending_order(Tables(spark, data_dir).topic.read(), work / "replay").play(job)
+    job.drain(Tables(spark, data_dir).topic.stream())
     job.finish()
     return job.read()
 
@@ -273,7 +317,7 @@ def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "unique-events")
     fields = ["match_id", "index", "type", "team", "shot_xg"]
     job = UniqueEvents(work / "events", work / "checkpoint", fields)
-    Replay.in_sending_order(Tables(spark, data_dir).topic.read(), work / "replay").play(job)
+    job.drain(Tables(spark, data_dir).topic.stream())
     return job.read().select("id", "topic_partition", "topic_offset", "sent_at", *fields)
 
 
@@ -286,7 +330,7 @@ def stream_live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a scoreboard per match with goals, xG and the minute, unharmed by resent or unordered events."""
     tables, work = Tables(spark, data_dir), work_folder(spark, "scoreboard")
     job = Scoreboard(tables.catalog, work / "board", work / "checkpoint")
-    Replay.in_sending_order(tables.topic.read(), work / "replay").play(job)
+    job.drain(tables.topic.stream())
     return job.read()
 
 

@@ -82,6 +82,13 @@ HISTORY = _joined(ARRIVAL, EVENT)
 
 STREAMED_HISTORY = _joined(HISTORY, MESSAGE_POSITION)
 
+# An event with what became of it. Only a quarantined one keeps the text of its message.
+ROUTED_EVENT = _joined(
+    MESSAGE_POSITION,
+    _columns(status=StringType(), competition_id=LongType(), season_id=LongType(), value=StringType()),
+    EVENT,
+)
+
 FEED_FILE = _columns(match_id=LongType(), body=StringType())
 
 MATCH_CATALOG = _columns(

@@ -40,6 +40,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_SHUFFLE_WIDTH, needed)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions with which the session's shuffles begin."""
+    return int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session leaves unset, and unset them again afterwards."""

@@ -17,7 +17,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is spread over several tasks in joins and running totals.
+# A key with no more rows than this stays in one task in joins and running totals, however small the table.
 HOT_KEY_ROWS = Limit("spark.matchflow.hotKeyRows", 20_000)
 
 # A lookup table that measures more than this is shuffled instead of broadcast.
@@ -29,8 +29,5 @@ FILTER_KEYS = Limit("spark.matchflow.filterKeys", 500)
 # A network with more links than this is iterated with joins instead of inside one task.
 TASK_GRAPH_LINKS = Limit("spark.matchflow.taskGraphLinks", 250_000)
 
-# The size of the files that one micro-batch takes from a message folder, per core of the cluster.
-BATCH_BYTES_PER_CORE = Limit("spark.matchflow.batchBytesPerCore", 128 * 1024 * 1024)
-
-# The mean number of messages, per core of the cluster, in one delivery of a replayed topic.
-DELIVERY_MESSAGES_PER_CORE = Limit("spark.matchflow.deliveryMessagesPerCore", 1_000_000)
+# The most connections over which a database table is written or read.
+DATABASE_CONNECTIONS = Limit("spark.matchflow.database.connections", 8)

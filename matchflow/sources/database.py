@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from matchflow.settings import DATABASE_CONNECTIONS
 from matchflow.storage.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,10 @@ class DatabaseTable:
     url: str = field(repr=False)
     name: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+
+    @property
+    def max_connections(self) -> int:
+        return DATABASE_CONNECTIONS.of(self.spark)
 
     def exists(self) -> bool:
         """Whether the table can be read. If the database is out of reach, the next write says why."""
@@ -130,6 +135,9 @@ def configured_table(spark: SparkSession, name: str) -> DatabaseTable:
 
 def embedded_database(spark: SparkSession) -> str:
     """The JDBC address of a new Derby database inside this process."""
-    folder = work_folder(spark, "database").path.removeprefix("file:")
+    work = work_folder(spark, "database")
+    if not work.is_on_mounted_disk():
+        raise RuntimeError(f"an embedded database cannot lie in {work}; set {URL_SETTING}")
+    folder = urlparse(work.path).path
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return f"jdbc:derby:directory:{folder}/reports;create=true"

@@ -5,15 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.operators.feed import feed_events, feed_messages, unreadable_files
+from matchflow.functions.mapping import OWN_NAMES, FieldMapping
+from matchflow.functions.play import tally
+from matchflow.operators.feed import (
+    declared_messages,
+    event_texts,
+    events_and_problems,
+    problems,
+    verbatim_messages,
+    verbatim_texts,
+)
 from matchflow.operators.skew import restrict
 from matchflow.schema import FEED_FILE
-from matchflow.session import concurrently
 from matchflow.sources.topics import Topic
-from matchflow.storage.folders import Folder, Snapshot
+from matchflow.storage.folders import Folder, Snapshot, write_partitioned
+from matchflow.storage.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_UNREADABLE = "are unreadable and were skipped"
+
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """Files that were gathered into a Parquet table of ``match_id`` and ``body``."""
@@ -27,22 +38,37 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.select(match_id.alias("match_id"), F.col("value").alias("body")).where("match_id IS NOT NULL")
 
 
-def load_events(files: DataFrame, report: Folder) -> DataFrame:
-    """The typed events of all readable ``files``. The others are listed in a table under ``report``."""
-    files = spread_files(files)
-    _report_unreadable(files, report)
-    return feed_events(files)
+def load_events(files: DataFrame, destination: Folder, mapping: FieldMapping = OWN_NAMES) -> DataFrame:
+    """Store the typed events of all readable ``files`` under ``destination``, parsing each once, and return them.
+
+    The table is ``current/part=events``. ``unreadable`` lists the files that gave nothing, and ``without_xg`` those with
+    shots but no usable xG, which usually means that ``mapping`` lacks the provider's key for it.
+    """
+    rows = events_and_problems(spread_files(files), mapping)
+    parted = rows.selectExpr("*", "if(problem IS NULL, 'events', 'problems') AS part")
+    written = Snapshot(destination).replace(lambda folder: write_partitioned(parted, "part", folder))
+    events = (written / "part=events").read_parquet(rows.drop("problem").schema)
+    _report(problems((written / "part=problems").read_parquet(rows.schema)), destination / "unreadable", _UNREADABLE)
+    shooting = events.groupBy("match_id").agg(*tally("shots", "xg_values"))
+    without_xg = shooting.where("shots > 0 AND xg_values = 0").select("match_id", "shots")
+    _report(without_xg, destination / "without_xg", "have shots but no usable xG")
+    return events
 
 
 def publish_matches(
     files: DataFrame, matches: DataFrame, topic: Topic, report: Folder, delivery: str | None = None
 ) -> None:
     """Send every event of ``matches`` to ``topic``, each match in order of play; unreadable files go to ``report``."""
-    files = spread_files(restrict(files, matches, "match_id"))
-    messages = feed_messages(files)
-    concurrently(
-        files.sparkSession, lambda: topic.publish(messages, delivery), lambda: _report_unreadable(files, report)
-    )
+    with cached(event_texts(spread_files(restrict(files, matches, "match_id")))) as texts:
+        topic.publish(declared_messages(texts), delivery)
+        _report(problems(texts), report, _UNREADABLE)
+
+
+def forward_files(files: DataFrame, topic: Topic, report: Folder, delivery: str | None = None) -> None:
+    """Like :func:`publish_matches` for all ``files``, but with every key and value of an event, declared or not."""
+    with cached(verbatim_texts(spread_files(files))) as texts:
+        topic.publish(verbatim_messages(texts), delivery)
+        _report(problems(texts), report, _UNREADABLE)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -54,8 +80,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files if 2 * busy_tasks > cores else files.repartition(cores, "match_id")
 
 
-def _report_unreadable(files: DataFrame, report: Folder) -> None:
-    unreadable = unreadable_files(files)
-    listing = Snapshot(report).replace(lambda folder: folder.write_parquet(unreadable))
-    if count := listing.read_parquet(unreadable.schema).count():
-        log.warning("%d event files are unreadable and were skipped; they are listed in %s", count, listing)
+def _report(files: DataFrame, report: Folder, finding: str) -> None:
+    listing = Snapshot(report).replace(lambda folder: folder.write_parquet(files))
+    if count := listing.read_parquet(files.schema).count():
+        log.warning("%d event files %s; they are listed in %s", count, finding, listing)

@@ -11,8 +11,9 @@ from matchflow.storage.folders import Folder
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The match catalogue, from Parquet or, if the path ends in ``.json``, from downloaded JSON arrays."""
-    reader = spark.read.schema(MATCH_CATALOG)
-    return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+    if path.endswith(".json"):
+        return spark.read.schema(MATCH_CATALOG).json(path, multiLine=True, mode="FAILFAST")
+    return Folder(spark, path).read_table(MATCH_CATALOG)
 
 
 class Tables:
@@ -26,7 +27,7 @@ class Tables:
         return self._folder / f"{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(table).path, recursiveFileLookup=True)
+        return self.location(table).read_table(schema).select(*schema.names)
 
     @property
     def events(self) -> DataFrame:
@@ -36,7 +37,7 @@ class Tables:
     @property
     def events_as_stored(self) -> DataFrame:
         """The history with the columns that its files really have, for jobs that check them."""
-        return self.spark.read.parquet(self.location("match_events").path, recursiveFileLookup=True)
+        return self.location("match_events").read_table()
 
     @property
     def catalog(self) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.schema import MESSAGE
-from matchflow.settings import BATCH_BYTES_PER_CORE
 from matchflow.storage.folders import Folder
 
 # A task reads whole row groups. Messages compress well and are slow to parse, so they get small ones.
 MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.enable.dictionary#value": "false"}
 
 _KAFKA_SCHEME = "kafka://"
+# By default a file stream ignores files dated a week before the newest it has seen.
+_ANY_AGE = "100000d"
 # The lower bits of monotonically_increasing_id() number the rows of one task.
 _ROW_IN_TASK = 2**33 - 1
 
@@ -43,43 +44,49 @@ class MessageFolder:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._deliveries: list[str] | None = None
+        self._names: set[str] = set()
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the files where they lie, oldest first, in batches of bounded size or of ``files_per_batch``."""
-        spark = self.folder.spark
-        if files_per_batch is None:
-            limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism}
-        else:
-            limit = {"maxFilesPerTrigger": files_per_batch}
-        return self.unlimited_stream(**limit)
-
-    def unlimited_stream(self, **options: int) -> DataFrame:
-        """A stream whose every batch takes all the files that have appeared since the last."""
+    def stream(self) -> DataFrame:
+        """A stream whose every batch takes all the files that have appeared since the last, however old they are.
+
+        Files say nothing about the order of sending, so a backlog is never cut between them: it is one batch, within
+        which jobs go by each message's own time and place.
+        """
         path = self.folder.path
         if self.folder.is_file():
             # A file stream refuses the path of a single file, but accepts a pattern that matches only that file.
             parent, separator, name = path.rpartition("/")
             path = f"{parent}{separator}{{{name}}}"
-        return self.folder.spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **options).parquet(path)
+        reader = self.folder.spark.readStream.schema(MESSAGE)
+        return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).parquet(path)
 
     def publish(self, messages: DataFrame, name: str | None = None) -> None:
-        deliveries = self.folder.names()
-        if name is not None and any(delivery.partition("-")[2] == name for delivery in deliveries):
+        """The folder is listed once. After that, a hidden mark per delivery tells if another publisher has added any."""
+        if self._deliveries is None or self._mark(len(self._deliveries)).exists():
+            self._deliveries = self.folder.names()
+            self._names = {delivery.partition("-")[2] for delivery in self._deliveries}
+        if name in self._names:
             return
+        offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + self._next_offset(self._deliveries)
         placed = messages.select(
             F.current_timestamp().alias("sent_at"),
             F.spark_partition_id().cast("long").alias("topic_partition"),
-            (F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + self._next_offset(deliveries)).alias(
-                "topic_offset"
-            ),
+            offset.alias("topic_offset"),
             "key",
             "value",
         )
-        delivery = f"{len(deliveries):010d}-{name or 'sent'}"
+        delivery = f"{len(self._deliveries):010d}-{name or 'sent'}"
+        self._mark(len(self._deliveries)).create()
         self.folder.commit(delivery, lambda staging: staging.write_parquet(placed, **MESSAGE_FILE_OPTIONS))
+        self._deliveries.append(delivery)
+        self._names.add(delivery.partition("-")[2])
+
+    def _mark(self, number: int) -> Folder:
+        return self.folder / "_deliveries" / str(number)
 
     def _next_offset(self, deliveries: Sequence[str]) -> int:
         """An offset above all that are in use. Offsets only grow, so the latest delivery with messages tells."""
@@ -140,6 +147,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def no_messages(spark: SparkSession) -> DataFrame:
+    return spark.read.schema(MESSAGE).parquet()
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://<host:port,...>/<name>``, or the message folder at any other address."""
     if not address.startswith(_KAFKA_SCHEME):

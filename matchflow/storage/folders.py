@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from matchflow.session import default_settings
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PARTITION_FOLDERS = "*=*"
+# The names of the subfolders that streams write, one per micro-batch.
+BATCH_FOLDERS = f"{'[0-9]' * 17}-{'[0-9]' * 10}"
 
 
 class Folder:
@@ -62,6 +65,7 @@ class Folder:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def move_to(self, target: "Folder") -> None:
+        self._file_system.mkdirs(target._location.getParent())
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self} to {target}")
 
@@ -85,11 +89,32 @@ class Folder:
         finally:
             stream.close()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether an entry of the folder matches the glob ``pattern``. The listing stays in the JVM."""
+        return bool(self._file_system.globStatus((self / pattern)._location))
+
     def read_parquet(self, schema: StructType | str) -> DataFrame:
-        """All Parquet files at or below this path; no rows if the path does not exist."""
+        """All Parquet files at or below this path, whatever their folders are called; no rows if it does not exist."""
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(self.path) if self.exists() else reader.parquet()
 
+    def read_table(self, schema: StructType | None = None) -> DataFrame:
+        """A table that any program may have written, with the columns of ``schema`` or else those of its files.
+
+        Folders named ``column=value`` give partition columns, which follow the others and which filters prune by. The
+        batches that a stream has added beside such folders are read along with them.
+        """
+
+        def reader() -> DataFrameReader:
+            return self.spark.read if schema is None else self.spark.read.schema(schema)
+
+        if not self.holds(_PARTITION_FOLDERS):
+            return reader().parquet(self.path, recursiveFileLookup=True)
+        table = reader().option("basePath", self.path).parquet((self / _PARTITION_FOLDERS).path)
+        if self.holds(BATCH_FOLDERS):
+            table = table.unionByName(reader().parquet((self / BATCH_FOLDERS).path), allowMissingColumns=True)
+        return table if schema is None else table.select(*dict.fromkeys([*schema.names, *table.columns]))
+
     def write_parquet(self, rows: DataFrame, **options: str) -> None:
         """Write a new Parquet folder. It gets no success marker, since outputs are complete once they are visible."""
         rows.write.options(**options).option(_SUCCESS_MARKER, False).parquet(self.path)

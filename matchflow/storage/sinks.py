@@ -4,6 +4,7 @@ Spark hands the last micro-batch to its sink again after a crash. Each batch get
 second delivery finds its folder in place and changes nothing.
 """
 
+import fnmatch
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from matchflow.storage.folders import Folder
+from matchflow.storage.folders import BATCH_FOLDERS, Folder
 
 
 class Batch(NamedTuple):
@@ -53,7 +54,7 @@ class AppendTable:
         self.folder.commit(batch.name, lambda staging: staging.write_parquet(rows.to(self.schema)))
 
     def batches(self) -> list[Batch]:
-        return [Batch.named(name) for name in self.folder.names()]
+        return [Batch.named(name) for name in fnmatch.filter(self.folder.names(), BATCH_FOLDERS)]
 
     def read_batches(self, *batches: Batch) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / b.name).path for b in batches))

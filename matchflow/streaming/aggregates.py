@@ -1,21 +1,28 @@
-"""Streams that are one of Spark's own stateful aggregations, written to one table."""
+"""Streams that keep one aggregation in one table."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.clock import WINDOW, duration_text
-from matchflow.functions.play import tally
+from matchflow.functions.clock import WINDOW, duration_text, micros, window_end
+from matchflow.functions.play import or_zero, summed, tally
 from matchflow.functions.sketches import distinct_estimate, distinct_sketch
 from matchflow.operators.events import timed_events
 from matchflow.operators.messages import decode_events, decode_shots
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
-from matchflow.streaming.job import StreamJob, WatermarkedJob
+from matchflow.storage.workspace import cached, materialize
+from matchflow.streaming.fixtures import Catalog, fixtures_of
+from matchflow.streaming.job import BEFORE_ALL_TIME, ClosingJob, StreamJob
+from matchflow.streaming.totals import GroupTotals
+
+log = logging.getLogger(__name__)
 
 _TIME_FIELDS = ("match_id", "period", "timestamp")
-_WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
+_WINDOW_KEY = ("match_id", "team", "window_start", "window_end")
+_WINDOW_KEY_SCHEMA = "match_id long, team string, window_start timestamp, window_end timestamp"
 
 
 class UpsertedAggregate(StreamJob):
@@ -51,79 +58,95 @@ class CumulativeStats(UpsertedAggregate):
         )
 
 
-class RollingXg(UpsertedAggregate):
-    """Attacking momentum: each team's shots and xG over the last ``length`` of play, every five minutes."""
-
-    schema = """match_id long, team string, window_start timestamp, window_end timestamp, shots_count long,
-                total_xg double"""
-    keys = ("match_id", "team", "window_start")
-
-    def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder, length: timedelta = 3 * WINDOW):
-        super().__init__(output, checkpoint)
-        self._catalog = catalog
-        self._length = length
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        shots = decode_shots(messages, *_TIME_FIELDS, "team", "shot_xg")
-        return (
-            timed_events(shots.where("team IS NOT NULL"), self._catalog)
-            .groupBy("match_id", "team", F.window("event_time", duration_text(self._length), duration_text(WINDOW)))
-            .agg(*tally("shots", "xg"))
-            .selectExpr("match_id", "team", *_WINDOW_BOUNDS, "shots AS shots_count", "xg AS total_xg")
-        )
-
-
 class FeedActivity(UpsertedAggregate):
     """Messages and the estimated numbers of active matches and players per minute of sending.
 
-    The state is two sketches per minute, whatever the traffic. With ``forget_after``, a minute's sketches are dropped
-    once messages that were sent so much later have arrived; that suits any source that delivers in order of sending.
+    The state is two sketches per minute, whatever the traffic.
     """
 
     schema = "minute_start timestamp, messages long, active_matches long, active_players long"
     keys = ("minute_start",)
 
-    def __init__(self, output: Folder, checkpoint: Folder, forget_after: timedelta | None = None):
-        super().__init__(output, checkpoint)
-        self._forget_after = forget_after
-
     def plan(self, messages: DataFrame) -> DataFrame:
         counted = {"active_matches": ["match_id"], "active_players": ["team", "player"]}
-        events = decode_events(messages, "match_id", "team", "player")
-        if self._forget_after is not None:
-            events = events.withWatermark("sent_at", duration_text(self._forget_after))
         return (
-            events.groupBy(F.window("sent_at", "1 minute"))
+            decode_events(messages, "match_id", "team", "player")
+            .groupBy(F.window("sent_at", "1 minute"))
             .agg(F.count("*").alias("messages"), *(distinct_sketch(*of).alias(name) for name, of in counted.items()))
             .withColumns({"minute_start": F.col("window.start"), **{name: distinct_estimate(name) for name in counted}})
         )
 
 
-class FinalWindowCounts(WatermarkedJob):
+class RollingXg(StreamJob):
+    """Attacking momentum: each team's shots and xG over the last ``length`` of play, every five minutes."""
+
+    _SCHEMA = f"{_WINDOW_KEY_SCHEMA}, shots_count long, total_xg double"
+
+    def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder, length: timedelta = 3 * WINDOW):
+        super().__init__(checkpoint)
+        self._catalog = catalog
+        self._length = length
+        self._totals = GroupTotals(checkpoint / "totals", self._SCHEMA, _WINDOW_KEY)
+        self._table = UpsertTable(output, self._SCHEMA, _WINDOW_KEY)
+
+    def plan(self, messages: DataFrame) -> DataFrame:
+        return decode_shots(messages, *_TIME_FIELDS, "team", "shot_xg").where("team IS NOT NULL")
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        window = F.window("event_time", duration_text(self._length), duration_text(WINDOW))
+        with cached(rows):
+            by_window = timed_events(rows, fixtures_of(rows, self._catalog)).groupBy("match_id", "team", window)
+            added = by_window.agg(*tally("shots", "xg")).select("match_id", "team", "window.*", "shots", "xg")
+            totals = self._totals.add(added.toDF(*self._table.schema.names), batch.version)
+        self._table.upsert(totals, batch.version)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class FinalWindowCounts(ClosingJob):
     """Each team's event count per five minutes of play, appended once and never revised.
 
-    A window closes when play in any match is ``allowed_delay`` past its end, and its later events are dropped. The
-    watermark is shared, so matches must arrive roughly in order of kickoff; past matches belong in a batch job.
+    The watermark lies ``allowed_delay`` behind the furthest play in any match. When a batch takes it past a window's
+    end, the window is emitted and forgotten. Its later events are dropped, and counted in the log and by
+    :meth:`dropped`. Matches must therefore arrive roughly in order of kickoff; past matches belong in a batch job.
     """
 
-    _SCHEMA = "match_id long, team string, window_start timestamp, window_end timestamp, event_count long"
+    _SCHEMA = f"{_WINDOW_KEY_SCHEMA}, event_count long"
 
-    def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder, allowed_delay: timedelta = WINDOW):
+    def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder, allowed_delay: timedelta = WINDOW):
         super().__init__(checkpoint)
         self._catalog = catalog
         self._allowed_delay = allowed_delay
         self._table = AppendTable(output, self._SCHEMA)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return (
-            timed_events(decode_events(messages, *_TIME_FIELDS, "team").where("team IS NOT NULL"), self._catalog)
-            .withWatermark("event_time", duration_text(self._allowed_delay))
-            .groupBy("match_id", "team", F.window("event_time", duration_text(WINDOW)))
-            .agg(*tally("event_count"))
-        )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.append(rows.selectExpr("*", *_WINDOW_BOUNDS), batch)
+        return decode_events(messages, *_TIME_FIELDS, "team").where("team IS NOT NULL")
+
+    def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
+        before = {"watermark": BEFORE_ALL_TIME, "dropped": 0} | self.carryover.note(batch.number - 1)
+        end = F.unix_micros("window_end")
+        with cached(rows):
+            events = timed_events(rows, fixtures_of(rows, self._catalog)).withColumn("window_end", window_end())
+            furthest = F.max(F.unix_micros("event_time")).alias("furthest")
+            added = materialize(events.groupBy(*_WINDOW_KEY).agg(*tally("event_count"), furthest))
+        watermark, dropped = added.select(
+            F.greatest(F.max("furthest") - micros(self._allowed_delay), F.lit(before["watermark"])),
+            or_zero(F.sum(F.when(end <= before["watermark"], F.col("event_count")))),
+        ).first()
+        if dropped:
+            log.warning("batch %d dropped %d events whose windows were closed", batch.number, dropped)
+
+        still_open = self.carryover.rows(batch.number - 1, self._SCHEMA)
+        both = still_open.union(added.where(end > before["watermark"]).select(*still_open.columns))
+        counts, closes = both.groupBy(*_WINDOW_KEY).agg(*summed("event_count")), F.lit(at_end) | (end <= watermark)
+        self._table.append(counts.where(closes), batch)
+        note = {"watermark": watermark, "dropped": before["dropped"] + dropped}
+        self.carryover.leave(batch.number, note, counts.where(~closes))
+
+    def dropped(self) -> int:
+        """How many events have come after their window was closed."""
+        return self.carryover.note(self.carryover.last_number()).get("dropped", 0)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,7 +1,5 @@
 """Forecasts of live matches, made as soon as their first half is over."""
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,51 +10,40 @@ from matchflow.operators.features import HALF_TOTALS, first_half_features
 from matchflow.operators.messages import decode_events
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
+from matchflow.streaming.fixtures import Catalog, fixtures_of
 from matchflow.streaming.job import StreamJob
-from matchflow.streaming.totals import MatchTotals
+from matchflow.streaming.totals import GroupTotals
 
 
-class HalftimeJob(StreamJob):
-    """Follows the first half of every match. A half is over once any event of a later period has arrived."""
+class HalftimePredictions(StreamJob):
+    """Keeps one forecast per match from the stored match model.
 
-    fields = ("match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
+    A first half is over once any event of a later period has arrived. A late first-half event revises the forecast.
+    """
 
     _TOTALS = """match_id long, team string, first_half boolean, event_count long, shots long, xg double, passes long,
                  completed_passes long, duels long, tackles long"""
-
-    def __init__(self, catalog: DataFrame, checkpoint: Folder):
-        super().__init__(checkpoint)
-        self.catalog = catalog
-        self._totals = MatchTotals(checkpoint / "totals", self._TOTALS, ["match_id", "team", "first_half"])
-
-    @abstractmethod
-    def forecast(self, matches: DataFrame, batch: Batch) -> None:
-        """Handle the first-half features of the matches that are past half-time and have an event in this batch."""
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        return decode_events(messages, *self.fields).where("period >= 1").withColumn("first_half", F.col("period") == 1)
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        totals = self._totals.add(rows.groupBy(*self._totals.table.keys).agg(*tally(*HALF_TOTALS)), batch.version)
-        finished_halves = totals.where("first_half").join(totals.where("NOT first_half"), "match_id", "left_semi")
-        self.forecast(first_half_features(finished_halves, self.catalog), batch)
-
-
-class HalftimePredictions(HalftimeJob):
-    """Keeps one forecast per match from the stored match model. A late first-half event revises it."""
-
     _SCHEMA = f"match_id long, home_shots long, away_shots long, home_xg double, away_xg double, {FORECAST_SCHEMA}"
 
-    def __init__(self, catalog: DataFrame, models: ModelStore, output: Folder, checkpoint: Folder):
-        super().__init__(catalog, checkpoint)
+    def __init__(self, catalog: Catalog, models: ModelStore, output: Folder, checkpoint: Folder):
+        super().__init__(checkpoint)
+        self._catalog = catalog
         self._models = models
+        self._totals = GroupTotals(checkpoint / "totals", self._TOTALS, ["match_id", "team", "first_half"])
         self._forecasts = UpsertTable(output, self._SCHEMA, ["match_id"])
 
     def prepare(self) -> None:
         """Refuse to start without a model."""
         self._models.load()
 
-    def forecast(self, matches: DataFrame, batch: Batch) -> None:
+    def plan(self, messages: DataFrame) -> DataFrame:
+        events = decode_events(messages, "match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
+        return events.where("period >= 1").withColumn("first_half", F.col("period") == 1)
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        totals = self._totals.add(rows.groupBy(*self._totals.table.keys).agg(*tally(*HALF_TOTALS)), batch.version)
+        finished_halves = totals.where("first_half").join(totals.where("NOT first_half"), "match_id", "left_semi")
+        matches = first_half_features(finished_halves, fixtures_of(totals, self._catalog))
         self._forecasts.upsert(predict_results(matches, self._models.load()), batch.version)
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streams share: starting from a checkpoint, naming batches and closing windows when the input ends."""
+"""What all streams share: starting from a checkpoint, naming batches and closing results when the input ends."""
 
 import time
 from abc import ABC, abstractmethod
@@ -6,17 +6,19 @@ from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from matchflow.functions.clock import duration_text
-from matchflow.schema import MESSAGE
 from matchflow.session import default_settings
+from matchflow.sources.topics import no_messages
+from matchflow.storage.carryover import Carryover
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch
 from matchflow.storage.workspace import cached
 
+# Moments beyond all real ones in any unit, with room to add to them.
+BEFORE_ALL_TIME, AFTER_ALL_TIME = -(2**63) + 2**58, 2**63 - 2**58
+
 # State lies on the executors' disks rather than in their heaps, and only its changes go to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,6 +49,9 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Called before the stream starts or resumes."""
 
+    def caught_up(self) -> None:
+        """Called when the stream has worked off the waiting messages and stopped."""
+
     @abstractmethod
     def plan(self, messages: DataFrame) -> DataFrame:
         """The streaming frame whose batches go to :meth:`write`."""
@@ -57,9 +62,9 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume, with a batch every ``interval``. Without one, work off the waiting messages and stop."""
+        origin = self.claim_checkpoint()
         self.prepare()
         resuming_state = (self.checkpoint / "query" / "state").exists()
-        origin = self._origin()
 
         def write_batch(rows: DataFrame, number: int) -> None:
             nonlocal resuming_state
@@ -72,8 +77,7 @@ class StreamJob(ABC):
                 rows.count()
                 self.write(rows, Batch(origin, number))
 
-        trigger = {"availableNow": True} if interval is None else {"processingTime": duration_text(interval)}
-        writer = self.plan(messages).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.plan(messages).writeStream.outputMode(self.output_mode).trigger(**trigger_every(interval))
         with self.settings():
             return writer.foreachBatch(write_batch).start(checkpointLocation=(self.checkpoint / "query").path)
 
@@ -81,6 +85,7 @@ class StreamJob(ABC):
         """Process all waiting messages and return."""
         with self.settings():
             self.start(messages).awaitTermination()
+        self.caught_up()
 
     def settings(self) -> AbstractContextManager[None]:
         """Apply the stream's defaults for the settings that the session leaves unset."""
@@ -90,37 +95,41 @@ class StreamJob(ABC):
         storage = _MOUNTED_DISK_SETTINGS if self.checkpoint.is_on_mounted_disk() else {}
         return default_settings(spark, _STATE_SETTINGS | partitions | storage)
 
-    def _origin(self) -> int:
-        """The microsecond at which this checkpoint was first used."""
+    def claim_checkpoint(self, source: str = "stream") -> int:
+        """The microsecond at which the checkpoint was first used. It serves one kind of ``source`` from then on."""
         self.checkpoint.commit("origin", lambda file: file.write_text(str(time.time_ns() // 1000)))
+        self.checkpoint.commit("source", lambda file: file.write_text(source))
+        if (self.checkpoint / "source").read_text() != source:
+            raise RuntimeError(f"the checkpoint {self.checkpoint} cannot be used both with a rate limit and without")
         return int((self.checkpoint / "origin").read_text())
 
 
-class WatermarkedJob(StreamJob):
-    """A job that emits each window once, when the watermark has passed its end, and then forgets it.
+class ClosingJob(StreamJob):
+    """A job that holds a result back until later messages, or the end of the input, show that it is complete."""
 
-    Its plan must end in a single aggregation of plain counts, sums, minima and maxima: for those, the state of an
-    open window is its result so far, which is what :meth:`finish` relies on.
-    """
+    def __init__(self, checkpoint: Folder):
+        super().__init__(checkpoint)
+        self.carryover = Carryover(checkpoint / "carryover")
 
-    _LAST_BATCH = 10**10 - 1
+    @abstractmethod
+    def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
+        """Take in one batch, store what it completes, and leave an entry in ``carryover``. At the end, all is complete."""
 
-    def start(self, messages: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+    def prepare(self) -> None:
         if (self.checkpoint / "finished").exists():
-            raise RuntimeError(f"the stream at {self.checkpoint} was finished; resuming it would emit windows twice")
-        return super().start(messages, interval)
+            raise RuntimeError(f"the stream at {self.checkpoint} was finished; resuming it would emit results twice")
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        self.advance(rows, batch, at_end=False)
 
     def finish(self) -> None:
-        """Declare the end of the stopped stream's input and emit the open windows, which no watermark would close."""
-        (self.checkpoint / "finished").create()
-        query = self.checkpoint / "query"
-        if not (query / "commits").names():
-            return
-        state = query.spark.read.load(query.path, format="statestore")
-        no_messages = query.spark.read.schema(MESSAGE).parquet()
-        columns = list(self.plan(no_messages).schema.toNullable())
-        keys = len(state.schema["key"].dataType)
-        open_windows = state.select(
-            F.col("key").cast(StructType(columns[:keys])), F.col("value").cast(StructType(columns[keys:]))
-        )
-        self.write(open_windows.select("key.*", "value.*"), Batch(self._origin(), self._LAST_BATCH))
+        """Declare the end of the stopped stream's input, and emit what no further message will complete."""
+        self.checkpoint.commit("finished", lambda file: file.write_text(str(self.carryover.last_number() + 1)))
+        batch = Batch(self.claim_checkpoint(), int((self.checkpoint / "finished").read_text()))
+        with self.settings():
+            self.advance(self.plan(no_messages(self.checkpoint.spark)), batch, at_end=True)
+
+
+def trigger_every(interval: timedelta | None) -> dict[str, bool | str]:
+    """The arguments of a trigger that fires every ``interval``, or without one, until the stream has caught up."""
+    return {"availableNow": True} if interval is None else {"processingTime": duration_text(interval)}

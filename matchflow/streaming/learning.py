@@ -1,92 +1,149 @@
-"""A stream that improves its own half-time forecasts as the results of its matches become known."""
+"""A stream that improves its own half-time forecasts as its matches end.
+
+Time passes in fixed steps of ``sent_at``. When a match reaches half-time, when it ends, and so which results its
+forecast can draw on, all follow from the messages of completed steps. The forecasts are therefore the same whether
+messages come one by one or as a single backlog. A message that comes after its step is over counts as sent now.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from matchflow.functions.clock import micros
+from matchflow.functions.play import SIDES, match_result, side, tally
 from matchflow.models.match import FORECAST, FORECAST_SCHEMA
-from matchflow.models.online import OnlineModel
-from matchflow.operators.features import MATCH_FEATURES, match_results
+from matchflow.models.online import PARAMETERS, OnlineModel, summed_moments, with_forecast
+from matchflow.operators.messages import decode_events
+from matchflow.operators.skew import lookup
 from matchflow.session import concurrently
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
-from matchflow.storage.workspace import cached
-from matchflow.streaming.halftime import HalftimeJob
-from matchflow.streaming.totals import MatchTotals
+from matchflow.storage.workspace import materialize
+from matchflow.streaming.fixtures import Catalog, fixtures_of
+from matchflow.streaming.job import AFTER_ALL_TIME, BEFORE_ALL_TIME, ClosingJob
+from matchflow.streaming.totals import GroupTotals
 
+STEP = timedelta(seconds=30)
 # The feed has no final whistle. A match has ended once it has reached this minute and then been silent for so long.
 CLOSING_MINUTE = 85
 CLOSING_SILENCE = timedelta(minutes=5)
+# A match that stops earlier has ended after a silence well beyond the half-time break.
+ABANDONED_SILENCE = timedelta(minutes=30)
 
 
-class OnlineLearning(HalftimeJob):
-    """Forecasts each match once, at half-time, and learns from it once, when its result is known.
+class OnlineLearning(ClosingJob):
+    """Forecasts each match once, at half-time, and learns from it once, after it has ended or the input has.
 
-    The result is the catalogue's score. Live matches seldom have one yet, so the goals on the stream count instead once
-    the match has ended. Every forecast is made before the model has learned from that match, which makes the stored
-    forecasts a fair test.
+    The result is the catalogue's score. Live matches seldom have one yet, so the goals on the stream count instead.
+    Each forecast uses only the matches that had ended before it, which makes the stored forecasts a fair test.
     """
 
-    fields = (*HalftimeJob.fields, "id", "minute", "shot_outcome")
-
-    _FEATURES = ", ".join(f"{name} double" for name in MATCH_FEATURES)
-    # A row for each goal and one for each team's other events. Keyed by id, a resent goal counts once.
-    _COURSE = "match_id long, team string, goal_id string, minute int, sent_at timestamp"
+    # Goals have rows of their own, keyed by id, so that a resent goal counts once.
+    _COURSE = """match_id long, step long, team string, first_half boolean, goal_id string, event_count long,
+                 shots long, xg double, minute int"""
 
-    def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder):
-        super().__init__(catalog, checkpoint)
-        self._models = output / "models"
-        self._course = MatchTotals(
-            checkpoint / "course", self._COURSE, ["match_id", "team", "goal_id"], greatest=["minute", "sent_at"]
-        )
-        forecast = f"match_id long, {self._FEATURES}, matches_learned long, {FORECAST_SCHEMA}"
+    def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder):
+        super().__init__(checkpoint)
+        self._catalog = catalog
+        keys = ["match_id", "step", "team", "first_half", "goal_id"]
+        self._course = GroupTotals(checkpoint / "course", self._COURSE, keys, {"minute": "max"})
+        forecast = f"match_id long, matches_learned long, {FORECAST_SCHEMA}"
         self._forecasts = UpsertTable(output / "forecasts", forecast, ["match_id"])
-        self._lessons = UpsertTable(output / "lessons", f"match_id long, {self._FEATURES}, label string", ["match_id"])
+        self._results = UpsertTable(output / "results", "match_id long, label string", ["match_id"])
 
     def model(self) -> OnlineModel:
         """The model after the latest batch."""
-        names = self._models.names()
-        return OnlineModel.from_json((self._models / names[-1]).read_text()) if names else OnlineModel.untrained()
-
-    def forecast(self, matches: DataFrame, batch: Batch) -> None:
-        model = self.model()
-        new = model.predict(matches.join(self._forecasts.changes(), "match_id", "left_anti"))
-        self._forecasts.upsert(new.withColumn("matches_learned", F.lit(model.matches_learned)), batch.version)
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        follow_first_halves = super().write
-        with cached(rows):
-            concurrently(
-                rows.sparkSession,
-                lambda: follow_first_halves(rows, batch),
-                lambda: self._course.add(_course_of(rows), batch.version),
-            )
-        unlearned = self._forecasts.changes().join(self._lessons.changes(), "match_id", "left_anti")
-        self._lessons.upsert(unlearned.join(self._known_results(unlearned, batch), "match_id"), batch.version)
-        model, lessons = self.model(), self._lessons.read(after=batch.version - 1)
-        self._models.commit(f"{batch.name}.json", lambda file: file.write_text(model.learn(lessons).to_json()))
+        return OnlineModel(**self.carryover.note(self.carryover.last_number()).get("model", {}))
+
+    def plan(self, messages: DataFrame) -> DataFrame:
+        fields = "id", "match_id", "team", "period", "minute", "type", "shot_xg", "shot_outcome"
+        derived = "period = 1 AS first_half", "if(shot_outcome = 'Goal', id, NULL) AS goal_id"
+        return decode_events(messages, *fields).where("period >= 1").selectExpr("*", *derived)
+
+    def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
+        before = {"now": BEFORE_ALL_TIME, "model": {}} | self.carryover.note(batch.number - 1)
+        step = F.greatest(F.expr(f"unix_micros(sent_at) div {micros(STEP)}"), F.lit(before["now"]))
+        by_step = rows.withColumn("step", step).groupBy(*self._course.table.keys)
+        increments = by_step.agg(*tally("event_count", "shots", "xg"), F.max("minute").alias("minute"))
+        touched = self._course.add(increments, batch.version)
+        now = AFTER_ALL_TIME if at_end else touched.select(F.greatest(F.max("step"), F.lit(before["now"]))).first()[0]
+
+        def falls_due(column: str) -> Column:
+            return (F.col(column) >= before["now"]) & (F.col(column) < now)
+
+        active = touched.select("match_id").union(self.carryover.rows(batch.number - 1, "match_id long"))
+        matches = materialize(_follow(self._course.of(active), fixtures_of(active, self._catalog)))
+        halted, ended = matches.where(falls_due("halftime")), matches.where(falls_due("ended"))
+        model, parameters = _learn_in_order(OnlineModel(**before["model"]), ended, halted)
+        concurrently(
+            rows.sparkSession,
+            lambda: self._forecasts.upsert(with_forecast(lookup(halted, parameters, "halftime")), batch.version),
+            lambda: self._results.upsert(ended, batch.version),
+        )
+        pending = matches.where(F.col("ended") >= now).select("match_id")
+        self.carryover.leave(batch.number, {"now": now, "model": {"moments": model.moments}}, pending)
 
     def read(self) -> DataFrame:
         """Each forecast with the result, if it is known, and the number of matches that its model had learned from."""
-        results = self._lessons.read().select("match_id", "label")
-        forecasts = self._forecasts.read().join(results, "match_id", "left")
+        forecasts = self._forecasts.read().join(self._results.read(), "match_id", "left")
         return forecasts.select("match_id", "label", "matches_learned", *FORECAST)
 
-    def _known_results(self, matches: DataFrame, batch: Batch) -> DataFrame:
-        """The catalogue's results, and those of the ``matches`` that had ended by the last message of ``batch``."""
-        now = self._course.table.read(after=batch.version - 1).select(F.max("sent_at")).scalar()
-        course = self._course.table.changes().join(matches, "match_id", "left_semi")
-        ended = (
-            course.groupBy("match_id")
-            .agg(F.max("minute").alias("minute"), F.max("sent_at").alias("last_heard"))
-            .where((F.col("minute") >= CLOSING_MINUTE) & (F.col("last_heard") + CLOSING_SILENCE <= now))
-        )
-        goals = course.join(ended, "match_id", "left_semi").selectExpr("*", "goal_id AS id", "'Goal' AS shot_outcome")
-        return match_results(goals, self.catalog).selectExpr("match_id", "result AS label")
 
+def _follow(course: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The matches past half-time: the steps ``halftime`` and ``ended``, the totals at the one, the result at the other.
 
-def _course_of(events: DataFrame) -> DataFrame:
-    return events.groupBy("match_id", "team", F.expr("if(shot_outcome = 'Goal', id, NULL) AS goal_id")).agg(
-        F.max("minute").alias("minute"), F.max("sent_at").alias("sent_at")
+    A match that is still going on has the step in which it will end if nothing more is heard of it.
+    """
+    match = Window.partitionBy("match_id")
+    in_order = match.orderBy("step")
+
+    def first_step(condition: Column) -> Column:
+        return F.coalesce(F.min(F.when(condition, F.col("step"))).over(match), F.lit(AFTER_ALL_TIME))
+
+    first_half = F.col("first_half")
+    halftime = F.greatest(first_step(~first_half), *(first_step(first_half & (side() == name)) for name in SIDES))
+    is_closing = F.max("minute").over(in_order) >= CLOSING_MINUTE
+    deadline = F.col("step") + F.when(is_closing, CLOSING_SILENCE // STEP).otherwise(ABANDONED_SILENCE // STEP)
+    falls_silent = F.expr("step >= halftime AND next_step > deadline")
+
+    figures = []
+    for name in SIDES:
+        at_halftime = f"team = {name}_team AND first_half AND step <= halftime"
+        figures += [f"sum(if({at_halftime}, {total}, 0)) AS {name}_{total}" for total in ("xg", "shots", "event_count")]
+        figures += [f"size(collect_set(if({at_halftime}, goal_id, NULL))) AS {name}_goals"]
+        counted = f"size(collect_set(if(team = {name}_team AND step <= ended, goal_id, NULL)))"
+        figures += [f"if(home_score IS NULL OR away_score IS NULL, {counted}, {name}_score) AS {name}_final"]
+    return (
+        course.join(fixtures, "match_id")
+        .withColumns({"halftime": halftime, "deadline": deadline})
+        .withColumn("next_step", F.lead("step", default=AFTER_ALL_TIME).over(in_order))
+        .withColumn("ended", F.min(F.when(falls_silent, F.col("deadline"))).over(match))
+        .where("ended IS NOT NULL")
+        .groupBy("match_id", "halftime", "ended", "home_score", "away_score")
+        .agg(*map(F.expr, figures))
+        .withColumn("margin", F.expr("bigint(home_final) - away_final"))
+        .withColumn("label", match_result("home_final", "away_final"))
     )
+
+
+def _learn_in_order(model: OnlineModel, ended: DataFrame, halted: DataFrame) -> tuple[OnlineModel, DataFrame]:
+    """The model after all ``ended`` matches, and its parameters in each step in which a match reached half-time.
+
+    Spark reduces the matches of a step to one row, so the loop grows with the time covered and not with the traffic.
+    """
+    lessons = ended.groupBy(F.col("ended").alias("step")).agg(summed_moments().alias("moments"))
+    forecasts = halted.select(F.col("halftime").alias("step")).distinct()
+    steps = lessons.unionByName(forecasts, allowMissingColumns=True).orderBy("step", F.isnull("moments"))
+    parameters = []
+    for step, moments in steps.collect():
+        if moments is None:
+            parameters.append((step, *model.parameters()))
+        else:
+            model = model.learn(moments)
+    schema = StructType.fromDDL(f"halftime long, {PARAMETERS}")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in parameters], to_arrow_schema(schema))
+    return model, ended.sparkSession.createDataFrame(table)

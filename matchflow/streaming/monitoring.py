@@ -1,73 +1,120 @@
-"""A live dashboard and live alerts, each issued once for every ten seconds of sending.
+"""A live dashboard and live alerts for every ten seconds of sending.
 
-An interval is closed by a watermark on ``sent_at``, so its figures do not depend on how micro-batches fall.
-``allowed_delay`` is how far the reading of one topic partition may lag behind that of another.
+Both rest on totals that merge across micro-batches, so every message counts however late it comes. An interval is
+issued once a later one has begun or the input has ended. If a message for it comes after that, it is issued again with
+the corrected figures.
 """
 
-from datetime import timedelta
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.clock import BATCH_INTERVAL, duration_text, instant_at
+from matchflow.functions.clock import BATCH_INTERVAL, instant_at, window_start
 from matchflow.functions.json_text import encode_json
 from matchflow.functions.play import ratio, tally
 from matchflow.operators.alerts import BIG_CHANCE_XG, MAX_SHOT_RATE, best_chance
 from matchflow.operators.messages import decode_events
 from matchflow.operators.team_stats import dashboard, player_totals
-from matchflow.sources.topics import Topic
+from matchflow.sources.topics import Topic, no_messages
 from matchflow.storage.folders import Folder, Snapshot
-from matchflow.storage.sinks import AppendTable, Batch
+from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.storage.workspace import cached
-from matchflow.streaming.job import WatermarkedJob
+from matchflow.streaming.job import BEFORE_ALL_TIME, ClosingJob
+from matchflow.streaming.totals import GroupTotals
 
 
-def _interval() -> Column:
-    return F.window("sent_at", duration_text(BATCH_INTERVAL))
+class IntervalJob(ClosingJob):
+    """Keeps totals per ``interval``, its start in epoch microseconds, and issues those that are over."""
 
+    fields: Sequence[str]
 
-class LiveDashboard(WatermarkedJob):
+    def __init__(self, checkpoint: Folder, keys: Sequence[str] = (), merged_by: Mapping[str, str] | None = None):
+        super().__init__(checkpoint)
+        schema = self.totals(self.plan(no_messages(checkpoint.spark))).schema.toNullable()
+        self._totals = GroupTotals(checkpoint / "totals", schema, ["interval", *keys], merged_by)
+
+    @abstractmethod
+    def totals(self, events: DataFrame) -> DataFrame:
+        """The totals of some events, by ``interval`` and the job's own keys."""
+
+    @abstractmethod
+    def issue(self, totals: DataFrame, batch: Batch, latest: int | None) -> None:
+        """Pass on whole intervals, each with ``batch_start`` and whether it ``is_correction``.
+
+        ``latest`` is the last of them, or None if a still later one was issued before.
+        """
+
+    def plan(self, messages: DataFrame) -> DataFrame:
+        interval = F.unix_micros(window_start("sent_at", BATCH_INTERVAL))
+        return decode_events(messages, *self.fields).withColumn("interval", interval)
+
+    def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
+        before = {"open": BEFORE_ALL_TIME, "issued": BEFORE_ALL_TIME} | self.carryover.note(batch.number - 1)
+        self._totals.add(self.totals(rows), batch.version)
+        table, interval = self._totals.table, F.col("interval")
+        concerned = table.changes().where((F.col("_version") == batch.version) | (interval == before["open"]))
+        with cached(table.newest(concerned)) as totals:
+            last_two = [row.interval for row in totals.select(interval).distinct().orderBy(interval.desc()).take(2)]
+            still_open = max([before["open"], *last_two]) + at_end
+            latest = max((start for start in last_two if start < still_open), default=BEFORE_ALL_TIME)
+            if latest > BEFORE_ALL_TIME:
+                due = totals.where(interval < still_open).withColumns(
+                    {"batch_start": F.timestamp_micros(interval), "is_correction": interval <= before["issued"]}
+                )
+                self.issue(due, batch, latest if latest >= before["issued"] else None)
+        self.carryover.leave(batch.number, {"open": still_open, "issued": max(latest, before["issued"])})
+
+
+class LiveDashboard(IntervalJob):
     """Publishes each interval's team figures as JSON messages, and keeps the latest interval as a JSON snapshot."""
 
+    fields = ("team", "player", "type", "shot_xg", "pass_length")
+
     _SCHEMA = """batch_start timestamp, team string, touches long, players_active long, avg_pass_length double,
                  shots long, xg_avg double, xg_total double"""
 
-    def __init__(self, topic: Topic, snapshot: Folder, checkpoint: Folder, allowed_delay: timedelta = BATCH_INTERVAL):
-        super().__init__(checkpoint)
+    def __init__(self, topic: Topic, snapshot: Folder, checkpoint: Folder):
+        super().__init__(checkpoint, ["team", "player"])
         self._topic = topic
         self._snapshot = Snapshot(snapshot)
-        self._allowed_delay = allowed_delay
 
-    def plan(self, messages: DataFrame) -> DataFrame:
-        """A stream cannot count distinct players, so the state has a row per player and the sink counts the rows."""
-        events = decode_events(messages, "team", "player", "type", "shot_xg", "pass_length")
-        return player_totals(events.withWatermark("sent_at", duration_text(self._allowed_delay)), _interval())
+    def totals(self, events: DataFrame) -> DataFrame:
+        """Counts of different players do not add up, so the totals have a row per player."""
+        return player_totals(events, "interval")
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        figures = dashboard(rows, F.col("window.start").alias("batch_start"))
+    def issue(self, totals: DataFrame, batch: Batch, latest: int | None) -> None:
+        figures = dashboard(totals, "batch_start")
         messages = figures.select("batch_start", F.col("team").alias("key"), encode_json(figures.schema).alias("value"))
-        with cached(messages):
-            latest = messages.select(F.unix_micros(F.max("batch_start"))).first()[0]
-            if latest is not None:
-                self._topic.publish(messages, batch.name)
-                shown = messages.where(F.col("batch_start") == instant_at(latest)).select("value")
-                self._snapshot.replace(lambda folder: shown.write.text(folder.path))
+        self._topic.publish(messages, batch.name)
+        if latest is not None:
+            shown = messages.where(F.col("batch_start") == instant_at(latest)).select("value")
+            self._snapshot.replace(lambda folder: shown.write.text(folder.path))
 
     def read(self) -> DataFrame:
-        """The published figures, with ``in_snapshot`` telling whether the snapshot holds them."""
-        published = self._topic.read().select(F.inline(F.array(F.from_json("value", self._SCHEMA))))
+        """The figures published last for each interval and team, and whether they are ``in_snapshot``."""
+        key = F.struct("batch_start", "team").alias("key")
+        sent = self._topic.read().select("topic_offset", F.inline(F.array(F.from_json("value", self._SCHEMA))))
+        age = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("topic_offset")))
         current = self._snapshot.current
         shown = current.spark.read.schema(self._SCHEMA).json([current.path] if current.exists() else [])
-        key = F.struct("batch_start", "team").alias("key")
         return (
-            published.select("*", key)
+            sent.select("*", key)
+            .withColumn("age", age)
+            .where("age = 1")
             .join(shown.select(key, F.lit(True).alias("shown")), "key", "left")
-            .selectExpr(*published.columns, "shown IS NOT NULL AS in_snapshot")
+            .selectExpr(*shown.columns, "shown IS NOT NULL AS in_snapshot")
         )
 
 
-class AnomalyAlerts(WatermarkedJob):
-    """Raises ``shot_rate`` for an interval with too many shots, and ``big_chance`` for its clearest chance."""
+class AnomalyAlerts(IntervalJob):
+    """Raises ``shot_rate`` for an interval with too many shots, and ``big_chance`` for its clearest chance.
+
+    The table has one row per interval and alert. A late message corrects that row, or withdraws it.
+    """
+
+    fields = ("match_id", "index", "type", "player", "shot_xg")
 
     _SCHEMA = "batch_start timestamp, alert string, metric double, match_id long, index int, player string"
 
@@ -77,32 +124,25 @@ class AnomalyAlerts(WatermarkedJob):
         checkpoint: Folder,
         max_shot_rate: float = MAX_SHOT_RATE,
         big_chance_xg: float = BIG_CHANCE_XG,
-        allowed_delay: timedelta = BATCH_INTERVAL,
     ):
-        super().__init__(checkpoint)
-        self._table = AppendTable(output, self._SCHEMA)
+        self._table = UpsertTable(output, self._SCHEMA, ["batch_start", "alert"])
         self._max_shot_rate = max_shot_rate
         self._big_chance_xg = big_chance_xg
-        self._allowed_delay = allowed_delay
+        super().__init__(checkpoint, merged_by={"best": "min"})
 
-    def plan(self, messages: DataFrame) -> DataFrame:
+    def totals(self, events: DataFrame) -> DataFrame:
         best = best_chance(["match_id", "index", "topic_partition", "topic_offset"], ["player"], self._big_chance_xg)
-        return (
-            decode_events(messages, "match_id", "index", "type", "player", "shot_xg")
-            .withWatermark("sent_at", duration_text(self._allowed_delay))
-            .groupBy(_interval())
-            .agg(*tally("event_count", "shots"), best.alias("best"))
-        )
+        return events.groupBy("interval").agg(*tally("event_count", "shots"), best.alias("best"))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
+    def issue(self, totals: DataFrame, batch: Batch, latest: int | None) -> None:
         shot_rate = ratio("shots", "event_count")
         both = """stack(2, 'shot_rate', high_rate, NULL, NULL, NULL,
                            'big_chance', best.shot_xg, best.match_id, best.index, best.player)
                   AS (alert, metric, match_id, index, player)"""
-        alerts = rows.withColumn("high_rate", F.when(shot_rate > self._max_shot_rate, shot_rate)).selectExpr(
-            "window.start AS batch_start", both
+        alerts = totals.withColumn("high_rate", F.when(shot_rate > self._max_shot_rate, shot_rate)).selectExpr(
+            "batch_start", "is_correction", both
         )
-        self._table.append(alerts.where("metric IS NOT NULL"), batch)
+        self._table.upsert(alerts.where("metric IS NOT NULL OR is_correction"), batch.version)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("metric IS NOT NULL")

@@ -1,34 +1,24 @@
-"""Feeding recorded messages to a stream in a controlled order or at a controlled rate.
+"""Playing a recorded topic to a stream in stages, as it was sent, instead of as one backlog."""
 
-Jobs whose result does not depend on the order of delivery need none of this: they stream a recording where it lies.
-"""
-
-import math
-import time
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.operators.running import with_position
-from matchflow.operators.skew import lookup
-from matchflow.session import default_settings
-from matchflow.settings import DELIVERY_MESSAGES_PER_CORE
 from matchflow.sources.topics import MESSAGE_FILE_OPTIONS, MessageFolder
 from matchflow.storage.folders import Folder, write_partitioned
-from matchflow.storage.workspace import materialize
 from matchflow.streaming.job import StreamJob
 
 
-def sending_span(messages: DataFrame) -> tuple[int, int, int]:
-    """The number of messages, and the first and last time of sending in epoch microseconds."""
-    span = messages.selectExpr("count(*)", "unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
-    return tuple(figure or 0 for figure in span)
+def sending_span(messages: DataFrame) -> tuple[int, int]:
+    """The first and last time of sending in epoch microseconds."""
+    first, last = messages.selectExpr("unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
+    return first or 0, last or 0
 
 
 class Replay:
-    """Recorded messages, cut into numbered deliveries without a shuffle, that reach a stream one batch at a time."""
+    """Recorded messages, cut into numbered deliveries without a shuffle, that reach a topic one at a time."""
 
     def __init__(self, messages: DataFrame, delivery: Column, folder: Folder):
         self._waiting = folder / "waiting"
@@ -37,12 +27,10 @@ class Replay:
         write_partitioned(numbered, "delivery", self._waiting, **MESSAGE_FILE_OPTIONS)
 
     @classmethod
-    def in_sending_order(cls, messages: DataFrame, folder: Folder, at_least: int = 3) -> "Replay":
-        """Deliveries that cover equal spans of ``sent_at``; more than ``at_least`` if the recording is large."""
-        spark = messages.sparkSession
-        count, first, last = sending_span(messages)
-        size = DELIVERY_MESSAGES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-        span = (last - first) // max(at_least, math.ceil(count / size)) + 1
+    def in_sending_order(cls, messages: DataFrame, folder: Folder, deliveries: int = 3) -> "Replay":
+        """So many deliveries, covering equal spans of ``sent_at``, whatever the size of the recording or cluster."""
+        first, last = sending_span(messages)
+        span = (last - first) // deliveries + 1
         return cls(messages, F.expr(f"(unix_micros(sent_at) - {first}) div {span}"), folder)
 
     def waiting(self) -> list[int]:
@@ -51,10 +39,8 @@ class Replay:
 
     def play(self, job: StreamJob, before_delivery: Callable[[int], None] = lambda number: None) -> None:
         """Keep ``job`` running while the waiting deliveries are made, each once the previous one is processed."""
-        # The next delivery follows at once, so batches that only move the watermark would be wasted.
-        only_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with default_settings(self._waiting.spark, only_with_data), job.settings():
-            query = job.start(self.topic.unlimited_stream(), interval=timedelta(0))
+        with job.settings():
+            query = job.start(self.topic.stream(), interval=timedelta(0))
             try:
                 query.processAllAvailable()
                 for number in self.waiting():
@@ -63,49 +49,4 @@ class Replay:
                     query.processAllAvailable()
             finally:
                 query.stop()
-
-
-def paced_stream(messages: DataFrame, folder: Folder, per_partition: int) -> DataFrame:
-    """Stream a backlog so that each batch takes the next ``per_partition`` messages of every partition.
-
-    A file stream can be capped only in files, so the backlog is laid out in ``folder`` as one file per batch, dated a
-    second apart. A restarted stream goes on where it was, and the messages that have come since are queued behind.
-    """
-    queue, first_second = MessageFolder(folder), int(time.time())
-    if earlier := folder.names():
-        first_second = max(first_second, int(earlier[-1]) + len((folder / earlier[-1]).names()) + 1)
-        messages = _beyond(messages, queue.read())
-
-    def lay_out(staging: Folder) -> None:
-        batches = _with_batch_no(messages, per_partition).repartition("batch_no")
-        write_partitioned(batches, "batch_no", staging, **MESSAGE_FILE_OPTIONS)
-        for name in staging.names():
-            for file in (staging / name).names():
-                (staging / name / file).set_modified(1000 * (first_second + int(name.removeprefix("batch_no="))))
-
-    folder.commit(str(first_second), lay_out)
-    return queue.stream(files_per_batch=1)
-
-
-def _beyond(messages: DataFrame, queued: DataFrame) -> DataFrame:
-    """The ``messages`` that lie past the last ``queued`` one of their partition."""
-    ends = queued.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_queued"))
-    marked = lookup(messages, ends, "topic_partition", "left")
-    return marked.where("last_queued IS NULL OR topic_offset > last_queued").select(*messages.columns)
-
-
-def _with_batch_no(messages: DataFrame, per_partition: int) -> DataFrame:
-    """Add each message's batch. Offsets have gaps, so messages must be counted; their text stays out of that shuffle.
-
-    A block of ``per_partition`` consecutive offsets meets at most two batches, so one row per block tells them apart.
-    """
-    block = F.expr(f"struct(topic_partition, topic_offset - pmod(topic_offset, {per_partition}) AS start)")
-    in_blocks = messages.withColumn("block", block)
-    counted = with_position(
-        in_blocks.select("block", "topic_partition", "topic_offset"), "place", ["topic_partition"], ["topic_offset"]
-    )
-    last_batches = counted.groupBy("block").agg(
-        F.expr(f"max(struct((place - 1) div {per_partition} AS number, -topic_offset AS minus_first_offset)) AS last")
-    )
-    batch_no = F.expr("last.number - if(-topic_offset > last.minus_first_offset, 1, 0) AS batch_no")
-    return lookup(in_blocks, materialize(last_batches), "block").select(*messages.columns, batch_no)
+        job.caught_up()

@@ -1,106 +1,127 @@
 """Streams on which each event counts once, however often and however much later it is sent again."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchflow.functions.clock import duration_text
 from matchflow.functions.play import SIDES, tally
+from matchflow.operators.copies import first_copies
 from matchflow.operators.messages import decode_events
 from matchflow.schema import EVENT, MESSAGE_POSITION, event_fields
+from matchflow.sources.history import EventHistory
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
+from matchflow.storage.workspace import cached
+from matchflow.streaming.fixtures import Catalog, fixtures_of
 from matchflow.streaming.job import StreamJob
-from matchflow.streaming.totals import MatchTotals
+from matchflow.streaming.totals import GroupTotals
 
 
-def first_sightings(messages: DataFrame, fields: Sequence[str], forget_after: timedelta | None = None) -> DataFrame:
-    """A stream for update mode with the earliest message of each id, in the batch that first brings the id.
+class FirstSightings(StreamJob):
+    """Passes on the earliest message of each id, in the batch that first brings the id.
 
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch, and would send all copies of an id to one
-    task. An aggregation keeps the earliest and reduces copies before the shuffle. It remembers the times of the first
-    and the latest batch with the id, which are equal only the first time.
-
-    That state grows with every event. ``forget_after`` trades both guarantees for bounded state: any copy of the
-    first batch may be the one passed on, and a copy that is sent more than so much later may count as new.
+    task. Instead an aggregation remembers of each id only the times of its first and its latest batch, which are equal
+    only the first time. The events travel beside it, outside the state, and the sink picks the earliest copies.
     """
-    details = [name for name in fields if name != "id"]
-    events = decode_events(messages, "id", *details).where("id IS NOT NULL")
-    if forget_after is not None:
-        return events.withWatermark("sent_at", duration_text(forget_after)).dropDuplicatesWithinWatermark(["id"])
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("id")
-        .agg(
-            F.min(F.struct(*MESSAGE_POSITION.names, *details)).alias("earliest"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("latest_batch"),
-        )
-        .where("first_batch = latest_batch")
-        .select("id", "earliest.*")
-    )
-
-
-class UniqueEvents(StreamJob):
-    """Appends the first message of each event to a table, with its place on the topic and the given ``fields``."""
 
     output_mode = "update"
 
-    def __init__(
-        self,
-        output: Folder,
-        checkpoint: Folder,
-        fields: Sequence[str] = tuple(EVENT.names),
-        forget_after: timedelta | None = None,
-    ):
+    def __init__(self, checkpoint: Folder, fields: Sequence[str]):
         super().__init__(checkpoint)
-        self._forget_after = forget_after
-        self._fields = list(dict.fromkeys(["id", *fields]))
-        self._table = AppendTable(output, StructType([*MESSAGE_POSITION, *event_fields(self._fields)]))
+        self.fields = list(dict.fromkeys(["id", *fields]))
+
+    @abstractmethod
+    def take(self, events: DataFrame, batch: Batch) -> None:
+        """Store the events that are new in one batch."""
+
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        """A stream of each ``id`` that is met, with the time of its batch."""
+        return decode_events(messages, "id").select("id", F.current_timestamp().alias("batch_time"))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(messages, self._fields, self._forget_after)
+        is_new = F.min("batch_time") == F.max("batch_time")
+        ids = self.sightings(messages).where("id IS NOT NULL").groupBy("id").agg(is_new.alias("is_new"))
+        return decode_events(messages, *self.fields).unionByName(ids.where("is_new"), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.append(rows, batch)
+        with cached(rows):
+            # Spark saves the state only if all of the batch is computed, which a join with an empty side would skip.
+            rows.count()
+            earliest = first_copies(rows.where("is_new IS NULL").drop("is_new"))
+            self.take(earliest.join(rows.where("is_new").select("id"), "id", "left_semi"), batch)
+
+
+class UniqueEvents(FirstSightings):
+    """Appends the first message of each event to a table, with its place on the topic and the given ``fields``."""
+
+    def __init__(self, output: Folder, checkpoint: Folder, fields: Sequence[str] = tuple(EVENT.names)):
+        super().__init__(checkpoint, fields)
+        self._table = AppendTable(output, StructType([*MESSAGE_POSITION, *event_fields(self.fields)]))
+
+    def take(self, events: DataFrame, batch: Batch) -> None:
+        self._table.append(events, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class Scoreboard(StreamJob):
-    """One row per catalogue match with both sides' goals and xG, and the clock of the furthest event in play."""
+class NewEventIngest(FirstSightings):
+    """Appends only the events whose id the history lacks, so a topic can be read again after losing the checkpoint.
 
-    output_mode = "update"
+    The stored ids enter the stream's state once, with its first batch, and again only if another stream has written to
+    the history in between. All other batches look up just their own ids.
+    """
+
+    def __init__(self, history: EventHistory, checkpoint: Folder):
+        super().__init__(checkpoint, EVENT.names)
+        self.history = history
+        self._stored_ids = checkpoint / "stored-ids"
+
+    def prepare(self) -> None:
+        self.history.reopen()
+        origin = self.claim_checkpoint()
+        foreign_batches = sum(batch.origin != origin for batch in self.history.streamed.batches())
+        self._stored_ids.commit(str(foreign_batches), lambda ids: ids.write_parquet(self.history.read().select("id")))
+
+    def sightings(self, messages: DataFrame) -> DataFrame:
+        """A stored id counts as met at the dawn of time, so no message is the first with it."""
+        reader = messages.sparkSession.readStream.schema("id string").option("recursiveFileLookup", True)
+        stored = reader.parquet(self._stored_ids.path).withColumn("batch_time", F.timestamp_seconds(F.lit(0)))
+        return super().sightings(messages).union(stored)
+
+    def take(self, events: DataFrame, batch: Batch) -> None:
+        with cached(events):
+            self.history.append(events, batch)
+
+
+class Scoreboard(FirstSightings):
+    """One row per catalogue match with both sides' goals and xG, and the clock of the furthest event in play."""
 
     _TOTALS = """match_id long, team string, goals long, xg double,
                  furthest struct<index: int, id: string, period: int, minute: int>"""
     _BOARD = """match_id long, home_team string, away_team string, home_goals long, away_goals long, home_xg double,
                 away_xg double, period int, minute int"""
 
-    def __init__(self, catalog: DataFrame, output: Folder, checkpoint: Folder):
-        super().__init__(checkpoint)
-        self._fixtures = catalog.select("match_id", "home_team", "away_team")
-        self._totals = MatchTotals(checkpoint / "totals", self._TOTALS, ["match_id", "team"], greatest=["furthest"])
+    def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder):
+        fields = ["match_id", "index", "period", "minute", "type", "team", "shot_xg", "shot_outcome"]
+        super().__init__(checkpoint, fields)
+        self._catalog = catalog
+        self._totals = GroupTotals(checkpoint / "totals", self._TOTALS, ["match_id", "team"], {"furthest": "max"})
         self._board = UpsertTable(output, self._BOARD, ["match_id"])
 
-    def plan(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(
-            messages, ["match_id", "index", "period", "minute", "type", "team", "shot_xg", "shot_outcome"]
-        )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
+    def take(self, events: DataFrame, batch: Batch) -> None:
         furthest = F.expr("max(if(index IS NOT NULL, struct(index, id, period, minute), NULL)) AS furthest")
-        teams = self._totals.add(rows.groupBy("match_id", "team").agg(*tally("goals", "xg"), furthest), batch.version)
+        teams = self._totals.add(events.groupBy("match_id", "team").agg(*tally("goals", "xg"), furthest), batch.version)
         scores = [
             f"sum(if(team = {side}_team, {name}, 0)) AS {side}_{name}" for name in ("goals", "xg") for side in SIDES
         ]
         board = (
-            teams.join(self._fixtures, "match_id")
-            .groupBy(*self._fixtures.columns)
+            teams.join(fixtures_of(teams, self._catalog), "match_id")
+            .groupBy("match_id", "home_team", "away_team")
             .agg(*map(F.expr, scores), F.max("furthest").alias("furthest"))
         )
         self._board.upsert(board.select("*", "furthest.period", "furthest.minute"), batch.version)

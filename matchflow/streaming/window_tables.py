@@ -10,10 +10,13 @@ from matchflow.session import concurrently
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.storage.workspace import materialize
+from matchflow.streaming.fixtures import Catalog, fixtures_of
 from matchflow.streaming.ingest import Step
-from matchflow.streaming.totals import MatchTotals
+from matchflow.streaming.totals import GroupTotals
 
 _KEY_SCHEMA = "match_id long, team_name string, window_start timestamp"
+WINDOW_TOTALS_SCHEMA = f"""{_KEY_SCHEMA}, event_count long, shots long, xg double, shots_with_xg long, passes long,
+                           completed_passes long"""
 _DAY_MICROS = 86_400_000_000
 
 
@@ -62,15 +65,12 @@ class WindowTables:
 class LiveWindows(Step):
     """Keeps :class:`WindowTables` up to date. There is no watermark: even a very late event corrects its window."""
 
-    _TOTALS = f"""{_KEY_SCHEMA}, event_count long, shots long, xg double, shots_with_xg long, passes long,
-                  completed_passes long"""
-
-    def __init__(self, catalog: DataFrame, folder: Folder):
+    def __init__(self, catalog: Catalog, folder: Folder):
         self.tables = WindowTables(folder)
         self._catalog = catalog
-        self._totals = MatchTotals(folder / "totals", self._TOTALS, WINDOW_KEY)
+        self._totals = GroupTotals(folder / "totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
 
     def process(self, events: DataFrame, batch: Batch) -> DataFrame:
-        touched = self._totals.add(window_totals(events, self._catalog), batch.version)
+        touched = self._totals.add(window_totals(events, fixtures_of(events, self._catalog)), batch.version)
         self.tables.upsert(touched, batch.version)
         return touched

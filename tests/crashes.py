@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch
-from matchflow.streaming.job import StreamJob, WatermarkedJob
+from matchflow.streaming.job import ClosingJob, StreamJob
 from matchflow.streaming.replay import Replay
 
 
@@ -28,6 +28,6 @@ def play_through_a_crash[Job: StreamJob](make_job: Callable[[], Job], messages:
         replay.play(doomed)
     resumed = make_job()
     replay.play(resumed)
-    if isinstance(resumed, WatermarkedJob):
+    if isinstance(resumed, ClosingJob):
         resumed.finish()
     return resumed

@@ -105,6 +105,7 @@ def write_predictable_league(folder: Path, match_count: int = 300) -> str:
         for period, shots in {1: (home, away), 2: (chance.randrange(2), chance.randrange(2))}.items():
             for team, count in zip(("Home", "Away"), shots):
                 common = {"match_id": match_id, "team": team, "period": period, "timestamp": "00:10:00.000"}
+                common["minute"] = 45 * period
                 events.append({**common, "type": "Pass"})
                 events += [{**common, "type": "Shot", "shot_xg": 0.5 if period == 1 else 1 / 64}] * count
     messages = [message(offset, event) for offset, event in enumerate(events)]

@@ -6,9 +6,11 @@ import pytest
 
 from matchflow import cli
 from matchflow.models.store import ModelStore
-from matchflow.plans.live_models import SEASON_TEAM_FEATURES_SQL
-from matchflow.plans.streams import STREAM_ANOMALY_ALERTS_SQL
+from matchflow.plans.live_models import PLAYING_TEAM_FEATURES_SQL, SEASON_TEAM_FEATURES_SQL
+from matchflow.plans.streams import CONTINUED_HISTORY_SQL, STREAM_ANOMALY_ALERTS_SQL
 from matchflow.plans.teams import TEAM_DASHBOARD_SQL
+from matchflow.sources.history import read_history
+from matchflow.sources.tables import Tables
 from matchflow.streaming.monitoring import AnomalyAlerts
 from matchflow.streaming.scoring import TeamScorer
 from tests.compare import assert_columns_match_sql
@@ -41,6 +43,17 @@ def test_publish_process_train_and_process_again(run, folder, awkward_dir):
     assert_columns_match_sql(scores, awkward_dir, SEASON_TEAM_FEATURES_SQL)
 
 
+def test_a_partitioned_history_of_another_program_is_continued_and_scored_whole(run, spark, folder, awkward_dir):
+    Tables(spark, awkward_dir).events.write.partitionBy("period").parquet((folder / "history").path)
+    (folder / "names.json").write_text('{"shot_xg": ["missing", "shot_xg"]}')
+    run("train --history {out}/history --models {out}/models")
+    run("""process --source {topic} --history {out}/history --output {out}/live --checkpoint {out}/checkpoint
+           --models {out}/models --mapping {out}/names.json""")
+    scores = TeamScorer(ModelStore(folder / "models"), folder / "live" / "scores").read()
+    assert_columns_match_sql(scores, awkward_dir, PLAYING_TEAM_FEATURES_SQL)
+    assert_columns_match_sql(read_history(folder / "history"), awkward_dir, CONTINUED_HISTORY_SQL)
+
+
 def test_train_the_match_model_and_forecast(run):
     predict = "predict --catalog {catalog} --models {out}/models"
     assert "train one" in run(f"{predict} --history {{history}}", status=1)
@@ -61,6 +74,8 @@ def test_train_the_match_model_and_forecast(run):
         ("partition --history {history} --output {out}", "current/write_date=2025-06-02/*.parquet"),
         ("merge --history {history} --source {topic} --output {out}", "events/*/*.parquet"),
         ("export-csv --history {history} --output {out} --single-file", "current/*.csv"),
+        ("import-feed --feed {feed} --output {out}", "current/part=events/*.parquet"),
+        ("forward --feed {feed} --to {out}/topic --report {out}/report", "topic/*/*.parquet"),
         ("replay --history {history} --to {out}", "*/*.parquet"),
         ("train-team --history {history} --catalog {catalog} --models {out}", "000001/metadata.json"),
         (

@@ -13,6 +13,8 @@ from tests.samples import frame, history, message
 KINDS = {"id": str, "index": int, "location": str, "shot_xg": float, "under_pressure": bool, "team": str}
 VALUES = ["null", "true", "17", "-3", "17.0", "4000000000", '"17"', '""', '"NaN"', r'"a\"}"', "[6.5, 4]", '{"id": []}']
 NOISE = [*'{}[],:" \\\n0x', "null", ""]
+# Text that would be whole JSON if it were pasted into an array inside an object.
+BREAKOUTS = ['],"x":[1', '],"closed":true}', ',null],"x":[1', ',{}]}', ',[]],"flaw":[1']
 
 
 def random_event(chance: random.Random) -> str:
@@ -47,6 +49,7 @@ def fields_of(event: dict) -> dict:
 def test_damaged_messages(spark):
     chance = random.Random(1)
     texts = [damaged(chance, random_event(chance)) for _ in range(20_000)]
+    texts += ['{"id":"a"}' + rest for rest in BREAKOUTS]
     messages = frame(spark, MESSAGE, (message(offset, text) for offset, text in enumerate(texts)))
     misread = []
     for row in records(inspect_messages(messages, event_fields(KINDS))):
@@ -68,6 +71,7 @@ def test_damaged_files(spark):
         return "[" + ",\n".join(chance.sample(items, chance.randrange(4))) + "]"
 
     bodies = [damaged(chance, random_body()) for _ in range(10_000)]
+    bodies += ['[{"id":"a"}]' + rest for rest in BREAKOUTS]
     files = frame(spark, FEED_FILE, ({"match_id": number, "body": body} for number, body in enumerate(bodies)))
     found = [[] for _ in bodies]
     for row in records(feed_events(files).orderBy("file_position")):

@@ -2,9 +2,11 @@
 
 import json
 import logging
+from decimal import Decimal
 
 import pytest
 
+from matchflow.functions.mapping import FieldMapping
 from matchflow.operators.feed import feed_events, unreadable_files
 from matchflow.plans import feed
 from matchflow.schema import EVENT, FEED_FILE, LOCATION_FIELDS
@@ -19,6 +21,10 @@ def files(spark, *bodies: str):
     return frame(spark, FEED_FILE, ({"match_id": number, "body": body} for number, body in enumerate(bodies)))
 
 
+def listed(report) -> list[int]:
+    return sorted(row.match_id for row in Snapshot(report).current.read_parquet("match_id long").collect())
+
+
 def test_a_file_that_is_not_one_complete_array_gives_no_events(spark):
     broken = files(spark, '[{"id": "a"}, {"id": "b"', " \n", "Not found", '{"id": "a"}', '[{"id": "a"}] []', "[]")
     assert feed_events(broken).isEmpty()
@@ -53,12 +59,12 @@ def test_a_folder_of_files_is_read_by_name_and_its_unreadable_files_are_reported
     found = events.select("match_id", "file_position", "id", "player").collect()
     assert sorted(map(tuple, found)) == [(5000000001, 1, "a", None), (5000000001, 2, "b", "Zoë")]
     assert "1 event files are unreadable" in caplog.text
-    assert records(Snapshot(folder / "report").current.read_parquet("match_id long")) == [{"match_id": 2}]
+    assert listed(folder / "report" / "unreadable") == [2]
 
 
 def test_a_downloaded_catalogue_is_read_with_the_declared_schema(spark, tmp_path):
-    listed = fixture(1, kickoff=KICKOFF.isoformat(), stadium="ignored")
-    (tmp_path / "matches.json").write_text(json.dumps([listed], indent=2))
+    match = fixture(1, kickoff=KICKOFF.isoformat(), stadium="ignored")
+    (tmp_path / "matches.json").write_text(json.dumps([match], indent=2))
     matches = records(read_catalog(spark, str(tmp_path / "matches.json")))
     assert matches == [fixture(1, home_score=None, away_score=None)]
 
@@ -86,3 +92,45 @@ def test_published_messages_hold_the_events_of_the_files(spark, request, tables)
         for name, value in content.items():
             assert value == (json.loads(event[name]) if isinstance(value, list) else event[name])
             assert name in LOCATION_FIELDS or not isinstance(value, list)
+
+
+def test_the_first_usable_key_of_a_mapping_wins_and_files_without_xg_are_reported(spark, folder):
+    mapping = FieldMapping({"shot_xg": ["XG", "shot.xg", ["xg.v2"]], "type": ["kind"], "team": ["xg"]})
+    shots = [
+        {"XG": 0.1, "shot": {"xg": 0.9}, "xg": "Home"},
+        {"XG": "0.5", "shot": {"other": [1], "xg": 0.2}},
+        {"XG": float("nan"), "shot": {"xg": "0.5"}, "xg.v2": 0.3},
+        {"shot": [{"xg": 0.9}], "shot_xg": 0.9, "type": "Pass"},
+    ]
+    bodies = [json.dumps([{**shot, "kind": "Shot"} for shot in chosen]) for chosen in (shots, shots[-1:], [])]
+    events = load_events(files(spark, *bodies), folder, mapping).where("match_id = 0").orderBy("file_position")
+    expected = [(0.1, "Shot", "Home"), (0.2, "Shot", None), (0.3, "Shot", None), (None, "Shot", None)]
+    assert events.select("shot_xg", "type", "team").collect() == expected
+    assert listed(folder / "without_xg") == [1] and listed(folder / "unreadable") == []
+
+
+@pytest.mark.parametrize("sources", [{"goals": ["x"]}, {"shot_xg": "xg"}, {"shot_xg": ["team"]}, {"id": ["type.name"]}])
+def test_a_mapping_that_cannot_work_is_refused(sources):
+    with pytest.raises(ValueError, match="mapping"):
+        FieldMapping(sources)
+
+
+def test_forwarding_keeps_every_key_and_the_spelling_of_numbers(spark, tmp_path):
+    body = """[{"index": "1", "z": NaN, "Z": "NaN"}, 5, {"index": 17.0, "match_id": [9], "é": {"match_id": 9}},
+               {"index": 2, "big": 123456789012345678901234567890, "exact": 0.10000000000000000001, "far": 1e999}]"""
+    downloaded = [{"match_id": 7, "body": body}, {"match_id": 8, "body": '[{"x": Infinity}]'}]
+    sent = feed.forward_feed_events(spark, write_tables(tmp_path, files=downloaded)).orderBy("send_no").collect()
+    assert [row[:4] for row in sent] == [(7, 1, "7", "big,exact,far"), (7, 2, "7", "Z,z"), (7, 3, "7", "é")]
+    first, _, second, third = json.loads(body, parse_float=Decimal, parse_constant=lambda _: None)
+    assert [json.loads(row.value, parse_float=Decimal) for row in sent] == [
+        event | {"match_id": 7} for event in (third, first, second)
+    ]
+    assert '"index":17.0' in sent[2].value
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "empty_dir"])
+def test_all_events_are_forwarded_in_order_of_play(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sent = feed.forward_feed_events(spark, data_dir).selectExpr("*", "get_json_object(value, '$.id') AS id")
+    order = "row_number() OVER (PARTITION BY match_id ORDER BY index NULLS LAST, file_position) AS send_no"
+    assert_columns_match_sql(sent, data_dir, f"SELECT match_id, {order}, id FROM ({feed.READ_EVENT_FEED_SQL})")

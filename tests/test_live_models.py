@@ -1,5 +1,6 @@
 """Streams that score: their features equal SQL's, and their scores equal those of the same model in a batch."""
 
+from collections import Counter
 from pathlib import Path
 
 from matchflow.models import match, team
@@ -14,6 +15,7 @@ from matchflow.sources.history import EventHistory
 from matchflow.sources.tables import Tables
 from matchflow.streaming.halftime import HalftimePredictions
 from matchflow.streaming.ingest import LiveProcessor
+from matchflow.streaming.inplay import InPlayPredictions
 from matchflow.streaming.learning import OnlineLearning
 from matchflow.streaming.scoring import TeamScorer
 from matchflow.streaming.season import run_season
@@ -27,7 +29,7 @@ from tests.compare import (
     share_correct,
 )
 from tests.crashes import play_through_a_crash
-from tests.samples import catalog, deliver, fixture, message
+from tests.samples import catalog, deliver, fixture, message, stored, write_tables
 
 
 def test_live_predictions_equal_batch_ones(spark, any_dir):
@@ -70,6 +72,21 @@ def test_a_running_stream_takes_up_a_new_model(spark, any_dir):
     assert_sound_win_scores(records(scored), [*LIVE_FEATURES, "model_version"])
 
 
+def test_the_second_model_learns_from_the_first_half_of_the_topic_and_not_from_the_second(spark, tmp_path):
+    def play(match_id: int, xg: float) -> dict:
+        return {"match_id": match_id, "team": "Home", "shot_xg": xg}
+
+    def scores(name: str, old: list[dict], early_xg: float) -> dict:
+        messages = [message(n, play(n, early_xg if n < 20 else 0.5)) for n in range(40)]
+        (tmp_path / name).mkdir()
+        scored = live_models.stream_model_swap(spark, write_tables(tmp_path / name, stored(old), messages))
+        return {row.match_id: (row.model_version, row.prediction) for row in scored.collect()}
+
+    losers = [play(100 + n, 0.01) for n in range(20)]
+    assert scores("wins early", losers, 0.5) == {n: (1, 0) if n < 20 else (2, 1) for n in range(40)}
+    assert set(scores("wins late, no history", [], 0.01).values()) == {(2, 0)}
+
+
 def test_a_season_is_scored_whole(spark, data_dir):
     scored = live_models.season_feed_to_predictions(spark, data_dir).toArrow()
     assert_columns_match_sql(scored, data_dir, live_models.SEASON_TEAM_FEATURES_SQL)
@@ -109,6 +126,28 @@ def test_a_forecast_waits_for_the_second_half_and_is_revised_by_late_events(spar
     assert forecast_after(away, away) == [(1, 3, "away_win")]
 
 
+def test_in_play_forecasts_equal_batch_ones(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    model = train(match.match_examples(tables.events, tables.catalog), MATCH_MODEL)
+    features = spark.createDataFrame(run_sql(data_dir, live_models.FEATURES_BY_WINDOW_SQL))
+    expected = match.predict_results(features, model).select(*features.columns, *FORECAST)
+    assert_same_rows(live_models.stream_inplay_predictions(spark, data_dir), expected)
+
+
+def test_in_play_forecasts_outlast_a_crash_and_a_missing_model(spark, awkward_dir, folder, caplog):
+    tables, models = Tables(spark, awkward_dir), ModelStore(folder / "models")
+    job = play_through_a_crash(
+        lambda: InPlayPredictions(tables.catalog, models, folder / "out", folder / "checkpoint"),
+        tables.topic.read(),
+        folder,
+    )
+    assert job.read().isEmpty() and "without predictions" in caplog.text
+    models.train(match.match_examples(tables.events, tables.catalog), MATCH_MODEL)
+    job.prepare()
+    assert_columns_match_sql(job.read(), awkward_dir, live_models.FEATURES_BY_WINDOW_SQL)
+    assert_sound_forecasts(records(job.read()))
+
+
 def test_online_forecasts_get_right_once_the_model_has_learned(spark, league_dir):
     scored = records(live_models.stream_online_learning(spark, league_dir))
     assert_sound_forecasts(scored)
@@ -118,8 +157,9 @@ def test_online_forecasts_get_right_once_the_model_has_learned(spark, league_dir
     assert share_correct(row for row in decided if row["matches_learned"] and row["label"] != "draw") == 1
 
 
-def test_a_match_without_a_score_is_learned_from_its_goals_once_it_has_ended(spark, folder, topic):
-    job = OnlineLearning(catalog(spark, fixture(1), fixture(2)), folder / "learning", folder / "checkpoint")
+def test_a_result_is_learned_only_once_the_match_or_the_input_has_ended(spark, folder, topic):
+    fixtures = catalog(spark, fixture(1), fixture(2, home_score=2, away_score=3))
+    job = OnlineLearning(fixtures, folder / "learning", folder / "checkpoint")
 
     def results_after(second: int, *events: dict) -> dict:
         deliver(topic.folder, [message(second + n, event, second) for n, event in enumerate(events)])
@@ -131,22 +171,32 @@ def test_a_match_without_a_score_is_learned_from_its_goals_once_it_has_ended(spa
         return {"id": f"{match_id}-{minute}", "match_id": match_id, "team": team, "shot_outcome": "Goal", **clock}
 
     opening = [goal(match_id, *scored) for match_id in (1, 2) for scored in [("Home", 5), ("Away", 9), ("Home", 60)]]
-    assert results_after(0, *opening, goal(1, "Away", 88)) == {1: None, 2: None}
+    assert results_after(0, *opening, goal(1, "Away", 88)) == {}
     assert results_after(100, goal(1, "Away", 88)) == {1: None, 2: None}
-    assert results_after(400, goal(3, "Home", 1)) == {1: "draw", 2: None}
+    assert results_after(430, goal(3, "Home", 1)) == {1: "draw", 2: None}
     assert job.model().matches_learned == 1
+    job.finish()
+    assert dict(job.read().select("match_id", "label").collect()) == {1: "draw", 2: "away_win"}
 
 
-def test_online_learning_learns_from_most_matches_of_an_ordinary_topic(spark, data_dir):
-    scored = records(live_models.stream_online_learning(spark, data_dir))
-    assert sum(row["label"] is not None for row in scored) > len(scored) / 2
+def test_later_online_forecasts_beat_always_naming_the_commonest_result(spark, large_data_dir):
+    scored = records(live_models.stream_online_learning(spark, large_data_dir))
+    assert all(row["label"] for row in scored)
+    later = [row for row in scored if row["matches_learned"] >= 10]
+    ((commonest, _),) = Counter(row["label"] for row in later).most_common(1)
+    assert len(later) > 0.7 * len(scored)
+    assert share_correct(later) > share_correct(row | {"prediction": commonest} for row in later)
 
 
-def test_online_learning_learns_each_match_once_despite_a_crash(spark, awkward_dir, folder):
-    tables = Tables(spark, awkward_dir)
+def test_online_learning_forecasts_every_finished_first_half(spark, awkward_dir):
+    finished = f"SELECT match_id FROM ({live_models.FINISHED_FIRST_HALVES_SQL})"
+    assert_columns_match_sql(live_models.stream_online_learning(spark, awkward_dir), awkward_dir, finished)
+
+
+def test_online_learning_gives_the_same_rows_in_batches_and_through_a_crash(spark, data_dir, folder):
+    tables = Tables(spark, data_dir)
     job = play_through_a_crash(
         lambda: OnlineLearning(tables.catalog, folder / "learning", folder / "checkpoint"), tables.topic.read(), folder
     )
-    assert_columns_match_sql(job.read(), awkward_dir, f"SELECT match_id FROM ({live_models.FINISHED_FIRST_HALVES_SQL})")
     assert job.model().matches_learned == job.read().where("label IS NOT NULL").count()
-    assert_same_rows(job.read(), live_models.stream_online_learning(spark, awkward_dir))
+    assert_same_rows(job.read(), live_models.stream_online_learning(spark, data_dir))

@@ -66,6 +66,13 @@ def test_hot_rows_are_those_of_oversized_groups(rows, tight_limits):
     assert hot_rows(rows, ["place"]) is None
 
 
+def test_all_groups_beyond_a_fair_share_are_hot_and_no_others(spark, tight_limits):
+    many = spark.range(1200 * 10).selectExpr("id % 1200 AS key")
+    assert hot_rows(many, ["key"]) is None
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400"}):
+        assert many.where(hot_rows(many, ["key"])).count() == 1200 * 10
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_in_a_large_table_equals_a_plain_join(rows, table, tight_limits, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))

@@ -1,23 +1,30 @@
 """Streams give the same result however their messages are batched, and whenever they crash."""
 
+import os
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from matchflow.plans import streams
+from matchflow.schema import MESSAGE
 from matchflow.sources.history import EventHistory
 from matchflow.sources.tables import Tables
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
 from matchflow.streaming.drill import recovery_drill
 from matchflow.streaming.health import watch
-from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive, NewEventIngest
+from matchflow.streaming.ingest import IntervalStats, LiveProcessor, MessageArchive
 from matchflow.streaming.monitoring import AnomalyAlerts, LiveDashboard
-from matchflow.streaming.replay import Replay, paced_stream
-from matchflow.streaming.unique import Scoreboard, UniqueEvents
+from matchflow.streaming.pacing import RateLimited
+from matchflow.streaming.replay import Replay
+from matchflow.streaming.routing import LeagueRouter
+from matchflow.streaming.unique import NewEventIngest, Scoreboard, UniqueEvents
 from matchflow.streaming.window_tables import LiveWindows
 from tests.compare import assert_columns_match_sql, assert_same_rows, records, run_sql
 from tests.crashes import play_through_a_crash
-from tests.samples import KICKOFF, catalog, deliver, fixture, message
+from tests.samples import KICKOFF, catalog, deliver, fixture, frame, message
 
 
 @pytest.mark.parametrize(
@@ -30,12 +37,13 @@ from tests.samples import KICKOFF, catalog, deliver, fixture, message
         (RollingXg, streams.STREAM_ROLLING_XG_SQL),
         (Scoreboard, streams.STREAM_LIVE_SCOREBOARD_SQL),
         (LiveDashboard, streams.STREAM_LIVE_DASHBOARD_SQL),
+        (LeagueRouter, streams.STREAM_ROUTE_LEAGUES_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_a_batch_delivered_twice_counts_once(spark, awkward_dir, folder, topic, kind, sql):
     tables = Tables(spark, awkward_dir)
-    needs = {RollingXg: [tables.catalog], Scoreboard: [tables.catalog], LiveDashboard: [topic]}.get(kind, [])
+    needs = [tables.catalog] if kind in (RollingXg, Scoreboard, LeagueRouter) else [topic] * (kind is LiveDashboard)
     job = play_through_a_crash(lambda: kind(*needs, folder / "out", folder / "checkpoint"), tables.topic.read(), folder)
     assert_columns_match_sql(job.read(), awkward_dir, sql)
 
@@ -51,7 +59,8 @@ def test_the_live_processor_doubles_nothing_after_a_crash(spark, awkward_dir, fo
     assert_same_rows(stats.read(), run_sql(awkward_dir, streams.STREAM_PROCESS_EVENTS_SQL))
     assert_same_rows(windows.tables.read(), run_sql(awkward_dir, streams.STREAM_WINDOW_TABLES_SQL))
     assert_columns_match_sql(history.read(), awkward_dir, "SELECT topic_partition, topic_offset FROM topic_messages")
-    assert history.read().select("arrival_no").distinct().count() == tables.topic.read().count()
+    arrivals = history.read().orderBy("sent_at", "topic_partition", "topic_offset").select("arrival_no").collect()
+    assert [row.arrival_no for row in arrivals] == list(range(1, len(arrivals) + 1))
 
 
 @pytest.mark.parametrize("stop_at", [0, 2])
@@ -64,11 +73,11 @@ def test_recovery_does_not_depend_on_where_the_stop_falls(spark, awkward_dir, fo
 
 
 def test_the_processor_previews_its_batches_and_runs_on_through_empty_ones(folder, topic, capsys, caplog):
-    deliver(topic.folder, [])
-    deliver(topic.folder, [message(0, {"team": "Home", "player": "Ada", "type": "Pass"})])
     stats = IntervalStats(folder / "stats")
     processor = LiveProcessor(EventHistory(folder / "history"), folder / "checkpoint", [stats], preview=True)
-    watch(processor.start(topic.stream(files_per_batch=1)), interval=timedelta(milliseconds=1))
+    for messages in ([], [message(0, {"team": "Home", "player": "Ada", "type": "Pass"})]):
+        deliver(topic.folder, messages)
+        watch(processor.start(topic.stream()), interval=timedelta(milliseconds=1))
     shown = capsys.readouterr().out
     assert "Ada" in shown and "pass_completion_rate" in shown
     assert [row.event_count for row in stats.read().collect()] == [1]
@@ -89,7 +98,7 @@ def test_a_window_is_emitted_once_and_its_late_events_are_dropped(spark, folder,
 
     assert counts_after(1, 9) == {}
     assert counts_after(2, 20) == {0: 2, 5: 1}
-    assert counts_after(3, 22) == {0: 2, 5: 1}
+    assert counts_after(3, 22) == {0: 2, 5: 1} and job.dropped() == 1
     job.finish()
     job.finish()
     assert counts() == {0: 2, 5: 1, 20: 2} and job.read().count() == 3
@@ -109,20 +118,71 @@ def test_only_late_events_are_missing_from_the_final_counts(spark, any_dir):
         assert limits["timely_events"] <= count <= limits["all_events"]
 
 
-def test_feed_activity_can_forget_past_minutes(spark, folder, topic):
-    job = FeedActivity(folder / "activity", folder / "checkpoint", forget_after=timedelta(minutes=5))
-    deliver(topic.folder, [message(minute, {"match_id": 1}, second=60 * minute) for minute in (0, 1, 30)])
+def test_a_partition_that_lags_far_behind_still_counts(spark, awkward_dir, folder, topic):
+    messages = Tables(spark, awkward_dir).topic.read()
+    jobs = {
+        streams.STREAM_LIVE_DASHBOARD_SQL: LiveDashboard(topic, folder / "snapshot", folder / "dashboard"),
+        streams.STREAM_ANOMALY_ALERTS_SQL: AnomalyAlerts(folder / "out", folder / "alerts"),
+    }
+    for sql, job in jobs.items():
+        Replay(messages, messages.topic_partition > 0, job.checkpoint / "replay").play(job)
+        job.finish()
+        assert_columns_match_sql(job.read(), awkward_dir, sql)
+
+
+def test_a_recording_that_is_copied_in_with_its_old_date_is_read(folder, topic):
+    job = MessageArchive(folder / "archive", folder / "checkpoint")
+    deliver(topic.folder, [message(0, None)])
     job.drain(topic.stream())
-    assert job.read().count() == 3
-    assert spark.read.load((job.checkpoint / "query").path, format="statestore").count() == 1
+    deliver(topic.folder, [message(1, None)])
+    os.utime(Path(topic.folder.path, "0001.parquet"), (1e9, 1e9))
+    job.drain(topic.stream())
+    assert job.read().count() == 2
 
 
-def test_unique_events_can_forget_old_ids(folder, topic):
-    job = UniqueEvents(folder / "events", folder / "checkpoint", forget_after=timedelta(minutes=1))
-    for second, name in [(0, "a"), (30, "a"), (600, "b"), (601, "a")]:
-        deliver(topic.folder, [message(second, {"id": name})])
-        job.drain(topic.stream())
-    assert sorted(row.topic_offset for row in job.read().collect()) == [0, 600, 601]
+def test_the_state_of_unique_events_holds_ids_and_no_events(spark, folder, topic):
+    job = UniqueEvents(folder / "events", folder / "checkpoint")
+    deliver(topic.folder, [message(0, {"id": "a", "player": "Late"}, second=9)])
+    deliver(topic.folder, [message(7, {"id": "a", "player": "Early"}, second=1, partition=1)])
+    job.drain(topic.stream())
+    assert job.read().select("id", "player").collect() == [("a", "Early")]
+    (state,) = spark.read.load((job.checkpoint / "query").path, format="statestore").collect()
+    assert state.key.id == "a" and "Early" not in str(state)
+
+
+def test_a_running_stream_sees_a_new_fixture(spark, folder):
+    fixtures = []
+    windows = LiveWindows(lambda: catalog(spark, *fixtures), folder / "windows")
+    play = {"team": "Home", "period": 1, "timestamp": "00:00:01.000"}
+    messages = frame(spark, MESSAGE, (message(match_id, {"match_id": match_id, **play}) for match_id in (1, 2)))
+    processor = LiveProcessor(EventHistory(folder / "history"), folder / "checkpoint", [windows])
+    Replay(messages, messages.topic_offset, folder / "replay").play(processor, lambda n: fixtures.append(fixture(n)))
+    assert sorted(row.match_id for row in windows.tables.read().collect()) == [1, 2]
+
+
+def test_waiting_events_are_routed_once_their_fixture_is_known(spark, folder, topic):
+    fixtures = [fixture(1)]
+    job = LeagueRouter(lambda: catalog(spark, *fixtures), folder / "out", folder / "checkpoint")
+
+    def places() -> list[tuple]:
+        return sorted(job.read().select("topic_offset", "status", "competition_id").collect())
+
+    contents = ["made-up unreadable text", {}, {"match_id": 1}, {"match_id": 2}, {"match_id": 3}]
+    deliver(topic.folder, [message(offset, content) for offset, content in enumerate(contents)])
+    query = job.start(topic.stream(), timedelta(0))
+    try:
+        query.processAllAvailable()
+        fixtures.append(fixture(2, competition_id=7))
+        deliver(topic.folder, [message(5, {"match_id": 2})])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    settled = [(0, "unreadable", None), (1, "no_match", None), (2, "routed", 11), (3, "routed", 7)]
+    assert places() == [*settled, (4, "waiting", None), (5, "routed", 7)]
+    fixtures.append(fixture(3, competition_id=7))
+    job.caught_up()
+    assert places() == [*settled, (4, "routed", 7), (5, "routed", 7)] and job.league(7).count() == 3
+    assert sorted(row.value for row in job.quarantined().collect()) == ["made-up unreadable text", "{}"]
 
 
 def test_alert_thresholds_are_parameters(folder, topic):
@@ -145,8 +205,35 @@ def test_a_stored_event_never_changes_when_the_topic_is_read_again(folder, topic
 def test_the_rate_limit_counts_messages_per_partition_and_queues_later_ones(folder, topic):
     job = MessageArchive(folder / "archive", folder / "checkpoint")
     deliver(topic.folder, [*(message(offset, None) for offset in (-3, 2, 3, 4, 90)), message(7, None, partition=1)])
-    job.drain(paced_stream(topic.read(), folder / "backlog", 2))
+    RateLimited(job, topic, 2).drain()
     deliver(topic.folder, [message(91, None), message(0, None, partition=2)])
-    job.drain(paced_stream(topic.read(), folder / "backlog", 2))
+    RateLimited(job, topic, 2).drain()
     taken = sorted(job.read().select("batch_no", "topic_partition", "topic_offset").collect())
     assert taken == [(0, 0, -3), (0, 0, 2), (0, 1, 7), (1, 0, 3), (1, 0, 4), (2, 0, 90), (3, 0, 91), (3, 2, 0)]
+    with pytest.raises(RuntimeError, match="rate limit"):
+        job.drain(topic.stream())
+
+
+def test_a_running_capped_stream_takes_up_new_messages(folder, topic):
+    job = MessageArchive(folder / "archive", folder / "checkpoint")
+    query = RateLimited(job, topic, 5).start(timedelta(milliseconds=200))
+    try:
+        for offset in range(2):
+            deliver(topic.folder, [message(offset, None)])
+            deadline = time.monotonic() + 120
+            while job.read().count() <= offset:
+                assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert sorted(job.read().select("batch_no", "topic_offset").collect()) == [(0, 0), (1, 1)]
+
+
+def test_a_capped_batch_that_was_planned_before_a_crash_is_delivered_unchanged(folder, topic, monkeypatch):
+    job = MessageArchive(folder / "archive", folder / "checkpoint")
+    deliver(topic.folder, [message(0, None)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "write", lambda rows, batch: 1 / 0)
+        RateLimited(job, topic, 2).drain()
+    deliver(topic.folder, [message(offset, None) for offset in (1, 2, 3)])
+    RateLimited(job, topic, 2).drain()
+    assert sorted(job.read().select("batch_no", "topic_offset").collect()) == [(0, 0), (1, 1), (1, 2), (2, 3)]

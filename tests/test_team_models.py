@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchflow.models import team
 from matchflow.models.backtest import features_so_far, stage_totals
@@ -21,7 +22,7 @@ from tests.compare import (
     run_sql,
     share_correct,
 )
-from tests.samples import frame, history
+from tests.samples import frame, history, stored, write_tables
 
 
 def test_the_live_model_learns_its_rule(spark, any_dir):
@@ -113,6 +114,23 @@ def test_the_result_model_beats_never_predicting_a_win_on_held_out_matches(spark
     assert share_correct(held_out) > share_correct(row | {"prediction": 0} for row in held_out)
 
 
+def test_held_out_results_do_not_move_the_scores_of_the_result_model(spark, league_dir, tmp_path):
+    league = Tables(spark, league_dir)
+    league.events.write.parquet(str(tmp_path / "match_events.parquet"))
+    sides = ("home", "away"), ("away", "home")
+    swapped = {f"{own}_score": F.expr(f"if(match_id % 5 = 0, {other}_score, {own}_score)") for own, other in sides}
+    league.catalog.withColumns(swapped).write.parquet(str(tmp_path / "match_catalog.parquet"))
+    true, flipped = (team_models.train_team_model_on_results(spark, path) for path in (league_dir, str(tmp_path)))
+    assert not true.exceptAll(flipped).isEmpty()
+    assert_same_rows(flipped.drop("label"), true.drop("label"))
+
+
+def test_a_model_that_saw_no_win_finds_none_among_the_held_out_matches(spark, tmp_path):
+    events = stored({"match_id": n, "team": "Home", "shot_xg": 0.01 if n % 5 else 0.5} for n in range(100))
+    reported = team_models.team_model_accuracy(spark, write_tables(tmp_path, events))
+    assert dict(reported.select("split", "accuracy").collect()) == {"train": 1.0, "test": 0.0}
+
+
 def test_the_backtest_scores_what_was_known_at_each_minute(spark, any_dir):
     tables = Tables(spark, any_dir)
     known = run_sql(any_dir, team_models.IN_PLAY_EXAMPLES_SQL)

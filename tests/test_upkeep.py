@@ -11,6 +11,7 @@ from matchflow.plans.common_sql import TOPIC_EVENTS
 from matchflow.plans.windows import BACKFILL_WINDOW_TABLES_SQL
 from matchflow.schema import HISTORY
 from matchflow.session import default_settings
+from matchflow.settings import DATABASE_CONNECTIONS
 from matchflow.sources.csv_export import CsvExport
 from matchflow.sources.database import URL_SETTING, DatabaseTable, configured_table, embedded_database
 from matchflow.sources.history import CorrectedHistory, compact, partition_by_date, quarantine
@@ -101,7 +102,10 @@ def test_a_database_table_keeps_its_rows_when_more_are_appended(spark, tables):
         configured_table(spark, "events").append(tables.events.where("batch_id < 3"))
         table = configured_table(spark, "events")
     table.append(tables.events.where("batch_id >= 3"))
-    assert_same_rows(table.read(split_by="arrival_no"), tables.events)
+    with default_settings(spark, {DATABASE_CONNECTIONS.key: "3"}):
+        stored = table.read(split_by="arrival_no")
+    assert_same_rows(stored, tables.events)
+    assert stored.rdd.getNumPartitions() == 3
 
 
 def test_a_load_that_a_repeated_task_has_doubled_is_made_again(spark, monkeypatch, caplog):
