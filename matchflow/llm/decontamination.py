@@ -65,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = T
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item. Each is judged by its text."""
+    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item, whatever their ids."""
     *earlier, last = _blocks(benchmark, tiling)
     for block in earlier:
         index = _broadcast(block, tiling)

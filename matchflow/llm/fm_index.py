@@ -99,7 +99,7 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each inner position, the nearest earlier one with a smaller value. The first value is below all inner ones."""
+    """For each inner position, the nearest earlier one with a smaller value. The first value is the least."""
     previous = np.arange(len(values)) - 1
     pending = np.arange(1, len(values) - 1)
     while len(pending := pending[values[previous[pending]] >= values[pending]]):

@@ -53,10 +53,8 @@ def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
     size, ratio = F.size("bigrams"), min_dice / (2 - min_dice)
     fewest, most = F.ceil(size * ratio - _ROUNDING).cast("int"), F.floor(size / ratio + _ROUNDING)
     # Long words are rare, so few passages hit a probe by chance.
-    longest_first = F.sort_array(
-        _pairs(lambda first, second: F.struct(F.length(F.concat(first, second)), F.xxhash64(first, second).alias("hash"))),
-        asc=False,
-    )
+    by_length = _pairs(lambda *words: F.struct(F.length(F.concat(*words)), F.xxhash64(*words).alias("hash")))
+    longest_first = F.sort_array(by_length, asc=False)
     probes = stored(
         _with_bigrams(named).select(
             F.explode(F.slice(F.array_distinct(longest_first["hash"]), 1, size - fewest + 1)).alias("probe"),

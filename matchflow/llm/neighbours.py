@@ -130,7 +130,7 @@ class _Sphere:
 
 
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` points, each drawn by its squared distance from the earlier ones, so that no cluster is missed."""
+    """Up to ``count`` points, each drawn by its squared distance from the earlier ones, to miss no cluster."""
     draw, chosen, squares = np.random.default_rng(0), [0], np.full(len(sample), np.inf)
     while len(chosen) < count:
         squares = np.minimum(squares, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
@@ -154,15 +154,16 @@ def _with_cells(rows: DataFrame, sphere: _Sphere, pivots: Broadcast, as_query: b
         distances = _distances(sphere.lift(vectors, as_query), pivots.value)
         return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["cell", "distance"])
 
-    return with_fields(rows.select("vec_id", "vector"), F.arrow_udf(nearest_pivot, "cell long, distance double")("vector"))
+    cell = F.arrow_udf(nearest_pivot, "cell long, distance double")("vector")
+    return with_fields(rows.select("vec_id", "vector"), cell)
 
 
 @dataclass(frozen=True)
 class _Routes:
     """Which tasks get each query and vector. A task is one block of the vectors that one group of queries needs.
 
-    Queries are laid out cell after cell and cut into equal groups, so a crowded cell is spread over several. A vector of
-    cell ``j`` matters to the queries of cell ``i`` only if it lies ``nearest_needed[i, j]`` or more from its own pivot.
+    Queries are laid out cell after cell and cut into equal groups, so a crowded cell is spread over several. A vector
+    of cell ``j`` matters to the queries of cell ``i`` only if it lies ``nearest_needed[i, j]`` or more from its pivot.
     """
 
     nearest_needed: np.ndarray

@@ -65,7 +65,7 @@ class PiiModel:
 def train_pii_model(
     docs: DataFrame, sample_docs: int = 1_000, example_count: int = 8_000, min_precision: float = 0.98, seed: int = 0
 ) -> PiiModel:
-    """Fit the classifier on ``example_count`` made-up values, planted in excerpts of at most ``sample_docs`` of ``docs``.
+    """Fit the classifier on ``example_count`` made-up values in excerpts of at most ``sample_docs`` of ``docs``.
 
     A quarter of the examples are held out. They calibrate the probabilities, and give each kind the lowest threshold
     from one half up at which its precision reaches ``min_precision``.
@@ -89,8 +89,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, and ``redacted_text`` with a marker in place of each.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells whether it was found
-    ``by_rule``. Spans are ordered by start, then by kind. A null or empty text has none and stays as it is. Every row is
-    returned, whatever its id and however often it is repeated, and nothing is shuffled.
+    ``by_rule``. Spans are ordered by start, then by kind. A null or empty text has none and stays as it is. Every row
+    is returned, whatever its id and however often it is repeated, and nothing is shuffled.
     """
     return with_unchanged_texts(with_fields(docs, per_text(docs.sparkSession, model.scan, FINDINGS)))
 

@@ -34,7 +34,9 @@ def _in_fours(text: str, separator: str) -> str:
 
 def _card(make: Inventor, valid: bool) -> str:
     digits, separator = _card_digits(make, valid), make.choice(("", "", " ", "-", ".", "_", " - "))
-    return separator.join([digits[:4], digits[4:10], digits[10:]]) if len(digits) == 15 else _in_fours(digits, separator)
+    if len(digits) == 15:
+        return separator.join([digits[:4], digits[4:10], digits[10:]])
+    return _in_fours(digits, separator)
 
 
 def _iban(make: Inventor, valid: bool) -> str:
@@ -81,9 +83,9 @@ _AMBIGUOUS: list[tuple[str, _Maker]] = [
     ("birthdate", _date),
 ]
 _HARMLESS: list[_Maker] = [
-    lambda make: make.digits("978-#-###-#####-#", "97###########", "1#########", "19##-20##", "#.#######", "##.##.####"),
-    lambda make: make.digits("# ### ### ###", "## ## ## ## ## ##", "####-######", "#######", "9##.#.###.##", "#.##.9##.#"),
-    lambda make: make.digits("1#:3#:0#", "0#:1#:2#:##", "#:##:##"),
+    lambda make: make.digits("978-#-###-#####-#", "97###########", "1#########", "19##-20##", "#.#######"),
+    lambda make: make.digits("# ### ### ###", "## ## ## ## ## ##", "####-######", "#######", "##.##.####"),
+    lambda make: make.digits("1#:3#:0#", "0#:1#:2#:##", "#:##:##", "9##.#.###.##", "#.##.9##.#"),
     lambda make: _iban(make, valid=False),
     lambda make: f"{make.name()} @ {make.digits('#.##', '##.##')}",
     lambda make: f"@{make.name()} {make.choice(('look', 'more', 'available'))} at {make.name()}.com",

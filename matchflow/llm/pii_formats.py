@@ -97,4 +97,5 @@ def candidate_spans(text: str) -> list[Span]:
     lowered = text.lower()
     has_digit, has_sign = bool(_DIGIT.search(text)), any(sign in lowered for sign in _ADDRESS_SIGNS)
     generators = [(kind, pattern) for kind, pattern in _GENERATORS if (has_sign if kind == "email" else has_digit)]
-    return sorted({Span(kind, *match.span(), False) for kind, pattern in generators for match in pattern.finditer(text)})
+    matches = ((kind, match) for kind, pattern in generators for match in pattern.finditer(text))
+    return sorted({Span(kind, *match.span(), False) for kind, match in matches})

@@ -1,7 +1,7 @@
 """Complete corpus jobs: each applies one operator to the tables of a data folder and reports on every row.
 
 Where an operator's real output is a text or a list of tokens, the report has its SHA-256, so that runs can be compared
-without storing the corpus again.
+without storing the corpus again. Where DuckDB can state a report, the constant ``<JOB>_SQL`` beside the job does so.
 """
 
 from collections.abc import Sequence
@@ -43,9 +43,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.top_k_inner_product(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scored AS (
+        SELECT asked.vec_id AS query_id, held.vec_id, list_inner_product(asked.vector, held.vector)::BIGINT AS score
+        FROM vectors AS asked JOIN vectors AS held ON asked.vec_id <> held.vec_id
+        WHERE asked.vec_id % 50 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+           vec_id, score
+    FROM scored
+    QUALIFY rank <= 5
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes. No ``grown_shard`` follows from that law."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.crc32(text_or_empty()).alias("text_crc32"))
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
     return sharding.assign_shards(docs, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
@@ -75,7 +92,7 @@ def token_digests(tokenizer: Tokenizer) -> list[Column]:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's closest ``license`` and its ``dice`` coefficient, null if it has none, and all its ``licenses``."""
+    """Each document's closest ``license`` with its ``dice``, null if it has none, and all its ``licenses``."""
     docs = read_table(spark, data_dir, "documents")
     found = (
         licenses.find_licenses(docs)
@@ -110,6 +127,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+    WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents),
+    places AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               unnest([sha256(array_to_string(words[n:n + 49], ' ')) FOR n IN range(1, len(words) - 48)]) AS opens
+        FROM texts
+    ),
+    judged AS (SELECT *, opens IS NOT NULL AND min(doc_id) OVER (PARTITION BY opens) < doc_id AS repeats FROM places),
+    covered AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id)
+    GROUP BY doc_id
+"""
+
+
 def _span_report(scanned: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -13,7 +13,10 @@ _SECRET_NAMES = (
     *("password", "passwd", "pwd", "db_pass", "passphrase", "secret", "client_secret", "token", "auth_token"),
     *("api_key", "apikey", "access_key", "secret_key", "signing_key", "credentials", "x-api-key"),
 )
-_PLAIN_NAMES = ("id", "request_id", "trace_id", "uuid", "commit", "build", "checksum", "etag", "version", "name", "path")
+_PLAIN_NAMES = (
+    *("id", "request_id", "trace_id", "uuid", "commit", "build"),
+    *("checksum", "etag", "version", "name", "path"),
+)
 _ASSIGNMENTS = ("{}=§", "{} = §", "{}: §", '{} = "§"', "{}='§'", '"{}": "§",', "export {}=§", "--{} §", '{} => "§";')
 # Places where only a secret stands, and places where a random-looking value is none. § marks the value.
 _PASSWORD_PLACES = ("postgres://{}:§@db.{}.org/main", "https://{}:§@{}.com", "curl -u {}:§ {}.net", "the password is §")

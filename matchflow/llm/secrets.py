@@ -81,7 +81,7 @@ class SecretTagger:
 def train_secret_tagger(
     docs: DataFrame, sample_docs: int = 1_000, example_count: int = 6_000, seed: int = 0
 ) -> SecretTagger:
-    """Fit the field on ``example_count`` made-up files, built around excerpts of at most ``sample_docs`` of ``docs``."""
+    """Fit the field on ``example_count`` made-up files around excerpts of at most ``sample_docs`` of ``docs``."""
     excerpts = sample_excerpts(docs, sample_docs)
     harmless = [excerpt for excerpt, spans in zip(excerpts, rule_spans(excerpts)) if not spans]
     texts, planted = zip(*examples(Inventor(harmless, seed), example_count))

@@ -30,14 +30,12 @@ _TEXT_DIGITS = 16
 _AFTER_ALL_IDS = "~"
 
 
-def assign_shards(
-    docs: DataFrame, shards: int, tolerance: float = 0.002, max_group_share: float = 0.05
-) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, max_group_share: float = 0.05) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus one), ``shard`` from 0, and ``slot``, the gapless place in the shard from 0.
 
     Each boundary comes within ``tolerance`` of a shard's size of its ideal place, as far as single documents and groups
-    of equal texts allow. Such a group stays in one shard unless it is overfull: heavier than both ``max_group_share`` of
-    a shard and two of the largest documents, or with too many rows for one task.
+    of equal texts allow. Such a group stays in one shard unless it is overfull: heavier than both ``max_group_share``
+    of a shard and two of the largest documents, or with too many rows for one task.
 
     A null text counts as empty, and a null id is an id like any other. Every row gets a slot of its own; rows equal in
     id and text get neighbouring ones. With few documents some shards stay empty, and an empty table gives an empty one.
@@ -47,7 +45,8 @@ def assign_shards(
         raise ValueError(f"there can be 1 to {_MAX_RANGES} shards")
     size = F.octet_length(text_or_empty()).cast("long") + 1
     key = F.concat(*(F.lpad(F.hex(F.xxhash64(part)), _TEXT_DIGITS, "0") for part in (text_or_empty(), "doc_id")))
-    ranges = _choose_ranges(stored(docs.select(key.alias("key"), size.alias("size"))), shards, tolerance, max_group_share)
+    keys = stored(docs.select(key.alias("key"), size.alias("size")))
+    ranges = _choose_ranges(keys, shards, tolerance, max_group_share)
 
     total, bytes_before, rows_before = sum(part.bytes for part in ranges), 0, [0] * shards
     shard_of, first_slot_of = [], []
@@ -126,8 +125,8 @@ def _sample_splitters(keys: DataFrame, ranges: list[Row], pieces: list[int]) ->
     draws = [(count > 1) * count * _SAMPLES_PER_RANGE / 2 for count in pieces]
     per_byte = _constant([count / part.bytes for count, part in zip(draws, ranges)], "double")[F.col("range")]
     per_row = _constant([count / part.rows for count, part in zip(draws, ranges)], "double")[F.col("range")]
-    weighted = _with_range(keys, "key", "range", _firsts(ranges)).withColumn("weight", per_byte * F.col("size") + per_row)
-    drawn = weighted.where(uniform("key") < F.col("weight"))
+    in_ranges = _with_range(keys, "key", "range", _firsts(ranges))
+    drawn = in_ranges.withColumn("weight", per_byte * F.col("size") + per_row).where(uniform("key") < F.col("weight"))
     sample = drawn.groupBy("range", "key").agg(F.greatest(F.sum("weight"), F.lit(1.0)).alias("weight")).collect()
 
     cuts = {number: [part.last] for number, part in enumerate(ranges) if pieces[number] > 1}

@@ -66,7 +66,7 @@ def remove_repeats(
 
 
 def _search(pieces: DataFrame, window: int, anchor_words: int, salts: Column, shard_bytes: int) -> DataFrame:
-    """The repeated stretches of ``pieces``, and the stretches that salted shards left ``unmatched``, with their text."""
+    """The repeated stretches of ``pieces``, and the text of those that salted shards left ``unmatched``."""
     listed = per_text(pieces.sparkSession, partial(_list_anchors, window, anchor_words), "array<long>")
     anchors = stored(pieces.select("doc_id", "start", listed.alias("anchors"))).select(
         "doc_id", "start", F.explode("anchors").alias("anchor")

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,12 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def stated_in_sql(data_dir: str, table: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(sql).fetchall()
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("Python", "Pandas", "Arrow", "ExistingRDD"))

@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark, corpus_dir):
 @pytest.mark.parametrize(("name", "dropped"), list(zip(dict(corpus_pipeline.STAGES), [3, 3, 0, 0, 0])))
 def test_each_stage_copes_with_odd_rows_and_with_none(spark, corpus_dir, name, dropped):
     stage = dict(corpus_pipeline.STAGES)[name]
-    docs = documents(spark, ODD_ROWS, clashing=True).selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    docs = documents(spark, ODD_ROWS, clashing=True).selectExpr("*", "lang AS source", "bigint(NULL) AS n_chars")
     result = stage(spark, docs, corpus_dir)
     rows = result.collect()
     assert len(rows) == len(ODD_ROWS) - dropped

@@ -54,7 +54,7 @@ def test_reordered_and_edited_items_are_found_and_fragments_are_not(spark, tilin
     }
     docs, items = documents(spark, texts.items()), benchmark(spark, (7, " ".join(ITEM)), (8, prose(101, 50)))
     found = {row.doc_id: row for row in find_contamination(docs, items, tiling).collect()}
-    assert {n: (row.item_id, row.coverage) for n, row in found.items()} == {1: (7, 1), 2: (7, 1), 3: (7, 0.9), 4: (7, 0.5)}
+    assert sorted(row[:3] for row in found.values()) == [(1, 7, 1), (2, 7, 1), (3, 7, 0.9), (4, 7, 0.5)]
     assert [texts[2][start:end] for start, end in found[2].tiles] == quarters[::-1]
     assert sorted(row.doc_id for row in drop_contaminated(docs, items, tiling).collect()) == [5, 6]
 

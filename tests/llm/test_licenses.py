@@ -50,16 +50,18 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
 
 
 def test_odd_rows(spark, no_docs):
-    rows = [*ODD_ROWS, (9, prose(9, 30_000) + "\nfree to use"), (10, "free to use"), (10, "free to use"), (None, "Free to use")]
-    templates = template_table(spark, [("B", "free to use"), ("A", "Free, to use"), ("C", None), (None, "x y"), ("D", "word")])
-    assert found(find_licenses(documents(spark, rows, clashing=True), templates)) == {(n, "A"): 1 for n in (9, 10, None)}
+    notice = "free to use"
+    rows = [*ODD_ROWS, (9, f"{prose(9, 30_000)}\n{notice}"), (10, notice), (10, notice), (None, notice.title())]
+    templates = [("B", notice), ("A", "Free, to use"), ("C", None), (None, "x y"), ("D", "word")]
+    scanned = find_licenses(documents(spark, rows, clashing=True), template_table(spark, templates))
+    assert found(scanned) == {(doc_id, "A"): 1 for doc_id in (9, 10, None)}
     assert find_licenses(no_docs).isEmpty()
     assert find_licenses(documents(spark, rows), template_table(spark, [])).isEmpty()
 
 
 def test_the_job_finds_every_notice_without_python(spark, data_dir):
-    signs = {"All-Rights-Reserved": "rights reserved", "Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC", "GPL-3.0": "GNU"}
-    signs["MIT"] = "MIT License"
+    signs = {"All-Rights-Reserved": "rights reserved", "Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC"}
+    signs |= {"GPL-3.0": "GNU", "MIT": "MIT License"}
     expected = {
         row["doc_id"]: ",".join(name for name, sign in signs.items() if re.search(rf"\b{sign}\b", row["text"]))
         for row in stored_rows(data_dir, "documents")

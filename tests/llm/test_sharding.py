@@ -46,4 +46,5 @@ def test_the_job_balances_bytes_without_python(spark, large_data_dir):
     sizes = shard_sizes(placed)
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.05) and not runs_python(report)
     encoded = {row["doc_id"]: row["text"].encode() for row in stored_rows(large_data_dir, "documents")}
-    assert sorted(row[:4] for row in placed) == sorted((n, len(b) + 1, zlib.crc32(b), "bytes") for n, b in encoded.items())
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in encoded.items()]
+    assert sorted(row[:4] for row in placed) == sorted(expected)

@@ -79,7 +79,8 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_one_document_of_each_group_stays(spark):
     original = prose(30, 3000)
-    docs = documents(spark, [*ODD_ROWS, (31, original.upper()), (30, original), (32, original + " more")], clashing=True)
+    copies = [(31, original.upper()), (30, original), (32, original + " more")]
+    docs = documents(spark, [*ODD_ROWS, *copies], clashing=True)
     kept = simhash.drop_near_duplicates(docs)
     rows = kept.collect()
     assert kept.columns == docs.columns and keeps_clashing_columns(rows)

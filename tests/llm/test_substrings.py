@@ -10,7 +10,7 @@ from matchflow.llm import queries
 from matchflow.llm.arrays import offsets_of
 from matchflow.llm.fm_index import FMIndex
 from matchflow.llm.substrings import remove_repeats
-from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, stored_rows
+from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, stated_in_sql, stored_rows
 
 
 def kept_by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -91,3 +91,4 @@ def test_the_job_equals_brute_force(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     expected = {(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in kept_by_brute_force(rows, 50)}
     assert set(map(tuple, queries.repeated_passages(spark, data_dir).collect())) == expected
+    assert set(stated_in_sql(data_dir, "documents", queries.REPEATED_PASSAGES_SQL)) == expected
