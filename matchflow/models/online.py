@@ -58,7 +58,7 @@ class OnlineModel:
 
 
 def summed_moments() -> Column:
-    """Aggregate matches that have both sides' ``SIDE_TOTALS`` and the final ``margin`` to all that there is to learn."""
+    """Aggregate matches that have both sides' ``SIDE_TOTALS`` and the final ``margin`` to what they teach."""
     return F.expr(f"array({', '.join(f'sum({one} * ({other}))' for one in _TERMS for other in _TERMS)})")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -20,18 +20,12 @@ def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     It takes one pass over the key columns. The limit grows with a task's fair share, so the number of groups that the
     condition names is bounded by a multiple of the number of shuffle partitions.
     """
-    spark, fingerprint, overall = rows.sparkSession, F.xxhash64(*keys), Observation()
+    spark, fingerprint = rows.sparkSession, F.xxhash64(*keys)
     most = _GROUPS_PER_TASK * shuffle_width(spark)
-    largest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
-        .agg(F.count("*").alias("rows"))
-        .observe(overall, F.sum("rows").alias("rows"))
-        .where(F.col("rows") > HOT_KEY_ROWS.of(spark))
-        .orderBy(F.desc("rows"))
-        .take(most)
-    )
-    limit = overall.get["rows"] / most if largest else 0
-    oversized = [group.fingerprint for group in largest if group.rows > limit]
+    sizes = rows.select(fingerprint.alias("fingerprint")).rollup("fingerprint").agg(F.count("*").alias("rows"))
+    largest = dict(sizes.where(F.col("rows") > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("rows")).take(most + 1))
+    all_rows = largest.pop(None, 0)
+    oversized = [group for group, size in largest.items() if size * most > all_rows]
     return fingerprint.isin(oversized) if oversized else None
 
 

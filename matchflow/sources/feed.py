@@ -41,8 +41,8 @@ def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
 def load_events(files: DataFrame, destination: Folder, mapping: FieldMapping = OWN_NAMES) -> DataFrame:
     """Store the typed events of all readable ``files`` under ``destination``, parsing each once, and return them.
 
-    The table is ``current/part=events``. ``unreadable`` lists the files that gave nothing, and ``without_xg`` those with
-    shots but no usable xG, which usually means that ``mapping`` lacks the provider's key for it.
+    The table is ``current/part=events``. ``unreadable`` lists the files that gave nothing, and ``without_xg`` those
+    with shots but no usable xG, which usually means that ``mapping`` lacks the provider's key for it.
     """
     rows = events_and_problems(spread_files(files), mapping)
     parted = rows.selectExpr("*", "if(problem IS NULL, 'events', 'problems') AS part")

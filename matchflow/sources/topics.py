@@ -65,7 +65,7 @@ class MessageFolder:
         return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).parquet(path)
 
     def publish(self, messages: DataFrame, name: str | None = None) -> None:
-        """The folder is listed once. After that, a hidden mark per delivery tells if another publisher has added any."""
+        """The folder is listed once. After that, a hidden mark per delivery shows any other publisher's work."""
         if self._deliveries is None or self._mark(len(self._deliveries)).exists():
             self._deliveries = self.folder.names()
             self._names = {delivery.partition("-")[2] for delivery in self._deliveries}

@@ -113,7 +113,7 @@ class ClosingJob(StreamJob):
 
     @abstractmethod
     def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
-        """Take in one batch, store what it completes, and leave an entry in ``carryover``. At the end, all is complete."""
+        """Take in one batch, store what it completes or ``at_end`` everything, and leave an entry in ``carryover``."""
 
     def prepare(self) -> None:
         if (self.checkpoint / "finished").exists():

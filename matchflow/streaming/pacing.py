@@ -67,8 +67,9 @@ class RateLimited:
         latest = {partition: tuple(offsets) for partition, offsets in self._log.note(number - 1).get("latest", [])}
         messages = self._topic.read()
         # Offsets have gaps, so messages must be counted. Looking twice as far as last time nearly always finds enough.
-        reach = {n: (last + 1, last + 2 * max(last - first, self._per_partition)) for n, (first, last) in latest.items()}
-        ranges, full = self._first_messages(messages.where(_within(reach) | ~F.col("topic_partition").isin(list(latest))))
+        reach = {n: (end + 1, end + 2 * max(end - start, self._per_partition)) for n, (start, end) in latest.items()}
+        is_new_partition = ~F.col("topic_partition").isin(list(latest))
+        ranges, full = self._first_messages(messages.where(_within(reach) | is_new_partition))
         if short := {n: (last + 1, _LAST_OFFSET) for n, (_, last) in latest.items() if n not in full}:
             ranges |= self._first_messages(messages.where(_within(short)))[0]
         if ranges:

@@ -19,7 +19,8 @@ MIDFIELD, BOX = "[55,45]", "[115,45]"
 def act(name: str, match_id: int, index: int, possession: int, team: str, player: str, kind: str, **details) -> dict:
     clock = {"period": 1, "minute": index, "timestamp": f"00:{index:02d}:00.000"}
     who = {"team": team, "possession_team": team, "player": player}
-    return {"id": name, "match_id": match_id, "index": index, "possession": possession, "type": kind} | clock | who | details
+    what = {"id": name, "match_id": match_id, "index": index, "possession": possession, "type": kind}
+    return what | clock | who | details
 
 
 EVENTS = [
