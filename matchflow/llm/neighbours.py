@@ -164,10 +164,10 @@ class _Routes:
 
     Queries are laid out cell after cell and cut into equal groups, so a crowded cell is spread over several. A vector
     of cell ``j`` matters to the queries of cell ``i`` only if it lies ``nearest_needed[i, j]`` or more from its pivot.
+    Beside that matrix of pivots by pivots, the routes hold one number per cell and per group.
     """
 
     nearest_needed: np.ndarray
-    group_needs: np.ndarray
     cell_places: np.ndarray
     first_tasks: np.ndarray
 
@@ -180,14 +180,12 @@ class _Routes:
         apart = _distances(pivots, pivots)
         reach = query_radii + _reach_from_pivots(vectors, apart, k + 1)
         nearest_needed = apart - (query_radii + reach + _SLACK)[:, None]
+        nearest_needed[query_counts == 0] = np.inf
 
         cell_places = offsets_of(query_counts) * groups / query_counts.sum()
-        group_needs = np.full((groups, len(pivots)), np.inf)
-        for cell in np.flatnonzero(query_counts):
-            of_cell = group_needs[math.floor(cell_places[cell]) : math.ceil(cell_places[cell + 1])]
-            np.minimum(of_cell, nearest_needed[cell], out=of_cell)
-        blocks = (group_needs <= vector_radii) @ vector_counts // block_rows + 1
-        return cls(nearest_needed, group_needs, cell_places, offsets_of(blocks))
+        needs_cell = nearest_needed <= vector_radii
+        needed_rows = [needs_cell[first:end].any(axis=0) @ vector_counts for first, end in _group_cells(cell_places).T]
+        return cls(nearest_needed, cell_places, offsets_of(np.array(needed_rows) // block_rows + 1))
 
     def of_queries(self, cells: np.ndarray, _: np.ndarray, draws: np.ndarray) -> list[np.ndarray]:
         starts, ends = self.cell_places[cells], self.cell_places[cells + 1]
@@ -195,11 +193,18 @@ class _Routes:
         return [np.arange(self.first_tasks[group], self.first_tasks[group + 1]) for group in groups]
 
     def of_vectors(self, cells: np.ndarray, distances: np.ndarray, draws: np.ndarray) -> list[np.ndarray]:
-        firsts, blocks = self.first_tasks[:-1], np.diff(self.first_tasks)
-        return [
-            (firsts + (draw * blocks).astype(np.int64))[self.group_needs[:, cell] <= distance]
-            for cell, distance, draw in zip(cells, distances, draws)
-        ]
+        (first_cells, end_cells), blocks, tasks = _group_cells(self.cell_places), np.diff(self.first_tasks), []
+        for cell, distance, draw in zip(cells, distances, draws):
+            asking_before = offsets_of(self.nearest_needed[:, cell] <= distance)
+            groups = np.flatnonzero(asking_before[end_cells] > asking_before[first_cells])
+            tasks.append(self.first_tasks[groups] + (draw * blocks[groups]).astype(np.int64))
+        return tasks
+
+
+def _group_cells(cell_places: np.ndarray) -> np.ndarray:
+    """For each group, its first cell and the cell after its last."""
+    groups = np.arange(cell_places[-1])
+    return np.stack([np.searchsorted(cell_places, groups, side="right") - 1, np.searchsorted(cell_places, groups + 1)])
 
 
 def _summarise(rows: DataFrame, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
