@@ -45,9 +45,9 @@ class FMIndex:
         self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1])
         self._first_owner = _RangeMinimum(np.repeat(owners, np.diff(offsets) + 1)[suffixes])
-        self._common = np.concatenate([[-1], common, [-1]])
+        self._common = np.concatenate([[-1], common, [-1]], dtype=np.int32)
         following = self._size - _previous_smaller(self._common[::-1])[::-1]
-        self._enclosing = np.stack([_previous_smaller(self._common), following])
+        self._enclosing = np.stack([_previous_smaller(self._common), following], dtype=np.int32)
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, readers: np.ndarray) -> np.ndarray:
         """For each position of each pattern, the longest stretch from there that an owner below its reader has.

@@ -59,7 +59,7 @@ def remove_repeats(
 
     key, found = unused_name("key"), unused_name("repeats")
     by_text = repeats.groupBy(F.struct("doc_id", "version").alias(key)).agg(
-        F.collect_list(F.array("start", "end")).alias(found)
+        F.collect_set(F.array("start", "end")).alias(found)
     )
     marked = docs.join(by_text, F.struct(*identity) == F.col(key), "left")
     return with_fields(marked, F.arrow_udf(_remove, _REMOVAL)("text", found)).drop(key, found)
