@@ -63,6 +63,7 @@ class LeagueRouter(StreamJob):
             undecided = waiting.drop("competition_id", "season_id").withColumn("status", F.lit(None).cast("string"))
             self._route(undecided, name, self._waiting_list(number))
             self._waiting_list(number).create()
+            self._waiting_list(number - 1).move_to(self._output / _WAITING / f"_before-{name}")
 
     def league(self, competition_id: int) -> DataFrame:
         return (self._output / "leagues" / str(competition_id)).read_parquet(ROUTED_EVENT)
