@@ -6,7 +6,7 @@ Each stage takes what the one before it kept. All but the last return the column
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import decontamination, language, secrets, simhash
+from matchflow.llm import credentials, decontamination, language, simhash
 from matchflow.llm.frames import stored
 from matchflow.llm.queries import read_table, token_digests
 from matchflow.llm.tokens import Tokenizer
@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret, and bring ``n_chars`` up to date."""
-    redacted = secrets.redact_secrets(docs, secrets.train_secret_tagger(docs))
+    redacted = credentials.redact_secrets(docs, credentials.train_secret_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -20,7 +20,7 @@ from matchflow.llm.secret_examples import examples
 from matchflow.llm.spans import FINDINGS, Span, findings, with_unchanged_texts
 from matchflow.llm.synthetic import Inventor, sample_excerpts
 from matchflow.llm.tasks import per_text
-from matchflow.llm.token_features import Tokens
+from matchflow.llm.token_features import FEATURE_VALUES, Tokens
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "secret")
@@ -65,7 +65,7 @@ class SecretTagger:
     def tag(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """The number of the text, the start and the end of each span on the Viterbi path."""
         tokens = Tokens(texts)
-        scores = self.crf.scores(tokens.features()[0])
+        scores = self.crf.scores(tokens.features())
         # A secret may run over several lines, but never over a space.
         scores[tokens.follows_space(), INSIDE] = -np.inf
         tags = self.crf.decode(scores, tokens.offsets)
@@ -89,8 +89,7 @@ def train_secret_tagger(
     starts, ends = np.array([(secret.start, secret.stop) for secret in planted])[tokens.texts].T
     within = (starts <= tokens.starts) & (tokens.starts < ends)
     tags = np.where(within, np.where(tokens.starts == starts, BEGIN, INSIDE), OUTSIDE)
-    features, feature_count = tokens.features()
-    return SecretTagger(ChainCrf.fit(np.ascontiguousarray(features), tags, tokens.offsets, feature_count))
+    return SecretTagger(ChainCrf.fit(np.column_stack(list(tokens.features())), tags, tokens.offsets, FEATURE_VALUES))
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:

@@ -1,9 +1,12 @@
 """A linear-chain conditional random field that tags tokens as outside, beginning or inside a span.
 
-A token is a row of feature numbers. Every sequence is taken to start after, and end before, an outside token.
+A token is a row of small numbers, one per feature. Every sequence is taken to start after, and end before, an outside token.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -15,7 +18,7 @@ _TAGS = 3
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """``weights[feature, tag]`` scores a tag on a token, and ``transitions[tag, next_tag]`` two tags in a row."""
+    """``weights[feature, value, tag]`` scores a tag on a token, and ``transitions[tag, next_tag]`` two in a row."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -26,13 +29,13 @@ class ChainCrf:
         features: np.ndarray,
         tags: np.ndarray,
         offsets: np.ndarray,
-        feature_count: int,
+        value_count: int,
         epochs: int = 10,
         batch_size: int = 128,
         rate: float = 0.2,
     ) -> "ChainCrf":
         """Raise the likelihood of the sequences cut at ``offsets`` by AdaGrad, in batches of similar length."""
-        model = cls(np.zeros((feature_count, _TAGS)), np.zeros((_TAGS, _TAGS)))
+        model = cls(np.zeros((features.shape[1], value_count, _TAGS)), np.zeros((_TAGS, _TAGS)))
         squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
         lengths = np.diff(offsets)
         by_length = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 0) :]
@@ -48,12 +51,9 @@ class ChainCrf:
                 parameters += rate * gradient / np.sqrt(square)
         return model
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """The score of each tag on each token."""
-        scores = np.zeros((len(features), _TAGS))
-        for column in features.T:
-            scores += self.weights.take(column, axis=0)
-        return scores
+    def scores(self, columns: Iterable[np.ndarray]) -> np.ndarray:
+        """The score of each tag on each token, given the tokens' values of one feature after another."""
+        return reduce(iadd, (weights.take(values, axis=0) for weights, values in zip(self.weights, columns)))
 
     def decode(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The best tags of the sequences cut at ``offsets``, by Viterbi.
@@ -87,7 +87,7 @@ class ChainCrf:
         """Observed less expected counts, by forward-backward. ``present[step, sequence]`` lays out the tokens."""
         present = np.pad(present, ((1, 1), (0, 0)))
         observed = np.tile(np.eye(_TAGS)[OUTSIDE], (*present.shape, 1))
-        emitted, moves, scores = observed.copy(), np.exp(self.transitions), self.scores(features)
+        emitted, moves, scores = observed.copy(), np.exp(self.transitions), self.scores(features.T)
         observed[present] = np.eye(_TAGS)[tags]
         emitted[present] = np.exp(scores - scores.max(axis=1, keepdims=True))
 
@@ -100,6 +100,7 @@ class ChainCrf:
         pairs = forward[:-1, :, :, None] * moves * backward[1:, :, None, :]
         pairs /= pairs.sum(axis=(2, 3), keepdims=True)
 
-        errors = np.repeat((observed[1:] - pairs.sum(axis=2))[present[1:]], features.shape[1], axis=0)
-        by_feature = np.column_stack([np.bincount(features.ravel(), error, len(self.weights)) for error in errors.T])
-        return by_feature, np.einsum("tsi,tsj->ij", observed[:-1], observed[1:]) - pairs.sum(axis=(0, 1))
+        errors, value_count = (observed[1:] - pairs.sum(axis=2))[present[1:]].T.copy(), self.weights.shape[1]
+        by_value = [[np.bincount(values, of_tag, value_count) for of_tag in errors] for values in features.T.copy()]
+        by_pair = np.einsum("tsi,tsj->ij", observed[:-1], observed[1:]) - pairs.sum(axis=(0, 1))
+        return np.swapaxes(by_value, 1, 2), by_pair

@@ -9,7 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import decontamination, language, licenses, neighbours, pii, pii_formats, secrets, sharding, simhash
+from matchflow.llm import (
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    neighbours,
+    pii,
+    pii_formats,
+    sharding,
+    simhash,
+)
 from matchflow.llm.frames import text_or_empty
 from matchflow.llm.substrings import remove_repeats
 from matchflow.llm.tokens import Tokenizer, packed_ids
@@ -33,7 +43,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the rule matches, and all spans with the tagger's."""
     docs = read_table(spark, data_dir, "documents")
-    return _span_report(secrets.find_secrets(docs, secrets.train_secret_tagger(docs)), secrets.RULE_KINDS)
+    return _span_report(credentials.find_secrets(docs, credentials.train_secret_tagger(docs)), credentials.RULE_KINDS)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cutting text into tokens and describing each by its shape, its neighbours and the file in which it stands."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from matchflow.llm.arrays import Characters, RollingHash, character_table, find, offsets_of, owners_of
@@ -18,8 +20,8 @@ _WORDS = """
 _SYMBOLS = list("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\n")
 
 _LENGTH_BANDS = np.searchsorted([2, 4, 6, 8, 12, 16, 20, 28, 40], np.arange(41), side="right")
-_SHAPES = 64 * 10
-_TEXTURES = 5 * 10
+# Shapes have the most values: any set of character classes in any band of length.
+FEATURE_VALUES = 64 * 10
 _FILE_KINDS = 8
 _WORD_REACH = (-6, -5, -4, -3, -2, -1, 0, 1, 2)
 _SHAPE_REACH = (-2, -1, 0, 1, 2)
@@ -51,6 +53,7 @@ class Tokens:
         goes_on = in_word[:-1] & in_word[1:]
         self._starts = np.flatnonzero(is_text & ~np.append(False, goes_on))
         self._ends = np.flatnonzero(is_text & ~np.append(goes_on, False)) + 1
+        self._gaps, self._is_break = self._starts[1:] > self._ends[:-1], self._points[self._starts] == ord("\n")
         self.offsets = np.searchsorted(self._starts, characters.offsets)
         self.texts = owners_of(self.offsets)
         self.starts = self._starts - characters.offsets[self.texts]
@@ -62,34 +65,28 @@ class Tokens:
 
     def follows_space(self) -> np.ndarray:
         """Whether white space parts each token from an earlier one on the same line."""
-        is_break = self._points[self._starts] == ord("\n")
-        return np.append(False, (self._starts[1:] > self._ends[:-1]) & ~is_break[1:] & ~is_break[:-1])
+        return np.append(False, self._gaps & ~self._is_break[1:] & ~self._is_break[:-1])
 
-    def features(self) -> tuple[np.ndarray, int]:
-        """A row of feature numbers for each token, and how many different numbers there can be."""
+    def features(self) -> Iterator[np.ndarray]:
+        """Each token's value, below ``FEATURE_VALUES``, of one feature after another, to spare memory."""
         words = _word_numbers(self.hashes())
         shapes, textures = self._looks(self._starts, self._ends)
-        is_break = self._points[self._starts] == ord("\n")
-        opens_clump = np.append(True, (self._starts[1:] > self._ends[:-1]) | is_break[1:] | is_break[:-1])
+        yield from (_nearby(words, self.texts, step) for step in _WORD_REACH)
+        yield from (_nearby(shapes, self.texts, step) for step in _SHAPE_REACH)
+        yield textures
+
+        opens_clump = np.append(True, self._gaps | self._is_break[1:] | self._is_break[:-1])
         closes_clump = np.append(opens_clump[1:], True)
-        clump_of, place_in_clump = np.cumsum(opens_clump) - 1, 2 * opens_clump + closes_clump
-        clump_shapes, clump_textures = self._looks(self._starts[opens_clump], self._ends[closes_clump])
-        keywords = np.where(words <= len(_WORDS), words, 0)
-        clump_keywords = np.maximum.reduceat(keywords, np.flatnonzero(opens_clump))
-        clump_texts, file_kinds = self.texts[opens_clump], self._file_kinds(words)[self.texts]
-
-        families = [
-            *((_nearby(words, self.texts, step), _WORD_COUNT) for step in _WORD_REACH),
-            *((_nearby(shapes, self.texts, step), _SHAPES) for step in _SHAPE_REACH),
-            *((_nearby(clump_keywords, clump_texts, step)[clump_of], _WORD_COUNT) for step in _CLUMP_REACH),
-            (textures, _TEXTURES),
-            (clump_shapes[clump_of], _SHAPES),
-            (words * 4 + place_in_clump, _WORD_COUNT * 4),
-            (_nearby(words, self.texts, -1) * 4 + place_in_clump, _WORD_COUNT * 4),
-            (clump_textures[clump_of] * _FILE_KINDS + file_kinds, _TEXTURES * _FILE_KINDS),
-        ]
-        firsts = offsets_of([size for _, size in families])
-        return np.stack([values + first for (values, _), first in zip(families, firsts)]).T, int(firsts[-1])
+        place_in_clump = 2 * opens_clump + closes_clump
+        yield words * 4 + place_in_clump
+        yield _nearby(words, self.texts, -1) * 4 + place_in_clump
+
+        clump_of, clump_texts = np.cumsum(opens_clump) - 1, self.texts[opens_clump]
+        keywords = np.maximum.reduceat(np.where(words <= len(_WORDS), words, 0), np.flatnonzero(opens_clump))
+        shapes, textures = self._looks(self._starts[opens_clump], self._ends[closes_clump])
+        yield from (_nearby(keywords, clump_texts, step)[clump_of] for step in _CLUMP_REACH)
+        yield shapes[clump_of]
+        yield (textures * _FILE_KINDS + self._file_kinds(words)[clump_texts])[clump_of]
 
     def _looks(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By length, each stretch's shape, the classes of its characters, and its texture, how often they alternate."""
