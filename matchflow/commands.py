@@ -67,10 +67,12 @@ def publish(
     report: str,
     competition: int = DEFAULT_COMPETITION,
     season: int = DEFAULT_SEASON,
+    mapping: str | None = None,
 ) -> None:
     """Publish the downloaded events of one season, each match in order of play."""
     matches = matches_of_season(read_catalog(spark, catalog), competition, season)
-    publish_matches(_feed_files(spark, feed), matches, open_topic(spark, to), Folder(spark, report))
+    files, topic = _feed_files(spark, feed), open_topic(spark, to)
+    publish_matches(files, matches, topic, Folder(spark, report), mapping=_mapping(spark, mapping))
 
 
 def forward(spark: SparkSession, feed: str, to: str, report: str) -> None:
@@ -127,7 +129,8 @@ def process(
     if Folder(spark, history).is_file():
         raise UsageError("a single file cannot be added to: give it as --base, and a folder as --history")
     events = histories.EventHistory(Folder(spark, history), base and _existing(spark, base))
-    processor = ingest.LiveProcessor(events, Folder(spark, checkpoint), steps, preview, _mapping(spark, mapping))
+    processor = ingest.LiveProcessor(events, Folder(spark, checkpoint), steps, preview)
+    processor.with_mapping(_mapping(spark, mapping))
 
     cap = max_rate and max_rate * (interval or BATCH_INTERVAL.seconds)
     with processor.settings():
@@ -149,6 +152,7 @@ def stream(
     catalog: str | None = None,
     models: str | None = None,
     to: str | None = None,
+    mapping: str | None = None,
     interval: int | None = None,
     finish: bool = False,
     max_shot_rate: float = MAX_SHOT_RATE,
@@ -178,7 +182,7 @@ def stream(
         "halftime": lambda: halftime.HalftimePredictions(fixtures(), store(), *folders),
         "in-play": lambda: inplay.InPlayPredictions(fixtures(), store(), *folders),
         "online-learning": lambda: learning.OnlineLearning(fixtures(), *folders),
-    }[job]()
+    }[job]().with_mapping(_mapping(spark, mapping))
     with chosen.settings():
         watch(chosen.start(open_topic(spark, source).stream(), _seconds(interval)), _seconds(interval))
     chosen.caught_up()

@@ -50,9 +50,9 @@ def decode_events(messages: DataFrame, *fields: str, mapping: FieldMapping = OWN
     return parsed.drop("key", "value", "is_readable", "is_corrupt")
 
 
-def decode_shots(messages: DataFrame, *fields: str) -> DataFrame:
+def decode_shots(messages: DataFrame, *fields: str, mapping: FieldMapping = OWN_NAMES) -> DataFrame:
     """Like :func:`decode_events` for shots alone. Most messages are ruled out by their text and never parsed."""
-    return decode_events(messages.where(may_hold_word("value", "Shot")), "type", *fields).where(SHOT)
+    return decode_events(messages.where(may_hold_word("value", "Shot")), "type", *fields, mapping=mapping).where(SHOT)
 
 
 def encode_events(history: DataFrame) -> DataFrame:

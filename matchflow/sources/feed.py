@@ -56,11 +56,16 @@ def load_events(files: DataFrame, destination: Folder, mapping: FieldMapping = O
 
 
 def publish_matches(
-    files: DataFrame, matches: DataFrame, topic: Topic, report: Folder, delivery: str | None = None
+    files: DataFrame,
+    matches: DataFrame,
+    topic: Topic,
+    report: Folder,
+    delivery: str | None = None,
+    mapping: FieldMapping = OWN_NAMES,
 ) -> None:
     """Send every event of ``matches`` to ``topic``, each match in order of play; unreadable files go to ``report``."""
     with cached(event_texts(spread_files(restrict(files, matches, "match_id")))) as texts:
-        topic.publish(declared_messages(texts), delivery)
+        topic.publish(declared_messages(texts, mapping), delivery)
         _report(problems(texts), report, _UNREADABLE)
 
 

@@ -120,11 +120,13 @@ class UpsertTable:
         changes = self._read_parts(parts).where(f"_version > {after}")
         return (self.newest(changes) if len(parts) > 1 else changes).select(*self.schema.names)
 
+    def _stored_parts(self) -> set[_Part]:
+        return {_Part(*map(int, name.split("-"))) for name in self.folder.names()}
+
     def _live_parts(self) -> list[_Part]:
         """The parts that no fold has replaced, oldest first."""
-        parts = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
         live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        for part in sorted(self._stored_parts(), key=lambda part: (part.first, -part.last)):
             if not live or part.first > live[-1].last:
                 live.append(part)
         return live
@@ -140,10 +142,14 @@ class UpsertTable:
     def _fold(self) -> None:
         """Merge the newest parts. An old part joins in only once the newer ones outweigh it, so a large table is not
         rewritten for a few changes. Replaced parts stay until the next fold, for readers that are still at work.
+        Then this run's are deleted, and an earlier run's are set aside in a hidden folder.
         """
         parts = self._live_parts()
-        for replaced in self._written.difference(parts):
-            (self.folder / replaced.name).discard()
+        for replaced in self._stored_parts().difference(parts):
+            if replaced in self._written:
+                (self.folder / replaced.name).discard()
+            else:
+                (self.folder / replaced.name).move_to(self.folder / "_replaced-parts" / replaced.name)
         self._written.intersection_update(parts)
 
         sizes = [(self.folder / part.name).size() for part in parts]

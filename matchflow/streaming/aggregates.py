@@ -10,7 +10,7 @@ from matchflow.functions.clock import WINDOW, duration_text, micros, window_end
 from matchflow.functions.play import or_zero, summed, tally
 from matchflow.functions.sketches import distinct_estimate, distinct_sketch
 from matchflow.operators.events import timed_events
-from matchflow.operators.messages import decode_events, decode_shots
+from matchflow.operators.messages import decode_shots
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.storage.workspace import cached, materialize
@@ -51,7 +51,7 @@ class CumulativeStats(UpsertedAggregate):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return (
-            decode_events(messages, "match_id", "team", "shot_xg")
+            self.decode(messages, "match_id", "team", "shot_xg")
             .where("match_id IS NOT NULL")
             .groupBy(*self.keys)
             .agg(*tally("event_count"), F.avg("shot_xg").alias("avg_xg"), F.max("sent_at").alias("last_sent_at"))
@@ -70,7 +70,7 @@ class FeedActivity(UpsertedAggregate):
     def plan(self, messages: DataFrame) -> DataFrame:
         counted = {"active_matches": ["match_id"], "active_players": ["team", "player"]}
         return (
-            decode_events(messages, "match_id", "team", "player")
+            self.decode(messages, "match_id", "team", "player")
             .groupBy(F.window("sent_at", "1 minute"))
             .agg(F.count("*").alias("messages"), *(distinct_sketch(*of).alias(name) for name, of in counted.items()))
             .withColumns({"minute_start": F.col("window.start"), **{name: distinct_estimate(name) for name in counted}})
@@ -90,7 +90,7 @@ class RollingXg(StreamJob):
         self._table = UpsertTable(output, self._SCHEMA, _WINDOW_KEY)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return decode_shots(messages, *_TIME_FIELDS, "team", "shot_xg").where("team IS NOT NULL")
+        return decode_shots(messages, *_TIME_FIELDS, "team", "shot_xg", mapping=self.mapping).where("team IS NOT NULL")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         window = F.window("event_time", duration_text(self._length), duration_text(WINDOW))
@@ -121,7 +121,7 @@ class FinalWindowCounts(ClosingJob):
         self._table = AppendTable(output, self._SCHEMA)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return decode_events(messages, *_TIME_FIELDS, "team").where("team IS NOT NULL")
+        return self.decode(messages, *_TIME_FIELDS, "team").where("team IS NOT NULL")
 
     def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
         before = {"watermark": BEFORE_ALL_TIME, "dropped": 0} | self.carryover.note(batch.number - 1)

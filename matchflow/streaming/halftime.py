@@ -7,7 +7,6 @@ from matchflow.functions.play import tally
 from matchflow.models.match import FORECAST_SCHEMA, predict_results
 from matchflow.models.store import ModelStore
 from matchflow.operators.features import HALF_TOTALS, first_half_features
-from matchflow.operators.messages import decode_events
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.streaming.fixtures import Catalog, fixtures_of
@@ -37,7 +36,7 @@ class HalftimePredictions(StreamJob):
         self._models.load()
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        events = decode_events(messages, "match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
+        events = self.decode(messages, "match_id", "team", "period", "type", "shot_xg", "pass_outcome", "duel_type")
         return events.where("period >= 1").withColumn("first_half", F.col("period") == 1)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:

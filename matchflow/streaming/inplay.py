@@ -7,7 +7,6 @@ from matchflow.models.forest import Model
 from matchflow.models.match import FORECAST_SCHEMA, predict_results
 from matchflow.models.store import ModelStore
 from matchflow.operators.features import features_by_window
-from matchflow.operators.messages import decode_events
 from matchflow.operators.windows import WINDOW_KEY, window_figures, window_totals
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
@@ -44,7 +43,7 @@ class InPlayPredictions(StreamJob):
         score_changes(self._totals.table, self._forecasts, self._models, self._forecast)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return decode_events(messages, "match_id", "period", "timestamp", "team", "type", "shot_xg", "pass_outcome")
+        return self.decode(messages, "match_id", "period", "timestamp", "team", "type", "shot_xg", "pass_outcome")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

@@ -4,11 +4,14 @@ import time
 from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchflow.functions.clock import duration_text
+from matchflow.functions.mapping import OWN_NAMES, FieldMapping
+from matchflow.operators.messages import decode_events
 from matchflow.session import default_settings
 from matchflow.sources.topics import no_messages
 from matchflow.storage.carryover import Carryover
@@ -45,6 +48,16 @@ class StreamJob(ABC):
 
     def __init__(self, checkpoint: Folder):
         self.checkpoint = checkpoint
+        self.mapping = OWN_NAMES
+
+    def with_mapping(self, mapping: FieldMapping) -> Self:
+        """Read event fields from the keys that ``mapping`` names."""
+        self.mapping = mapping
+        return self
+
+    def decode(self, messages: DataFrame, *fields: str) -> DataFrame:
+        """The named event fields of ``messages``, by default all of them."""
+        return decode_events(messages, *fields, mapping=self.mapping)
 
     def prepare(self) -> None:
         """Called before the stream starts or resumes."""

@@ -17,7 +17,6 @@ from matchflow.functions.clock import micros
 from matchflow.functions.play import SIDES, match_result, side, tally
 from matchflow.models.match import FORECAST, FORECAST_SCHEMA
 from matchflow.models.online import PARAMETERS, OnlineModel, summed_moments, with_forecast
-from matchflow.operators.messages import decode_events
 from matchflow.operators.skew import lookup
 from matchflow.session import concurrently
 from matchflow.storage.folders import Folder
@@ -62,7 +61,7 @@ class OnlineLearning(ClosingJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         fields = "id", "match_id", "team", "period", "minute", "type", "shot_xg", "shot_outcome"
         derived = "period = 1 AS first_half", "if(shot_outcome = 'Goal', id, NULL) AS goal_id"
-        return decode_events(messages, *fields).where("period >= 1").selectExpr("*", *derived)
+        return self.decode(messages, *fields).where("period >= 1").selectExpr("*", *derived)
 
     def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
         before = {"now": BEFORE_ALL_TIME, "model": {}} | self.carryover.note(batch.number - 1)

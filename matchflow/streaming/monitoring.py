@@ -15,7 +15,6 @@ from matchflow.functions.clock import BATCH_INTERVAL, instant_at, window_start
 from matchflow.functions.json_text import encode_json
 from matchflow.functions.play import ratio, tally
 from matchflow.operators.alerts import BIG_CHANCE_XG, MAX_SHOT_RATE, best_chance
-from matchflow.operators.messages import decode_events
 from matchflow.operators.team_stats import dashboard, player_totals
 from matchflow.sources.topics import Topic, no_messages
 from matchflow.storage.folders import Folder, Snapshot
@@ -48,7 +47,7 @@ class IntervalJob(ClosingJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         interval = F.unix_micros(window_start("sent_at", BATCH_INTERVAL))
-        return decode_events(messages, *self.fields).withColumn("interval", interval)
+        return self.decode(messages, *self.fields).withColumn("interval", interval)
 
     def advance(self, rows: DataFrame, batch: Batch, at_end: bool) -> None:
         before = {"open": BEFORE_ALL_TIME, "issued": BEFORE_ALL_TIME} | self.carryover.note(batch.number - 1)

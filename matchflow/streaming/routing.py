@@ -42,7 +42,8 @@ class LeagueRouter(StreamJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         fault = F.when(~F.col("is_readable"), "unreadable").when(F.col("match_id").isNull(), "no_match")
         kept_text = F.when(fault.isNotNull(), F.col("value")).alias("value")
-        return parse_events(messages).select(*MESSAGE_POSITION.names, fault.alias("status"), kept_text, *EVENT.names)
+        events = parse_events(messages, mapping=self.mapping)
+        return events.select(*MESSAGE_POSITION.names, fault.alias("status"), kept_text, *EVENT.names)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         if current(self._catalog).count() != self._fixture_count:

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from matchflow.functions.play import SIDES, tally
 from matchflow.operators.copies import first_copies
-from matchflow.operators.messages import decode_events
 from matchflow.schema import EVENT, MESSAGE_POSITION, event_fields
 from matchflow.sources.history import EventHistory
 from matchflow.storage.folders import Folder
@@ -40,12 +39,12 @@ class FirstSightings(StreamJob):
 
     def sightings(self, messages: DataFrame) -> DataFrame:
         """A stream of each ``id`` that is met, with the time of its batch."""
-        return decode_events(messages, "id").select("id", F.current_timestamp().alias("batch_time"))
+        return self.decode(messages, "id").select("id", F.current_timestamp().alias("batch_time"))
 
     def plan(self, messages: DataFrame) -> DataFrame:
         is_new = F.min("batch_time") == F.max("batch_time")
         ids = self.sightings(messages).where("id IS NOT NULL").groupBy("id").agg(is_new.alias("is_new"))
-        return decode_events(messages, *self.fields).unionByName(ids.where("is_new"), allowMissingColumns=True)
+        return self.decode(messages, *self.fields).unionByName(ids.where("is_new"), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

@@ -10,7 +10,7 @@ from matchflow.functions.mapping import FieldMapping
 from matchflow.operators.feed import feed_events, unreadable_files
 from matchflow.plans import feed
 from matchflow.schema import EVENT, FEED_FILE, LOCATION_FIELDS
-from matchflow.sources.feed import load_events, read_feed_folder
+from matchflow.sources.feed import load_events, publish_matches, read_feed_folder
 from matchflow.sources.tables import read_catalog
 from matchflow.storage.folders import Snapshot
 from tests.compare import assert_columns_match_sql, records, run_sql
@@ -109,6 +109,14 @@ def test_the_first_usable_key_of_a_mapping_wins_and_files_without_xg_are_reporte
     assert listed(folder / "without_xg") == [1] and listed(folder / "unreadable") == []
 
 
+def test_mapped_keys_are_published_under_their_declared_names(spark, folder, topic):
+    downloads = files(spark, '[{"no": 2, "shot": {"xg": 0.2}}, {"no": 1}]')
+    names = FieldMapping({"index": ["no"], "shot_xg": ["shot.xg"]})
+    publish_matches(downloads, downloads, topic, folder / "report", mapping=names)
+    sent = [json.loads(row.value) for row in topic.read().orderBy("topic_offset").collect()]
+    assert [(event["index"], event["shot_xg"]) for event in sent] == [(1, None), (2, 0.2)]
+
+
 @pytest.mark.parametrize("sources", [{"goals": ["x"]}, {"shot_xg": "xg"}, {"shot_xg": ["team"]}, {"id": ["type.name"]}])
 def test_a_mapping_that_cannot_work_is_refused(sources):
     with pytest.raises(ValueError, match="mapping"):

@@ -23,7 +23,7 @@ def test_a_correction_with_a_lower_offset_on_another_partition_wins(spark, tmp_p
     deliver(topic.folder, [message(2, {"id": "b", "match_id": 1, "team": "Away"}, second=1, partition=1)])
     deliver(topic.folder, [message(3, {**shot, "xg": 0.4}, second=2, partition=1)])
     events, names = EventHistory(folder / "match_events.parquet"), FieldMapping({"shot_xg": ["xg"]})
-    LiveProcessor(events, folder / "checkpoint", mapping=names).drain(topic.stream())
+    LiveProcessor(events, folder / "checkpoint").with_mapping(names).drain(topic.stream())
 
     compacted = upkeep.compact_history(spark, folder.path).select("id", "arrival_no", "shot_xg")
     assert sorted(compacted.collect()) == [("a", 3, 0.4), ("b", 2, None)]

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from matchflow.storage.carryover import Carryover
 from matchflow.storage.folders import Folder, Snapshot
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.storage.workspace import SHARED_FOLDER_SETTING, materialize, work_folder
@@ -72,6 +73,23 @@ def test_folding_a_few_changes_leaves_a_large_part_alone(spark, folder):
     assert table.read().selectExpr("count(*)", "sum(goals)").first() == (20_000, 4)
 
 
+def test_parts_that_an_earlier_run_replaced_are_set_aside(spark, folder):
+    for count in range(6):
+        table = UpsertTable(folder / "table", SCHEMA, ["team"], fold_after=1)
+        table.upsert(goals(spark, {"Home": count}))
+    assert table.read().collect() == [("Home", 5)]
+    assert len(table.folder.names()) == 3 and len((table.folder / "_replaced-parts").names()) == 8
+
+
+def test_a_carryover_is_written_once_and_only_its_own_old_entries_go(folder):
+    Carryover(folder).leave(0, {"run": "earlier"})
+    carryover = Carryover(folder)
+    for number in range(5):
+        carryover.leave(number, {"run": "this"})
+    assert folder.names() == ["0", "3", "4"] and carryover.last_number() == 4
+    assert carryover.note(0) == {"run": "earlier"} and carryover.note(-1) == {}
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     work = work_folder(spark, "trial")
     rows = materialize(spark.range(5))
