@@ -1,23 +1,17 @@
 """A byte-level BPE vocabulary that can encode text in independent parts and join their encodings exactly."""
 
-import heapq
 import json
-import struct
-from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-import regex
+import tiktoken
 
-# How byte-level tokenizers cut text into the pieces within which bytes are merged.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# While encodings are being joined, this bit marks each token that opens a piece.
-_OPENS_PIECE = 1 << 30
-_MERGED_AWAY = -1
-_CACHED_PIECES = 200_000
-_LONGEST_CACHED_PIECE = 32
+# How byte-level tokenizers cut text into the pieces within which bytes are merged. Taking white space 1024 characters
+# at a time matches the same pieces, and keeps a run of millions from overflowing the matcher's stack.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024})*\s+(?!\S)|\s+"
 
-TOKEN = np.dtype("<i4")
+TOKEN = np.dtype(np.int32)
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -34,6 +28,9 @@ def _require_plain_byte_level(spec: dict) -> None:
     extras += (token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+    merged = (model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"])
+    if any(earlier >= later for earlier, later in pairwise(merged)):
+        raise ValueError("the tokens of a byte-level vocabulary must be numbered in the order of their merges")
 
 
 class ByteBpe:
@@ -42,37 +39,30 @@ class ByteBpe:
     def __init__(self, description: str):
         spec = json.loads(description)
         _require_plain_byte_level(spec)
-        ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(merges)}
-        self._byte_ids = [ids[character] for character in sorted(alphabet, key=alphabet.get)]
-        self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        # Further than this many tokens, neither a special token nor the cutting into pieces looks ahead.
-        self._margin = 4 + max((len(token.encode()) for token in self._special_ids), default=0)
-
-        spellings = {number: bytes(map(alphabet.get, token)) for token, number in ids.items()}
-        spellings |= {number: token.encode() for token, number in self._special_ids.items()}
+        alphabet = _byte_alphabet()
+        ranks = {bytes(map(alphabet.get, token)): number for token, number in spec["model"]["vocab"].items()}
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._merger = tiktoken.Encoding("byte-level", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
+        # Whether a piece or special token ends somewhere depends on fewer bytes than this on either side.
+        self._margin = 16 + max((len(token.encode()) for token in special), default=0)
+
+        spellings = {number: token for token, number in ranks.items()}
+        spellings |= {number: token.encode() for token, number in special.items()}
         self._spellings = np.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], object)
-        self._pieces = _PieceCache(self._merge)
 
     def encode(self, text: str, leaf_chars: int) -> np.ndarray:
-        """The marked tokens of ``text``: halves are encoded on their own, down to ``leaf_chars``, and then joined."""
-        if len(text) <= leaf_chars:
-            return self._encode_directly(text)
-        middle = len(text) // 2
-        return self._join(self.encode(text[:middle], leaf_chars), self.encode(text[middle:], leaf_chars))
+        """The ids of ``text``: its halves are encoded on their own, down to ``leaf_chars``, and then joined."""
+        return self.concatenate([self._encode_directly(leaf) for leaf in halves(text, leaf_chars)])
 
     def concatenate(self, parts: list[np.ndarray]) -> np.ndarray:
-        """The marked tokens of a text, from those of its consecutive parts, joined pairwise up a balanced tree."""
+        """The ids of a text, from those of its consecutive parts, joined pairwise up a balanced tree."""
         if len(parts) == 1:
             return parts[0]
         middle = len(parts) // 2
         return self._join(self.concatenate(parts[:middle]), self.concatenate(parts[middle:]))
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of plain ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
+        """The text of some ids. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         known = ids[(ids >= 0) & (ids < len(self._spellings))]
         return b"".join(self._spellings[known].tolist()).decode(errors="replace")
 
@@ -80,7 +70,7 @@ class ByteBpe:
         """Encode a window around the seam again, doubling it until it ends in the tokens that each side has there.
 
         A token sequence is the encoding of its bytes exactly if each two neighbours are the encoding of theirs. With a
-        margin in which tokens and piece boundaries agree, all neighbours in the result come from one true encoding.
+        margin of agreement beyond the reach of the window's edges, all neighbours in the result come from a true one.
         """
         margin, reach = self._margin, 2 * self._margin
         while True:
@@ -90,8 +80,7 @@ class ByteBpe:
             while end < len(right) and self._continues_character(right[end]):
                 end += 1
             old = np.concatenate([left[start:], right[:end]])
-            new = self._encode_directly(self.decode(plain_ids(old))).copy()
-            new[:1] = plain_ids(new[:1]) | old[:1] & _OPENS_PIECE
+            new = self._encode_directly(self.decode(old))
             left_agrees = start == 0 or np.array_equal(new[:margin], old[:margin])
             right_agrees = end == len(right) or np.array_equal(new[-margin:], old[-margin:])
             if left_agrees and right_agrees:
@@ -99,63 +88,19 @@ class ByteBpe:
             reach *= 2
 
     def _continues_character(self, token: int) -> bool:
-        return self._spellings[plain_ids(token)][0] & 0xC0 == 0x80
+        return self._spellings[token][0] & 0xC0 == 0x80
 
     def _encode_directly(self, text: str) -> np.ndarray:
-        encoded = []
-        for place, part in enumerate(self._special.split(text)):
-            if place % 2:
-                encoded.append(_packed([self._special_ids[part]]))
-            else:
-                encoded += map(self._pieces.__getitem__, _PIECE.findall(part))
-        return np.frombuffer(b"".join(encoded), TOKEN)
-
-    def _merge(self, piece: str) -> bytes:
-        """Apply the merges to one piece, lowest rank first and from the left, in O(n log n)."""
-        tokens = [*map(self._byte_ids.__getitem__, piece.encode()), _MERGED_AWAY]
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        merge_of = self._merges.get
-        queue = [(merge, place) for place, merge in enumerate(map(merge_of, zip(tokens, tokens[1:]))) if merge]
-        heapq.heapify(queue)
-        while queue:
-            merge, place = heapq.heappop(queue)
-            partner = after[place]
-            if merge_of((tokens[place], tokens[partner])) is not merge:
-                continue
-            tokens[place], tokens[partner] = merge[1], _MERGED_AWAY
-            after[place] = following = after[partner]
-            before[following], preceding = place, before[place]
-            if on_left := merge_of((tokens[preceding], tokens[place])):
-                heapq.heappush(queue, (on_left, preceding))
-            if on_right := merge_of((tokens[place], tokens[following])):
-                heapq.heappush(queue, (on_right, place))
-        return _packed([token for token in tokens if token != _MERGED_AWAY])
-
-
-class _PieceCache(dict):
-    """The packed tokens of the short pieces met lately. It starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = self._encode(piece)
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = tokens
-        return tokens
-
-
-def _packed(piece: list[int]) -> bytes:
-    return struct.pack(f"<{len(piece)}i", piece[0] | _OPENS_PIECE, *piece[1:])
-
-
-def plain_ids(marked: np.ndarray) -> np.ndarray:
-    return marked & ~_OPENS_PIECE
+        return self._merger.encode_to_numpy(text, allowed_special="all").view(TOKEN)
+
+
+def halves(text: str, limit: int) -> list[str]:
+    """``text`` halved again and again, without regard to words, until no part is longer than ``limit``."""
+    middle = len(text) // 2
+    return [text] if len(text) <= limit else halves(text[:middle], limit) + halves(text[middle:], limit)
 
 
 @lru_cache(maxsize=2)
 def tokenizer_for(description: str) -> ByteBpe:
-    """One tokenizer per process, so that its cache outlasts a task."""
+    """One tokenizer per process rather than per task, because building it takes a while."""
     return ByteBpe(description)

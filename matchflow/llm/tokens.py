@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.byte_bpe import TOKEN, plain_ids, tokenizer_for
+from matchflow.llm.byte_bpe import TOKEN, halves, tokenizer_for
 from matchflow.llm.frames import text_or_empty, unused_name
 from matchflow.llm.tasks import per_text, prepare_workers
 from matchflow.storage.folders import Folder
@@ -35,8 +35,8 @@ class Tokenizer:
     def encode(self, docs: DataFrame, leaf_chars: int = 8_192, task_chars: int = 65_536) -> DataFrame:
         """Add ``token_ids``, exactly those of encoding each whole text in one go. No special token is added.
 
-        Texts are halved down to ``leaf_chars``. Only those above ``task_chars`` are shuffled, so that parts of that size
-        are encoded in parallel. A null text is empty and has no tokens. Every row is returned, whatever its id and
+        Texts are halved down to ``leaf_chars``. Only those above ``task_chars`` are shuffled, so that parts of that
+        size are encoded in parallel. A null text is empty and has no tokens. Every row is returned, whatever its id and
         however often it is repeated, and an empty table gives an empty one.
         """
         if min(leaf_chars, task_chars) < 1:
@@ -44,7 +44,7 @@ class Tokenizer:
         description = self._description
 
         def encode_whole(texts: list[str]) -> list[np.ndarray]:
-            return [plain_ids(tokenizer_for(description.value).encode(text, leaf_chars)) for text in texts]
+            return [tokenizer_for(description.value).encode(text, leaf_chars) for text in texts]
 
         is_long = F.length(text_or_empty()) > task_chars
         short = docs.where(~is_long).withColumn("token_ids", per_text(docs.sparkSession, encode_whole, "array<int>"))
@@ -68,11 +68,11 @@ class Tokenizer:
         def join_parts(documents: pa.Array) -> pa.Array:
             bpe = tokenizer_for(description.value)
             trees = ([np.frombuffer(part, TOKEN) for part in parts] for parts in documents.to_pylist())
-            return pa.array([plain_ids(bpe.concatenate(parts)) for parts in trees], pa.list_(pa.int32()))
+            return pa.array([bpe.concatenate(parts) for parts in trees], pa.list_(pa.int32()))
 
         # Made of the content, the key is the same when a task is run again.
         identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2("text", 256))
-        halved = per_text(docs.sparkSession, lambda texts: [_halves(t, task_chars) for t in texts], "array<string>")
+        halved = per_text(docs.sparkSession, lambda texts: [halves(t, task_chars) for t in texts], "array<string>")
         parts = docs.select(identity.alias("key"), F.posexplode(halved).alias("place", "text")).distinct()
         encoded = parts.select("key", "place", per_text(docs.sparkSession, encode_parts, "binary").alias("tokens"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
@@ -92,11 +92,6 @@ def packed_ids(token_ids: Column | str) -> Column:
     return F.arrow_udf(pack_ids, "binary")(token_ids)
 
 
-def _halves(text: str, limit: int) -> list[str]:
-    middle = len(text) // 2
-    return [text] if len(text) <= limit else _halves(text[:middle], limit) + _halves(text[middle:], limit)
-
-
 def _id_arrays(lists: pa.Array) -> list[np.ndarray]:
     ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
     return np.split(lists.flatten().fill_null(-1).to_numpy(), ends)[:-1]

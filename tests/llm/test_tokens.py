@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchflow.llm import queries
-from matchflow.llm.byte_bpe import ByteBpe, plain_ids
+from matchflow.llm.byte_bpe import ByteBpe
 from matchflow.llm.tokens import Tokenizer
 from tests.llm.corpora import ODD_ROWS, keeps_clashing_columns, stored_rows
 
@@ -36,14 +36,21 @@ def bpe(vocabulary) -> ByteBpe:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=30, max_size=150).map("".join), st.integers(1, 200))
 def test_joined_halves_equal_the_encoding_of_the_whole(bpe, library, text, leaf_chars):
-    ids = plain_ids(bpe.encode(text, leaf_chars))
+    ids = bpe.encode(text, leaf_chars)
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
     assert bpe.decode(ids) == text
 
 
 @pytest.mark.parametrize("text", ["a" * 20_001, "x" + "0" * 9_000, " " * 5_001 + "z", "\n" * 4_003, "語本" * 3_001])
 def test_windows_grow_as_far_as_an_unsplit_run_needs(bpe, library, text):
-    assert plain_ids(bpe.encode(text, 333)).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert bpe.encode(text, 333).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_every_token_and_every_character_is_encoded_as_the_library_does(bpe, library):
+    tokens = "\t".join(bpe.decode(np.array([number])) for number in range(library.get_vocab_size()))
+    characters = "".join(f"{chr(point)}'s" for point in range(0x3_4000) if not 0xD800 <= point < 0xE000)
+    for text in (tokens, characters, " " * 1_100_000 + "x"):
+        assert np.array_equal(bpe.encode(text, 2**20), library.encode(text, add_special_tokens=False).ids)
 
 
 def test_broken_ids_decode_as_the_library_decodes_them(bpe, library):
