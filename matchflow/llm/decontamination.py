@@ -6,7 +6,7 @@ shuffled for this: the benchmark is measured and broadcast, in several blocks if
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import Characters, RollingHash, character_table, find, owners_of, ranges, runs
-from matchflow.llm.frames import stored
+from matchflow.llm.frames import content_key, stored, unused_name
 from matchflow.llm.tasks import per_text
 from matchflow.llm.tiling import greedy_tiles
 
@@ -53,27 +53,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = T
         found = docs.select("doc_id", F.inline_outer(_matches_column(docs, index)))
         return found.where("coverage IS NOT NULL")
 
+    return _scan_per_block(matches, _blocks(benchmark, tiling), tiling)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item, whatever their ids."""
     blocks = _blocks(benchmark, tiling)
     if len(blocks) == 1:
-        return matches(_broadcast(blocks[0], tiling))
+        return docs.where(F.size(_matches_column(docs, _broadcast(blocks[0], tiling))) == 0)
+    key = unused_name("key")
+
+    def contaminated(index: Broadcast) -> DataFrame:
+        return docs.where(F.size(_matches_column(docs, index)) > 0).select(content_key().alias(key))
+
+    return docs.join(_scan_per_block(contaminated, blocks, tiling), content_key() == F.col(key), "left_anti")
+
+
+def _scan_per_block(scan: Callable[[Broadcast], DataFrame], blocks: list[DataFrame], tiling: Tiling) -> DataFrame:
+    """What ``scan`` finds with each block's index. Only one block is on the executors at a time."""
+    if len(blocks) == 1:
+        return scan(_broadcast(blocks[0], tiling))
     results = []
     for block in blocks:
         index = _broadcast(block, tiling)
-        results.append(stored(matches(index)))
+        results.append(stored(scan(index)))
         index.destroy()
     return reduce(DataFrame.union, results)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item, whatever their ids."""
-    *earlier, last = _blocks(benchmark, tiling)
-    for block in earlier:
-        index = _broadcast(block, tiling)
-        docs = stored(docs.where(F.size(_matches_column(docs, index)) == 0))
-        index.destroy()
-    return docs.where(F.size(_matches_column(docs, _broadcast(last, tiling))) == 0)
-
-
 def _blocks(benchmark: DataFrame, tiling: Tiling) -> list[DataFrame]:
     items = benchmark.where("text != ''").select(F.col("item_id").cast("long"), "text")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 1

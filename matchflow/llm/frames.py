@@ -34,6 +34,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def content_key() -> Column:
+    """Equal only for rows with the same id and text. Unlike a row number, it is the same when a task is run again."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2("text", 256))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``columns``, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("uniform"), *columns), 11) / float(2**53)
