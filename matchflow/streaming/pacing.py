@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from matchflow.sources.topics import Topic
 from matchflow.storage.carryover import Carryover
 from matchflow.storage.sinks import Batch
-from matchflow.storage.workspace import work_folder
 from matchflow.streaming.job import StreamJob, trigger_every
 
 log = logging.getLogger(__name__)
@@ -54,7 +53,7 @@ class RateLimited:
         ticks = self.job.checkpoint.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         writer = ticks.writeStream.trigger(**trigger_every(interval)).foreachBatch(take_batches)
         with self.job.settings():
-            return writer.start(checkpointLocation=work_folder(ticks.sparkSession, "timer").path)
+            return writer.start(checkpointLocation=(self.job.checkpoint / "timer").path)
 
     def drain(self) -> None:
         """Process all waiting messages and return."""
