@@ -7,9 +7,9 @@ from itertools import pairwise
 import numpy as np
 import tiktoken
 
-# How byte-level tokenizers cut text into the pieces within which bytes are merged. Taking white space 1024 characters
-# at a time matches the same pieces, and keeps a run of millions from overflowing the matcher's stack.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024})*\s+(?!\S)|\s+"
+# How byte-level tokenizers cut text into the pieces within which bytes are merged. Two additions change no match: the
+# atomic group is faster, and white space is taken in blocks so that a run of millions cannot overflow the stack.
+_PIECE = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{1024})*\s+(?!\S)|\s+"
 
 TOKEN = np.dtype(np.int32)
 
@@ -39,7 +39,7 @@ class ByteBpe:
     def __init__(self, description: str):
         spec = json.loads(description)
         _require_plain_byte_level(spec)
-        alphabet = _byte_alphabet()
+        self._description, alphabet = description, _byte_alphabet()
         ranks = {bytes(map(alphabet.get, token)): number for token, number in spec["model"]["vocab"].items()}
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._merger = tiktoken.Encoding("byte-level", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
@@ -50,6 +50,9 @@ class ByteBpe:
         spellings |= {number: token.encode() for token, number in special.items()}
         self._spellings = np.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], object)
 
+    def __reduce__(self) -> tuple:
+        return tokenizer_for, (self._description,)
+
     def encode(self, text: str, leaf_chars: int) -> np.ndarray:
         """The ids of ``text``: its halves are encoded on their own, down to ``leaf_chars``, and then joined."""
         return self.concatenate([self._encode_directly(leaf) for leaf in halves(text, leaf_chars)])
@@ -102,5 +105,5 @@ def halves(text: str, limit: int) -> list[str]:
 
 @lru_cache(maxsize=2)
 def tokenizer_for(description: str) -> ByteBpe:
-    """One tokenizer per process rather than per task, because building it takes a while."""
+    """One tokenizer per process, however often it is sent there, because building it takes a while."""
     return ByteBpe(description)

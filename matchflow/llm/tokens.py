@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +27,8 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         description = Folder(spark, path or default_tokenizer_path()).read_text()
-        tokenizer_for(description)
         prepare_workers(spark)
-        self._description: Broadcast[str] = spark.sparkContext.broadcast(description)
+        self._bpe = spark.sparkContext.broadcast(tokenizer_for(description))
 
     def encode(self, docs: DataFrame, leaf_chars: int = 8_192, task_chars: int = 65_536) -> DataFrame:
         """Add ``token_ids``, exactly those of encoding each whole text in one go. No special token is added.
@@ -41,10 +39,10 @@ class Tokenizer:
         """
         if min(leaf_chars, task_chars) < 1:
             raise ValueError("a part has at least one character")
-        description = self._description
+        bpe = self._bpe
 
         def encode_whole(texts: list[str]) -> list[np.ndarray]:
-            return [tokenizer_for(description.value).encode(text, leaf_chars) for text in texts]
+            return [bpe.value.encode(text, leaf_chars) for text in texts]
 
         is_long = F.length(text_or_empty()) > task_chars
         short = docs.where(~is_long).withColumn("token_ids", per_text(docs.sparkSession, encode_whole, "array<int>"))
@@ -52,23 +50,22 @@ class Tokenizer:
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of each array of ids, special tokens included. Null gives an empty text."""
-        description = self._description
+        bpe = self._bpe
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            return pa.array(map(tokenizer_for(description.value).decode, _id_arrays(lists)), pa.string())
+            return pa.array(map(bpe.value.decode, _id_arrays(lists)), pa.string())
 
         return F.arrow_udf(decode_ids, "string")(token_ids)
 
     def _encode_in_parallel(self, docs: DataFrame, leaf_chars: int, task_chars: int) -> DataFrame:
-        description = self._description
+        bpe = self._bpe
 
         def encode_parts(texts: list[str]) -> list[bytes]:
-            return [tokenizer_for(description.value).encode(text, leaf_chars).tobytes() for text in texts]
+            return [bpe.value.encode(text, leaf_chars).tobytes() for text in texts]
 
         def join_parts(documents: pa.Array) -> pa.Array:
-            bpe = tokenizer_for(description.value)
             trees = ([np.frombuffer(part, TOKEN) for part in parts] for parts in documents.to_pylist())
-            return pa.array([bpe.concatenate(parts) for parts in trees], pa.list_(pa.int32()))
+            return pa.array([bpe.value.concatenate(parts) for parts in trees], pa.list_(pa.int32()))
 
         # Made of the content, the key is the same when a task is run again.
         identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2("text", 256))
