@@ -83,7 +83,8 @@ _AMBIGUOUS: list[tuple[str, _Maker]] = [
     ("birthdate", _date),
 ]
 _HARMLESS: list[_Maker] = [
-    lambda make: make.digits("978-#-###-#####-#", "97###########", "1#########", "19##-20##", "#.#######"),
+    lambda make: make.digits("978-#-###-#####-#", "97###########", "1#########", "19##-20##"),
+    lambda make: make.digits("#.#######", "###.#######", "(###.#######)", "##.##########", "#######.##"),
     lambda make: make.digits("# ### ### ###", "## ## ## ## ## ##", "####-######", "#######", "##.##.####"),
     lambda make: make.digits("1#:3#:0#", "0#:1#:2#:##", "#:##:##", "9##.#.###.##", "#.##.9##.#"),
     lambda make: _iban(make, valid=False),

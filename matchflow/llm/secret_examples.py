@@ -56,6 +56,14 @@ def _placeholder(make: Inventor) -> str:
     return make.choice((f"${{{name}}}", f"<your {name.lower()}>", f"os.getenv({name})", "None", "null", "********"))
 
 
+def _code_name(make: Inventor) -> str:
+    """A name from source code, such as a variable, a class, a call or a type."""
+    words = [make.name()[: make.randint(3, 8)] for _ in range(make.randint(1, 4))]
+    words[0] += make.choice(("", "", "", "8", "64", "4j"))
+    styles = "_".join(words), "_".join(words).upper(), ".".join(words), "-".join(words).title()
+    return make.choice((*styles, "".join(map(str.title, words)))) + make.choice(("", "", "", "()", "[str]"))
+
+
 def _assignment(make: Inventor, names: tuple[str, ...]) -> str:
     return make.choice(_ASSIGNMENTS).format(make.choice((str.lower, str.upper))(make.choice(names)))
 
@@ -95,8 +103,10 @@ def _look_alike(make: Inventor) -> tuple[str, str]:
             (f"{make.choice(_SECRET_NAMES)} {make.choice(('', 'is '))}§", make.prose(3)),
             ("§", make.digits("################", "###.##.###.#", "+# (###) ###-####", f"{make.name()}.##@mail#.org")),
             _armoured(make, make.choice(("PUBLIC KEY", "CERTIFICATE"))),
+            (make.choice(("§", _assignment(make, ("key", f"{make.name()}_key", _code_name(make))))), _code_name(make)),
+            ("§", make.choice("_-=*#.~\n") * make.randint(3, 30)),
         ),
-        weights=(4, 2, 2, 3, 2, 2, 1),
+        weights=(4, 2, 2, 3, 2, 2, 1, 4, 1),
     )[0]
 
 
