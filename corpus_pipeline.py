@@ -1,6 +1,10 @@
 """From raw documents to training tokens: identify, deduplicate, decontaminate, redact and encode.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``, and any others
+unchanged. Texts of any length are judged whole, and no rows give no rows.
+
+Null, empty and letterless texts go in the first stage. Rows that repeat an id are reduced to one in the second, and
+rows without an id stay. The later stages treat each row by itself, and a null text as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +17,8 @@ from matchflow.llm.tokens import Tokenizer
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in none of the languages that the corpus has labels for."""
-    return language.keep_identified(docs, language.learn_languages(docs))
+    """Drop the documents whose text is not mostly in one of the languages that the corpus has labels for."""
+    return language.keep_identified(docs, language.learn_languages(docs), min_score=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm.byte_bpe import TOKEN, halves, tokenizer_for
-from matchflow.llm.frames import text_or_empty, unused_name
+from matchflow.llm.frames import content_key, text_or_empty, unused_name
 from matchflow.llm.tasks import per_text, prepare_workers
 from matchflow.storage.folders import Folder
 
@@ -67,16 +67,14 @@ class Tokenizer:
             trees = ([np.frombuffer(part, TOKEN) for part in parts] for parts in documents.to_pylist())
             return pa.array([bpe.value.concatenate(parts) for parts in trees], pa.list_(pa.int32()))
 
-        # Made of the content, the key is the same when a task is run again.
-        identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2("text", 256))
         halved = per_text(docs.sparkSession, lambda texts: [halves(t, task_chars) for t in texts], "array<string>")
-        parts = docs.select(identity.alias("key"), F.posexplode(halved).alias("place", "text")).distinct()
+        parts = docs.select(content_key().alias("key"), F.posexplode(halved).alias("place", "text")).distinct()
         encoded = parts.select("key", "place", per_text(docs.sparkSession, encode_parts, "binary").alias("tokens"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
         gathered = encoded.repartition("key").groupBy("key").agg(in_order)
 
         key, tokens = unused_name("key"), unused_name("tokens")
-        joined = docs.join(gathered.toDF(key, tokens).hint("merge"), identity == F.col(key))
+        joined = docs.join(gathered.toDF(key, tokens).hint("merge"), content_key() == F.col(key))
         return joined.withColumn("token_ids", F.arrow_udf(join_parts, "array<int>")(tokens)).drop(key, tokens)
 
 
