@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.frames import stored, text_or_empty, uniform, unused_name
 
-# Bounds on the number of ranges aimed for. They bound the sample and all else that is collected.
+# How many ranges are aimed for. The maximum bounds the sample and all else that is collected.
 _RANGES_PER_SHARD = 128
-_MAX_RANGES = 32_768
+_RANGE_BYTES = 256 * 1024 * 1024
+_MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 8
 _PIECES_AT_BOUNDARY = 32
 # So many equal texts are never too many rows for one task.
@@ -93,7 +94,8 @@ def _choose_ranges(keys: DataFrame, shards: int, tolerance: float, max_group_sha
     ranges = _weigh(keys, [])
     if not ranges:
         return []
-    (whole,), count = ranges, min(shards * _RANGES_PER_SHARD, _MAX_RANGES)
+    (whole,) = ranges
+    count = min(max(shards * _RANGES_PER_SHARD, whole.bytes // _RANGE_BYTES), _MAX_RANGES)
     shard_bytes = whole.bytes / shards
     limits = _Limits(
         shard_bytes,
