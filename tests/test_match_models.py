@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchflow.functions.play import SIDES
 from matchflow.models import match
 from matchflow.models.forest import train
 from matchflow.models.match import FORECAST, MATCH_MODEL, OUTCOMES
-from matchflow.models.online import OnlineModel
+from matchflow.models.online import OnlineModel, summed_moments, with_forecast
 from matchflow.models.scaling import Scaling, scaled_values
 from matchflow.models.store import ModelNotFound, ModelStore
 from matchflow.operators.features import MATCH_FEATURES
@@ -171,17 +172,24 @@ def test_calibration_sums_up_the_forecasts_of_a_model_that_never_saw_them(spark,
 
 
 def test_the_online_model_starts_at_even_odds_and_learns_batch_by_batch(spark, examples):
-    decided = records(examples.where("label IS NOT NULL").orderBy("match_id"))
+    # In this league every first-half shot is a goal, and the second half changes nothing.
+    goals = (f"{side}_shots AS {side}_goals" for side in SIDES)
+    events = (f"{side}_shots + {side}_passes AS {side}_event_count" for side in SIDES)
+    matches = examples.selectExpr("*", "home_shots - away_shots AS margin", *goals, *events)
+    decided = records(matches.where("label IS NOT NULL").orderBy("match_id"))
     random.Random(1).shuffle(decided)
-    held_out, *batches = (frame(spark, examples.schema, decided[start::5]) for start in range(5))
+    held_out, *batches = (frame(spark, matches.schema, decided[start::5]) for start in range(5))
 
-    model = OnlineModel.untrained()
-    assert model.predict(held_out).first().p_draw == pytest.approx(1 / 3)
-    assert model.learn(held_out.limit(0)) == model
+    def scored_by(model: OnlineModel) -> list[dict]:
+        weights, spread, _ = model.parameters()
+        return records(with_forecast(held_out.withColumns({"weights": F.lit(weights), "spread": F.lit(spread)})))
+
+    model = OnlineModel()
+    assert all(row["p_home_win"] == pytest.approx(row["p_away_win"]) for row in scored_by(model))
     for batch in batches:
-        model = OnlineModel.from_json(model.learn(batch).to_json())
+        model = model.learn(batch.select(summed_moments()).first()[0])
 
-    scored = records(model.predict(held_out))
+    scored = scored_by(model)
     assert_sound_forecasts(scored)
     assert model.matches_learned == len(decided) - len(scored)
     assert share_correct(scored) >= 0.9
