@@ -20,6 +20,7 @@ _BREAKS = (r"[.!?]\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
 _SPELLINGS = {"licence": "license", "&": " and "}
 _COPYRIGHT_LINE = r"\A[^\p{L}\p{N}]*+(?:[^\n]{0,40}license\W*\n)?\W*+copyright [^\n]*+\n"
 _ROUNDING = 1e-9
+_LISTED_PROBES = 20_000
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8) -> DataFrame:
@@ -34,11 +35,12 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
         raise ValueError("the coefficient lies above 0 and at most at 1")
     probes = _probes(template_table(docs.sparkSession) if templates is None else templates, min_dice)
 
-    folded = docs.select("doc_id", _fold(F.col("text")).alias("text"))
+    folded = docs.select("doc_id", _fold(F.col("text")).alias("text")).where(_may_hold(probes))
     pieces = F.concat(*(F.split("text", pattern) for pattern in _BREAKS), F.array("text"))
     passages = _with_bigrams(folded.select("doc_id", F.explode(F.array_distinct(pieces)).alias("passage")))
     size = F.size("bigrams")
-    candidates = passages.withColumn("probe", F.explode_outer("bigrams")).join(probes, "probe")
+    index = F.broadcast(probes) if fits_broadcast(probes) else probes
+    candidates = passages.withColumn("probe", F.explode_outer("bigrams")).join(index, "probe")
     dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + F.size("template_bigrams"))
     scored = candidates.withColumn("dice", F.when(size.between(F.col("fewest"), F.col("most")), dice))
     matches = scored.where(F.col("dice") >= min_dice).select("doc_id", "license", "dice", "passage").distinct()
@@ -53,9 +55,9 @@ def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
     size, ratio = F.size("bigrams"), min_dice / (2 - min_dice)
     fewest, most = F.ceil(size * ratio - _ROUNDING).cast("int"), F.floor(size / ratio + _ROUNDING)
     # Long words are rare, so few passages hit a probe by chance.
-    by_length = _pairs(lambda *words: F.struct(F.length(F.concat(*words)), F.xxhash64(*words).alias("hash")))
+    by_length = _pairs("words", lambda *words: F.struct(F.length(F.concat(*words)), F.xxhash64(*words).alias("hash")))
     longest_first = F.sort_array(by_length, asc=False)
-    probes = stored(
+    return stored(
         _with_bigrams(named).select(
             F.explode(F.slice(F.array_distinct(longest_first["hash"]), 1, size - fewest + 1)).alias("probe"),
             "license",
@@ -64,7 +66,19 @@ def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
             most.alias("most"),
         )
     )
-    return F.broadcast(probes) if fits_broadcast(probes) else probes
+
+
+def _may_hold(probes: DataFrame) -> Column:
+    """False for a ``text`` without any probe, which so is never cut into passages. With very many probes, true."""
+    wanted = [row.probe for row in probes.select("probe").distinct().take(_LISTED_PROBES + 1)]
+    if len(wanted) > _LISTED_PROBES:
+        return F.lit(True)
+
+    def is_probe(*words: Column) -> Column:
+        return F.xxhash64(*words).isin(wanted)
+
+    # Bound to a lambda's argument, the words are split only once.
+    return F.exists(F.array(_words(F.col("text"))), lambda words: F.array_contains(_pairs(words, is_probe), True))
 
 
 def _fold(text: Column) -> Column:
@@ -74,15 +88,19 @@ def _fold(text: Column) -> Column:
     return text
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the ``words`` of each ``passage`` and the hashes of its different ``bigrams``."""
-    words = F.array_remove(F.split(F.regexp_replace("passage", _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+"), "")
-    return passages.withColumn("words", words).withColumn("bigrams", F.array_distinct(_pairs(F.xxhash64)))
+    split = passages.withColumn("words", _words(F.regexp_replace("passage", _COPYRIGHT_LINE, "")))
+    return split.withColumn("bigrams", F.array_distinct(_pairs("words", F.xxhash64)))
 
 
-def _pairs(combine: Callable[[Column, Column], Column]) -> Column:
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    return F.zip_with(F.slice("words", 1, count), F.slice("words", 2, count), lambda one, other: combine(one, other))
+def _pairs(words: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, other: combine(one, other))
 
 
 def _best(matches: DataFrame, keys: list[str], tie_breaker: str) -> DataFrame:
