@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.llm.frames import uniform
+
 HEX = "0123456789abcdef"
 ALPHANUMERIC = string.ascii_letters + string.digits
 
@@ -35,7 +37,9 @@ def sample_excerpts(docs: DataFrame, count: int) -> list[str]:
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS))
-    excerpts = docs.where("text != ''").select(draw.alias("draw"), excerpt.alias("excerpt"))
+    # Thinning first keeps every task from sending ``count`` excerpts of its own.
+    thinned = docs.where("text != ''").where(uniform("doc_id", "text") * docs.count() < 2 * count)
+    excerpts = thinned.select(draw.alias("draw"), excerpt.alias("excerpt"))
     return [row.excerpt for row in excerpts.orderBy("draw").take(count)]
 
 
