@@ -10,8 +10,6 @@ from operator import iadd
 
 import numpy as np
 
-from matchflow.llm.arrays import runs
-
 OUTSIDE, BEGIN, INSIDE = range(3)
 _TAGS = 3
 
@@ -65,23 +63,26 @@ class ChainCrf:
         gain_out = (self.transitions - self.transitions[[OUTSIDE]]).max(axis=1)
         best_case = scores + (gain_in + gain_out)
         in_doubt = np.maximum(best_case[:, BEGIN], best_case[:, INSIDE]) >= scores[:, OUTSIDE]
+        doubtful = np.flatnonzero(in_doubt)
+        opens_stretch = (np.diff(doubtful, prepend=-2) > 1) | np.isin(doubtful, offsets)
         tags = np.full(len(scores), OUTSIDE, np.int8)
-        for start, end in zip(*runs(in_doubt)):
-            cuts = [start, *offsets[np.searchsorted(offsets, start, side="right") : np.searchsorted(offsets, end)], end]
-            for first, last in zip(cuts, cuts[1:]):
-                tags[first:last] = self._viterbi(scores[first:last])
+        tags[doubtful] = self._viterbi(scores[doubtful], np.flatnonzero(opens_stretch))
         return tags
 
-    def _viterbi(self, scores: np.ndarray) -> list[int]:
-        arriving, came_from = self.transitions[OUTSIDE], []
-        for of_token in scores:
-            paths = (arriving + of_token)[:, None] + self.transitions
-            arriving = paths.max(axis=0)
-            came_from.append(paths.argmax(axis=0))
-        path = [OUTSIDE]
-        for step in reversed(came_from):
-            path.append(step[path[-1]])
-        return path[:0:-1]
+    def _viterbi(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The best paths through stretches laid end to end. All advance together, the longest in front."""
+        lengths = np.diff(starts, append=len(scores))
+        starts = starts[np.argsort(-lengths)]
+        running = list(enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1]))
+        arriving, came_from = np.tile(self.transitions[OUTSIDE], (len(starts), 1)), np.empty(scores.shape, np.int8)
+        for step, count in running:
+            paths = (arriving[:count] + scores[starts[:count] + step])[:, :, None] + self.transitions
+            arriving[:count], came_from[starts[:count] + step] = paths.max(axis=1), paths.argmax(axis=1)
+        tags, following = np.empty(len(scores), np.int8), np.full(len(starts), OUTSIDE)
+        for step, count in reversed(running):
+            tokens = starts[:count] + step
+            tags[tokens] = following[:count] = came_from[tokens, following[:count]]
+        return tags
 
     def _gradients(self, features: np.ndarray, tags: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts, by forward-backward. ``present[step, sequence]`` lays out the tokens."""
