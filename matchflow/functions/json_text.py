@@ -46,13 +46,17 @@ class Frame:
 
     def value(self, parsed: Column) -> Column:
         """The parsed value; null unless the text was exactly one complete value of the expected kind."""
-        items = parsed[_SEAL]
-        value, seal = F.get(items, 0), F.get(items, 1)
+        seal = F.get(parsed[_SEAL], 1)
         if isinstance(self._kind, StructType):
-            value, seal = value.dropFields(_SEAL), seal[_SEAL]
+            seal = seal[_SEAL]
         elif isinstance(self._kind, ArrayType):
             seal = F.get(seal, 0)
-        return F.when(seal == _SEAL, value)
+        return F.when(seal == _SEAL, F.get(parsed[_SEAL], 0))
+
+    @staticmethod
+    def own_fields(value: Column) -> Column:
+        """An object's :meth:`value` without the empty field that it has for the seal."""
+        return value.dropFields(_SEAL)
 
     @staticmethod
     def has_flaw(parsed: Column) -> Column:

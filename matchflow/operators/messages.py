@@ -28,7 +28,7 @@ def parse_events(messages: DataFrame, schema: StructType = EVENT, mapping: Field
     return (
         messages.withColumn("framed", evaluated_once(frame.parse("value")))
         .withColumn("event", evaluated_once(F.when(is_sound, frame.value(framed))))
-        .withColumn("fields", mapping.event(event, schema))
+        .withColumn("fields", mapping.event(frame.own_fields(event), schema))
         .select(
             *messages.columns,
             "fields.*",

@@ -29,5 +29,8 @@ FILTER_KEYS = Limit("spark.matchflow.filterKeys", 500)
 # A network with more links than this is iterated with joins instead of inside one task.
 TASK_GRAPH_LINKS = Limit("spark.matchflow.taskGraphLinks", 250_000)
 
+# A micro-batch with more messages than this is numbered by a sort across the cluster instead of inside one task.
+TASK_BATCH_ROWS = Limit("spark.matchflow.taskBatchRows", 100_000)
+
 # The most connections over which a database table is written or read.
 DATABASE_CONNECTIONS = Limit("spark.matchflow.database.connections", 8)

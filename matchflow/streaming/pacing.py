@@ -63,16 +63,23 @@ class RateLimited:
 
     def _plan(self, number: int) -> bool:
         """Record the offsets of batch ``number``, unless no message is waiting."""
-        latest = {partition: tuple(offsets) for partition, offsets in self._log.note(number - 1).get("latest", [])}
-        messages = self._topic.read()
-        # Offsets have gaps, so messages must be counted. Looking twice as far as last time nearly always finds enough.
-        reach = {n: (end + 1, end + 2 * max(end - start, self._per_partition)) for n, (start, end) in latest.items()}
+        before, messages = self._log.note(number - 1), self._topic.read()
+        latest = {partition: tuple(offsets) for partition, offsets in before.get("latest", [])}
+        beyond = {partition: (last + 1, _LAST_OFFSET) for partition, (_, last) in latest.items()}
+        # Offsets have gaps, so messages must be counted. In a backlog, twice the last batch's span nearly always does.
+        nearby = {
+            partition: (last + 1, last + 2 * (last - first + 1))
+            for partition, (first, last) in latest.items()
+            if partition in before["full"]
+        }
         is_new_partition = ~F.col("topic_partition").isin(list(latest))
-        ranges, full = self._first_messages(messages.where(_within(reach) | is_new_partition))
-        if short := {n: (last + 1, _LAST_OFFSET) for n, (_, last) in latest.items() if n not in full}:
-            ranges |= self._first_messages(messages.where(_within(short)))[0]
+        ranges, full = self._first_messages(messages.where(_within(beyond | nearby) | is_new_partition))
+        if short := {partition: beyond[partition] for partition in nearby if partition not in full}:
+            further, further_full = self._first_messages(messages.where(_within(short)))
+            ranges, full = ranges | further, full | further_full
         if ranges:
-            self._log.leave(number, {"taken": list(ranges.items()), "latest": list((latest | ranges).items())})
+            positions = {"taken": list(ranges.items()), "latest": list((latest | ranges).items()), "full": list(full)}
+            self._log.leave(number, positions)
         return bool(ranges)
 
     def _first_messages(self, messages: DataFrame) -> tuple[_Ranges, set[int]]:

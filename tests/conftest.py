@@ -19,6 +19,8 @@ TIGHT_LIMITS = {
     settings.BROADCAST_BYTES.key: "32",
     settings.FILTER_KEYS.key: "1",
     settings.TASK_GRAPH_LINKS.key: "20",
+    settings.TASK_BATCH_ROWS.key: "7",
+    settings.DATABASE_CONNECTIONS.key: "2",
 }
 
 
