@@ -48,10 +48,11 @@ class FirstSightings(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            # Spark saves the state only if all of the batch is computed, which a join with an empty side would skip.
-            rows.count()
-            earliest = first_copies(rows.where("is_new IS NULL").drop("is_new"))
-            self.take(earliest.join(rows.where("is_new").select("id"), "id", "left_semi"), batch)
+            new_ids = rows.where("is_new").select("id")
+            # Unlike a test for emptiness, counting computes all of the batch, without which Spark saves no state.
+            if new_ids.count():
+                earliest = first_copies(rows.where("is_new IS NULL").drop("is_new"))
+                self.take(earliest.join(new_ids, "id", "left_semi"), batch)
 
 
 class UniqueEvents(FirstSightings):
