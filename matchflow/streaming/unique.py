@@ -38,11 +38,11 @@ class FirstSightings(StreamJob):
         """Store the events that are new in one batch."""
 
     def sightings(self, messages: DataFrame) -> DataFrame:
-        """A stream of each ``id`` that is met, with the time of its batch."""
-        return self.decode(messages, "id").select("id", F.current_timestamp().alias("batch_time"))
+        """A stream of each ``id`` that is met, with the time of its batch; 0 stands for any time before the stream."""
+        return self.decode(messages, "id").select("id", F.unix_micros(F.current_timestamp()).alias("batch_time"))
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        is_new = F.min("batch_time") == F.max("batch_time")
+        is_new = F.expr("min(batch_time) = max(batch_time) AND min(batch_time) > 0")
         ids = self.sightings(messages).where("id IS NOT NULL").groupBy("id").agg(is_new.alias("is_new"))
         return self.decode(messages, *self.fields).unionByName(ids.where("is_new"), allowMissingColumns=True)
 
@@ -88,9 +88,8 @@ class NewEventIngest(FirstSightings):
         self._stored_ids.commit(str(foreign_batches), lambda ids: ids.write_parquet(self.history.read().select("id")))
 
     def sightings(self, messages: DataFrame) -> DataFrame:
-        """A stored id counts as met at the dawn of time, so no message is the first with it."""
         reader = messages.sparkSession.readStream.schema("id string").option("recursiveFileLookup", True)
-        stored = reader.parquet(self._stored_ids.path).withColumn("batch_time", F.timestamp_seconds(F.lit(0)))
+        stored = reader.parquet(self._stored_ids.path).withColumn("batch_time", F.lit(0))
         return super().sightings(messages).union(stored)
 
     def take(self, events: DataFrame, batch: Batch) -> None:
