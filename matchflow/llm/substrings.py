@@ -6,7 +6,8 @@ Consecutive windows with one anchor form a *passage*, which goes to the anchor's
 anchor too. Hashes only route passages; the index compares the words themselves, so the result is exact.
 
 An anchor with very many passages is salted over several shards. What is still unmatched there is searched once more,
-with each window as its own anchor. By then only one document per salt is left of any crowd of copies.
+with each window as its own anchor. Such an anchor has next to no different wordings, so every salt can be given the
+first copy of each, and the second search leaves nothing open.
 """
 
 from collections.abc import Iterable, Iterator
@@ -49,13 +50,13 @@ def remove_repeats(
     identity = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
     texts = docs.where("doc_id IS NOT NULL").select(*identity, F.lit(0).cast("long").alias("start"), "text")
 
-    # With the square root, neither a salt's passages nor the salts of one window grow in step with the corpus.
-    salts = F.ceil(F.count("*") / F.greatest(F.lit(crowd), F.sqrt(F.count("*"))))
-    first = stored(_search(texts, window, max(window // 3, 1), salts, shard_bytes))
+    passages = _shared_passages(texts, window, max(window // 3, 1), crowd)
+    first = stored(_search(passages, F.col("salts") > 1, window, shard_bytes))
     left = first.where("unmatched IS NOT NULL").select("doc_id", "version", "start", F.col("unmatched").alias("text"))
     repeats = first.where("unmatched IS NULL")
     if not left.isEmpty():
-        repeats = repeats.union(stored(_search(left, window, window, F.lit(1), shard_bytes)))
+        windows = _with_firsts_in_every_salt(stored(_shared_passages(left, window, window, crowd)))
+        repeats = repeats.union(stored(_search(windows, F.lit(False), window, shard_bytes)))
 
     key, found = unused_name("key"), unused_name("repeats")
     by_text = repeats.groupBy(F.struct("doc_id", "version").alias(key)).agg(
@@ -65,8 +66,10 @@ def remove_repeats(
     return with_fields(marked, F.arrow_udf(_remove, _REMOVAL)("text", found)).drop(key, found)
 
 
-def _search(pieces: DataFrame, window: int, anchor_words: int, salts: Column, shard_bytes: int) -> DataFrame:
-    """The repeated stretches of ``pieces``, and the text of those that salted shards left ``unmatched``."""
+def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
+    """The passages of ``pieces`` whose anchor several documents have, each with its ``salt`` among the ``salts``."""
+    # With the square root, neither a salt's passages nor the salts of one window grow in step with the corpus.
+    salts = F.ceil(F.count("*") / F.greatest(F.lit(crowd), F.sqrt(F.count("*"))))
     listed = per_text(pieces.sparkSession, partial(_list_anchors, window, anchor_words), "array<long>")
     anchors = stored(pieces.select("doc_id", "start", listed.alias("anchors"))).select(
         "doc_id", "start", F.explode("anchors").alias("anchor")
@@ -83,10 +86,21 @@ def _search(pieces: DataFrame, window: int, anchor_words: int, salts: Column, sh
         .agg(F.collect_set(F.struct("anchor", "salts")).alias("wanted"))
     )
     passages = pieces.join(wanted, ["doc_id", "start"]).mapInArrow(partial(_cut, window, anchor_words), _PASSAGE)
-    route = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("salts")))
-    routed = passages.select(
-        "doc_id", "version", "start", "text", route.alias("route"), (F.col("salts") > 1).alias("is_salted")
-    )
+    return passages.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.col("salts")))
+
+
+def _with_firsts_in_every_salt(passages: DataFrame) -> DataFrame:
+    """Add the earliest passage of each wording to all salts of its anchor, so that none misses a match in another."""
+    earliest = F.min(F.struct("doc_id", "version", "start")).alias("earliest")
+    firsts = passages.where("salts > 1").groupBy("text", "anchor", "salts").agg(earliest)
+    copies = firsts.selectExpr("earliest.*", "text", "anchor", "salts", "explode(sequence(0L, salts - 1)) AS salt")
+    return passages.unionByName(copies)
+
+
+def _search(passages: DataFrame, is_partial: Column, window: int, shard_bytes: int) -> DataFrame:
+    """The repeated stretches of ``passages``; and where a salt's view ``is_partial``, the text left ``unmatched``."""
+    route = F.xxhash64("anchor", "salt").alias("route")
+    routed = passages.select("doc_id", "version", "start", "text", route, is_partial.alias("is_partial"))
     return map_shards(routed, "route", partial(_search_shard, window), _STRETCH, shard_bytes)
 
 
@@ -155,7 +169,7 @@ def _search_shard(window: int, shard: pa.RecordBatch) -> pa.RecordBatch:
     statistics, offsets = _matching_statistics(shard)
     rows = owners_of(offsets)
     starts_window = np.arange(len(rows)) + window <= offsets[rows + 1]
-    is_salted = shard["is_salted"].to_numpy(zero_copy_only=False)
+    is_partial = shard["is_partial"].to_numpy(zero_copy_only=False)
 
     def stretches(chosen: np.ndarray, with_text: bool) -> pa.RecordBatch:
         """The words under each run of ``chosen`` windows."""
@@ -173,7 +187,8 @@ def _search_shard(window: int, shard: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": passages["doc_id"], "version": passages["version"], **found})
 
     repeated = statistics >= window
-    return pa.concat_batches([stretches(repeated, False), stretches(starts_window & ~repeated & is_salted[rows], True)])
+    undecided = starts_window & ~repeated & is_partial[rows]
+    return pa.concat_batches([stretches(repeated, False), stretches(undecided, True)])
 
 
 def _matching_statistics(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

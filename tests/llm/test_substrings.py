@@ -79,6 +79,14 @@ def test_salted_and_tiny_shards_lose_no_repeat(spark, window, vocabulary, crowd)
     assert kept(cleaned) == kept_by_brute_force(rows, window)
 
 
+@pytest.mark.parametrize("refrain", ["tick ", "tick tock ", "one two three four five six seven "])
+def test_a_window_that_few_documents_repeat_very_often_stays_only_in_the_first(spark, refrain):
+    rows = [(n, f"{prose(n, 5)} {refrain * (12 + 40 * n)}{prose(n + 50, 5)}") for n in range(8)]
+    cleaned = kept(remove_repeats(documents(spark, rows), 10, crowd=2, shard_bytes=1))
+    assert cleaned == kept_by_brute_force(rows, 10)
+    assert [n_removed > 0 for _, _, n_removed, _ in cleaned] == [False] + [True] * 7
+
+
 def test_odd_rows(spark, no_docs):
     rows = [*ODD_ROWS, (20, prose(8, 40_000)), (21, prose(7, 80)), (None, prose(6, 80))]
     cleaned = remove_repeats(documents(spark, rows, clashing=True))
