@@ -22,6 +22,7 @@ from matchflow.llm import (
 )
 from matchflow.llm.frames import text_or_empty
 from matchflow.llm.substrings import remove_repeats
+from matchflow.llm.tables import read_documents, read_table
 from matchflow.llm.tokens import Tokenizer, packed_ids
 
 SHARDS = 8
@@ -30,19 +31,15 @@ QUERY_EVERY = 50
 QUANTIZATION_SCALE = 256
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the rule matches, and all spans with the model's."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _span_report(pii.find_personal_data(docs, pii.train_pii_model(docs)), pii_formats.RULE_KINDS)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the rule matches, and all spans with the tagger's."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return _span_report(credentials.find_secrets(docs, credentials.train_secret_tagger(docs)), credentials.RULE_KINDS)
 
 
@@ -72,7 +69,7 @@ NEAREST_VECTORS_SQL = """
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes. No ``grown_shard`` follows from that law."""
-    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
+    docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(text_or_empty()))
     return sharding.assign_shards(docs, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
@@ -81,7 +78,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by filters learned from three quarters of the labels; the rest is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     filters = language.learn_languages(docs.where("NOT held_out"))
     return language.identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -89,7 +86,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     tokenizer = Tokenizer(spark)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select("doc_id", *token_digests(tokenizer))
+    return tokenizer.encode(read_documents(spark, data_dir)).select("doc_id", *token_digests(tokenizer))
 
 
 def token_digests(tokenizer: Tokenizer) -> list[Column]:
@@ -103,7 +100,7 @@ def token_digests(tokenizer: Tokenizer) -> list[Column]:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest ``license`` with its ``dice``, null if it has none, and all its ``licenses``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = (
         licenses.find_licenses(docs)
         .groupBy("doc_id")
@@ -118,13 +115,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and the smallest id it reaches in steps of three bits."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the greatest ``coverage`` among them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     by_document = found.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
     report = docs.select("doc_id").join(by_document, "doc_id", "left").fillna(0, ["n_items", "coverage"])
@@ -133,7 +130,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in fifty that an earlier one has too, and a digest of the others."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeats(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
