@@ -5,7 +5,8 @@ import inspect
 from collections.abc import Sequence
 
 from matchflow.llm import queries
-from matchflow.session import build_session
+from matchflow.session import build_session, size_shuffles
+from matchflow.storage.folders import Folder
 
 JOBS = {
     name: function
@@ -22,7 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.add_argument("--data", required=True, help="folder with the input tables")
         options.add_argument("--output", required=True, help="new folder for the report, as Parquet")
     chosen = parser.parse_args(arguments)
-    JOBS[chosen.job](build_session(f"matchflow {chosen.job}"), chosen.data).write.parquet(chosen.output)
+    spark = build_session(f"matchflow {chosen.job}")
+    size_shuffles(spark, Folder(spark, chosen.data).size())
+    JOBS[chosen.job](spark, chosen.data).write.parquet(chosen.output)
 
 
 if __name__ == "__main__":
