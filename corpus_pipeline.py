@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from matchflow.llm import credentials, decontamination, language, simhash
 from matchflow.llm.frames import stored
-from matchflow.llm.queries import read_table, token_digests
+from matchflow.llm.queries import token_digests
+from matchflow.llm.tables import read_documents, read_table
 from matchflow.llm.tokens import Tokenizer
 
 
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Between them, the corpus is stored as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
