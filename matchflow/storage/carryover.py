@@ -1,6 +1,7 @@
 """What one micro-batch hands on to the next."""
 
 import json
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ _NOTE, _ROWS = "note.json", "rows"
 
 
 class Carryover:
-    """A short note per batch number, and optionally some rows. They are found by number, never by listing.
+    """A short note per batch number, and optionally some rows. A run keeps only its last two entries.
 
     A batch that is delivered again finds its predecessor's entry unchanged, and so comes to the same result.
     """
@@ -20,9 +21,9 @@ class Carryover:
         self.folder = folder
         self._written: set[int] = set()
 
-    def last_number(self) -> int:
-        """The number of the latest entry, -1 if there is none."""
-        return max(map(int, self.folder.names()), default=-1)
+    def last_number(self, before: float = math.inf) -> int:
+        """The greatest number of an entry below ``before``, -1 if there is none."""
+        return max((number for number in map(int, self.folder.names()) if number < before), default=-1)
 
     def note(self, number: int) -> dict:
         """The note that batch ``number`` left, empty if there was no such batch."""

@@ -1,5 +1,6 @@
 """Streams give the same result however their messages are batched, and whenever they crash."""
 
+import itertools
 import os
 import time
 from datetime import timedelta
@@ -160,6 +161,31 @@ def test_a_running_stream_sees_a_new_fixture(spark, folder):
     assert sorted(row.match_id for row in windows.tables.read().collect()) == [1, 2]
 
 
+def test_events_that_come_before_their_fixture_reach_the_window_tables_once(spark, folder, topic, monkeypatch):
+    fixtures, offsets = [fixture(1), fixture(3, kickoff=None)], itertools.count()
+    windows = LiveWindows(lambda: catalog(spark, *fixtures), folder / "windows")
+    play = {"team": "Home", "type": "Pass", "period": 1, "timestamp": "00:00:01.000"}
+
+    def send(*match_ids: int) -> None:
+        deliver(topic.folder, [message(next(offsets), {"match_id": match_id, **play}) for match_id in match_ids])
+
+    def passes() -> dict[int, int]:
+        LiveProcessor(EventHistory(folder / "history"), folder / "checkpoint", [windows]).drain(topic.stream())
+        return dict(windows.tables.read().select("match_id", "total_passes").collect())
+
+    send(1, 2, 2, 3)
+    assert passes() == {1: 1}
+    fixtures.append(fixture(2))
+    send(1, 2, 3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(windows.tables, "upsert", lambda totals, version: 1 / 0)
+        passes()
+    fixtures[1] = fixture(3)
+    assert passes() == {1: 2, 2: 3}
+    send(1)
+    assert passes() == {1: 3, 2: 3, 3: 2}
+
+
 def test_waiting_events_are_routed_once_their_fixture_is_known(spark, folder, topic):
     fixtures = [fixture(1)]
     job = LeagueRouter(lambda: catalog(spark, *fixtures), folder / "out", folder / "checkpoint")
