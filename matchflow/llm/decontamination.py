@@ -6,7 +6,7 @@ shuffled for this: the benchmark is measured and broadcast, in several blocks if
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,45 +40,49 @@ class Tiling:
             raise ValueError("a tile has at least one token, and coverage lies above 0 and at most at 1")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
+def mark_contamination(
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), name: str = "benchmark_items"
+) -> DataFrame:
+    """Add the column ``name``: the items of ``benchmark`` (``item_id``, ``text``) that each text holds, by id.
 
-    Returns ``doc_id``, ``item_id``, ``coverage`` and ``tiles``, the matched spans of the document in code points.
-    Tokens are runs of letters and digits in any case. Null and empty texts match nothing on either side, nor does an
-    item shorter than a tile. Texts are searched whole. Null ids are passed on, a repeated document is reported each
-    time and a repeated item once. Other columns are ignored, and if either table is empty, so is the result.
+    An item has its ``item_id``, ``coverage`` and ``tiles``, the matched spans of the document in code points. Tokens
+    are runs of letters and digits in any case. Null and empty texts match nothing on either side, nor does an item
+    shorter than a tile. Texts are searched whole. Every row is returned and judged by its own text, also if its id is
+    null or repeated; a repeated item counts once. An empty benchmark gives empty lists, and no rows give no rows.
     """
-
-    def matches(index: Broadcast) -> DataFrame:
-        found = docs.select("doc_id", F.inline_outer(_matches_column(docs, index)))
-        return found.where("coverage IS NOT NULL")
-
-    return _scan_per_block(matches, _blocks(benchmark, tiling), tiling)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item, whatever their ids."""
     blocks = _blocks(benchmark, tiling)
     if len(blocks) == 1:
-        return docs.where(F.size(_matches_column(docs, _broadcast(blocks[0], tiling))) == 0)
-    key = unused_name("key")
+        return docs.withColumn(name, F.sort_array(_matches_column(docs, _broadcast(blocks[0], tiling))))
+    key, items = unused_name("key"), unused_name("items")
+    found = reduce(DataFrame.union, (_scan_with_block(docs, block, tiling) for block in blocks))
+    by_text = found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_set("items")))).toDF(key, items)
+    marked = docs.withColumn(key, content_key()).join(by_text, key, "left")
+    return marked.withColumn(name, F.coalesce(items, F.array())).drop(key, items)
 
-    def contaminated(index: Broadcast) -> DataFrame:
-        return docs.where(F.size(_matches_column(docs, index)) > 0).select(content_key().alias(key))
 
-    return docs.join(_scan_per_block(contaminated, blocks, tiling), content_key() == F.col(key), "left_anti")
+def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+    """What :func:`mark_contamination` finds, as rows of ``doc_id``, ``item_id``, ``coverage`` and ``tiles``.
 
+    Null ids are passed on, and a repeated document is reported each time. Other columns are ignored, and if either
+    table is empty, so is the result.
+    """
+    marked = mark_contamination(docs.select("doc_id", "text"), benchmark, tiling)
+    return marked.select("doc_id", F.inline_outer("benchmark_items")).where("coverage IS NOT NULL")
 
-def _scan_per_block(scan: Callable[[Broadcast], DataFrame], blocks: list[DataFrame], tiling: Tiling) -> DataFrame:
-    """What ``scan`` finds with each block's index. Only one block is on the executors at a time."""
-    if len(blocks) == 1:
-        return scan(_broadcast(blocks[0], tiling))
-    results = []
-    for block in blocks:
-        index = _broadcast(block, tiling)
-        results.append(stored(scan(index)))
-        index.destroy()
-    return reduce(DataFrame.union, results)
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which :func:`mark_contamination` finds no item, whatever their ids."""
+    items = unused_name("items")
+    return mark_contamination(docs, benchmark, tiling, items).where(F.size(items) == 0).drop(items)
+
+
+def _scan_with_block(docs: DataFrame, block: DataFrame, tiling: Tiling) -> DataFrame:
+    """The ``key`` and ``items`` of the texts that hold any of the block, which then leaves the executors again."""
+    index = _broadcast(block, tiling)
+    scanned = docs.select("doc_id", "text", F.explode_outer(F.array(_matches_column(docs, index))).alias("items"))
+    found = stored(scanned.where("size(items) > 0").select(content_key().alias("key"), "items"))
+    index.destroy()
+    return found
 
 
 def _blocks(benchmark: DataFrame, tiling: Tiling) -> list[DataFrame]:

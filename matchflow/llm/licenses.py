@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.llm.frames import stored
+from matchflow.llm.frames import content_key, stored, unused_name, with_fields
 from matchflow.llm.license_templates import template_table
 from matchflow.operators.skew import fits_broadcast
 
@@ -49,6 +49,24 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     return _best(closest, ["doc_id", "license"], "passage")
 
 
+def mark_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8) -> DataFrame:
+    """Add the sorted ``licenses`` that :func:`find_licenses` finds, and the closest ``license`` with its ``dice``.
+
+    Without a finding the list is empty and the other two are null; a tie goes to the first licence by name. Every row
+    is returned with its other columns and judged by its own text, also if its id is null or repeated.
+    """
+    key, summary = unused_name("key"), unused_name("summary")
+    found = find_licenses(docs.select(content_key().alias("doc_id"), "text"), templates, min_dice)
+    figures = F.struct(
+        F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
+        F.max("dice").alias("dice"),
+        F.sort_array(F.collect_list("license")).alias("licenses"),
+    )
+    by_text = found.groupBy(F.col("doc_id").alias(key)).agg(figures.alias(summary))
+    marked = with_fields(docs.withColumn(key, content_key()).join(by_text, key, "left"), F.col(summary))
+    return marked.withColumn("licenses", F.coalesce("licenses", F.array())).drop(key, summary)
+
+
 def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
     """For each template, bigrams of which any match must have one, and the sizes that a match can have."""
     named = templates.where("license IS NOT NULL").select("license", _fold(F.col("text")).alias("passage"))

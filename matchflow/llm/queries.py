@@ -100,17 +100,9 @@ def token_digests(tokenizer: Tokenizer) -> list[Column]:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest ``license`` with its ``dice``, null if it has none, and all its ``licenses``."""
-    docs = read_documents(spark, data_dir)
-    found = (
-        licenses.find_licenses(docs)
-        .groupBy("doc_id")
-        .agg(
-            F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
-            F.max("dice").alias("dice"),
-            F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
-        )
+    return licenses.mark_licenses(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "license", "dice", "array_join(licenses, ',') AS licenses"
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").fillna({"licenses": ""})
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +113,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the greatest ``coverage`` among them."""
-    docs = read_documents(spark, data_dir)
-    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    by_document = found.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
-    report = docs.select("doc_id").join(by_document, "doc_id", "left").fillna(0, ["n_items", "coverage"])
-    return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "coverage")
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.mark_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(benchmark_items) > 0 AS contaminated",
+        "bigint(size(benchmark_items)) AS n_items",
+        "coalesce(array_max(benchmark_items.coverage), 0) AS coverage",
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

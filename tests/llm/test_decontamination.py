@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchflow.llm import queries
-from matchflow.llm.decontamination import Tiling, drop_contaminated, find_contamination
+from matchflow.llm.decontamination import Tiling, drop_contaminated, find_contamination, mark_contamination
 from matchflow.llm.tiling import greedy_tiles
 from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, stored_rows
 
@@ -69,6 +69,16 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, benchmark(spark)).count() == len(ODD_ROWS)
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_bytes=100)])
+def test_rows_with_a_null_or_repeated_id_are_marked_by_their_own_text(spark, tiling):
+    held = {f"{prose(2, 20)} {prose(1, 20)}": [1, 2], prose(2, 20): [2], "clean": [], None: []}
+    rows = [(doc_id, text) for doc_id in (1, 1, None) for text in held]
+    items = benchmark(spark, (2, prose(2, 20)), (1, prose(1, 20)))
+    marked = mark_contamination(documents(spark, rows, clashing=True), items, tiling).collect()
+    assert len(marked) == len(rows) and keeps_clashing_columns(marked)
+    assert all([item.item_id for item in row.benchmark_items] == held[row.text] for row in marked)
+
+
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark, data_dir):
     def folded(text: str) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())

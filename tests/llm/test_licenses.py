@@ -6,8 +6,8 @@ import pytest
 
 from matchflow.llm import queries
 from matchflow.llm.license_templates import standard_templates, template_table
-from matchflow.llm.licenses import find_licenses
-from tests.llm.corpora import ODD_ROWS, documents, prose, runs_python, stored_rows
+from matchflow.llm.licenses import find_licenses, mark_licenses
+from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, runs_python, stored_rows
 
 
 def dice(one: str, other: str) -> float:
@@ -59,6 +59,17 @@ def test_odd_rows(spark, no_docs):
     assert find_licenses(documents(spark, rows), template_table(spark, [])).isEmpty()
 
 
+def test_rows_with_a_null_or_repeated_id_are_marked_by_their_own_text(spark, no_docs):
+    notices = "Released under the MIT License. All rights reserved."
+    texts = {notices: ["All-Rights-Reserved", "MIT"], "plain": [], None: []}
+    rows = [(doc_id, text) for doc_id in (1, 1, None) for text in texts]
+    marked = mark_licenses(documents(spark, rows, clashing=True).selectExpr("*", "7 AS licenses")).collect()
+    assert len(marked) == len(rows) and keeps_clashing_columns(marked)
+    assert all(row.licenses == texts[row.text] for row in marked)
+    assert {(row.license, row.dice) for row in marked} == {("All-Rights-Reserved", 1.0), (None, None)}
+    assert mark_licenses(no_docs).isEmpty()
+
+
 def test_the_job_finds_every_notice_without_python(spark, data_dir):
     signs = {"All-Rights-Reserved": "rights reserved", "Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC"}
     signs |= {"GPL-3.0": "GNU", "MIT": "MIT License"}
