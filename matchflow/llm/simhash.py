@@ -21,11 +21,12 @@ from matchflow.llm.gray_index import GrayIndex
 from matchflow.llm.tasks import map_shards, per_text
 
 _SEED = 42
+_BUCKET_SIZE = 20_000
 _SHARD_BYTES = 2 * 1024 * 1024
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_size: int = 20_000
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_size: int = _BUCKET_SIZE
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its 64-bit ``fingerprint``, and ``component_id``.
 
@@ -38,14 +39,13 @@ def near_duplicate_groups(
     are all returned. A row without an id links nothing: it gets the component of an equal fingerprint, or else null.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    if shingle_words < 1 or not 0 <= max_distance < 16:
-        raise ValueError("a shingle has at least one word, and the distance is 0 to 15 bits")
-    fingerprint = per_text(docs.sparkSession, partial(fingerprints, shingle_words=shingle_words), "long")
-    return link_fingerprints(docs.select("doc_id", fingerprint.alias("fingerprint")), max_distance, bucket_size)
+    return link_fingerprints(docs.select("doc_id", _fingerprint_column(docs, shingle_words)), max_distance, bucket_size)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``; see :func:`near_duplicate_groups`."""
+    if not 0 <= max_distance < 16:
+        raise ValueError("the distance is 0 to 15 bits")
     prints = stored(prints)
     first_id = F.min("doc_id").cast("long").alias("node")
     distinct = stored(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first_id))
@@ -55,21 +55,30 @@ def link_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int) ->
     components = distinct.join(smallest_reachable(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    return prints.join(components, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(components, "fingerprint", "left").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat an id, one stays: the first by text. Rows without an id cannot be told apart and all stay.
+    Of rows that repeat an id, at most one stays: among those that copy no smaller id, the first by the hash of its
+    text. Rows without an id cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    copy = unused_name("copy")
-    kept = docs.join(firsts, "doc_id", "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    version, copy = unused_name("version"), unused_name("copy")
+    versioned, identity = docs.withColumn(version, F.xxhash64("text")), ["doc_id", version]
+    prints = versioned.select(*identity, _fingerprint_column(docs, shingle_words))
+    groups = link_fingerprints(prints, max_distance, _BUCKET_SIZE)
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min(version).alias(version))
+    kept = versioned.join(firsts, identity, "left_semi").withColumn(
+        copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity))
     )
-    return docs.where("doc_id IS NULL").unionByName(kept.where(F.col(copy) == 1).drop(copy))
+    return docs.where("doc_id IS NULL").unionByName(kept.where(F.col(copy) == 1).drop(version, copy))
+
+
+def _fingerprint_column(docs: DataFrame, shingle_words: int) -> Column:
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
+    return per_text(docs.sparkSession, partial(fingerprints, shingle_words=shingle_words), "long").alias("fingerprint")
 
 
 def fingerprints(texts: list[str], shingle_words: int) -> np.ndarray:

@@ -87,6 +87,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((row.doc_id for row in rows), key=str) == sorted([1, 4, 5, 6, None, -8, 2**62, 30], key=str)
 
 
+def test_an_id_with_a_copy_and_a_text_of_its_own_keeps_the_latter(spark):
+    first, middle, last = sorted(prose(seed, 100) for seed in range(3))
+    rows = [(1, middle), (2, middle), (2, last), (3, middle), (3, first)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, middle), (2, last), (3, first)]
+
+
 def test_the_job_equals_brute_force(spark, data_dir):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(data_dir, "documents")}
     components = plain_components(prints, 3)
