@@ -58,12 +58,11 @@ def remove_repeats(
         windows = _with_firsts_in_every_salt(stored(_shared_passages(left, window, window, crowd)))
         repeats = repeats.union(stored(_search(windows, F.lit(False), window, shard_bytes)))
 
-    key, found = unused_name("key"), unused_name("repeats")
-    by_text = repeats.groupBy(F.struct("doc_id", "version").alias(key)).agg(
-        F.collect_set(F.array("start", "end")).alias(found)
-    )
-    marked = docs.join(by_text, F.struct(*identity) == F.col(key), "left")
-    return with_fields(marked, F.arrow_udf(_remove, _REMOVAL)("text", found)).drop(key, found)
+    # The keys are columns of their own, or the join's sort would hash both texts again in every comparison.
+    keys, found = [unused_name("id"), unused_name("version")], unused_name("repeats")
+    by_text = repeats.groupBy("doc_id", "version").agg(F.collect_set(F.array("start", "end"))).toDF(*keys, found)
+    marked = docs.withColumns(dict(zip(keys, identity))).join(by_text, keys, "left")
+    return with_fields(marked, F.arrow_udf(_remove, _REMOVAL)("text", found)).drop(*keys, found)
 
 
 def _shared_passages(pieces: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
