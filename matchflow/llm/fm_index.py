@@ -9,27 +9,28 @@ import numpy as np
 from matchflow.llm.arrays import offsets_of
 
 _SEPARATOR = 0
-_BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class WaveletTree:
     """A sequence as one packed bit vector per bit of its symbols, in the pointerless layout of a wavelet matrix."""
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
+        self._levels, symbols = [], symbols.astype(np.min_scalar_type(symbols.max()))
         for bit in range(int(symbols.max()).bit_length()):
-            is_set = (symbols >> bit & 1).astype(bool)
+            is_set = symbols & 1 << bit != 0
             words = np.packbits(np.pad(is_set, (0, 64 - len(is_set) % 64)), bitorder="little").view("<u8")
-            set_before = offsets_of(np.bitwise_count(words))
-            self._levels.append((words, set_before, len(symbols) - set_before[-1]))
-            symbols = np.concatenate([symbols[~is_set], symbols[is_set]])
+            set_through = np.cumsum(np.bitwise_count(words), dtype=np.int64)
+            self._levels.append((words, set_through, len(symbols) - set_through[-1]))
+            symbols = np.concatenate([symbols.compress(~is_set), symbols.compress(is_set)])
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before the position."""
-        for bit, (words, set_before, unset) in enumerate(self._levels):
+        bits = symbols >> np.arange(len(self._levels))[:, None] & 1
+        for bit, (words, set_through, unset) in zip(bits, self._levels):
             word = positions >> 6
-            ones = set_before[word] + np.bitwise_count(words[word] & _BITS_BELOW[positions & 63])
-            positions = np.where(symbols >> bit & 1, unset + ones, positions - ones)
+            ones = set_through.take(word) - np.bitwise_count(words.take(word) >> (positions & 63).view(np.uint64))
+            zeros = positions - ones
+            positions = zeros + bit * (unset + ones - zeros)
         return positions
 
 
@@ -100,10 +101,16 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each inner position, the nearest earlier one with a smaller value. The first value is the least."""
+    values = (values - values[0]).astype(np.min_scalar_type(values.max() - values[0]))
     previous = np.arange(len(values)) - 1
-    pending = np.arange(1, len(values) - 1)
-    while len(pending := pending[values[previous[pending]] >= values[pending]]):
-        previous[pending] = previous[previous[pending]]
+    pending = np.flatnonzero(values[:-2] > values[1:-1]) + 1
+    while len(pending):
+        previous[pending] = further = previous.take(previous.take(pending))
+        pending = pending.compress(values.take(further) > values.take(pending))
+    # The jumps stopped at equal values too, which keeps them short. A chain of those takes the answer of its head.
+    by_value = np.argsort(values, kind="stable")
+    is_head = (values.take(previous) < values).take(by_value)
+    previous[by_value] = previous.take(by_value.take(np.maximum.accumulate(np.arange(len(values)) * is_head)))
     return previous
 
 
