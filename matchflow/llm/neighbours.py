@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from matchflow.llm.arrays import offsets_of
+from matchflow.llm.arrays import find, offsets_of
 from matchflow.llm.frames import stored, uniform, with_fields
 from matchflow.llm.tasks import prepare_workers
 
@@ -24,10 +24,15 @@ _RESULT = "query_id long, rank int, vec_id long, score long"
 # Distances on the unit sphere are off by far less than this, so no bound excludes a tie.
 _SLACK = 1e-6
 _SCORES_AT_ONCE = 2**21
+_EXACT_IN_SINGLE = 2.0**23
 _EXACT_IN_DOUBLE = 2.0**52
 _MAX_SQUARED_NORM = 2.0**62
+# Lower than any score of such vectors.
+_STRUCK_OUT = -3 * 2**61
 _FEWEST_GROUP_QUERIES = 32
 _SAMPLES_PER_PIVOT = 8
+# Up to this k, one pass over the scores per rank is faster than sorting them.
+_MOST_PASSES = 256
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -240,8 +245,8 @@ def _solve(queries: pa.Table, block: pa.Table, nearest_needed: np.ndarray, width
     query_ids, query_cells = queries["vec_id"].to_numpy(), queries["cell"].to_numpy()
     ids, cells, distances = (block[name].to_numpy() for name in ("vec_id", "cell", "distance"))
     asked, held = _matrix(queries["vector"], width), _matrix(block["vector"], width)
-    if np.linalg.norm(asked, axis=1).max(initial=0) * np.linalg.norm(held, axis=1).max(initial=0) >= _EXACT_IN_DOUBLE:
-        asked, held = asked.astype(np.int64), held.astype(np.int64)
+    number_type = _exact_type(asked, held)
+    asked, held = asked.astype(number_type), held.astype(number_type)
 
     found = [np.empty((3, 0), np.int64)]
     for cell in np.unique(query_cells):
@@ -251,17 +256,34 @@ def _solve(queries: pa.Table, block: pa.Table, nearest_needed: np.ndarray, width
         candidates, (candidate_ids, first_rows) = held[needed], np.unique(ids[needed], return_index=True)
         members = np.flatnonzero(query_cells == cell)
         for rows in np.array_split(members, math.ceil(len(members) * len(needed) / _SCORES_AT_ONCE)):
-            scores = (asked[rows] @ candidates.T).astype(np.int64)
+            scores = asked[rows] @ candidates.T
             if len(candidate_ids) < len(needed):
                 scores = np.maximum.reduceat(scores, first_rows, axis=1)
-            row, column = _highest(scores, query_ids[rows, None] != candidate_ids, k)
-            found.append(np.stack([query_ids[rows[row]], candidate_ids[column], scores[row, column]]))
+            row, column, score = _highest(scores, find(candidate_ids, query_ids[rows]), k)
+            found.append(np.stack([query_ids[rows[row]], candidate_ids[column], score]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _highest(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``k`` highest allowed scores, ties going to the first columns."""
-    scores, k = np.where(allowed, scores, np.iinfo(np.int64).min), min(k, scores.shape[1])
-    lowest_kept = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, level = scores > lowest_kept, scores == lowest_kept
-    return np.nonzero(allowed & (above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))))
+def _exact_type(asked: np.ndarray, held: np.ndarray) -> type:
+    """The fastest type that holds every partial sum of a score exactly; none exceeds the product of the norms."""
+    bound = np.linalg.norm(asked, axis=1).max(initial=0) * np.linalg.norm(held, axis=1).max(initial=0)
+    return np.float32 if bound < _EXACT_IN_SINGLE else np.float64 if bound < _EXACT_IN_DOUBLE else np.int64
+
+
+def _highest(scores: np.ndarray, own_columns: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of each row's ``k`` highest scores, which are overwritten.
+
+    Ties go to the first columns. A row's own column, -1 if it has none, is left out.
+    """
+    rows, has_own = np.arange(len(scores)), own_columns >= 0
+    scores[rows[has_own], own_columns[has_own]] = _STRUCK_OUT
+    if k > _MOST_PASSES:
+        columns = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        values = np.take_along_axis(scores, columns, axis=1)
+    else:
+        columns, values = np.empty((len(rows), k), np.int64), np.empty((len(rows), k), scores.dtype)
+        for rank in range(k):
+            columns[:, rank] = best = scores.argmax(axis=1)
+            values[:, rank], scores[rows, best] = scores[rows, best], _STRUCK_OUT
+    stands = values > _STRUCK_OUT
+    return np.nonzero(stands)[0], columns[stands], values[stands].astype(np.int64)
