@@ -19,6 +19,7 @@ from matchflow.llm.arrays import Characters, RollingHash, character_table, find,
 from matchflow.llm.frames import content_key, stored, unused_name
 from matchflow.llm.tasks import per_text
 from matchflow.llm.tiling import greedy_tiles
+from matchflow.operators.messages import evaluated_once
 
 _MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<start: long, end: long>>>>"
 _SIEVE_SLOTS_PER_SEED = 8
@@ -28,17 +29,23 @@ _SIEVE_SLOTS_PER_SEED = 8
 class Tiling:
     """A document holds an item if tiles of ``min_tile`` or more tokens cover ``min_coverage`` of the item's tokens.
 
-    About ``block_bytes`` of benchmark text are broadcast at once; the corpus is read once for each such block.
+    They must also cover ``min_tokens`` tokens, or all of a shorter item, because half of a short question is often just
+    a common phrase. About ``block_bytes`` of benchmark text are broadcast at once; the corpus is read once for each
+    such block.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
+    min_tokens: int = 8
     block_bytes: int = 8 * 1024 * 1024
 
     def __post_init__(self):
         if self.min_tile < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("a tile has at least one token, and coverage lies above 0 and at most at 1")
 
+    def is_enough(self, covered: int | np.ndarray, item_length: int | np.ndarray) -> bool | np.ndarray:
+        return (covered / item_length >= self.min_coverage) & (covered >= np.minimum(item_length, self.min_tokens))
+
 
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), name: str = "benchmark_items"
@@ -79,7 +86,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 def _scan_with_block(docs: DataFrame, block: DataFrame, tiling: Tiling) -> DataFrame:
     """The ``key`` and ``items`` of the texts that hold any of the block, which then leaves the executors again."""
     index = _broadcast(block, tiling)
-    scanned = docs.select("doc_id", "text", F.explode_outer(F.array(_matches_column(docs, index))).alias("items"))
+    scanned = docs.select("doc_id", "text", evaluated_once(_matches_column(docs, index)).alias("items"))
     found = stored(scanned.where("size(items) > 0").select(content_key().alias("key"), "items"))
     index.destroy()
     return found
@@ -146,10 +153,10 @@ class SeedIndex:
             wanted = self._tokens[self._offsets[item] : self._offsets[item + 1]]
             present = tokens.hashes[tokens.offsets[text] : tokens.offsets[text + 1]]
             tiles = greedy_tiles(wanted, present, self._tiling.min_tile)
-            coverage = sum(tile.length for tile in tiles) / len(wanted)
-            if coverage >= self._tiling.min_coverage:
+            covered = sum(tile.length for tile in tiles)
+            if self._tiling.is_enough(covered, len(wanted)):
                 spans = sorted(tokens.span(text, tile.text_start, tile.length) for tile in tiles)
-                found[text].append((self._item_ids[item], coverage, spans))
+                found[text].append((self._item_ids[item], covered / len(wanted), spans))
         return found
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
@@ -167,6 +174,6 @@ class SeedIndex:
             places = np.sort(self._places[ranges(firsts, lasts - firsts)])
             newly_covered = np.minimum(np.diff(places, append=len(self._tokens)), self._tiling.min_tile)
             items, item_of = np.unique(np.searchsorted(self._offsets, places, side="right") - 1, return_inverse=True)
-            reach = np.bincount(item_of, newly_covered) / (self._offsets[items + 1] - self._offsets[items])
-            for item in items[reach >= self._tiling.min_coverage].tolist():
+            reach, lengths = np.bincount(item_of, newly_covered), self._offsets[items + 1] - self._offsets[items]
+            for item in items[self._tiling.is_enough(reach, lengths)].tolist():
                 yield text, item

@@ -59,6 +59,13 @@ def test_reordered_and_edited_items_are_found_and_fragments_are_not(spark, tilin
     assert sorted(row.doc_id for row in drop_contaminated(docs, items, tiling).collect()) == [5, 6]
 
 
+def test_a_common_phrase_does_not_pass_for_a_short_item(spark):
+    items = benchmark(spark, (1, "What is the capital of Ruritania?"))
+    docs = documents(spark, [(1, "Ask what is the capital of the firm."), (2, "Q: what is the capital of Ruritania")])
+    assert [row.doc_id for row in find_contamination(docs, items).collect()] == [2]
+    assert find_contamination(docs, items, Tiling(min_tokens=4)).count() == 2
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = benchmark(spark, (1, None), (2, ""), (3, "word"), (4, prose(6, 20)), (4, prose(6, 20)), (None, prose(7, 9)))
     found = find_contamination(odd_docs, items).collect()
