@@ -64,6 +64,15 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002, max_gr
     return placed.withColumns({"shard": shard, "slot": first_slot + place_in_range}).drop(key_name, number)
 
 
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write the result of :func:`assign_shards` as Parquet, with a subfolder ``shard=<n>`` for each shard with rows.
+
+    Every task writes the ranges that it numbered, in order of ``slot``, so a shard is many files and nothing is
+    shuffled again. ``path`` must not exist yet.
+    """
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 @dataclass(frozen=True)
 class _Limits:
     """When a range is overfull, given the totals of the corpus."""

@@ -2,10 +2,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from matchflow.llm import queries
-from matchflow.llm.sharding import assign_shards
+from matchflow.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, runs_python, stored_rows
 
 
@@ -48,3 +49,12 @@ def test_the_job_balances_bytes_without_python(spark, large_data_dir):
     encoded = {row["doc_id"]: row["text"].encode() for row in stored_rows(large_data_dir, "documents")}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in encoded.items()]
     assert sorted(row[:4] for row in placed) == sorted(expected)
+
+
+def test_written_shards_hold_every_row_in_order_of_slot(spark, odd_docs, tmp_path):
+    assigned, path = assign_shards(odd_docs, 3), tmp_path / "shards"
+    write_shards(assigned, str(path))
+    columns = ["shard", "slot", "doc_id", "text"]
+    assert sorted(spark.read.parquet(str(path)).select(columns).collect()) == sorted(assigned.select(columns).collect())
+    slots_by_file = [pq.read_table(file)["slot"].to_pylist() for file in path.glob("shard=*/*.parquet")]
+    assert slots_by_file and all(slots == sorted(slots) for slots in slots_by_file)
