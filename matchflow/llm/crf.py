@@ -1,6 +1,6 @@
 """A linear-chain conditional random field that tags tokens as outside, beginning or inside a span.
 
-A token is a row of small numbers, one per feature. Every sequence is taken to start after, and end before, an outside token.
+A token is a row of small numbers, one per feature. Every sequence is taken to lie between two outside tokens.
 """
 
 from collections.abc import Iterable

@@ -39,7 +39,8 @@ def near_duplicate_groups(
     are all returned. A row without an id links nothing: it gets the component of an equal fingerprint, or else null.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    return link_fingerprints(docs.select("doc_id", _fingerprint_column(docs, shingle_words)), max_distance, bucket_size)
+    prints = docs.select("doc_id", _fingerprint_column(docs, shingle_words))
+    return link_fingerprints(prints, max_distance, bucket_size)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
