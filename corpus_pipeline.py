@@ -40,8 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their number and the digests that vouch for the round trip."""
-    tokenizer = Tokenizer(spark)
-    return tokenizer.encode(docs).select("doc_id", *token_digests(tokenizer), "token_ids")
+    return Tokenizer(spark).round_trip(docs).select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [

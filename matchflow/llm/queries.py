@@ -23,7 +23,7 @@ from matchflow.llm import (
 from matchflow.llm.frames import text_or_empty
 from matchflow.llm.substrings import remove_repeats
 from matchflow.llm.tables import read_documents, read_table
-from matchflow.llm.tokens import Tokenizer, packed_ids
+from matchflow.llm.tokens import Tokenizer
 
 SHARDS = 8
 NEIGHBOURS = 5
@@ -85,16 +85,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
-    tokenizer = Tokenizer(spark)
-    return tokenizer.encode(read_documents(spark, data_dir)).select("doc_id", *token_digests(tokenizer))
+    return Tokenizer(spark).round_trip(read_documents(spark, data_dir)).select("doc_id", *token_digests())
 
 
-def token_digests(tokenizer: Tokenizer) -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of the column ``token_ids``."""
+def token_digests() -> list[Column]:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` from the columns of a tokenizer's round trip."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     ]
 
 

@@ -11,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.byte_bpe import TOKEN, halves, tokenizer_for
-from matchflow.llm.frames import content_key, text_or_empty, unused_name
+from matchflow.llm.byte_bpe import TOKEN, ByteBpe, halves, tokenizer_for
+from matchflow.llm.frames import content_key, text_or_empty, unused_name, with_fields
 from matchflow.llm.tasks import per_text, prepare_workers
+from matchflow.operators.messages import evaluated_once
 from matchflow.storage.folders import Folder
 
+_LEAF_CHARS = 8_192
+_TASK_CHARS = 65_536
+
 
 def default_tokenizer_path() -> str:
     """The 50,000-token byte-level vocabulary in the local folder that ``TOKENIZER_DIR`` names."""
@@ -30,13 +34,44 @@ class Tokenizer:
         prepare_workers(spark)
         self._bpe = spark.sparkContext.broadcast(tokenizer_for(description))
 
-    def encode(self, docs: DataFrame, leaf_chars: int = 8_192, task_chars: int = 65_536) -> DataFrame:
+    def encode(self, docs: DataFrame, leaf_chars: int = _LEAF_CHARS, task_chars: int = _TASK_CHARS) -> DataFrame:
         """Add ``token_ids``, exactly those of encoding each whole text in one go. No special token is added.
 
         Texts are halved down to ``leaf_chars``. Only those above ``task_chars`` are shuffled, so that parts of that
         size are encoded in parallel. A null text is empty and has no tokens. Every row is returned, whatever its id and
         however often it is repeated, and an empty table gives an empty one.
         """
+        short, long = self._encode_by_length(docs, leaf_chars, task_chars)
+        # Unshielded, Spark chains the encoder into every Python function that reads the ids, and runs it for each.
+        return short.union(long).withColumn("token_ids", evaluated_once(F.col("token_ids")))
+
+    def decode(self, token_ids: Column | str) -> Column:
+        """The text of each array of ids, special tokens included. Null gives an empty text."""
+        bpe = self._bpe
+
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            return _decoded(bpe.value, lists)
+
+        return F.arrow_udf(decode_ids, "string")(token_ids)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`encode`, and add the :func:`packed_ids` and the ``decoded_text`` that they give back.
+
+        All three come from one Python worker per task. Decoding in a step of its own takes a second one, with another
+        copy of the vocabulary.
+        """
+        bpe = self._bpe
+
+        def pack_and_decode(lists: pa.Array) -> pa.Array:
+            columns = [lists, _packed(lists), _decoded(bpe.value, lists)]
+            return pa.StructArray.from_arrays(columns, ["token_ids", "packed_ids", "decoded_text"])
+
+        forms = F.arrow_udf(pack_and_decode, "token_ids array<int>, packed_ids binary, decoded_text string")
+        short, long = self._encode_by_length(docs, _LEAF_CHARS, _TASK_CHARS)
+        return with_fields(short, forms("token_ids")).union(with_fields(long, forms("token_ids")))
+
+    def _encode_by_length(self, docs: DataFrame, leaf_chars: int, task_chars: int) -> tuple[DataFrame, DataFrame]:
+        """The rows whose text one task encodes, and the longer ones, both with ``token_ids``."""
         if min(leaf_chars, task_chars) < 1:
             raise ValueError("a part has at least one character")
         bpe = self._bpe
@@ -46,16 +81,7 @@ class Tokenizer:
 
         is_long = F.length(text_or_empty()) > task_chars
         short = docs.where(~is_long).withColumn("token_ids", per_text(docs.sparkSession, encode_whole, "array<int>"))
-        return short.union(self._encode_in_parallel(docs.where(is_long), leaf_chars, task_chars))
-
-    def decode(self, token_ids: Column | str) -> Column:
-        """The text of each array of ids, special tokens included. Null gives an empty text."""
-        bpe = self._bpe
-
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            return pa.array(map(bpe.value.decode, _id_arrays(lists)), pa.string())
-
-        return F.arrow_udf(decode_ids, "string")(token_ids)
+        return short, self._encode_in_parallel(docs.where(is_long), leaf_chars, task_chars)
 
     def _encode_in_parallel(self, docs: DataFrame, leaf_chars: int, task_chars: int) -> DataFrame:
         bpe = self._bpe
@@ -80,11 +106,15 @@ class Tokenizer:
 
 def packed_ids(token_ids: Column | str) -> Column:
     """Each array of ids as little-endian 32-bit integers, the form that training code maps into memory."""
+    return F.arrow_udf(_packed, "binary")(token_ids)
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.astype("<u4").tobytes() for ids in _id_arrays(lists)], pa.binary())
 
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([ids.astype("<u4").tobytes() for ids in _id_arrays(lists)], pa.binary())
 
-    return F.arrow_udf(pack_ids, "binary")(token_ids)
+def _decoded(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
+    return pa.array(map(bpe.decode, _id_arrays(lists)), pa.string())
 
 
 def _id_arrays(lists: pa.Array) -> list[np.ndarray]:
