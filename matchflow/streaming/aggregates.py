@@ -14,7 +14,7 @@ from matchflow.operators.messages import decode_shots
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.storage.workspace import cached, materialize
-from matchflow.streaming.fixtures import Catalog, fixtures_of
+from matchflow.streaming.fixtures import Catalog, WaitingRoom
 from matchflow.streaming.job import BEFORE_ALL_TIME, ClosingJob, StreamJob
 from matchflow.streaming.totals import GroupTotals
 
@@ -78,13 +78,16 @@ class FeedActivity(UpsertedAggregate):
 
 
 class RollingXg(StreamJob):
-    """Attacking momentum: each team's shots and xG over the last ``length`` of play, every five minutes."""
+    """Attacking momentum: each team's shots and xG over the last ``length`` of play, every five minutes.
+
+    Shots count however late they come. Those that come before their fixture are held back until it is known.
+    """
 
     _SCHEMA = f"{_WINDOW_KEY_SCHEMA}, shots_count long, total_xg double"
 
     def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder, length: timedelta = 3 * WINDOW):
         super().__init__(checkpoint)
-        self._catalog = catalog
+        self._waiting = WaitingRoom(catalog, checkpoint / "waiting")
         self._length = length
         self._totals = GroupTotals(checkpoint / "totals", self._SCHEMA, _WINDOW_KEY)
         self._table = UpsertTable(output, self._SCHEMA, _WINDOW_KEY)
@@ -95,7 +98,7 @@ class RollingXg(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         window = F.window("event_time", duration_text(self._length), duration_text(WINDOW))
         with cached(rows):
-            by_window = timed_events(rows, fixtures_of(rows, self._catalog)).groupBy("match_id", "team", window)
+            by_window = timed_events(*self._waiting.admit(rows, batch)).groupBy("match_id", "team", window)
             added = by_window.agg(*tally("shots", "xg")).select("match_id", "team", "window.*", "shots", "xg")
             totals = self._totals.add(added.toDF(*self._table.schema.names), batch.version)
         self._table.upsert(totals, batch.version)
@@ -110,13 +113,14 @@ class FinalWindowCounts(ClosingJob):
     The watermark lies ``allowed_delay`` behind the furthest play in any match. When a batch takes it past a window's
     end, the window is emitted and forgotten. Its later events are dropped, and counted in the log and by
     :meth:`dropped`. Matches must therefore arrive roughly in order of kickoff; past matches belong in a batch job.
+    Events that come before their fixture are held back, and treated as having come when it is known.
     """
 
     _SCHEMA = f"{_WINDOW_KEY_SCHEMA}, event_count long"
 
     def __init__(self, catalog: Catalog, output: Folder, checkpoint: Folder, allowed_delay: timedelta = WINDOW):
         super().__init__(checkpoint)
-        self._catalog = catalog
+        self._waiting = WaitingRoom(catalog, checkpoint / "waiting")
         self._allowed_delay = allowed_delay
         self._table = AppendTable(output, self._SCHEMA)
 
@@ -127,7 +131,7 @@ class FinalWindowCounts(ClosingJob):
         before = {"watermark": BEFORE_ALL_TIME, "dropped": 0} | self.carryover.note(batch.number - 1)
         end = F.unix_micros("window_end")
         with cached(rows):
-            events = timed_events(rows, fixtures_of(rows, self._catalog)).withColumn("window_end", window_end())
+            events = timed_events(*self._waiting.admit(rows, batch)).withColumn("window_end", window_end())
             furthest = F.max(F.unix_micros("event_time")).alias("furthest")
             added = materialize(events.groupBy(*_WINDOW_KEY).agg(*tally("event_count"), furthest))
         watermark, dropped = added.select(

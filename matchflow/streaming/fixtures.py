@@ -1,10 +1,14 @@
-"""The match catalogue as a running stream sees it."""
+"""The match catalogue as a running stream sees it, and the events that come before their fixture does."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchflow.operators.skew import restrict
+from matchflow.operators.skew import lookup, restrict
+from matchflow.storage.carryover import Carryover
+from matchflow.storage.folders import Folder
+from matchflow.storage.sinks import AppendTable, Batch
 
 # A DataFrame keeps the files that it was made from. A function that reads them anew lets a stream see new fixtures.
 type Catalog = DataFrame | Callable[[], DataFrame]
@@ -17,3 +21,53 @@ def current(catalog: Catalog) -> DataFrame:
 def fixtures_of(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The catalogue's rows for the matches in ``rows``, so that a batch never shuffles or broadcasts the others."""
     return restrict(current(catalog), rows, "match_id")
+
+
+class Waitlist:
+    """The matches whose events have no time yet because the catalogue lacks their kickoff, one row each."""
+
+    _MATCHES = "match_id long, first_uncounted long, has_waited boolean, kickoff timestamp"
+
+    def __init__(self, catalog: Catalog, folder: Folder):
+        self._catalog = catalog
+        self._matches = Carryover(folder)
+
+    def update(self, events: DataFrame, batch: Batch) -> DataFrame:
+        """The batch's matches and the waiting ones, with their kickoffs. Stored, they are the same after a crash."""
+        earlier = self._matches.rows(self._matches.last_number(before=batch.version), self._MATCHES)
+        waiting = earlier.where("kickoff IS NULL").selectExpr("match_id", "first_uncounted", "true AS has_waited")
+        arrivals = waiting.union(events.where("match_id IS NOT NULL").selectExpr("match_id", "arrival_no", "false"))
+        matches = arrivals.groupBy("match_id").agg(
+            F.min("first_uncounted").alias("first_uncounted"), F.max("has_waited").alias("has_waited")
+        )
+        kickoffs = fixtures_of(arrivals, self._catalog).select("match_id", "kickoff")
+        self._matches.leave(batch.version, {}, matches.join(kickoffs, "match_id", "left"))
+        return self._matches.rows(batch.version, self._MATCHES)
+
+
+def uncounted(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """The ``stored`` events that have arrived since their match, one of the ``due`` rows, joined the waitlist."""
+    of_due = lookup(restrict(stored, due, "match_id"), due.select("match_id", "first_uncounted"), "match_id")
+    return of_due.where("arrival_no >= first_uncounted").select(*stored.columns)
+
+
+class WaitingRoom:
+    """For a stream without a history: holds events back until the first batch after their kickoff is known.
+
+    Held events are written once, and read only by a batch in which a waiting match falls due.
+    """
+
+    def __init__(self, catalog: Catalog, folder: Folder):
+        self._waitlist = Waitlist(catalog, folder / "matches")
+        self._held = folder / "events"
+
+    def admit(self, events: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """The batch's events with those whose wait is over, and the kickoffs of the matches that can be counted."""
+        stamped = events.withColumn("arrival_no", F.lit(batch.version).cast("long"))
+        matches, held = self._waitlist.update(stamped, batch), AppendTable(self._held, stamped.schema)
+        early, due = restrict(stamped, matches.where("kickoff IS NULL"), "match_id"), matches.dropna(subset="kickoff")
+        if not early.isEmpty():
+            held.append(early, batch)
+        if not due.where("has_waited").isEmpty():
+            events = events.union(uncounted(held.read(), due).select(*events.columns))
+        return events, due.select("match_id", "kickoff")

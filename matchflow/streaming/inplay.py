@@ -11,7 +11,7 @@ from matchflow.operators.windows import WINDOW_KEY, window_figures, window_total
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.storage.workspace import cached
-from matchflow.streaming.fixtures import Catalog, fixtures_of
+from matchflow.streaming.fixtures import Catalog, WaitingRoom, fixtures_of
 from matchflow.streaming.job import StreamJob
 from matchflow.streaming.scoring import score_changes
 from matchflow.streaming.totals import GroupTotals
@@ -27,13 +27,15 @@ class InPlayPredictions(StreamJob):
     """Keeps a forecast of the result for each match and five-minute window, from both sides' latest figures by then.
 
     Each batch rescores the windows of its own matches, so a late event corrects all forecasts that it bears on. While
-    no model can be used the stream goes on, and the matches that were missed are scored as soon as one can.
+    no model can be used the stream goes on, and the matches that were missed are scored as soon as one can. Events
+    that come before their fixture are held back until it is known.
     """
 
     def __init__(self, catalog: Catalog, models: ModelStore, output: Folder, checkpoint: Folder):
         super().__init__(checkpoint)
         self._catalog = catalog
         self._models = models
+        self._waiting = WaitingRoom(catalog, checkpoint / "waiting")
         self._totals = GroupTotals(checkpoint / "totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
         figures = ", ".join(f"{name}_{figure}" for name in SIDES for figure in _SIDE_FIGURES)
         schema = f"match_id long, window_start timestamp, {figures}, {FORECAST_SCHEMA}"
@@ -47,7 +49,7 @@ class InPlayPredictions(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            self._totals.add(window_totals(rows, fixtures_of(rows, self._catalog)), batch.version)
+            self._totals.add(window_totals(*self._waiting.admit(rows, batch)), batch.version)
         score_changes(self._totals.table, self._forecasts, self._models, self._forecast)
 
     def read(self) -> DataFrame:

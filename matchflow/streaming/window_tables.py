@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.clock import instant_at
-from matchflow.operators.skew import lookup, restrict
+from matchflow.operators.skew import restrict
 from matchflow.operators.windows import WINDOW_KEY, pass_stats, possession_stats, window_totals, xg_stats
 from matchflow.session import concurrently
 from matchflow.sources.history import EventHistory
-from matchflow.storage.carryover import Carryover
 from matchflow.storage.folders import Folder
 from matchflow.storage.sinks import Batch, UpsertTable
 from matchflow.storage.workspace import materialize
-from matchflow.streaming.fixtures import Catalog, fixtures_of
+from matchflow.streaming.fixtures import Catalog, Waitlist, uncounted
 from matchflow.streaming.ingest import Step
 from matchflow.streaming.totals import GroupTotals
 
@@ -71,35 +70,19 @@ class LiveWindows(Step):
     batch after its fixture appears fetches its events from the history. No other batch reads the history.
     """
 
-    _MATCHES = "match_id long, first_uncounted long, has_waited boolean, kickoff timestamp"
-
     def __init__(self, catalog: Catalog, folder: Folder):
         self.tables = WindowTables(folder)
-        self._catalog = catalog
         self._totals = GroupTotals(folder / "totals", WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
-        self._matches = Carryover(folder / "matches")
+        self._waitlist = Waitlist(catalog, folder / "matches")
         self._history: EventHistory | None = None
 
     def prepare(self, history: EventHistory) -> None:
         self._history = history
 
     def process(self, events: DataFrame, batch: Batch) -> DataFrame:
-        due = self._uncounted_matches(events, batch).where("kickoff IS NOT NULL")
+        due = self._waitlist.update(events, batch).where("kickoff IS NOT NULL")
         if not due.where("has_waited").isEmpty():
-            stored = restrict(self._history.streamed.read(), due, "match_id")
-            events = lookup(stored, due.drop("kickoff"), "match_id").where("arrival_no >= first_uncounted")
+            events = uncounted(self._history.streamed.read(), due)
         touched = self._totals.add(window_totals(events, due), batch.version)
         self.tables.upsert(touched, batch.version)
         return touched
-
-    def _uncounted_matches(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """The batch's matches and the waiting ones, with their kickoffs. Stored, they are the same after a crash."""
-        earlier = self._matches.rows(self._matches.last_number(before=batch.version), self._MATCHES)
-        waiting = earlier.where("kickoff IS NULL").selectExpr("match_id", "first_uncounted", "true AS has_waited")
-        arrivals = waiting.union(events.where("match_id IS NOT NULL").selectExpr("match_id", "arrival_no", "false"))
-        matches = arrivals.groupBy("match_id").agg(
-            F.min("first_uncounted").alias("first_uncounted"), F.max("has_waited").alias("has_waited")
-        )
-        kickoffs = fixtures_of(arrivals, self._catalog).select("match_id", "kickoff")
-        self._matches.leave(batch.version, {}, matches.join(kickoffs, "match_id", "left"))
-        return self._matches.rows(batch.version, self._MATCHES)

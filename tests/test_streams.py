@@ -13,6 +13,7 @@ from matchflow.plans import streams
 from matchflow.schema import MESSAGE
 from matchflow.sources.history import EventHistory
 from matchflow.sources.tables import Tables
+from matchflow.storage.sinks import UpsertTable
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
 from matchflow.streaming.drill import recovery_drill
 from matchflow.streaming.health import watch
@@ -107,6 +108,20 @@ def test_a_window_is_emitted_once_and_its_late_events_are_dropped(spark, folder,
         job.drain(topic.stream())
 
 
+def test_events_that_waited_for_their_fixture_are_counted_or_reported_as_dropped(spark, folder, topic):
+    fixtures = [fixture(1)]
+    job = FinalWindowCounts(lambda: catalog(spark, *fixtures), folder / "out", folder / "checkpoint")
+    plays = [
+        {"match_id": match_id, "team": "Home", "period": 1, "timestamp": f"00:{minute:02d}:00.000"}
+        for match_id, minute in [(1, 21), (2, 1), (2, 22)]
+    ]
+    deliver(topic.folder, [message(offset, play) for offset, play in enumerate(plays)])
+    job.drain(topic.stream())
+    fixtures.append(fixture(2))
+    job.finish()
+    assert sorted(job.read().select("match_id", "event_count").collect()) == [(1, 1), (2, 1)] and job.dropped() == 1
+
+
 def test_only_late_events_are_missing_from_the_final_counts(spark, any_dir):
     def by_window(rows) -> dict[tuple, dict]:
         return {(row["match_id"], row["team"], row["window_start"]): row for row in rows}
@@ -186,6 +201,35 @@ def test_events_that_come_before_their_fixture_reach_the_window_tables_once(spar
     assert passes() == {1: 3, 2: 3, 3: 2}
 
 
+def test_shots_that_come_before_their_fixture_reach_the_rolling_xg_once(spark, folder, topic, monkeypatch):
+    fixtures, offsets = {1: fixture(1), 3: fixture(3, kickoff=None)}, itertools.count()
+    shot = {"team": "Home", "type": "Shot", "period": 1, "timestamp": "00:00:01.000"}
+
+    def send(*match_ids: int) -> None:
+        deliver(topic.folder, [message(next(offsets), {"match_id": match_id, **shot}) for match_id in match_ids])
+
+    def shots() -> dict[int, int]:
+        job = RollingXg(catalog(spark, *fixtures.values()), folder / "out", folder / "checkpoint")
+        job.drain(topic.stream())
+        return dict(job.read().select("match_id", "shots_count").collect())
+
+    send(1, 2, 2, 3)
+    assert shots() == {1: 1}
+    fixtures[2] = fixture(2)
+    send(1, 2, 3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertTable, "upsert", lambda *arguments: 1 / 0)
+        shots()
+    fixtures[3] = fixture(3)
+    assert shots() == {1: 2, 2: 3}
+    del fixtures[2]
+    send(2)
+    assert shots() == {1: 2, 2: 3, 3: 2}
+    fixtures[2] = fixture(2)
+    send(1)
+    assert shots() == {1: 3, 2: 4, 3: 2}
+
+
 def test_waiting_events_are_routed_once_their_fixture_is_known(spark, folder, topic):
     fixtures = [fixture(1)]
     job = LeagueRouter(lambda: catalog(spark, *fixtures), folder / "out", folder / "checkpoint")
