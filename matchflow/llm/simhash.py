@@ -11,7 +11,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.arrays import count_bits, offsets_of, owners_of
@@ -65,15 +65,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Of rows that repeat an id, at most one stays: among those that copy no smaller id, the first by the hash of its
     text. Rows without an id cannot be told apart and all stay.
     """
-    version, copy = unused_name("version"), unused_name("copy")
+    version = unused_name("version")
     versioned, identity = docs.withColumn(version, F.xxhash64("text")), ["doc_id", version]
     prints = versioned.select(*identity, _fingerprint_column(docs, shingle_words))
     groups = link_fingerprints(prints, max_distance, _BUCKET_SIZE)
     firsts = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min(version).alias(version))
-    kept = versioned.join(firsts, identity, "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity))
-    )
-    return docs.where("doc_id IS NULL").unionByName(kept.where(F.col(copy) == 1).drop(version, copy))
+    kept = versioned.join(firsts, identity, "left_semi").dropDuplicates(identity)
+    return docs.where("doc_id IS NULL").unionByName(kept.drop(version))
 
 
 def _fingerprint_column(docs: DataFrame, shingle_words: int) -> Column:
