@@ -1,6 +1,7 @@
 """Recognising licences by the Dice coefficient over word bigrams, with DataFrame functions alone.
 
 A notice is a small part of a document, so every sentence, line and paragraph is compared, and the whole text too.
+It may also span paragraphs or be part of a sentence, so a template is also compared with each window of as many words.
 Two bounds prune the templates without losing a match. A coefficient of ``t`` needs sizes within a factor of
 ``t / (2 - t)`` of each other, and it needs so many shared bigrams that one of the template's longest is among them.
 Only the passages that match are ever shuffled.
@@ -21,14 +22,18 @@ _SPELLINGS = {"licence": "license", "&": " and "}
 _COPYRIGHT_LINE = r"\A[^\p{L}\p{N}]*+(?:[^\n]{0,40}license\W*\n)?\W*+copyright [^\n]*+\n"
 _ROUNDING = 1e-9
 _LISTED_PROBES = 20_000
+# A word that no text has once it is in lower case.
+_BREAK_MARK = "X"
+_STRETCH_WORDS = 256
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8) -> DataFrame:
     """One row per ``doc_id`` and ``license`` found in it, with the best ``dice`` and that ``passage`` in lower case.
 
     ``templates`` has ``license`` and ``text``, and defaults to the built-in ones. Case, punctuation, comment marks and
-    an opening copyright line do not count. A passage stands for the licence it is closest to; ties go to the first by
-    name. Null and empty texts match nothing, on either side, nor do those of one word. Long texts are searched whole.
+    an opening copyright line do not count. Of two matches that share at least half of the longer one's words, only the
+    closer counts; ties go to the longer, then to the first by name. A window is reported as its bare words.
+    Null and empty texts match nothing, on either side, nor do those of one word. Long texts are searched whole.
     Rows with the same id, or with none, are taken together. Other columns are ignored; no rows give no rows.
     """
     if not 0 < min_dice <= 1:
@@ -36,17 +41,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     probes = _probes(template_table(docs.sparkSession) if templates is None else templates, min_dice)
 
     folded = docs.select("doc_id", _fold(F.col("text")).alias("text")).where(_may_hold(probes))
-    pieces = F.concat(*(F.split("text", pattern) for pattern in _BREAKS), F.array("text"))
-    passages = _with_bigrams(folded.select("doc_id", F.explode(F.array_distinct(pieces)).alias("passage")))
-    size = F.size("bigrams")
+    texts = folded.withColumns({"text_key": F.xxhash64("text"), "words": _words(F.col("text"))})
     index = F.broadcast(probes) if fits_broadcast(probes) else probes
-    candidates = passages.withColumn("probe", F.explode_outer("bigrams")).join(index, "probe")
-    dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + F.size("template_bigrams"))
-    scored = candidates.withColumn("dice", F.when(size.between(F.col("fewest"), F.col("most")), dice))
-    matches = scored.where(F.col("dice") >= min_dice).select("doc_id", "license", "dice", "passage").distinct()
-
-    closest = _best(matches, ["doc_id", "passage"], "license")
-    return _best(closest, ["doc_id", "license"], "passage")
+    longest = probes.select(F.max("length")).first()[0] or 0
+    matches = _passage_matches(texts, index, min_dice).unionByName(_window_matches(texts, index, longest, min_dice))
+    return _best(_unrivalled(matches), ["doc_id", "license"], "passage")
 
 
 def mark_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = 0.8) -> DataFrame:
@@ -67,6 +66,90 @@ def mark_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice:
     return marked.withColumn("licenses", F.coalesce("licenses", F.array())).drop(key, summary)
 
 
+def _passage_matches(texts: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
+    """The sentences, lines, paragraphs and whole texts that match, with their ``start`` and ``end`` in words."""
+    whole = F.struct(F.col("text").alias("passage"), F.size("words").alias("end"))
+    pieces = F.concat(*(_pieces(pattern) for pattern in _BREAKS), F.array(whole))
+    passages = _with_bigrams(texts.select("doc_id", "text_key", F.inline(pieces)))
+    placed = passages.withColumn("start", F.col("end") - F.size("words"))
+    candidates = placed.withColumn("probe", F.explode_outer("bigrams")).join(index, "probe")
+    fits = F.size("bigrams").between(F.col("fewest"), F.col("most"))
+    scored = candidates.withColumns({"dice": F.when(fits, _dice(F.col("bigrams"))), "is_window": F.lit(False)})
+    matches = scored.where(F.col("dice") >= min_dice)
+    return matches.select("doc_id", "text_key", "license", "dice", "start", "end", "is_window", "passage").distinct()
+
+
+def _pieces(pattern: str) -> Column:
+    """Each ``passage`` of ``text`` between two breaks, and the number of words up to its ``end``."""
+    marked = F.concat(F.regexp_replace("text", pattern, f" {_BREAK_MARK} "), F.lit(f" {_BREAK_MARK}"))
+    marks = F.array_compact(F.transform(_words(marked), lambda word, place: F.when(word == _BREAK_MARK, place)))
+    ends = F.transform(marks, lambda place, earlier_marks: place - earlier_marks)
+    return F.arrays_zip(F.split("text", pattern), ends).cast("array<struct<passage: string, end: int>>")
+
+
+def _window_matches(texts: DataFrame, index: DataFrame, longest: int, min_dice: float) -> DataFrame:
+    """The windows of a template's ``length`` that match it. Each is scored once, from the first probe that it holds."""
+    at, length, shift = F.col("at"), F.col("length"), F.col("shift")
+    spots = texts.select("doc_id", "text_key", "words", F.posexplode_outer(_pairs("words", F.xxhash64)))
+    spots = spots.toDF("doc_id", "text_key", "words", "at", "probe")
+    # Only the words within reach go through the join, so that a long text is not copied for each of its hits.
+    reach, first = F.greatest(at - longest + 2, F.lit(0)), F.greatest(at - length + 2, F.lit(0))
+    hits = spots.withColumn("words", F.slice("words", reach + 1, 2 * longest)).join(index, "probe")
+    near = hits.withColumn("words", F.slice("words", first - reach + 1, at - first + length))
+    near = near.withColumn("pairs", _pairs("words", F.xxhash64))
+
+    def past_probe(pair: Column, place: Column) -> Column:
+        return F.when(F.array_contains("template_probes", pair), place + 1)
+
+    def scored(shift: Column) -> Column:
+        bigrams = F.array_distinct(F.slice("pairs", shift + 1, length - 1))
+        return F.struct(shift.alias("shift"), _dice(bigrams).alias("dice"))
+
+    lowest = F.coalesce(F.array_max(F.transform(F.slice("pairs", 1, at - first), past_probe)), F.lit(0))
+    highest = F.least(at - first, F.size("words") - length)
+    shares_enough = F.size(F.array_intersect("pairs", "template_bigrams")) >= F.col("fewest")
+    windows = F.transform(F.when(shares_enough & (lowest <= highest), F.sequence(lowest, highest)), scored)
+    return near.select("*", F.inline(F.filter(windows, lambda window: window.dice >= min_dice))).select(
+        "doc_id",
+        "text_key",
+        "license",
+        "dice",
+        (first + shift).alias("start"),
+        (first + shift + length).alias("end"),
+        F.lit(True).alias("is_window"),
+        F.array_join(F.slice("words", shift + 1, length), " ").alias("passage"),
+    )
+
+
+def _unrivalled(matches: DataFrame) -> DataFrame:
+    """The matches without a better one on much the same words, which keeps a licence's near relatives out.
+
+    Such a rival covers a match's middle, so a match is held only against those that touch that stretch of the text.
+    """
+    start, end = F.col("start"), F.col("end")
+    stretches = F.sequence(F.floor(start / _STRETCH_WORDS), F.floor(end / _STRETCH_WORDS))
+    holds_middle = F.col("stretch") == F.floor((start + end) / (2 * _STRETCH_WORDS))
+    rank = F.struct(-F.col("dice"), start - end, "license", "is_window", "start")
+    passage = F.when(holds_middle, F.col("passage"))
+    entry = F.struct(start, end, rank.alias("rank"), "license", "dice", passage.alias("passage"))
+    spread = matches.withColumn("stretch", F.explode(stretches))
+    grouped = spread.groupBy("doc_id", "text_key", "stretch").agg(F.collect_list(entry).alias("entries"))
+
+    def beats(rival: Column, own: Column) -> Column:
+        shared = F.least(rival.end, own.end) - F.greatest(rival.start, own.start)
+        return (2 * shared >= F.greatest(rival.end - rival.start, own.end - own.start)) & (rival.rank < own.rank)
+
+    def stands(own: Column) -> Column:
+        return own.passage.isNotNull() & ~F.exists("entries", lambda rival: beats(rival, own))
+
+    standing = grouped.select("doc_id", F.inline(F.filter("entries", stands)))
+    return standing.select("doc_id", "license", "dice", "passage")
+
+
+def _dice(bigrams: Column) -> Column:
+    return 2 * F.size(F.array_intersect(bigrams, "template_bigrams")) / (F.size(bigrams) + F.size("template_bigrams"))
+
+
 def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
     """For each template, bigrams of which any match must have one, and the sizes that a match can have."""
     named = templates.where("license IS NOT NULL").select("license", _fold(F.col("text")).alias("passage"))
@@ -75,10 +158,13 @@ def _probes(templates: DataFrame, min_dice: float) -> DataFrame:
     # Long words are rare, so few passages hit a probe by chance.
     by_length = _pairs("words", lambda *words: F.struct(F.length(F.concat(*words)), F.xxhash64(*words).alias("hash")))
     longest_first = F.sort_array(by_length, asc=False)
+    chosen = F.slice(F.array_distinct(longest_first["hash"]), 1, size - fewest + 1)
     return stored(
         _with_bigrams(named).select(
-            F.explode(F.slice(F.array_distinct(longest_first["hash"]), 1, size - fewest + 1)).alias("probe"),
+            F.explode(chosen).alias("probe"),
             "license",
+            F.size("words").alias("length"),
+            chosen.alias("template_probes"),
             F.col("bigrams").alias("template_bigrams"),
             fewest.alias("fewest"),
             most.alias("most"),

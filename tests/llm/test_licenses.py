@@ -15,6 +15,26 @@ def dice(one: str, other: str) -> float:
     return 2 * len(left & right) / (len(left) + len(right) or 1)
 
 
+def by_brute_force(text: str, templates: list[tuple[str, str]], min_dice: float) -> dict[str, float]:
+    """The licences of a one-line text, from comparing every template with all of it and with every window."""
+    words = text.split()
+    matches = sorted(
+        (-score, start - end, name, start, end)
+        for name, wording in templates
+        for start, end in [(0, len(words)), *enumerate(range(len(wording.split()), len(words) + 1))]
+        if (score := dice(" ".join(words[start:end]), wording)) >= min_dice
+    )
+    best = {}
+    for place, (score, _, name, start, end) in enumerate(matches):
+        if all(2 * (min(end, to) - max(start, at)) < max(end - start, to - at) for *_, at, to in matches[:place]):
+            best.setdefault(name, -score)
+    return best
+
+
+def full_text(name: str) -> str:
+    return max((text for key, text in standard_templates() if key == name), key=len).replace(". ", ".\n\n")
+
+
 def found(rows) -> dict[tuple, float]:
     return {(row.doc_id, row.license): row.dice for row in rows.collect()}
 
@@ -29,8 +49,8 @@ def test_pruning_loses_no_match(spark, tight_limits, min_dice):
         return " ".join([*words[draw.randrange(4) :], prose(seed, draw.randrange(6), vocabulary=9)])
 
     texts = {n: variant(n) for n in range(150)}
-    closest = {n: min((-dice(text, wording), name) for name, wording in templates) for n, text in texts.items()}
-    expected = {(n, name): -score for n, (score, name) in closest.items() if -score >= min_dice}
+    best = {n: by_brute_force(text, templates, min_dice) for n, text in texts.items()}
+    expected = {(n, name): score for n in texts for name, score in best[n].items()}
     assert found(find_licenses(documents(spark, texts.items()), template_table(spark, templates), min_dice)) == expected
 
 
@@ -49,6 +69,31 @@ def test_notices_headers_and_whole_licences_are_told_apart(spark):
     )
 
 
+def test_a_licence_of_several_paragraphs_is_found_anywhere_in_a_long_file(spark):
+    cases = [(name, before) for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT") for before in (0, 160, 250, 3000)]
+    texts = [f"{prose(1, before)}\n\n{full_text(name)}\n\n{prose(2, 3000 - before)}" for name, before in cases]
+    expected = {(n, name): 1.0 for n, (name, _) in enumerate(cases)}
+    assert found(find_licenses(documents(spark, enumerate(texts)))) == expected
+
+
+def test_a_notice_is_found_inside_a_longer_sentence(spark):
+    rows = [
+        (1, "This project is licensed under the MIT License - see the LICENSE file for details"),
+        (2, f"{prose(1, 40)} licensed under CC BY-NC 4.0 and the code released under\nthe ISC License {prose(2, 40)}"),
+        (3, f"{prose(3, 40)} released under the GNU General Public License, version 2, {prose(4, 40)}"),
+        (3, f"{prose(3, 40)} released under the GNU General Public License, version 3, {prose(4, 40)}"),
+    ]
+    assert found(find_licenses(documents(spark, rows))) == dict.fromkeys(
+        [(1, "MIT"), (2, "CC-BY-NC-4.0"), (2, "ISC"), (3, "GPL-2.0"), (3, "GPL-3.0")], 1.0
+    )
+
+
+def test_a_long_licence_does_not_hide_its_neighbours(spark):
+    parts = ["Under the Apache License, Version 2.0.", full_text("BSD-2-Clause"), full_text("BSD-3-Clause")]
+    scanned = find_licenses(documents(spark, [(1, "\n".join([prose(1, 300), *parts, prose(2, 300)]))]))
+    assert found(scanned) == {(1, "Apache-2.0"): 12 / 13, (1, "BSD-2-Clause"): 1.0, (1, "BSD-3-Clause"): 1.0}
+
+
 def test_odd_rows(spark, no_docs):
     notice = "free to use"
     rows = [*ODD_ROWS, (9, f"{prose(9, 30_000)}\n{notice}"), (10, notice), (10, notice), (None, notice.title())]
