@@ -31,20 +31,25 @@ _GRAM_BASE = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots`` has a row of bytes per Bloom slot, in which bit ``n`` belongs to ``languages[n]``."""
+    """``slots`` has a row of bytes per Bloom slot, in which bit ``n`` belongs to ``languages[n]``.
+
+    ``typical_scores[n]`` is what a clean text in that language scores. It is near 1 for a small alphabet, and far lower
+    for one of thousands of letters, most of whose n-grams are too rare to be in the filter.
+    """
 
     languages: tuple[str, ...]
     slots: np.ndarray
+    typical_scores: np.ndarray
 
     @classmethod
-    def of(cls, grams: dict[str, np.ndarray]) -> "LanguageFilters":
-        """Filters that hold the given n-gram hashes of each language."""
+    def of(cls, grams: dict[str, np.ndarray], typical_scores: dict[str, float] | None = None) -> "LanguageFilters":
+        """Filters that hold the given n-gram hashes of each language. A typical score that is not given is 1."""
         size = 1 << (_SLOTS_PER_GRAM * max(map(len, grams.values()), default=0) + 1024).bit_length()
         slots = np.zeros((size, len(grams) // 8 + 1), np.uint8)
         for number, hashes in enumerate(grams.values()):
             for probed in _probes(hashes, size):
                 slots[probed, number // 8] |= 1 << number % 8
-        return cls(tuple(grams), slots)
+        return cls(tuple(grams), slots, np.array([(typical_scores or {}).get(lang, 1.0) for lang in grams]))
 
     @cached_property
     def false_positive_rates(self) -> np.ndarray:
@@ -55,15 +60,24 @@ class LanguageFilters:
         """Each text's language, and the corrected share of its n-grams that this language knows."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        shares, totals = self._shares(texts)
+        best = zip(shares.argmax(axis=1).tolist(), shares.max(axis=1).tolist(), totals)
+        return [(self.languages[number] if total else UNDETERMINED, share) for number, share, total in best]
+
+    def recognise(self, texts: list[str], min_score: float) -> list[bool]:
+        """Whether each text has letters and scores, in some language, ``min_score`` times what is typical of it."""
+        shares, totals = self._shares(texts)
+        return ((totals > 0) & (shares >= min_score * self.typical_scores).any(axis=1)).tolist()
+
+    def _shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the corrected share of its n-grams that each language knows, and their number."""
         hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for hashes, text_numbers in _grams(texts):
             masks = np.bitwise_and.reduce([self.slots.take(probed, 0) for probed in _probes(hashes, len(self.slots))])
             hits += count_bits(masks, text_numbers, len(texts))[:, : len(self.languages)]
             totals += np.diff(np.searchsorted(text_numbers, np.arange(len(texts) + 1)))
         chance = self.false_positive_rates
-        shares = np.clip((hits / np.maximum(totals, 1)[:, None] - chance) / (1 - chance), 0, 1)
-        best = zip(shares.argmax(axis=1).tolist(), shares.max(axis=1).tolist(), totals)
-        return [(self.languages[number] if total else UNDETERMINED, share) for number, share, total in best]
+        return np.clip((hits / np.maximum(totals, 1)[:, None] - chance) / (1 - chance), 0, 1), totals
 
 
 def learn_languages(
@@ -73,7 +87,8 @@ def learn_languages(
 
     A language gets the n-grams that make up at least one in ``max_grams`` of its own, which bounds the model, and that
     it uses at least ``min_ratio`` times as often as any other, which keeps out quotations and wrong labels. Rows
-    without a label or a letter teach nothing, and a repeated text counts once.
+    without a label or a letter teach nothing, and a repeated text counts once. The share of a language's n-grams that
+    its filter retains is its typical score.
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
@@ -94,9 +109,17 @@ def learn_languages(
 
     shares = counts.withColumn("share", F.col("count") / _per_language(totals)).where(F.col("share") >= 1 / max_grams)
     ratio = F.col("share") / F.max("share").over(Window.partitionBy("gram"))
-    typical = shares.withColumn("ratio", ratio).where(F.col("ratio") >= min_ratio).select("lang", "gram").toArrow()
-    grams = {lang: typical.filter(pc.field("lang") == lang)["gram"].to_numpy().view(np.uint64) for lang in sizes}
-    return LanguageFilters.of({lang: hashes for lang, hashes in grams.items() if lang in totals})
+    retained = shares.withColumn("ratio", ratio).where(F.col("ratio") >= min_ratio)
+    typical = retained.select("lang", "gram", "count").toArrow()
+    grams, scores = {}, {}
+    for lang in (lang for lang in sizes if lang in totals):
+        own = typical.filter(pc.field("lang") == lang)
+        grams[lang], occurrences = own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy()
+        if sizes[lang] > sample_docs or totals[lang] > max_grams:
+            # A text outside the sample did not help its n-grams into the filter, so no occurrence vouches for itself.
+            occurrences = occurrences[(occurrences - 1) / totals[lang] >= 1 / max_grams]
+        scores[lang] = occurrences.sum() / totals[lang]
+    return LanguageFilters.of(grams, scores)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -109,18 +132,16 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """Drop the rows that are ``und`` or score below ``min_score``: texts in no language that the filters know.
+    """Drop the texts in no language that the filters know: those that are ``und`` or score too low in every one.
 
-    Filters that know no language have no grounds to reject a text, and drop only those without a letter.
+    ``min_score`` is a fraction of each language's typical score, so it asks as much of a large alphabet as of a small
+    one. Filters that know no language, or nothing typical of one of theirs, have no grounds to reject a text, and drop
+    only those without a letter.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-
-    def accepted(texts: list[str]) -> list[bool]:
-        return [lang != UNDETERMINED and score >= min_score for lang, score in shared.value.identify(texts)]
-
-    return docs.where(per_text(docs.sparkSession, accepted, "boolean"))
+    return docs.where(per_text(docs.sparkSession, lambda texts: shared.value.recognise(texts, min_score), "boolean"))
 
 
 def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:

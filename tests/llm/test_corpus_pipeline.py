@@ -1,4 +1,7 @@
 import hashlib
+import itertools
+import random
+import string
 
 import pytest
 
@@ -30,6 +33,24 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
 
 
+@pytest.mark.parametrize("labelled", [400, 6000])
+def test_a_language_with_thousands_of_letters_is_kept_and_junk_is_not(spark, corpus_dir, labelled):
+    # The language and the junk are made up for this test. Its 4,000 letters follow Zipf's law.
+    draw, letters = random.Random(1), [chr(0x4E00 + n) for n in range(4000)]
+    weights = list(itertools.accumulate(1 / rank for rank in range(1, 4001)))
+
+    def write() -> str:
+        return "".join(draw.choices(letters, cum_weights=weights, k=300))
+
+    clean = [(write(), "zh") for _ in range(labelled)] + [(prose(n, 200), "en") for n in range(50)]
+    clean += [(write(), None) for _ in range(50)] + [(f"{write()} {prose(99, 15)}", None)]
+    junk = ["1234 5678", "שלום עולם", *("".join(draw.choices(of, k=600)) for of in (letters, string.ascii_lowercase))]
+    rows = [(n, text, lang) for n, (text, lang) in enumerate([*clean, *((text, None) for text in junk)])]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), corpus_dir).select("doc_id").collect()
+    assert len(kept) == len(clean)
+    assert {row.doc_id for row in kept} == set(range(len(clean)))
+
+
 @pytest.mark.parametrize(("name", "dropped"), list(zip(dict(corpus_pipeline.STAGES), [3, 3, 0, 0, 0])))
 def test_each_stage_copes_with_odd_rows_and_with_none(spark, corpus_dir, name, dropped):
     stage = dict(corpus_pipeline.STAGES)[name]
