@@ -1,15 +1,20 @@
 """Working off a message folder at a capped rate per partition."""
 
 import logging
+from collections.abc import Collection, Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchflow.operators.running import with_position
+from matchflow.operators.skew import lookup
+from matchflow.settings import TASK_BATCH_ROWS
 from matchflow.sources.topics import Topic
 from matchflow.storage.carryover import Carryover
 from matchflow.storage.sinks import Batch
+from matchflow.storage.workspace import materialize
 from matchflow.streaming.job import StreamJob, trigger_every
 
 log = logging.getLogger(__name__)
@@ -27,6 +32,9 @@ class RateLimited:
     topic as it is then, moves every partition's position on, and records the offsets in the checkpoint before reading
     them. Offsets filter the scan, so a batch reads only the row groups around them. As on any topic, a partition's
     offsets must rise with time.
+
+    A run without pauses would scan a backlog again for each of its batches, so it cuts all of them at once instead.
+    They are still recorded and stored one after the other, and a restart goes on from the last.
     """
 
     def __init__(self, job: StreamJob, topic: Topic, per_partition: int):
@@ -44,6 +52,8 @@ class RateLimited:
 
         def take_batches(*_) -> None:
             nonlocal number
+            while interval is None and self._work_off_backlog(Batch(origin, number + 1)):
+                number = self._log.last_number()
             while self._plan(number + 1):
                 number += 1
                 self._deliver(Batch(origin, number))
@@ -61,27 +71,86 @@ class RateLimited:
             self.start().awaitTermination()
         self.job.caught_up()
 
+    def _work_off_backlog(self, first: Batch) -> bool:
+        """Deliver all waiting messages from batch ``first`` on, if they make several batches that can be cut ahead."""
+        latest = _latest(self._log.note(first.number - 1))
+        waiting = self._topic.read().where(_within(_beyond(latest)) | _is_new_partition(latest))
+        sizes = [size for _, size in waiting.groupBy("topic_partition").count().collect()]
+        if max(sizes, default=0) <= self._per_partition:
+            return False
+
+        # A block of offsets as wide as the cap meets few batches, so a message finds its own by an ordinary join.
+        in_blocks = waiting.withColumn("block", F.expr(f"topic_offset div {self._per_partition}"))
+        spans = self._batch_spans(in_blocks, first.number)
+        taken = spans.groupBy("batch_no", "topic_partition").agg(*_span("first_offset", "last_offset"))
+        if not taken.where(F.col("messages") > self._per_partition).isEmpty():
+            # Copies that overfill a batch move the start of every later one.
+            log.warning("the topic repeats an offset at the end of a batch, so its batches are cut one at a time")
+            return False
+
+        numbered = (
+            lookup(in_blocks, spans, ["topic_partition", "block"])
+            .where("topic_offset BETWEEN first_offset AND last_offset")
+            .select(*waiting.columns, "batch_no")
+        )
+        self.job.write_backlog(self._gathered(numbered, sum(sizes)), self._recorded(taken, first.origin, latest))
+        return True
+
+    def _batch_spans(self, messages: DataFrame, first_number: int) -> DataFrame:
+        """The offsets that each batch takes from each ``block`` of a partition. Only offsets are sorted for this.
+
+        The checkpoint cannot tell copies of a message apart, so they all go with the first.
+        """
+        offsets = messages.select("topic_partition", "block", "topic_offset")
+        return materialize(
+            with_position(offsets, "place", ["topic_partition"], ["topic_offset"])
+            .groupBy(*offsets.columns)
+            .agg(F.min("place").alias("place"), F.count("*").alias("messages"))
+            .withColumn("batch_no", F.expr(f"{first_number} + (place - 1) div {self._per_partition}"))
+            .groupBy("batch_no", "topic_partition", "block")
+            .agg(*_span("topic_offset", "topic_offset"))
+        )
+
+    def _gathered(self, numbered: DataFrame, count: int) -> DataFrame:
+        """Bring each batch together, so that it makes one file. A batch too large for a task is split by partition."""
+        spark = numbered.sparkSession
+        task_rows = max(TASK_BATCH_ROWS.of(spark), self._per_partition)
+        tasks = max(count // task_rows, spark.sparkContext.defaultParallelism)
+        share = F.expr(f"topic_partition div {task_rows // self._per_partition}")
+        return numbered.repartition(tasks, "batch_no", share)
+
+    def _recorded(self, taken: DataFrame, origin: int, latest: _Ranges) -> Iterator[Batch]:
+        """The batches of ``taken`` in order. Each one's offsets enter the checkpoint when it is asked for."""
+        partitions = F.collect_list(F.struct("topic_partition", "first_offset", "last_offset", "messages"))
+        for number, found in taken.groupBy("batch_no").agg(partitions).orderBy("batch_no").toLocalIterator():
+            ranges, full = self._ranges(found)
+            latest = latest | ranges
+            self._record(number, ranges, latest, full)
+            yield Batch(origin, number)
+            log.info("batch %d took messages from %d partitions", number, len(ranges))
+
     def _plan(self, number: int) -> bool:
         """Record the offsets of batch ``number``, unless no message is waiting."""
         before, messages = self._log.note(number - 1), self._topic.read()
-        latest = {partition: tuple(offsets) for partition, offsets in before.get("latest", [])}
-        beyond = {partition: (last + 1, _LAST_OFFSET) for partition, (_, last) in latest.items()}
+        latest = _latest(before)
+        beyond = _beyond(latest)
         # Offsets have gaps, so messages must be counted. In a backlog, twice the last batch's span nearly always does.
         nearby = {
             partition: (last + 1, last + 2 * (last - first + 1))
             for partition, (first, last) in latest.items()
             if partition in before["full"]
         }
-        is_new_partition = ~F.col("topic_partition").isin(list(latest))
-        ranges, full = self._first_messages(messages.where(_within(beyond | nearby) | is_new_partition))
+        ranges, full = self._first_messages(messages.where(_within(beyond | nearby) | _is_new_partition(latest)))
         if short := {partition: beyond[partition] for partition in nearby if partition not in full}:
             further, further_full = self._first_messages(messages.where(_within(short)))
             ranges, full = ranges | further, full | further_full
         if ranges:
-            positions = {"taken": list(ranges.items()), "latest": list((latest | ranges).items()), "full": list(full)}
-            self._log.leave(number, positions)
+            self._record(number, ranges, latest | ranges, full)
         return bool(ranges)
 
+    def _record(self, number: int, taken: _Ranges, latest: _Ranges, full: set[int]) -> None:
+        self._log.leave(number, {"taken": list(taken.items()), "latest": list(latest.items()), "full": list(full)})
+
     def _first_messages(self, messages: DataFrame) -> tuple[_Ranges, set[int]]:
         """The offsets of each partition's first messages up to the cap, and the partitions that reach it."""
         place = F.row_number().over(Window.partitionBy("topic_partition").orderBy("topic_offset"))
@@ -92,6 +161,10 @@ class RateLimited:
             .agg(F.min("topic_offset"), F.max("topic_offset"), F.count("*"))
             .collect()
         )
+        return self._ranges(found)
+
+    def _ranges(self, found: Collection[Row]) -> tuple[_Ranges, set[int]]:
+        """A batch's offsets and full partitions, from rows of partition, first and last offset and count."""
         full = {partition for partition, _, _, count in found if count == self._per_partition}
         return {partition: (first, last) for partition, first, last, _ in found}, full
 
@@ -101,6 +174,22 @@ class RateLimited:
         log.info("batch %d took messages from %d partitions", batch.number, len(taken))
 
 
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_offset"), F.max(last).alias("last_offset"), F.sum("messages").alias("messages")]
+
+
+def _latest(note: dict) -> _Ranges:
+    return {partition: tuple(offsets) for partition, offsets in note.get("latest", [])}
+
+
+def _beyond(latest: _Ranges) -> _Ranges:
+    return {partition: (last + 1, _LAST_OFFSET) for partition, (_, last) in latest.items()}
+
+
+def _is_new_partition(latest: _Ranges) -> Column:
+    return ~F.col("topic_partition").isin(list(latest))
+
+
 def _within(ranges: _Ranges) -> Column:
     conditions = (
         f"(topic_partition = {partition} AND topic_offset >= {first} AND topic_offset <= {last})"

@@ -13,7 +13,9 @@ from matchflow.plans import streams
 from matchflow.schema import MESSAGE
 from matchflow.sources.history import EventHistory
 from matchflow.sources.tables import Tables
-from matchflow.storage.sinks import UpsertTable
+from matchflow.sources.topics import MessageFolder
+from matchflow.storage.folders import Folder
+from matchflow.storage.sinks import AppendTable, Batch, UpsertTable
 from matchflow.streaming.aggregates import CumulativeStats, FeedActivity, FinalWindowCounts, RollingXg
 from matchflow.streaming.drill import recovery_drill
 from matchflow.streaming.health import watch
@@ -307,3 +309,77 @@ def test_a_capped_batch_that_was_planned_before_a_crash_is_delivered_unchanged(f
     deliver(topic.folder, [message(offset, None) for offset in (1, 2, 3)])
     RateLimited(job, topic, 2).drain()
     assert sorted(job.read().select("batch_no", "topic_offset").collect()) == [(0, 0), (1, 1), (1, 2), (2, 3)]
+
+
+def test_a_longer_backlog_is_not_read_more_often(folder, monkeypatch):
+    def reads_for(messages: int) -> int:
+        work, reads = folder / str(messages), []
+        topic, job = MessageFolder((work / "topic").create()), MessageArchive(work / "archive", work / "checkpoint")
+        deliver(topic.folder, [message(offset, None) for offset in range(messages)])
+        monkeypatch.setattr(topic, "read", lambda: reads.append(1) or MessageFolder.read(topic))
+        RateLimited(job, topic, 2).drain()
+        assert sorted(job.read().select("batch_no", "topic_offset").collect()) == [(n // 2, n) for n in range(messages)]
+        return len(reads)
+
+    assert reads_for(24) == reads_for(6)
+
+
+def test_each_batch_of_a_backlog_is_stored_whole_in_its_own_folder(spark, folder, topic, tight_limits):
+    offsets = {0: [n**3 for n in range(-9, 11)], 1: [*range(-4, 7), 2**62], 7: [5]}
+    sent = [message(n, {"id": str(n)}, 0, partition) for partition in offsets for n in offsets[partition]]
+    deliver(topic.folder, sent[1::2])
+    deliver(topic.folder, sent[::2])
+    RateLimited(MessageArchive(folder / "archive", folder / "checkpoint"), topic, 3).drain()
+    archive = AppendTable(folder / "archive", MESSAGE)
+    assert [Batch.named(name).number for name in sorted(os.listdir(archive.folder.path))] == list(range(7))
+    for batch in archive.batches():
+        due = [row for row in sent if offsets[row["topic_partition"]].index(row["topic_offset"]) // 3 == batch.number]
+        assert_same_rows(archive.read_batches(batch), frame(spark, MESSAGE, due))
+
+
+def test_copies_of_a_message_at_the_cap_stay_in_one_batch(folder, topic):
+    job = MessageArchive(folder / "archive", folder / "checkpoint")
+    deliver(topic.folder, [message(offset, None) for offset in (0, 1, 1, 2, 3, 4)])
+    RateLimited(job, topic, 2).drain()
+    taken = sorted(job.read().select("batch_no", "topic_offset").collect())
+    assert taken == [(0, 0), (0, 1), (0, 1), (1, 2), (1, 3), (2, 4)]
+
+
+def test_a_backlog_resumes_at_the_batch_that_crashed_and_then_takes_the_new_cap(folder, topic, monkeypatch):
+    job, move_to = MessageArchive(folder / "archive", folder / "checkpoint"), Folder.move_to
+
+    def move_or_die(source: Folder, target: Folder) -> None:
+        if target.path.endswith("-0000000002"):
+            raise InterruptedError("made-up crash")
+        move_to(source, target)
+
+    def batch_numbers() -> list[int]:
+        return [row.batch_no for row in job.read().orderBy("topic_offset").collect()]
+
+    deliver(topic.folder, [message(offset, None) for offset in range(10)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Folder, "move_to", move_or_die)
+        RateLimited(job, topic, 2).drain()
+    assert batch_numbers() == [0, 0, 1, 1]
+    RateLimited(job, topic, 3).drain()
+    assert batch_numbers() == [0, 0, 1, 1, 2, 2, 3, 3, 3, 4]
+
+
+def test_the_processor_gets_a_backlog_batch_by_batch_and_only_the_last_again_after_a_crash(folder, topic, monkeypatch):
+    history, seen = EventHistory(folder / "history"), []
+    job = LiveProcessor(history, folder / "checkpoint")
+
+    def write_and_die_once(rows, batch: Batch) -> None:
+        LiveProcessor.write(job, rows, batch)
+        seen.append((batch.number, sorted(row.topic_offset for row in rows.collect())))
+        if len(seen) == 2:
+            raise InterruptedError("made-up crash")
+
+    monkeypatch.setattr(job, "write", write_and_die_once)
+    deliver(topic.folder, [message(offset, {"id": str(offset)}) for offset in range(7)])
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        RateLimited(job, topic, 2).drain()
+    RateLimited(job, topic, 2).drain()
+    assert seen == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3]), (2, [4, 5]), (3, [6])]
+    stored = sorted(history.read().select("arrival_no", "batch_id", "id").collect())
+    assert stored == [(n + 1, n // 2, str(n)) for n in range(7)]
