stream_reprocess_topic: count each stored row once

Symptom: The counts per match went through the starting history again after the runs, and the last count could not show what the second run had added.
Evidence: Two aggregations read 2,843,519 rows to count 1,558,656 stored events; Spark took the third for a repeat of the second, as both named the same folders, and reused its shuffle.
Fix: Read the starting history and each run's stored batches once, mark the moments at which they count, and sum them in one aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2001 -> 1420 s, shuffle 5.77 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.68 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8252 -> 6451 s, shuffle 35.16 -> 35.61 GB, spill 43.48 -> 30.90 GB, read 47.09 -> 34.86 GB, longest task 114 -> 37 s, peak JVM execution memory of a task 2686 -> 1084 MB; with hot keys, at 1 GB of input CPU 1767 -> 1507 s, shuffle 5.77 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.66 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -121,15 +121,20 @@ def stream_reprocess_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     (work / "start").write_parquet(first_copies(tables.events))
     history = EventHistory(work / "history", base=work / "start")
 
-    def stored_now(name: str) -> DataFrame:
-        return history.read().groupBy("match_id").agg(F.count("*").alias(name))
-
-    counts = stored_now("events_before")
-    NewEventIngest(history, work / "checkpoint").drain(tables.topic.stream())
-    counts = counts.unionByName(stored_now("events_after_first_run"), allowMissingColumns=True)
-    NewEventIngest(history, work / "new-checkpoint").drain(tables.topic.stream())
-    counts = counts.unionByName(stored_now("events_after_second_run"), allowMissingColumns=True)
-    return counts.groupBy("match_id").agg(*summed(*counts.columns[1:]))
+    def added_by_run(checkpoint: str) -> DataFrame:
+        earlier = set(history.streamed.batches())
+        NewEventIngest(history, work / checkpoint).drain(tables.topic.stream())
+        return history.streamed.read_batches(*(batch for batch in history.streamed.batches() if batch not in earlier))
+
+    def stored_now(events: DataFrame, moments: list[str]) -> DataFrame:
+        return events.select("match_id", *(F.lit(1).alias(moment) for moment in moments))
+
+    # Stored rows never change, so each is read once and counts at every moment from its own on.
+    moments = ["events_before", "events_after_first_run", "events_after_second_run"]
+    counts = stored_now(history.read(), moments)
+    counts = counts.unionByName(stored_now(added_by_run("checkpoint"), moments[1:]), allowMissingColumns=True)
+    counts = counts.unionByName(stored_now(added_by_run("new-checkpoint"), moments[2:]), allowMissingColumns=True)
+    return counts.groupBy("match_id").agg(*summed(*moments))
 
 
 STREAM_REPROCESS_TOPIC_SQL = f"""
