stream_reprocess_topic: join a backlog with the stored ids

Symptom: Reading a topic again with a new checkpoint copied every id of the history, read the copy back and loaded it into the stream's state, even when the run stopped after its one batch.
Evidence: On 1,350,785 events and 292,974 messages, the two runs wrote and reread 2,843,519 ids, and their state stages were the two heaviest, at 22 and 23 task seconds.
Fix: A run that only works off a new checkpoint's backlog anti-joins its ids with the history's, as does a batch repeated after a crash; a stream that keeps running or is resumed still loads the ids once, so live batches never scan the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2001 -> 1420 s, shuffle 5.77 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.68 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8252 -> 6451 s, shuffle 35.16 -> 35.61 GB, spill 43.48 -> 30.90 GB, read 47.09 -> 34.86 GB, longest task 114 -> 37 s, peak JVM execution memory of a task 2686 -> 1084 MB; with hot keys, at 1 GB of input CPU 1767 -> 1507 s, shuffle 5.77 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.66 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -116,6 +116,10 @@ class StreamJob(ABC):
         storage = _MOUNTED_DISK_SETTINGS if self.checkpoint.is_on_mounted_disk() else {}
         return default_settings(spark, _STATE_SETTINGS | partitions | storage)
 
+    def planned_batches(self) -> int:
+        """How many batches the checkpoint has begun. The last of them comes again if it did not end."""
+        return max(map(int, (self.checkpoint / "query" / "offsets").names()), default=-1) + 1
+
     def claim_checkpoint(self, source: str = "stream") -> int:
         """The microsecond at which the checkpoint was first used. It serves one kind of ``source`` from then on."""
         self.checkpoint.commit("origin", lambda file: file.write_text(str(time.time_ns() // 1000)))

@@ -2,9 +2,11 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchflow.functions.play import SIDES, tally
@@ -48,11 +50,13 @@ class FirstSightings(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            new_ids = rows.where("is_new").select("id")
-            # Unlike a test for emptiness, counting computes all of the batch, without which Spark saves no state.
-            if new_ids.count():
-                earliest = first_copies(rows.where("is_new IS NULL").drop("is_new"))
-                self.take(earliest.join(new_ids, "id", "left_semi"), batch)
+            self.pass_on(rows.where("is_new IS NULL").drop("is_new"), rows.where("is_new").select("id"), batch)
+
+    def pass_on(self, events: DataFrame, new_ids: DataFrame, batch: Batch) -> None:
+        """Take the earliest of a batch's ``events`` for each of ``new_ids``, in which no id occurs twice."""
+        # Unlike a test for emptiness, counting computes all of the batch, without which Spark saves no state.
+        if new_ids.count():
+            self.take(first_copies(events).join(new_ids, "id", "left_semi"), batch)
 
 
 class UniqueEvents(FirstSightings):
@@ -72,17 +76,28 @@ class UniqueEvents(FirstSightings):
 class NewEventIngest(FirstSightings):
     """Appends only the events whose id the history lacks, so a topic can be read again after losing the checkpoint.
 
-    The stored ids enter the stream's state once, with its first batch, and again only if another stream has written to
-    the history in between. All other batches look up just their own ids.
+    A run that works off the backlog of a new checkpoint and stops compares it with the history itself. In any other
+    run the stored ids enter the stream's state: once, with the first new batch, and again only if another stream has
+    written to the history in between. Later batches look up just their own ids.
     """
 
     def __init__(self, history: EventHistory, checkpoint: Folder):
         super().__init__(checkpoint, EVENT.names)
         self.history = history
         self._stored_ids = checkpoint / "stored-ids"
+        self._first_new_batch = 0
+        self._backlog_only = False
+
+    def start(self, messages: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        self._first_new_batch = self.planned_batches()
+        self._backlog_only = interval is None and self._first_new_batch == 0
+        return super().start(messages, interval)
 
     def prepare(self) -> None:
         self.history.reopen()
+        self._stored_ids.create()
+        if self._backlog_only:
+            return
         origin = self.claim_checkpoint()
         foreign_batches = sum(batch.origin != origin for batch in self.history.streamed.batches())
         self._stored_ids.commit(str(foreign_batches), lambda ids: ids.write_parquet(self.history.read().select("id")))
@@ -92,6 +107,16 @@ class NewEventIngest(FirstSightings):
         stored = reader.parquet(self._stored_ids.path).withColumn("batch_time", F.lit(0))
         return super().sightings(messages).union(stored)
 
+    def pass_on(self, events: DataFrame, new_ids: DataFrame, batch: Batch) -> None:
+        # A batch that comes again after a crash has its former input, which may lack the stored ids.
+        if self._backlog_only or batch.number < self._first_new_batch:
+            # Spark underestimates one column of a wide table, and might broadcast the ids of a large history.
+            stored_ids = self.history.read().select("id").distinct().hint("merge")
+            with cached(new_ids.join(stored_ids, "id", "left_anti")) as missing_ids:
+                super().pass_on(events, missing_ids, batch)
+        else:
+            super().pass_on(events, new_ids, batch)
+
     def take(self, events: DataFrame, batch: Batch) -> None:
         with cached(events):
             self.history.append(events, batch)

@@ -1,10 +1,32 @@
 """Reading a topic again stores no event twice, and goes through the history no more often than it must."""
 
 import re
+from datetime import timedelta
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from matchflow.plans import streams
+from matchflow.schema import MESSAGE
+from matchflow.sources.history import EventHistory
+from matchflow.sources.topics import MessageFolder
+from matchflow.storage.sinks import Batch
 from matchflow.streaming.unique import NewEventIngest
-from tests.samples import deliver, message, stored, write_tables
+from tests.samples import deliver, history, message, stored, write_tables
+
+
+@pytest.fixture
+def job(spark, folder) -> NewEventIngest:
+    (folder / "old").write_parquet(history(spark, {"id": "x"}, {"id": "x"}, {"id": "y"}, {"id": None}))
+    return NewEventIngest(EventHistory(folder / "history", base=folder / "old"), folder / "checkpoint")
+
+
+def send(topic: MessageFolder, *ids: str | None) -> None:
+    deliver(topic.folder, [message(offset, {"id": name}) for offset, name in enumerate(ids, topic.read().count())])
+
+
+def added(job: NewEventIngest) -> list[str]:
+    return [row.id for row in job.history.streamed.read().orderBy("arrival_no").collect()]
 
 
 def test_repeats_nulls_and_unreadable_messages_are_counted_in_one_shuffle(spark, tmp_path, capsys):
@@ -26,3 +48,56 @@ def test_an_event_that_the_second_run_stores_shows_in_its_count(spark, tmp_path,
     late = message(1, {"id": "b", "match_id": 1})
     monkeypatch.setattr(NewEventIngest, "caught_up", lambda job: deliver(topic, [late]))
     assert streams.stream_reprocess_topic(spark, data_dir).collect() == [(1, 1, 2, 3)]
+
+
+def test_the_stored_ids_enter_the_state_only_when_the_stream_goes_on(spark, job, topic):
+    def remembered() -> set[str]:
+        return {row.key.id for row in spark.read.load((job.checkpoint / "query").path, format="statestore").collect()}
+
+    send(topic, "a", "x", None, "a")
+    job.drain(topic.stream())
+    assert added(job) == ["a"] and remembered() == {"a", "x"}
+    send(topic, "y", "b", "a", "x")
+    job.drain(topic.stream())
+    assert added(job) == ["a", "b"] and remembered() == {"a", "b", "x", "y"}
+
+
+@pytest.mark.parametrize("after_backlog", [False, True])
+def test_a_running_stream_does_not_go_back_to_the_history(job, topic, monkeypatch, after_backlog):
+    send(topic, "a", "x")
+    if after_backlog:
+        job.drain(topic.stream())
+    send(topic, "b")
+    query = job.start(topic.stream(), timedelta(0))
+    try:
+        query.processAllAvailable()
+        monkeypatch.setattr(job.history, "read", lambda: 1 / 0)
+        send(topic, "y", "c", "a")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert added(job) == ["a", "b", "c"]
+
+
+def test_a_backlog_that_comes_in_several_batches_stores_nothing_twice(spark, job, topic):
+    for ids in (("a", "x"), ("a", "y"), ("b", "x")):
+        send(topic, *ids)
+    job.drain(spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(topic.folder.path))
+    assert sorted(added(job)) == ["a", "b"]
+
+
+@pytest.mark.parametrize(("new", "written"), [(["a"], False), (["a"], True), ([], True)])
+def test_a_backlog_that_crashes_again_and_again_stores_nothing_twice(job, topic, monkeypatch, new, written):
+    def die(rows, batch: Batch) -> None:
+        if written:
+            NewEventIngest.write(job, rows, batch)
+        raise InterruptedError("made-up crash")
+
+    send(topic, "x", *new)
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(job, "write", die)
+            job.drain(topic.stream())
+    send(topic, "y", "b", *new)
+    NewEventIngest(job.history, job.checkpoint).drain(topic.stream())
+    assert added(job) == [*new, "b"]
