@@ -12,7 +12,7 @@ from matchflow.sources.tables import Tables
 from matchflow.storage.folders import Snapshot
 from matchflow.streaming.ingest import LiveProcessor
 from tests.compare import assert_columns_match_sql, assert_same_rows
-from tests.samples import deliver, fixture, history, message, write_tables
+from tests.samples import deliver, fixture, history, message, stored, write_tables
 
 
 def test_a_correction_with_a_lower_offset_on_another_partition_wins(spark, tmp_path, folder, topic):
@@ -40,6 +40,39 @@ def test_both_counters_keep_rising_over_a_base_and_a_new_checkpoint(spark, folde
     assert counters == [(70, 8), (71, 9), (72, 9), (73, 10), (74, 10)]
 
 
+def test_a_restart_skips_the_rows_before_the_latest_batch(tmp_path, folder, topic):
+    def counters_after(checkpoint: str) -> list[tuple]:
+        events = EventHistory(folder / "history", base=folder / "match_events.parquet")
+        LiveProcessor(events, folder / checkpoint).drain(topic.stream())
+        return sorted(events.streamed.read().select("arrival_no", "batch_id").collect())
+
+    write_tables(tmp_path, stored([{}, {}]))
+    deliver(topic.folder, [message(0, {})])
+    assert counters_after("first") == [(3, 1)]
+    # Damage made up for the test: the file's footer stays sound, but reading its rows fails.
+    with (tmp_path / "match_events.parquet").open("r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 32)
+    assert counters_after("second") == [(3, 1), (4, 2)]
+
+
+@pytest.mark.parametrize("layout", [[], ["period"], ["batch_id"]], ids=str)
+def test_a_restart_goes_on_from_what_another_program_has_added(spark, folder, topic, layout):
+    events = EventHistory(folder / "history")
+
+    def counters_after(sent: list[dict], *added: tuple[int | None, int | None]) -> list[tuple]:
+        rows = history(spark, *({"arrival_no": arrival, "batch_id": batch, "period": 1} for arrival, batch in added))
+        rows.write.partitionBy(*layout).parquet(events.folder.path, mode="append")
+        deliver(topic.folder, sent)
+        LiveProcessor(events, folder / "checkpoint").drain(topic.stream())
+        return events.streamed.read_batches(events.streamed.batches()[-1]).select("arrival_no", "batch_id").collect()
+
+    assert counters_after([message(0, None)], (5, 2), (5, 2), (None, None)) == [(6, 3)]
+    assert counters_after([message(1, {})] * 2, (40, None), (30, 0)) == [(41, 4), (42, 4)]
+    assert counters_after([message(2, {})], (None, 9), (1, 8)) == [(43, 10)]
+    assert counters_after([], (1, 1)) == []
+    assert counters_after([message(3, {})], (1, 1)) == [(44, 11)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_a_continued_history_holds_every_message_in_order_of_sending(spark, request, tight_limits, tables):
     data_dir = request.getfixturevalue(tables)
